@@ -1,6 +1,7 @@
 """Checks and arithmetic on vectors held as ``array<double>``."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def is_usable(vector: Column | str, dims: int = DIMS) -> Column:
 
 def l2_norm(vector: Column | str) -> Column:
     """The Euclidean length of a vector of finite values; 0 if it is empty."""
-    return let(_scale(vector), lambda scale: scale * _scaled_norm(vector, scale))
+    return _with_scale(vector, lambda values, scale: scale * _scaled_norm(values, scale))
 
 
 def l2_normalize(vector: Column | str) -> Column:
@@ -49,7 +50,7 @@ def l2_normalize(vector: Column | str) -> Column:
         norm = F.coalesce(F.nullif(_scaled_norm(values, scale), F.lit(0.0)), F.lit(1.0))
         return let(norm, lambda length: F.transform(values, lambda x: x / scale / length))
 
-    return let(vector, lambda values: let(_scale(values), lambda scale: divide(values, scale)))
+    return _with_scale(vector, divide)
 
 
 def cosine(left: Column | str, right: Column | str) -> Column:
@@ -58,10 +59,18 @@ def cosine(left: Column | str, right: Column | str) -> Column:
     return F.round(F.aggregate(products, F.lit(0.0), lambda total, x: total + x), SCORE_DECIMALS)
 
 
-def _scale(vector: Column | str) -> Column:
-    """A power of two near the magnitude. Dividing by it is exact and keeps squares in range."""
-    return F.coalesce(F.pow(2.0, F.floor(F.log2(magnitude(vector) / 2))), F.lit(1.0))
+def _with_scale(vector: Column | str, body: Callable[[Column, Column], Column]) -> Column:
+    """``body(vector, scale)``, where the scale is a power of two near the vector's magnitude.
 
+    Dividing by it is exact, and keeps the squares of huge and tiny values in range.
+    """
 
-def _scaled_norm(vector: Column | str, scale: Column) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x / scale, 2)))
+    def scaled(values: Column) -> Column:
+        power = F.coalesce(F.pow(2.0, F.floor(F.log2(magnitude(values) / 2))), F.lit(1.0))
+        return let(power, lambda scale: body(values, scale))
+
+    return let(vector, scaled)
+
+
+def _scaled_norm(values: Column, scale: Column) -> Column:
+    return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + F.pow(x / scale, 2.0)))

@@ -15,6 +15,11 @@ def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).dropDuplicates(TABLES[name].names[:1])
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write rows as an input table that does not exist yet."""
+    rows.to(TABLES[name]).write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet files that arrive under a folder, as a stream shaped like an input table."""
     return spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True).parquet(folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitevec.operators.records import metadata_records
 from sitevec.schemas import METADATA_RECORD, VECTOR_RECORD
 from sitevec.session import concurrently
-from sitevec.sources.inputs import read_table
+from sitevec.sources.inputs import read_table, write_table
 from sitevec.sources.outputs import KeyedTable, Outputs
 
 
@@ -47,6 +47,15 @@ class Stores:
         )
         return self
 
+    def snapshot(self, data_dir: str) -> None:
+        """Write both stores as new input tables, for the search, audit and learning jobs."""
+        vectors = self.vectors.read().withColumnRenamed("values", "embedding")
+        concurrently(
+            self.spark,
+            lambda: write_table(vectors, data_dir, "stored_vectors"),
+            lambda: write_table(self.metadata.read(), data_dir, "stored_metadata"),
+        )
+
     def upsert_vectors(self, records: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or replace whole vector records, unique on id, and return those written."""
         return self.vectors.upsert(records, label, unless=_late(label))

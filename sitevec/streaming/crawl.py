@@ -14,7 +14,7 @@ from sitevec.operators.skew import lookup
 from sitevec.schemas import LONG, STRING, TIME, record
 from sitevec.session import cached
 from sitevec.sources.outputs import KeyedTable, Outputs
-from sitevec.streaming.runs import backfill_stream, start_batches
+from sitevec.streaming.runs import backfill_stream, start_batches, start_stateful_batches
 
 WINDOW, SLIDE = "6 hours", "1 hour"
 TOO_MANY_REQUESTS = 429
@@ -66,7 +66,7 @@ def start_failure_windows(
         .withColumns({"window_start": F.col("window.start"), "failure_rate": rate, "alert": alert})
     )
     checkpoint = out.path("checkpoints/failure_windows")
-    return start_batches(windows, failure_windows(out).upsert, checkpoint, interval, "update")
+    return start_stateful_batches(windows, failure_windows(out).upsert, checkpoint, interval)
 
 
 def sessionize(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:

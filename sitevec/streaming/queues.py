@@ -11,12 +11,18 @@ from sitevec.operators.embedding import Embedder
 from sitevec.operators.fetch import RecordedWeb, Transport
 from sitevec.plans import stages
 from sitevec.schemas import COMPANY_FIELDS, LONG, STRING, record
-from sitevec.session import cached
 from sitevec.sources import messages
 from sitevec.sources.inputs import read_table, stream_table
 from sitevec.sources.outputs import Outputs
 from sitevec.sources.stores import Stores
-from sitevec.streaming.runs import backfill, backfill_stream, finish, inbox, start_batches
+from sitevec.streaming.runs import (
+    backfill,
+    backfill_stream,
+    finish,
+    inbox,
+    start_batches,
+    start_stateful_batches,
+)
 
 DISTINCT_MESSAGE = record(queue_name=STRING, message_id=STRING, body=STRING, delivery_id=LONG)
 
@@ -104,13 +110,12 @@ def start_deduplication(
         .dropDuplicates(["hash"])
     )
 
-    def append(batch: DataFrame, label: str) -> None:
-        with cached(batch) as records:
-            out.table("messages").append(records.where(readable).to(DISTINCT_MESSAGE), label)
-            unreadable = records.where(~readable).select(*stages.RECORD, "queue_name", "raw_text")
-            out.table("unreadable_records").append(unreadable, label)
+    def append(records: DataFrame, label: str) -> None:
+        out.table("messages").append(records.where(readable).to(DISTINCT_MESSAGE), label)
+        unreadable = records.where(~readable).select(*stages.RECORD, "queue_name", "raw_text")
+        out.table("unreadable_records").append(unreadable, label)
 
-    return start_batches(first_copies, append, out.path("checkpoints/messages"), interval)
+    return start_stateful_batches(first_copies, append, out.path("checkpoints/messages"), interval)
 
 
 def stream_distinct_messages(

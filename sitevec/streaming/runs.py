@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sitevec.operators.keyed import split_by_range
-from sitevec.session import concurrently, ship_package
+from sitevec.session import cached, concurrently, ship_package
 from sitevec.sources.inputs import read_table, stream_table
 from sitevec.sources.outputs import Outputs, Table
 from sitevec.sources.uploads import land_uploads
@@ -47,6 +47,26 @@ def start_batches(
     return sink.foreachBatch(handle_batch).start()
 
 
+def start_stateful_batches(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, str], Any],
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """The same for the changed rows of a stream that keeps state.
+
+    State is committed by computing the batch. So the batch is cached for the handler, and computed
+    in full even when it is a replay for which the handler has nothing left to write.
+    """
+
+    def handle_computed(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            handle(batch, label)
+            batch.write.format("noop").mode("append").save()
+
+    return start_batches(stream, handle_computed, checkpoint, interval, "update")
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all streams have stopped. If one fails, stop the others and raise."""
     try:

@@ -19,7 +19,7 @@ from sitevec.schemas import LONG, STRING, TABLES, record
 from sitevec.session import cached
 from sitevec.sources.inputs import read_table
 from sitevec.sources.outputs import KeyedTable, Outputs
-from sitevec.streaming.runs import backfill_stream, start_batches
+from sitevec.streaming.runs import backfill_stream, start_batches, start_stateful_batches
 
 # A vector that follows a text later than this is not taken for its answer.
 MAX_LAG = timedelta(hours=1)
@@ -62,12 +62,12 @@ def start_upserts(embedded: DataFrame, out: Outputs, interval: str | None = None
     )
 
     def upsert(batch: DataFrame, label: str) -> None:
-        with cached(batch.select("id", "row.*", "n_writes", reason)) as changes:
-            latest_vectors(out).upsert(changes.where(reason.isNull()), label)
-            invalid = changes.where(reason.isNotNull()).drop("id", "n_writes")
-            out.table("invalid_writes").append(invalid, label)
+        changes = batch.select("id", "row.*", "n_writes", reason)
+        latest_vectors(out).upsert(changes.where(reason.isNull()), label)
+        invalid = changes.where(reason.isNotNull()).drop("id", "n_writes")
+        out.table("invalid_writes").append(invalid, label)
 
-    return start_batches(winners, upsert, out.path("checkpoints/upserts"), interval, "update")
+    return start_stateful_batches(winners, upsert, out.path("checkpoints/upserts"), interval)
 
 
 def start_alerts(
