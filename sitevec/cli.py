@@ -17,10 +17,11 @@ from sitevec.operators.embedding import Embedder, embed_text
 from sitevec.operators.fetch import LiveWeb, RecordedWeb, StoredCrawl, Transport
 from sitevec.plans.loads import load_folder
 from sitevec.schemas import TABLES
-from sitevec.session import build_session
-from sitevec.sources import hosted
+from sitevec.session import build_session, preferring
+from sitevec.sources import files, hosted
 from sitevec.sources.outputs import Outputs, Table
 from sitevec.sources.stores import Stores
+from sitevec.sources.uploads import small_file_settings
 from sitevec.streaming.runs import finish
 from sitevec.streaming.uploads import start_loading
 
@@ -67,7 +68,8 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     out = Outputs(spark, options.out)
     places = options.uploads, options.stores, options.checkpoint or out.path("checkpoints/load")
     transport, embedder = _transport(spark, options), _embedder(options)
-    finish(start_loading(spark, *places, out, transport, embedder, options.every))
+    with preferring(spark, small_file_settings(spark)):
+        finish(start_loading(spark, *places, out, transport, embedder, options.every))
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,10 +83,18 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     answers.orderBy("query", "rank").show(len(options.texts) * options.k, truncate=60)
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    if files.names(spark, options.stores):
+        raise SystemExit(f"{options.stores} is not empty")
+    Stores(spark, options.stores, origin=options.data)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     stores = Stores(spark, options.stores)
-    stores.vectors.compact()
-    stores.metadata.compact()
+    stores.compact()
+    for table in (stores.vectors, stores.metadata):
+        for path in table.log.superseded_paths():
+            print(path)
 
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,7 +105,8 @@ def _transport(spark: SparkSession, options: argparse.Namespace) -> Transport:
     if options.proxy:
         return LiveWeb(hosted.ScrapingProxy(_service(*options.proxy)))
     responses = spark.read.schema(TABLES["site_responses"]).parquet(options.crawl or options.replay)
-    return StoredCrawl(responses) if options.crawl else RecordedWeb(responses)
+    recording = StoredCrawl if options.crawl else RecordedWeb
+    return recording(responses, selective=options.command == "watch")
 
 
 def _embedder(options: argparse.Namespace) -> Embedder:
@@ -148,7 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     find = command("search", _search, "show the companies nearest to some texts", stores, model)
     find.add_argument("texts", nargs="+")
     find.add_argument("-k", type=int, default=search.DEFAULT_TOP_K, help="hits per text")
-    command("compact", _compact, "fold all upserts into the stores", stores)
+    adopt = command("adopt", _adopt, "start new stores from existing tables, in place", stores)
+    adopt.add_argument("--data", required=True, help="folder of stored_vectors and stored_metadata")
+    command("compact", _compact, "fold all upserts in, and list the folders that can go", stores)
     snapshot = command("snapshot", _snapshot, "write the stores as input tables for jobs", stores)
     snapshot.add_argument("--data", required=True, help="folder of the input tables")
     command("jobs", None, "list the jobs")

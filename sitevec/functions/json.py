@@ -19,9 +19,14 @@ def parse_object(text: Column | str, schema: StructType) -> Column:
     return let(values, lambda read: F.when(F.size(read) == 2, read[0]))
 
 
+def is_string(member: Column) -> Column:
+    """Whether a variant is a JSON string."""
+    return F.schema_of_variant(member) == "STRING"
+
+
 def string_value(member: Column) -> Column:
     """A variant's value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return F.when(is_string(member), member.cast("string"))
 
 
 def json_object(*members: Column | str) -> Column:

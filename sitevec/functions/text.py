@@ -4,10 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode White_Space and U+001C to U+001F: the code points at which ``str.split`` splits.
-_SPACES = (
-    r"\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
+_SPACES = r"\s\x1C-\x1F"
 
 # Every repetition is possessive or lazy, so no page can overflow the matcher's stack.
 _NAME_ENDS = r"(?=[\s/>])"
@@ -22,12 +19,12 @@ _MARKUP = rf"(?is)<(?:{_COMMENT}|{_CODE}|{_TEMPLATE_TAG}|{_TAG}|{_DECLARATION})"
 
 def collapse_whitespace(text: Column | str) -> Column:
     """Each run of white space as one space, and none at the ends."""
-    return F.trim(F.regexp_replace(text, f"[{_SPACES}]+", " "))
+    return F.trim(F.regexp_replace(text, f"(?U)[{_SPACES}]++", " "))
 
 
 def has_word(text: Column | str) -> Column:
     """Whether the text holds anything but white space."""
-    return F.regexp_like(text, F.lit(f"[^{_SPACES}]"))
+    return F.regexp_like(text, F.lit(f"(?U)[^{_SPACES}]"))
 
 
 def lower_words(text: Column | str) -> Column:

@@ -1,7 +1,6 @@
 """Checks and arithmetic on vectors held as ``array<double>``."""
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +14,13 @@ DIMS = 256
 # Scores are rounded to this many decimals before they are compared or ranked.
 SCORE_DECIMALS = 6
 
+# Outside this range of lengths the squares overflow or vanish, and a slower sum is needed.
+_PLAIN_NORMS = (1e-150, 1e150)
+
 
 def truncate_dims(vector: Column | str, dims: int = DIMS) -> Column:
-    """The leading values. A shorter vector is not padded."""
-    return F.slice(vector, 1, dims)
+    """The leading values. A vector that is short enough is neither padded nor copied."""
+    return F.coalesce(F.when(F.size(vector) > dims, F.slice(vector, 1, dims)), vector)
 
 
 def magnitude(vector: Column | str) -> Column:
@@ -28,49 +30,42 @@ def magnitude(vector: Column | str) -> Column:
 
 def is_finite(vector: Column | str) -> Column:
     """Whether the vector has values and none is null, NaN or infinite. Never null."""
-    # The search for NaN gives null when it meets a null value.
-    sound = ~F.array_contains(vector, math.nan) & (magnitude(vector) < math.inf)
-    return F.coalesce(sound, F.lit(False))
+    return _all_numbers(vector, magnitude(vector) < math.inf)
 
 
 def is_usable(vector: Column | str, dims: int = DIMS) -> Column:
     """Whether the vector has a direction to compare: ``dims`` finite values, not all zero."""
-    return (F.size(vector) == dims) & is_finite(vector) & (magnitude(vector) > 0)
+    # Zero has no logarithm, so one look at the magnitude rules out both zero and infinity.
+    return _all_numbers(vector, (F.size(vector) == dims) & (F.ln(magnitude(vector)) < math.inf))
 
 
 def l2_norm(vector: Column | str) -> Column:
     """The Euclidean length of a vector of finite values; 0 if it is empty."""
-    return _with_scale(vector, lambda values, scale: scale * _scaled_norm(values, scale))
+    plain = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+    careful = F.aggregate(vector, F.lit(0.0), lambda length, x: F.hypot(length, x))
+    return let(plain, lambda norm: F.when(norm.between(*_PLAIN_NORMS), norm).otherwise(careful))
 
 
 def l2_normalize(vector: Column | str) -> Column:
     """A vector of finite values at unit length. A zero vector stays as it is."""
 
-    def divide(values: Column, scale: Column) -> Column:
-        norm = F.coalesce(F.nullif(_scaled_norm(values, scale), F.lit(0.0)), F.lit(1.0))
-        return let(norm, lambda length: F.transform(values, lambda x: x / scale / length))
+    def divide(values: Column, norm: Column) -> Column:
+        return F.when(norm > 0, F.transform(values, lambda x: x / norm)).otherwise(values)
 
-    return _with_scale(vector, divide)
+    return let(vector, lambda values: let(l2_norm(values), lambda norm: divide(values, norm)))
 
 
 def cosine(left: Column | str, right: Column | str) -> Column:
     """The rounded cosine of two usable vectors."""
-    products = F.zip_with(l2_normalize(left), l2_normalize(right), lambda x, y: x * y)
-    return F.round(F.aggregate(products, F.lit(0.0), lambda total, x: total + x), SCORE_DECIMALS)
-
 
-def _with_scale(vector: Column | str, body: Callable[[Column, Column], Column]) -> Column:
-    """``body(vector, scale)``, where the scale is a power of two near the vector's magnitude.
+    def dot(norms: Column) -> Column:
+        products = F.zip_with(left, right, lambda x, y: (x / norms[0]) * (y / norms[1]))
+        return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
-    Dividing by it is exact, and keeps the squares of huge and tiny values in range.
-    """
+    return F.round(let(F.array(l2_norm(left), l2_norm(right)), dot), SCORE_DECIMALS)
 
-    def scaled(values: Column) -> Column:
-        power = F.coalesce(F.pow(2.0, F.floor(F.log2(magnitude(values) / 2))), F.lit(1.0))
-        return let(power, lambda scale: body(values, scale))
 
-    return let(vector, scaled)
-
-
-def _scaled_norm(values: Column, scale: Column) -> Column:
-    return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + F.pow(x / scale, 2.0)))
+def _all_numbers(vector: Column | str, condition: Column) -> Column:
+    """Whether the condition holds and no value is null or NaN."""
+    # The search for NaN gives null when it meets a null value.
+    return F.coalesce(condition & ~F.array_contains(vector, math.nan), F.lit(False))

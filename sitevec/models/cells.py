@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitevec.operators.batches import accumulate, add_rows, to_matrix, unit_rows
+from sitevec.operators.batches import accumulate, add_rows, chunk_rows, to_matrix, unit_rows
 
 # Centres are broadcast. This many take 64 MB at 256 values; larger tables get larger cells.
 MAX_CELLS = 32_768
@@ -57,11 +57,6 @@ def distinct_centres(centres: np.ndarray, max_cosine: float) -> np.ndarray:
     return centres[~np.array(repeated)]
 
 
-def chunk_rows(centres: np.ndarray) -> int:
-    """How many vectors can be scored against all centres in about 16 MB."""
-    return max(1, (1 << 21) // len(centres))
-
-
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Each vector's cell."""
     step = chunk_rows(centres)

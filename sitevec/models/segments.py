@@ -4,8 +4,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,10 +66,7 @@ def learn_segments(vectors: DataFrame, k: int, seed: int = 0) -> Segments:
     if not n_vectors:
         return Segments(np.zeros((1, DIMS)), np.zeros((1, DIMS)))
     sample = vectors.select("vector").sample(min(1.0, SAMPLE_PER_SEGMENT * k / n_vectors), seed)
-    listed = with_batch_column(sample, "vector", VECTOR, lambda v: to_lists(to_matrix(v)), "vector")
-    with cached(listed.select(array_to_vector("vector").alias("features"))) as features:
-        anchors = np.array(KMeans(k=k, seed=seed, maxIter=12).fit(features).clusterCenters())
-
+    anchors = _first_centres(sample, k, seed)
     centres, sizes, _ = _means(vectors, anchors, anchors)
     for _ in range(MAX_PASSES):
         current = Segments(anchors[sizes > 0], centres[sizes > 0])
@@ -83,6 +78,16 @@ def learn_segments(vectors: DataFrame, k: int, seed: int = 0) -> Segments:
     return Segments(anchors[sizes > 0], centres[sizes > 0])
 
 
+def _first_centres(sample: DataFrame, k: int, seed: int) -> np.ndarray:
+    # Workers load this module too, and MLlib would cost each of them a second.
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    listed = with_batch_column(sample, "vector", VECTOR, lambda v: to_lists(to_matrix(v)), "vector")
+    with cached(listed.select(array_to_vector("vector").alias("features"))) as features:
+        return np.array(KMeans(k=k, seed=seed, maxIter=12).fit(features).clusterCenters())
+
+
 def _means(
     vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:

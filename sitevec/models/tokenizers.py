@@ -11,7 +11,9 @@ from typing import Protocol
 import tiktoken
 
 # The usual splitting of byte-level BPE. White space at the very end is matched in one step.
-BYTE_BPE_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+BYTE_BPE_PATTERN = (
+    r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+)
 
 _LONG_GAP = 100_000
 _GAP = re.compile(r"[^\S\x1c-\x1f]{2,}")

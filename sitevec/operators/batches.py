@@ -1,6 +1,6 @@
 """The bridge to Python workers: Arrow batches in, Arrow batches out, NumPy in between."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sized
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,9 @@ from sitevec.session import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
+# A task holds at most this many scores at a time: 16 MB.
+MAX_SCORES = 1 << 21
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: DataType | str
@@ -103,6 +106,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.where(norms > 0, norms, 1.0)
 
 
+def chunk_rows(others: Sized) -> int:
+    """How many vectors can be scored against all these others at a time."""
+    return max(1, MAX_SCORES // len(others))
+
+
 def add_rows(total: np.ndarray, index: np.ndarray, rows: np.ndarray) -> None:
     """``total[index] += rows``, where an index may occur many times."""
     order = np.argsort(index, kind="stable")

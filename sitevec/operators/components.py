@@ -1,28 +1,50 @@
 """Connected components by alternating large and small stars (Kiveris et al., SoCC 2014)."""
 
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitevec.operators.batches import Batches, map_batches
 from sitevec.operators.skew import lookup
 from sitevec.session import cached, materialize
 
+# A task contracts this many Arrow batches of links at a time.
+CONTRACTED_BATCHES = 64
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node, root`` for every linked node other than the smallest of its component, the root.
 
-    Chains of any length take a logarithmic number of passes. Each pass is written to the shared
-    folder, links never multiply, and a hub's links are salted rather than gathered.
+    Each task first contracts the links that it holds. The chains that cross tasks then take a
+    logarithmic number of passes, whatever their length. Each pass is written to the shared folder,
+    links never multiply, and a hub's links are salted rather than gathered.
     """
-    downhill = links.select(
-        F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
-    )
-    edges = materialize(downhill.where(F.col("node") != F.col("root")).distinct(), "links")
+    pairs = links.select(left, right).toDF("node", "root").hint("rebalance")
+    edges = materialize(map_batches(pairs, _contract, pairs.schema).distinct(), "links")
     while not _only_stars(edges):
         with cached(_large_star(edges)) as halfway:
             edges = materialize(_small_star(halfway), "links")
     return edges
 
 
+def _contract(batches: Batches) -> Batches:
+    """In place of some links, one from each of their nodes to the smallest that they lead to."""
+    for links in map(pa.Table.from_batches, batched(batches, CONTRACTED_BATCHES)):
+        nodes = pa.chunked_array(links["node"].chunks + links["root"].chunks).unique().sort()
+        ends = np.array([pc.index_in(column, nodes).to_numpy() for column in links.columns])
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        linked = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.record_batch({"node": nodes.take(linked), "root": nodes.take(root[linked])})
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a root has no other link."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "end"))

@@ -1,9 +1,9 @@
 """Handing records to other systems: as batches of JSON in a folder, or request by request."""
 
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +33,10 @@ def upsert_requests(records: DataFrame, size: int = BATCH_RECORDS) -> DataFrame:
     """
 
     def group(batches: Batches) -> Batches:
-        for batch in batches:
-            starts = range(0, batch.num_rows, size)
-            lists = pa.ListArray.from_arrays([*starts, batch.num_rows], batch["json"])
-            yield pa.record_batch({"id": batch["id"][::size], "json": pc.binary_join(lists, ",")})
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for request in batched(rows, size):
+            joined = ",".join(row["json"] for row in request)
+            yield pa.record_batch({"id": [request[0]["id"]], "json": [joined]})
 
     texts = records.select("id", vector_json().alias("json"))
     line = F.format_string('{"batch_id":"%s","vectors":[%s]}', F.sha2("id", 256), "json")

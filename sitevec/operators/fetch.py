@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitevec.operators.batches import with_batch_fields
-from sitevec.operators.keyed import first_by_key
+from sitevec.operators.keyed import first_by_key, narrow
 from sitevec.operators.retry import Misconfigured, describe
 from sitevec.operators.skew import lookup
 
@@ -63,35 +63,51 @@ class Transport(Protocol):
 
 
 @dataclass(frozen=True)
-class RecordedWeb:
-    """Answers a site's nth request with the nth response recorded for it, and fails after that."""
+class _Recording:
+    """A table of responses in place of the web.
+
+    Set ``selective`` where a fetch asks for a small share of the sites, as a micro-batch does. The
+    other sites' pages are then dropped before the shuffle, for one more pass over the sites.
+    """
 
     responses: DataFrame
+    selective: bool = False
+
+    def responses_for(self, sites: DataFrame) -> DataFrame:
+        """The responses of at least these sites."""
+        urls = sites.select(F.col(SITE).alias("url"))
+        return narrow(self.responses, urls, "url") if self.selective else self.responses
+
+
+class RecordedWeb(_Recording):
+    """Answers a site's nth request with the nth response recorded for it, and fails after that."""
 
     def fetch(self, sites: DataFrame, policy: RetryPolicy) -> DataFrame:
         first, last = policy.numbers[0], policy.numbers[-1]
-        responses = self.responses.withColumnRenamed("url", SITE).withColumn(
-            "html", F.when(succeeded(), F.col("html"))
+        responses = self.responses_for(sites).withColumns(
+            {SITE: F.col("url"), "html": F.when(succeeded(), F.col("html"))}
         )
         asked = first_by_key(responses, [SITE], ["fetched_at", "response_id"], last, "attempts")
         ending = (F.col("attempts") >= first) & (succeeded() | (F.col("attempts") == last))
         answers = first_by_key(asked.where(ending), [SITE], ["attempts"], 1).select(
             SITE, "attempts", "status_code", "error_text", "html", "response_id"
         )
-        return sites.join(answers, SITE, "left").fillna({"attempts": last})
+        return _join_pages(sites, answers).fillna({"attempts": last})
 
 
-@dataclass(frozen=True)
-class StoredCrawl:
+class StoredCrawl(_Recording):
     """Answers with the site's latest good page in a crawl, in a single attempt."""
 
-    responses: DataFrame
-
     def fetch(self, sites: DataFrame, policy: RetryPolicy) -> DataFrame:
-        pages = latest_pages(self.responses).select(
+        pages = latest_pages(self.responses_for(sites)).select(
             F.col("url").alias(SITE), "status_code", "error_text", "html", "response_id"
         )
-        return sites.join(pages, SITE, "left").withColumn("attempts", F.lit(policy.numbers[0]))
+        return _join_pages(sites, pages).withColumn("attempts", F.lit(policy.numbers[0]))
+
+
+def _join_pages(sites: DataFrame, pages: DataFrame) -> DataFrame:
+    """Pages stay where they lie. Broadcast, they would be read in the few tasks that URLs fill."""
+    return sites.join(pages.hint("merge"), SITE, "left")
 
 
 class Reply(NamedTuple):
@@ -124,7 +140,7 @@ class LiveWeb:
 
         # A fixed number of tasks: URLs are few bytes, and would be coalesced into very few.
         tasks = self.partitions or sites.sparkSession.sparkContext.defaultParallelism
-        spread = sites.repartition(tasks, SITE)
+        spread = sites.repartition(tasks, F.xxhash64(SITE))
         fetched = with_batch_fields(spread, fields, fetch_chunk, SITE, 16 * self.threads)
         return fetched.withColumn("response_id", F.lit(None).cast("long"))
 
@@ -161,7 +177,8 @@ def redrive(
 ) -> DataFrame:
     """Fetch again the sites that failed under ``policy``, up to ``rounds`` rounds in all."""
     failed = pages.where(~F.col("fetched")).select(SITE)
-    again = fetch_pages(failed, transport, replace(policy, rounds=rounds, rounds_made=policy.rounds))
+    further = replace(policy, rounds=rounds, rounds_made=policy.rounds)
+    again = fetch_pages(failed, transport, further)
     return again.withColumn("rounds", F.ceil(F.col("attempts") / policy.attempts).cast("int"))
 
 

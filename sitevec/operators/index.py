@@ -16,10 +16,9 @@ from pyspark.sql.types import BinaryType, DoubleType
 
 from sitevec.functions.vectors import DIMS, is_usable, truncate_dims
 from sitevec.models import cells
-from sitevec.operators import search, tiles
+from sitevec.operators import search
 from sitevec.operators.batches import (
-    Batches,
-    map_batches,
+    chunk_rows,
     to_index_lists,
     to_lists,
     to_matrix,
@@ -27,9 +26,9 @@ from sitevec.operators.batches import (
     unit_rows,
     with_batch_column,
 )
-from sitevec.operators.keyed import first_by_key
+from sitevec.operators.packing import pack_vectors
 from sitevec.schemas import INT, LONG, STRING, VECTOR, record
-from sitevec.session import cached, concurrently, materialize, shuffle_partitions
+from sitevec.session import cached, concurrently
 from sitevec.sources.outputs import KeyedTable, Table
 
 # The share of true neighbours that the slack is set to reach, and the searches it is measured on.
@@ -58,17 +57,6 @@ class Layout(NamedTuple):
         return chosen & (self.sizes > 0)
 
 
-def pack_vectors(rows: DataFrame) -> DataFrame:
-    """Rows with their usable ``vector`` at unit length and packed, for repeated use."""
-
-    def pack(batches: Batches) -> Batches:
-        for batch in batches:
-            packed = to_packed(unit_rows(to_matrix(batch["vector"])) + 0.0)
-            yield batch.drop_columns("vector").append_column("vector", packed)
-
-    return map_batches(rows, pack, rows.drop("vector").schema.add("vector", BinaryType()))
-
-
 class VectorIndex:
     """An index in a folder: the table ``cells``, and the table ``entries``, laid out by cell."""
 
@@ -115,29 +103,6 @@ class VectorIndex:
         """Like ``search.nearest``, reading only the cells that the queries need."""
         return search.nearest(self._route(queries, self.layout()), self.entries.read())
 
-    def neighbours(self, k: int) -> DataFrame:
-        """Every indexed id's ``k`` most similar other ids: ``query_id, rank, id, score``."""
-        layout, entries = self.layout(), self.entries.read()
-        asking = entries.select(F.col("id").alias("query_id"), "vector", F.lit(k + 1).alias("k"))
-        # Ties go to the smaller id, so of many equal vectors only the first k + 1 can be a hit.
-        eligible = first_by_key(entries, ["vector"], ["id"], k + 1).drop("rank")
-        queries, candidates = concurrently(
-            self.spark,
-            lambda: materialize(self._route(asking, layout), "routed"),
-            lambda: materialize(eligible, "eligible"),
-        )
-        hits = tiles.compare_in_tiles(
-            queries,
-            candidates,
-            search.Best(),
-            search.hit_schema(queries, candidates, ["query_id", "k"]),
-            tiles.cells_per_shard(
-                len(layout.sizes), int(layout.sizes.sum()), shuffle_partitions(self.spark)
-            ),
-        )
-        others = hits.where(F.col("id") != F.col("query_id")).drop("k")
-        return first_by_key(others, ["query_id"], [F.desc("score"), "id"], k)
-
     def layout(self) -> Layout:
         """The saved centres, cell sizes and slack."""
         saved = self.cells.read().toArrow().sort_by("cell")
@@ -168,7 +133,7 @@ class VectorIndex:
             directions = unit_rows(to_matrix(vectors))
             return to_index_lists(shared.value.cells_to_search(directions, wanted.to_numpy()))
 
-        asked, step = F.struct("vector", "k"), cells.chunk_rows(layout.centres)
+        asked, step = F.struct("vector", "k"), chunk_rows(layout.centres)
         return with_batch_column(queries, "cells", "array<int>", route, asked, step)
 
     def _count_cells(self, n_cells: int) -> np.ndarray:

@@ -50,7 +50,7 @@ def ingest(
 
 
 def label_outcomes(rows: DataFrame, sites: DataFrame, order: str = "seq") -> DataFrame:
-    """Add ``site``, ``text_chars`` and ``outcome`` to the raw rows that gave these site results.
+    """The raw rows that gave these site results, with ``site``, ``text_chars`` and ``outcome``.
 
     Every row of a failed site carries its failure. Of any other site, the last row is ``stored``
     and the rest are ``superseded``.
@@ -61,7 +61,7 @@ def label_outcomes(rows: DataFrame, sites: DataFrame, order: str = "seq") -> Dat
     keyed = rows.withColumn("site", canonical_website("company_website"))
     success = F.when(F.col(order) == F.col("_last"), STORED).otherwise(SUPERSEDED)
     return (
-        lookup(keyed, results, ["site"], order)
+        lookup(keyed, results, ["site"], order, "inner")
         .withColumn("outcome", F.coalesce("failure", success))
         .drop("failure", "_last")
     )

@@ -6,6 +6,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# So many key hashes may be broadcast: 8 MB.
+MAX_BROADCAST_KEYS = 1 << 20
+
 
 def first_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str = "rank"
@@ -24,6 +27,18 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return first_by_key(rows, keys, [F.desc(column) for column in order], 1, "_rank").drop("_rank")
 
 
+def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join, drop rows of a large table that no wanted row can match, without a shuffle.
+
+    If more than ``MAX_BROADCAST_KEYS`` rows are wanted, the table comes back whole.
+    """
+    hashes = wanted.select(F.xxhash64(key).alias("_hash")).limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if hashes.num_rows > MAX_BROADCAST_KEYS:
+        return table
+    few = F.broadcast(table.sparkSession.createDataFrame(hashes))
+    return table.join(few, F.xxhash64(key) == F.col("_hash"), "left_semi")
+
+
 def split_by_range(rows: DataFrame, column: str, n: int) -> list[DataFrame]:
     """All rows in ``n`` parts of about equal size, by rising value of a non-null column."""
     shares = [part / n for part in range(1, n)]

@@ -22,9 +22,15 @@ from pyspark.sql import functions as F
 from sitevec.functions.vectors import DIMS
 from sitevec.models import cells
 from sitevec.operators import search, tiles
-from sitevec.operators.batches import accumulate, to_index_lists, to_matrix, with_batch_fields
+from sitevec.operators.batches import (
+    accumulate,
+    chunk_rows,
+    to_index_lists,
+    to_matrix,
+    with_batch_fields,
+)
 from sitevec.operators.components import connected_components
-from sitevec.operators.index import pack_vectors
+from sitevec.operators.packing import fingerprint, pack_vectors
 from sitevec.operators.skew import lookup
 from sitevec.schemas import STRING, record
 from sitevec.session import cached, materialize, shuffle_partitions
@@ -75,7 +81,7 @@ def mirror_groups(
     reports only as many links as connect what it has found.
     """
     packed = pack_vectors(vectors.select("id", "vector"))
-    copies = materialize(packed.withColumn("print", F.unhex(F.sha2("vector", 256))), "vectors")
+    copies = materialize(packed.withColumn("print", fingerprint()), "vectors")
     first = copies.groupBy("print").agg(F.min("id").alias("node"))
     with cached(copies.join(first.select(F.col("node").alias("id")), "id", "left_semi")) as unique:
         placed, shard_width = _place(unique.drop("print"), min_score, reach)
@@ -92,7 +98,8 @@ def mirror_groups(
         record(query_id=STRING, id=STRING),
         shard_width,
     )
-    roots = connected_components(core_links.unionByName(found_links), "id", "query_id")
+    links = core_links.unionByName(found_links).where(F.col("id") != F.col("query_id"))
+    roots = connected_components(links, "id", "query_id")
     groups = first.join(roots, "node", "left").select(
         "print", F.coalesce("root", "node").alias("group_id")
     )
@@ -141,7 +148,7 @@ def _place(vectors: DataFrame, min_score: float, reach: float | None) -> tuple[D
         shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
         def count_visits(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            matrix, step = to_matrix(batch["vector"]), cells.chunk_rows(shared.value)
+            matrix, step = to_matrix(batch["vector"]), chunk_rows(shared.value)
             for start in range(0, len(matrix), step):
                 _, _, borders = _borders(matrix[start : start + step], shared.value)
                 total[0] += [len(borders), *((borders <= r * distance).sum() for r in REACHES)]
@@ -157,7 +164,7 @@ def _place(vectors: DataFrame, min_score: float, reach: float | None) -> tuple[D
         return [pa.array(home), to_index_lists(borders <= reach * distance), pa.array(core)]
 
     fields = {"cell": "int", "cells": "array<int>", "core": "boolean"}
-    placed = with_batch_fields(vectors, fields, place, "vector", cells.chunk_rows(centres))
+    placed = with_batch_fields(vectors, fields, place, "vector", chunk_rows(centres))
     width = tiles.cells_per_shard(len(centres), n_vectors, shuffle_partitions(vectors.sparkSession))
     return materialize(placed, "placed"), width
 

@@ -48,9 +48,8 @@ def metadata_records(vectors: DataFrame) -> DataFrame:
 
 def provenance(rows: DataFrame, feed: str) -> Column:
     """Where each row came from, as far as its columns tell."""
-    known = {name: F.col(name) for name in rows.columns} | {"feed": F.lit(feed)}
-    fields = [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PROVENANCE]
-    return F.struct(*fields).alias("provenance")
+    known = [name for name in PROVENANCE.names if name in rows.columns]
+    return F.struct(F.lit(feed).alias("feed"), *known).alias("provenance")
 
 
 def write_actions(written: DataFrame, before: DataFrame) -> DataFrame:

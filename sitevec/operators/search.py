@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sitevec.functions.vectors import DIMS, SCORE_DECIMALS, is_usable, truncate_dims
-from sitevec.operators.batches import to_matrix, unit_rows
+from sitevec.operators.batches import chunk_rows, to_matrix, unit_rows
 from sitevec.operators.tiles import compare
+from sitevec.session import shuffle_partitions
 
 DEFAULT_TOP_K = 10
 
-# A task holds at most this many scores at a time.
-MAX_SCORES = 1 << 21
-
-# The tasks' best hits for one query are first merged in this many separate groups.
-MERGE_GROUPS = 64
+# On a large cluster a query's hits are first merged in one group per so many shuffle partitions.
+PARTITIONS_PER_MERGE = 64
 
 _STEP = 10.0**-SCORE_DECIMALS
 
@@ -35,7 +33,7 @@ Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
 
 def usable_vectors(rows: DataFrame, column: str, dims: int = DIMS) -> DataFrame:
     """The rows whose first ``dims`` values are usable, with these as ``vector`` in its place."""
-    cut = rows.withColumnRenamed(column, "vector").withColumn("vector", truncate_dims("vector", dims))
+    cut = rows.withColumn(column, truncate_dims(column, dims)).withColumnRenamed(column, "vector")
     return cut.where(is_usable("vector", dims))
 
 
@@ -132,12 +130,14 @@ class Above:
 def nearest(queries: DataFrame, candidates: DataFrame, scorer: Scorer = cosines) -> DataFrame:
     """Each query's ``k`` best candidates, with ``rank`` from 1; ``k`` is a column of the queries.
 
-    Each task keeps its own best hits. These are merged in two steps, so that however many tasks
-    there are, no single one receives all that were found for a query.
+    Each task keeps its own best hits. Where there are many tasks these are merged in two steps, so
+    that no single one receives all that were found for a query.
     """
     schema = hit_schema(queries, candidates, ["query_id", "k"])
     hits = compare(queries.where(F.col("k") > 0), candidates, Best(scorer), schema)
-    return rank_hits(rank_hits(hits, F.pmod(F.hash("id"), MERGE_GROUPS))).drop("k")
+    if (groups := shuffle_partitions(queries.sparkSession) // PARTITIONS_PER_MERGE) > 1:
+        hits = rank_hits(hits, F.pmod(F.hash("id"), groups))
+    return rank_hits(hits).drop("k")
 
 
 def within(
@@ -167,6 +167,12 @@ def hit_schema(
     return StructType([*carried, StructField("score", DoubleType()), *named]).toNullable()
 
 
+def rounded(exact: np.ndarray) -> np.ndarray:
+    """Cosines as scores. Halves go away from zero, as they do in Spark."""
+    steps = exact * 10**SCORE_DECIMALS
+    return (steps + np.copysign(0.5, steps)).astype(np.int64) / 10**SCORE_DECIMALS
+
+
 def lowest_cosine(score: float) -> float:
     """The least cosine that rounds to this score."""
     return score - _STEP / 2
@@ -177,7 +183,7 @@ def score_blocks(
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Slices of the candidates, each with its matrix of scores, one row per query."""
     score = scorer(queries)
-    width = max(1, MAX_SCORES // queries.num_rows)
+    width = chunk_rows(queries)
     for block in blocks:
         for start in range(0, block.num_rows, width):
             candidates = block.slice(start, width)
@@ -187,10 +193,8 @@ def score_blocks(
 def _pairs(candidates: pa.Table, scores: np.ndarray, chosen: np.ndarray) -> pa.Table:
     """The chosen pairs as candidate rows with their rounded ``score`` and the query's ``_row``."""
     rows, columns = np.divmod(np.flatnonzero(chosen), chosen.shape[1])
-    steps = scores[rows, columns] * 10**SCORE_DECIMALS
-    rounded = (steps + np.copysign(0.5, steps)).astype(np.int64) / 10**SCORE_DECIMALS
-    picked = candidates.take(columns).append_column("score", pa.array(rounded))
-    return picked.append_column("_row", pa.array(rows))
+    picked = candidates.take(columns).append_column("score", [rounded(scores[rows, columns])])
+    return picked.append_column("_row", [rows])
 
 
 def _name_queries(pairs: pa.Table, queries: pa.Table, names: Sequence[str]) -> pa.Table:

@@ -54,10 +54,11 @@ def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored vector is what a load leaves: whole, finite, unit, and rightly keyed."""
     dims, norm = F.col("dims"), F.col("norm")
+    sound = is_finite("embedding") | (F.size("embedding") == 0)
     measured = read_table(spark, data_dir, "stored_vectors").select(
         "id",
         F.size("embedding").alias("dims"),
-        F.when(is_finite("embedding") | (F.size("embedding") == 0), l2_norm("embedding")).alias("norm"),
+        F.when(sound, l2_norm("embedding")).alias("norm"),
         F.col("id").eqNullSafe(website_id("metadata.company_website")).alias("id_matches"),
     )
     verdict = (
@@ -71,7 +72,7 @@ def audit_stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How close each site's newest vector lies to its stored one, to spot pivots and sold domains."""
+    """How close each site's newest vector is to its stored one, to spot pivots and sold domains."""
     embedded = read_table(spark, data_dir, "embedded_companies").dropna(subset="company_website")
     newest = latest_by_key(usable_vectors(embedded, "embeddings"), ["company_website"], "seq")
     stored = usable_vectors(read_table(spark, data_dir, "stored_vectors"), "embedding")

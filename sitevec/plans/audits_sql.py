@@ -31,7 +31,8 @@ AUDIT_STORED_VECTORS = f"""
 SELECT id, len(embedding)::INT AS dims,
     if(dims = 0 OR {finite("embedding")}, {norm("embedding")}, NULL) AS norm,
     CASE WHEN norm IS NULL THEN 'bad_values' WHEN dims <> 256 THEN 'wrong_dims'
-        WHEN norm = 0 THEN 'zero' WHEN abs(norm - 1) > 0.01 THEN 'not_unit' ELSE 'ok' END AS verdict,
+        WHEN norm = 0 THEN 'zero' WHEN abs(norm - 1) > 0.01 THEN 'not_unit'
+        ELSE 'ok' END AS verdict,
     coalesce(id = sha256(metadata.company_website), false) AS id_matches
 FROM stored_vectors
 """

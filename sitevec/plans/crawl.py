@@ -10,10 +10,11 @@ from sitevec.functions.order import micros, position_time, time_position, utc_da
 from sitevec.operators import fetch, pages
 from sitevec.operators.companies import listed_sites, with_site
 from sitevec.operators.embedding import Embedder, embed_text
+from sitevec.operators.keyed import first_by_key
 from sitevec.operators.ordered import number_runs
 from sitevec.operators.skew import lookup
 from sitevec.session import concurrently, materialize
-from sitevec.sources.inputs import read_table
+from sitevec.sources.inputs import read_spread, read_table
 from sitevec.sources.outputs import Outputs
 
 # A stored site is fetched again when its last good page is older than this.
@@ -72,7 +73,7 @@ def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat text of every page that was fetched successfully."""
-    good = read_table(spark, data_dir, "site_responses").where(fetch.succeeded())
+    good = read_spread(spark, data_dir, "site_responses").where(fetch.succeeded())
     texts = pages.extract_text(good.select("response_id", "url", "html"))
     return texts.withColumn("text_chars", F.length("scraped_text"))
 
@@ -82,17 +83,26 @@ def refresh_changed_pages(
 ) -> DataFrame:
     """Compare each site's last two good pages, and embed only texts that are new or changed."""
     recent = fetch.latest_pages(read_table(spark, data_dir, "site_responses"), 2)
-    texts = pages.extract_text(recent.select("url", "response_id", "recency", "html"))
-    previous = F.lead("scraped_text").over(Window.partitionBy("url").orderBy("recency"))
+    page = F.coalesce("html", F.lit(""))
+    before = F.lead(page).over(Window.partitionBy("url").orderBy("recency"))
+    paired = recent.withColumn("before", before).where(F.col("recency") == 1)
+    # A previous page is read only if its HTML differs.
+    needed = paired.select(
+        "url",
+        "response_id",
+        "html",
+        (F.col("before") == page).alias("same_html"),
+        F.nullif("before", page).alias("before"),
+    )
+    texts = pages.extract_text(pages.extract_text(needed), "before", "previous")
     decision = (
         F.when(~pages.long_enough(), "too_short")
-        .when(F.col("previous").isNull(), "new")
-        .when(F.col("previous") == F.col("scraped_text"), "unchanged")
+        .when(F.isnull("same_html"), "new")
+        .when(F.col("same_html") | (F.col("previous") == F.col("scraped_text")), "unchanged")
         .otherwise("changed")
     )
-    current = texts.withColumn("previous", previous).where(F.col("recency") == 1)
     due = F.when(decision.isin("new", "changed"), F.col("scraped_text"))
-    decided = current.select("url", "response_id", decision.alias("decision"), due.alias("due"))
+    decided = texts.select("url", "response_id", decision.alias("decision"), due.alias("due"))
     return embed_text(decided, embedder, "due").select(
         "url", "response_id", "decision", F.col("embeddings").alias("embedding")
     )
@@ -102,7 +112,8 @@ def shared_page_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Websites whose latest pages have the very same text, such as parked domains and mirrors."""
     latest = fetch.latest_pages(read_table(spark, data_dir, "site_responses"))
     texts = pages.extract_text(latest.select("url", "html")).where(pages.long_enough())
-    hashed = materialize(texts.select("url", F.sha2("scraped_text", 256).alias("text_hash")), "texts")
+    text_hash = F.sha2("scraped_text", 256).alias("text_hash")
+    hashed = materialize(texts.select("url", text_hash), "texts")
     groups = (
         hashed.groupBy("text_hash")
         .agg(F.count("*").alias("n_sites"), F.min("url").alias("first_url"))
@@ -112,7 +123,9 @@ def shared_page_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("url", "text_hash", "n_sites", "first_url")
 
 
-def plan_recrawl(spark: SparkSession, data_dir: str, max_age: timedelta = MAX_PAGE_AGE) -> DataFrame:
+def plan_recrawl(
+    spark: SparkSession, data_dir: str, max_age: timedelta = MAX_PAGE_AGE
+) -> DataFrame:
     """The listed sites to fetch next: those not stored, and stored ones without a recent page.
 
     Age is measured from the newest response, so the plan is the same whenever it is made.
@@ -160,6 +173,30 @@ def site_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retry_yield(spark: SparkSession, data_dir: str, attempts: int = 6) -> DataFrame:
+    """What each retry buys and costs, by the answer before it, to choose which failures to retry.
+
+    Replays every site's first fetch with up to ``attempts`` requests. One row per attempt from the
+    second on and ``after_status``, which is null where no answer came.
+    """
+    responses = read_table(spark, data_dir, "site_responses")
+    tries = first_by_key(responses, ["url"], ["fetched_at", "response_id"], attempts, "attempt")
+    in_order = Window.partitionBy("url").orderBy("attempt")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        tries.withColumn("after_status", F.lag("status_code").over(in_order))
+        .withColumn("is_retry", F.bool_and(~fetch.succeeded()).over(earlier))
+        .where("is_retry")
+        .groupBy("attempt", "after_status")
+        .agg(
+            F.count("*").alias("n_retried"),
+            F.count_if(fetch.succeeded()).alias("n_recovered"),
+            F.sum(F.zeroifnull("elapsed_ms")).alias("spent_ms"),
+        )
+        .withColumn("recovered_share", F.col("n_recovered") / F.col("n_retried"))
+    )
+
+
 def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentiles of request time by outcome, within 0.1% of rank, to tune the timeout."""
     timed = read_table(spark, data_dir, "site_responses").where(F.col("elapsed_ms").isNotNull())

@@ -85,3 +85,15 @@ WITH marked AS (
 SELECT runs.* EXCLUDE (next_success), marked.fetched_at AS recovered_at
 FROM runs LEFT JOIN marked ON marked.url = runs.url AND marked.attempt = runs.next_success
 """
+
+RETRY_YIELD = f"""
+SELECT retry.attempt::INT AS attempt, failure.status_code AS after_status, count(*) AS n_retried,
+    count(*) FILTER (retry.status_code = 200) AS n_recovered,
+    coalesce(sum(retry.elapsed_ms), 0)::BIGINT AS spent_ms,
+    n_recovered / n_retried AS recovered_share
+FROM {ATTEMPTS} AS retry
+JOIN {ATTEMPTS} AS failure ON failure.url = retry.url AND failure.attempt = retry.attempt - 1
+WHERE retry.attempt <= 6 AND NOT EXISTS (
+    FROM {ATTEMPTS} WHERE url = retry.url AND attempt < retry.attempt AND status_code = 200)
+GROUP BY 1, 2
+"""

@@ -1,23 +1,26 @@
 """Jobs that learn from the store. Each saves its model beside its result, for later loads."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitevec.functions.companies import known_band, website_id
 from sitevec.functions.text import has_word, lower_words
-from sitevec.models.classifier import accuracy_report, learn_discriminant
-from sitevec.models.projection import learn_projection
-from sitevec.models.segments import learn_segments
+from sitevec.models.classifier import accuracy_report, learn_discriminant, predict
+from sitevec.models.projection import Projection, learn_projection
+from sitevec.models.segments import Segments, learn_segments
 from sitevec.models.topics import learn_topics
 from sitevec.operators.embedding import Embedder, embed_text
 from sitevec.operators.fetch import latest_pages
-from sitevec.operators.index import pack_vectors
 from sitevec.operators.keyed import first_by_key, latest_by_key
+from sitevec.operators.packing import pack_vectors
 from sitevec.operators.pages import extract_text
 from sitevec.operators.search import usable_vectors
 from sitevec.plans.texts import latest_texts
+from sitevec.plans.upkeep import winning_records
 from sitevec.session import cached, concurrently, materialize
-from sitevec.sources.inputs import read_table
+from sitevec.sources.inputs import read_spread, read_table
 from sitevec.sources.outputs import Outputs
 
 N_SEGMENTS = 20
@@ -32,7 +35,7 @@ def segment_companies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = N_SEGMENTS
 ) -> DataFrame:
     """Divide the stored companies into market segments. Saves ``segment_centres``."""
-    vectors = _unit_vectors(read_table(spark, data_dir, "stored_vectors").drop("metadata"))
+    vectors = _unit_vectors(read_spread(spark, data_dir, "stored_vectors").drop("metadata"))
     with cached(vectors):
         segments = learn_segments(vectors, k)
     Outputs.at(spark, out_dir).save("segment_centres", segments.to_frame(spark))
@@ -74,12 +77,13 @@ def describe_segments(
         .groupBy("segment", "company_name")
         .agg((-F.min("distance")).alias("weight"))
     )
+    typical = _top(central, "company_name", TYPICAL_COMPANIES, "typical_companies")
     return (
         members.groupBy("segment")
         .agg(F.count("*").alias("n_companies"))
         .join(n_pages, "segment", "left")
         .join(_top(scored, "word", TELLING_WORDS, "telling_words"), "segment", "left")
-        .join(_top(central, "company_name", TYPICAL_COMPANIES, "typical_companies"), "segment", "left")
+        .join(typical, "segment", "left")
         .fillna({"n_pages": 0, "telling_words": "", "typical_companies": ""})
     )
 
@@ -96,7 +100,7 @@ def classify_sector(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Saves ``model``, ``predictions`` and their held-out ``accuracy`` under ``sector``.
     """
-    vectors = _unit_vectors(read_table(spark, data_dir, "stored_vectors").drop("metadata"))
+    vectors = _unit_vectors(read_spread(spark, data_dir, "stored_vectors").drop("metadata"))
     known = _current_sectors(spark, data_dir).withColumnRenamed("sector", "known_sector")
     out = Outputs.at(spark, out_dir).child("sector")
     return _classify(vectors.join(known, "id", "left"), "known_sector", "predicted_sector", out)
@@ -108,7 +112,7 @@ def impute_size_band(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The stored sizes stay as they are: ``model``, ``predictions`` and their held-out ``accuracy``
     are saved under ``size``.
     """
-    stored = read_table(spark, data_dir, "stored_vectors").select(
+    stored = read_spread(spark, data_dir, "stored_vectors").select(
         "id", "embedding", known_band(F.col("metadata.employee_size")).alias("known_size")
     )
     out = Outputs.at(spark, out_dir).child("size")
@@ -132,13 +136,46 @@ def learn_vector_projection(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_axes: int = N_AXES
 ) -> DataFrame:
     """Each stored vector on the store's leading principal axes. Saves the ``projection``."""
-    vectors = _unit_vectors(read_table(spark, data_dir, "stored_vectors").drop("metadata"))
+    vectors = _unit_vectors(read_spread(spark, data_dir, "stored_vectors").drop("metadata"))
     projection = learn_projection(vectors, n_axes)
     Outputs.at(spark, out_dir).save("projection", projection.to_frame(spark))
     return projection.project(vectors).select("id", "coordinates", "residual")
 
 
-def train_text_embedder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tag_new_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give each newly embedded company its segment, trade, size band and short vector.
+
+    Uses the models that the jobs above saved in ``out_dir``, and first learns any that is missing.
+    """
+    out = Outputs.at(spark, out_dir)
+
+    def saved(name: str, learn: Callable[[SparkSession, str, str], DataFrame]) -> DataFrame:
+        if not out.table(name).exists():
+            learn(spark, data_dir, out.folder)
+        return out.table(name).read()
+
+    centres, sectors, sizes, axes = concurrently(
+        spark,
+        lambda: saved("segment_centres", segment_companies),
+        lambda: saved("sector/model", classify_sector),
+        lambda: saved("size/model", impute_size_band),
+        lambda: saved("projection", learn_vector_projection),
+    )
+    latest = winning_records(read_table(spark, data_dir, "embedded_companies"))
+    vectors = usable_vectors(latest.select("id", "metadata.company_website", "values"), "values")
+    return (
+        pack_vectors(vectors)
+        .transform(Segments.from_frame(centres).assign)
+        .transform(predict, sectors, "predicted_sector")
+        .transform(predict, sizes, "predicted_size")
+        .transform(Projection.from_frame(axes).project)
+        .drop("vector", "distance", "residual")
+    )
+
+
+def train_text_embedder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Learn an embedding model from the sites' latest texts, and embed every site with it.
 
     Saves ``text_model``. The hand label is returned beside each vector so that the model can be
@@ -152,7 +189,8 @@ def train_text_embedder(spark: SparkSession, data_dir: str, out_dir: str | None
     Outputs.at(spark, out_dir).save("text_model", model.to_frame(spark))
     return (
         embed_text(sites, Embedder(model, tokenizer=None))
-        .join(_current_sectors(spark, data_dir), website_id("company_website") == F.col("id"), "left")
+        .withColumn("id", website_id("company_website"))
+        .join(_current_sectors(spark, data_dir), "id", "left")
         .select("company_website", "sector", F.col("embeddings").alias("embedding"))
     )
 

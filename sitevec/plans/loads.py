@@ -10,10 +10,11 @@ from sitevec.operators.companies import with_site
 from sitevec.operators.embedding import Embedder
 from sitevec.operators.fetch import RecordedWeb, StoredCrawl, Transport
 from sitevec.operators.records import vector_records, with_actions, write_actions
+from sitevec.plans.uploads import accept_records
 from sitevec.schemas import COMPANY_FIELDS
 from sitevec.session import concurrently
-from sitevec.sources import csv_records
-from sitevec.sources.inputs import read_table
+from sitevec.sources.csv_records import parse_files
+from sitevec.sources.inputs import read_spread, read_table
 from sitevec.sources.outputs import Outputs
 from sitevec.sources.stores import Stores
 from sitevec.sources.uploads import land_uploads, read_uploads
@@ -36,7 +37,8 @@ def load_rows(
     sites = out.save("sites", ingest.ingest(rows, transport, embedder, "position"))
 
     def keep_rejects() -> None:
-        out.save("rejects", ingest.rejected_rows(ingest.label_outcomes(rows, sites, "position")))
+        labelled = ingest.label_outcomes(rows, sites.dropna(subset="failure"), "position")
+        out.save("rejects", ingest.rejected_rows(labelled))
 
     records = vector_records(sites.where(F.col("failure").isNull()), feed)
     concurrently(out.spark, lambda: stores.upsert(records, out.label), keep_rejects)
@@ -44,21 +46,16 @@ def load_rows(
 
 
 def load_files(
-    files: DataFrame,
+    parsed: DataFrame,
     stores: Stores,
     out: Outputs,
     transport: Transport,
     embedder: Embedder = Embedder(),
 ) -> DataFrame:
-    """Load uploaded CSV files; later files and records win. Bad ones go to ``unreadable_files``."""
-    records = csv_records.read_companies(files).select(
+    """Load the rows of ``parse_files``; later files and records win. Returns the site results."""
+    rows = accept_records(parsed, out).select(
         position("object_id", "record_no").alias("position"), *COMPANY_FIELDS
     )
-    rows, _ = concurrently(
-        out.spark,
-        lambda: out.save("records", records),
-        lambda: out.save("unreadable_files", csv_records.unreadable_files(files)),
-    )
     return load_rows(rows, "files", stores, out, transport, embedder)
 
 
@@ -72,7 +69,7 @@ def load_folder(
 ) -> Stores:
     """Load every CSV file under ``uploads_dir`` into the stores in ``stores_dir``."""
     stores, out = Stores(spark, stores_dir), Outputs.at(spark, out_dir)
-    load_files(read_uploads(spark, uploads_dir), stores, out, transport, embedder)
+    load_files(parse_files(read_uploads(spark, uploads_dir)), stores, out, transport, embedder)
     return stores
 
 
@@ -90,18 +87,27 @@ def ingest_company_files(
 ) -> DataFrame:
     """Load the uploaded lists end to end, and return the companies as the stores hold them."""
     out = Outputs.at(spark, out_dir)
-    land_uploads(read_table(spark, data_dir, "csv_objects"), out.path("uploads"))
+    land_uploads(read_spread(spark, data_dir, "csv_objects"), out.path("uploads"))
     web = RecordedWeb(read_table(spark, data_dir, "site_responses"))
     stores = load_folder(spark, out.path("uploads"), out.path("stores"), web, embedder, out.folder)
     return stored_companies(stores)
 
 
+def ingest_lists(spark: SparkSession, data_dir: str, embedder: Embedder = Embedder()) -> DataFrame:
+    """A dry run of a load from the stored crawl: the record that each listed site would get."""
+    crawl = StoredCrawl(read_table(spark, data_dir, "site_responses"))
+    sites = ingest.ingest(read_table(spark, data_dir, "company_rows"), crawl, embedder)
+    return sites.where(F.isnull("failure")).select(
+        "id", *COMPANY_FIELDS, "text_chars", "n_tokens", F.col("embeddings").alias("embedding")
+    )
+
+
 def ingest_into_existing_stores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, embedder: Embedder = Embedder()
 ) -> DataFrame:
     """Load the lists from the stored crawl into filled stores; say what happened to each id."""
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out).import_both(data_dir)
+    stores = Stores.under(out, origin=data_dir)
     before = stores.vectors.read()
     rows = read_table(spark, data_dir, "company_rows").withColumn("position", position("seq"))
     crawl = StoredCrawl(read_table(spark, data_dir, "site_responses"))
@@ -109,7 +115,7 @@ def ingest_into_existing_stores(
 
     failed = F.col("failure").isNotNull()
     kept = sites.where(failed).select("id", F.lit("kept_after_failure").alias("action"))
-    actions = write_actions(sites.where(~failed), before).unionByName(kept)
+    actions = out.save("actions", write_actions(sites.where(~failed), before).unionByName(kept))
     return with_actions(stores.vectors.read(), actions).select(
         "id", "metadata.*", F.col("values").alias("embedding"), "action"
     )

@@ -17,12 +17,14 @@ WHERE length(page_text) >= 100
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY object_id DESC, record_no DESC) = 1
 """
 
+CRAWLED_TEXTS = f"""
+SELECT id, {COMPANY}, page_text
+FROM {LATEST_COMPANIES} JOIN {LATEST_PAGES} ON url = company_website
+WHERE length(page_text) >= 100
+"""
+
 MERGED_TEXTS = f"""
-WITH written AS (
-    SELECT id, {COMPANY}, page_text
-    FROM {LATEST_COMPANIES} JOIN {LATEST_PAGES} ON url = company_website
-    WHERE length(page_text) >= 100
-)
+WITH written AS ({CRAWLED_TEXTS})
 SELECT *, NULL AS embedding,
     if(id IN (SELECT id FROM stored_vectors), 'replaced', 'inserted') AS action
 FROM written

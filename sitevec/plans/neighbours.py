@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from sitevec.operators import mirrors
 from sitevec.operators.index import VectorIndex
-from sitevec.operators.search import DEFAULT_TOP_K, usable_vectors
+from sitevec.operators.neighbours import nearest_others
+from sitevec.operators.search import DEFAULT_TOP_K, nearest, usable_vectors
 from sitevec.operators.skew import lookup
 from sitevec.plans.searches import vector_queries
 from sitevec.plans.upkeep import winning_records
 from sitevec.session import materialize
-from sitevec.sources.inputs import read_table
+from sitevec.sources.inputs import read_spread, read_table
 from sitevec.sources.outputs import Outputs
 
 
@@ -47,25 +48,26 @@ def all_company_neighbours(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = DEFAULT_TOP_K
 ) -> DataFrame:
     """The ten most similar companies of every stored company, as the table ``neighbours``."""
-    out = Outputs.at(spark, out_dir)
-    hits = _build_index(data_dir, out).neighbours(k)
-    table = hits.select("query_id", "rank", "id", "score").toDF("id", "rank", "neighbour_id", "score")
-    return out.save("neighbours", table)
+    vectors = usable_vectors(read_spread(spark, data_dir, "stored_vectors"), "embedding")
+    return Outputs.at(spark, out_dir).save("neighbours", nearest_others(vectors, k))
 
 
 def mirror_site_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of stored websites so similar that they are probably one company under two domains."""
-    stored = read_table(spark, data_dir, "stored_vectors")
+    stored = read_spread(spark, data_dir, "stored_vectors")
     vectors = usable_vectors(stored.select("id", "metadata.company_name", "embedding"), "embedding")
     same_name = F.coalesce(F.col("a.company_name") == F.col("b.company_name"), F.lit(False))
     return mirrors.mirror_pairs(vectors).select(
-        F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), "score", same_name.alias("same_name")
+        F.col("a.id").alias("id_a"),
+        F.col("b.id").alias("id_b"),
+        "score",
+        same_name.alias("same_name"),
     )
 
 
 def company_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored id's company: the group that chains of near-equal vectors join it to."""
-    stored = read_table(spark, data_dir, "stored_vectors").select("id", "embedding")
+    stored = read_spread(spark, data_dir, "stored_vectors").select("id", "embedding")
     grouped = mirrors.mirror_groups(usable_vectors(stored, "embedding"))
     everyone = stored.join(grouped, "id", "left").select(
         "id", F.coalesce("group_id", "id").alias("group_id")
@@ -75,6 +77,24 @@ def company_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(members, sizes, ["group_id"], "id").select("id", "group_id", "n_sites")
 
 
+def search_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's nearest companies, showing a company with several domains only once.
+
+    A group of near-equal sites is represented by its first id; ``n_sites`` is the group's size.
+    """
+    groups = company_site_groups(spark, data_dir).where(F.col("n_sites") > 1)
+    # Most sites stand alone, so only the others are joined to the vectors.
+    grouped = materialize(groups, "groups")
+    stored = read_table(spark, data_dir, "stored_vectors").join(grouped, "id", "left")
+    shown = stored.where(F.coalesce("group_id", "id") == F.col("id")).select(
+        "id", "embedding", "metadata.company_name", F.coalesce("n_sites", F.lit(1)).alias("n_sites")
+    )
+    queries = vector_queries(read_table(spark, data_dir, "search_requests"))
+    return nearest(queries, usable_vectors(shown, "embedding")).select(
+        F.col("query_id").alias("request_id"), "rank", "id", "company_name", "score", "n_sites"
+    )
+
+
 def _build_index(data_dir: str, out: Outputs) -> VectorIndex:
-    stored = read_table(out.spark, data_dir, "stored_vectors")
+    stored = read_spread(out.spark, data_dir, "stored_vectors")
     return VectorIndex(out.spark, out.path("index")).build(stored, "embedding")

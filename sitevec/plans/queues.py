@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sitevec.functions.order import utc_day
 from sitevec.schemas import COMPANY_FIELDS
 from sitevec.sources import messages
-from sitevec.sources.inputs import read_distinct, read_table
+from sitevec.sources.inputs import read_distinct, read_spread
 from sitevec.sources.outputs import Outputs
 
 
@@ -15,9 +15,9 @@ def read_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Bad envelopes and messages also go to the table ``bad_messages``, with their raw text.
     """
-    parsed = messages.read_messages(read_table(spark, data_dir, "queue_deliveries"))
+    parsed = messages.read_messages(read_spread(spark, data_dir, "queue_deliveries"))
     Outputs.at(spark, out_dir).save("bad_messages", messages.bad_messages(parsed))
-    fields = [*COMPANY_FIELDS, *messages.OWN_FIELDS.values()]
+    fields = [*COMPANY_FIELDS, "scraped_text", "embeddings", "id"]
     return parsed.select("delivery_id", "record_no", "queue_name", "status", *fields)
 
 
@@ -37,7 +37,7 @@ def queue_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     All of a message's deliveries are redeliveries but one, and that one falls on its first day.
     So counts per message and day are enough, however often a message comes.
     """
-    records = messages.read_messages(read_table(spark, data_dir, "queue_deliveries"))
+    records = messages.read_messages(read_spread(spark, data_dir, "queue_deliveries"))
     ok, wait = F.col("status") == "ok", F.unix_millis("delivered_at") - F.col("sent_ms")
     daily = records.groupBy(
         "queue_name", "message_id", utc_day("delivered_at").alias("delivered_day")

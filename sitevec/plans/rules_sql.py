@@ -122,4 +122,5 @@ VALID_WRITES = f"""(
     WHERE company_website IS NOT NULL AND {finite("embeddings")})"""
 
 WINNING_WRITES = f"""(
-    SELECT * FROM {VALID_WRITES} QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)"""
+    SELECT * FROM {VALID_WRITES}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)"""

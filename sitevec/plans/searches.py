@@ -26,7 +26,7 @@ WORD_EMBEDDER = Embedder(WordHashModel())
 
 
 def vector_queries(requests: DataFrame) -> DataFrame:
-    """The requests that have a usable vector, with ``k`` and the lists that their filters accept."""
+    """The requests that have a usable vector, with ``k`` and the lists their filters accept."""
     return search.usable_vectors(requests, "query_vector").select(
         F.col("request_id").alias("query_id"),
         "vector",

@@ -25,7 +25,7 @@ from sitevec.operators.skew import lookup
 from sitevec.schemas import COMPANY_FIELDS
 from sitevec.session import cached, concurrently
 from sitevec.sources import csv_records, messages, uploads
-from sitevec.sources.inputs import read_distinct, read_table
+from sitevec.sources.inputs import read_distinct, read_spread, read_table
 from sitevec.sources.outputs import Outputs
 from sitevec.sources.stores import Stores
 
@@ -45,11 +45,12 @@ def read_stage(notices: DataFrame, objects: DataFrame, out: Outputs) -> DataFram
         bad = events.where(F.col("status") != "ok").unionByName(no_file.drop("object_id"))
         files = objects.join(resolved.select("object_id").distinct(), "object_id", "left_semi")
         records = clean_companies(csv_records.read_companies(files))
+        unreadable = csv_records.unreadable_files(csv_records.inspect_files(files))
         lines, *_ = concurrently(
             out.spark,
             lambda: messages.write_messages(records, out, "company", ["object_id", "record_no"]),
             lambda: own.save("bad_notices", bad.withColumnRenamed("status", "reason")),
-            lambda: own.save("unreadable_files", csv_records.unreadable_files(files)),
+            lambda: own.save("unreadable_files", unreadable),
         )
     return lines
 
@@ -132,7 +133,7 @@ def csv_to_company_messages(
 ) -> DataFrame:
     """First stage: one cleaned company message per record of each announced CSV file."""
     notices = read_distinct(spark, data_dir, "upload_notices")
-    objects = read_table(spark, data_dir, "csv_objects")
+    objects = read_spread(spark, data_dir, "csv_objects")
     published = _parse_lines(read_stage(notices, objects, Outputs.at(spark, out_dir)), "company")
     return published.select(F.col("delivery_id").alias("object_id"), "record_no", *COMPANY_FIELDS)
 
@@ -162,10 +163,11 @@ def store_vector_messages(
 ) -> DataFrame:
     """Fourth stage: the vector store after the queued vectors, with what happened to each id."""
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out).import_vectors(data_dir)
+    stores = Stores.under(out, origin=data_dir)
     before = stores.vectors.read()
     written = store_vector_stage(_backlog(spark, data_dir, "vector"), out, stores)
-    return with_actions(stores.vectors.read(), write_actions(written, before)).select(
+    actions = out.save("actions", write_actions(written, before))
+    return with_actions(stores.vectors.read(), actions).select(
         "id", F.col("values").alias("embedding"), "metadata.*", "action"
     )
 
@@ -175,14 +177,15 @@ def store_metadata_messages(
 ) -> DataFrame:
     """Fifth stage: the metadata store after the queued items, with what happened to each id."""
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out).import_metadata(data_dir)
+    stores = Stores.under(out, origin=data_dir)
     before = stores.metadata.read()
     written = store_metadata_stage(_backlog(spark, data_dir, "metadata"), out, stores)
-    return with_actions(stores.metadata.read(), write_actions(written, before)).drop("provenance")
+    actions = out.save("actions", write_actions(written, before))
+    return with_actions(stores.metadata.read(), actions).drop("provenance")
 
 
 def _backlog(spark: SparkSession, data_dir: str, queue: str) -> DataFrame:
-    return messages.delivered_records(read_table(spark, data_dir, "queue_deliveries"), queue)
+    return messages.delivered_records(read_spread(spark, data_dir, "queue_deliveries"), queue)
 
 
 def _parse_lines(lines: DataFrame, queue: str) -> DataFrame:

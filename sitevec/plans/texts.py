@@ -12,7 +12,7 @@ from sitevec.operators.embedding import MAX_TOKENS, Embedder
 from sitevec.operators.ingest import EMBED_FAILED, TEXT_TOO_SHORT
 from sitevec.operators.keyed import latest_by_key
 from sitevec.schemas import COMPANY_FIELDS
-from sitevec.sources.inputs import read_distinct, read_table
+from sitevec.sources.inputs import read_distinct, read_spread, read_table
 from sitevec.sources.outputs import Outputs
 
 
@@ -32,7 +32,7 @@ def filter_min_text(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_chars: int = pages.MIN_CHARS
 ) -> DataFrame:
     """The companies that have enough text to embed. The others go to the table ``rejects``."""
-    scraped = read_table(spark, data_dir, "scraped_companies").drop("sent_at")
+    scraped = read_spread(spark, data_dir, "scraped_companies").drop("sent_at")
     short = pages.tidy_texts(scraped).where(~pages.long_enough(min_chars)).dropDuplicates(["seq"])
     Outputs.at(spark, out_dir).save("rejects", short.withColumn("reason", F.lit(TEXT_TOO_SHORT)))
     return pages.filter_min_text(scraped.dropDuplicates(["seq"]), min_chars)
@@ -42,7 +42,7 @@ def count_tokens(
     spark: SparkSession, data_dir: str, tokenizer: Tokenizer = BpeTokenizer()
 ) -> DataFrame:
     """How many tokens each scraped text has."""
-    scraped = read_table(spark, data_dir, "scraped_companies").select("seq", "scraped_text")
+    scraped = read_spread(spark, data_dir, "scraped_companies").select("seq", "scraped_text")
     return embedding.count_tokens(scraped, tokenizer).drop("scraped_text").distinct()
 
 
@@ -69,7 +69,7 @@ def token_budget_report(
     Texts are counted where they lie, and only their hashes are shuffled. Of all copies of a text,
     the first must be paid for and the others could reuse its vector.
     """
-    scraped = read_table(spark, data_dir, "scraped_companies").dropna(subset="scraped_text")
+    scraped = read_spread(spark, data_dir, "scraped_companies").dropna(subset="scraped_text")
     dated = scraped.select("seq", utc_day("sent_at").alias("sent_day"), "scraped_text")
     daily = (
         embedding.count_tokens(dated, tokenizer)
@@ -123,7 +123,7 @@ def successful_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortened_replies(spark: SparkSession, data_dir: str, dims: int = DIMS) -> DataFrame:
     """The leading values of each sound reply, and the share of its length that they keep."""
-    replies = read_table(spark, data_dir, "model_replies").where(is_finite("embedding"))
+    replies = read_spread(spark, data_dir, "model_replies").where(is_finite("embedding"))
     cut = replies.withColumn("head", truncate_dims("embedding", dims))
     kept = F.try_divide(l2_norm("head"), l2_norm("embedding"))
     return cut.select("reply_id", F.col("head").alias("embedding"), kept.alias("length_kept"))
@@ -131,5 +131,5 @@ def shortened_replies(spark: SparkSession, data_dir: str, dims: int = DIMS) -> D
 
 def rescaled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound stored vector at unit length, for stores that earlier loads left unscaled."""
-    stored = read_table(spark, data_dir, "stored_vectors").where(is_finite("embedding"))
+    stored = read_spread(spark, data_dir, "stored_vectors").where(is_finite("embedding"))
     return stored.select("id", l2_normalize("embedding").alias("embedding"))

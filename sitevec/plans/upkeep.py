@@ -13,7 +13,7 @@ from sitevec.operators.fetch import succeeded
 from sitevec.operators.keyed import first_by_key, latest_by_key, split_by_range
 from sitevec.schemas import COMPANY_FIELDS
 from sitevec.session import concurrently, materialize
-from sitevec.sources.inputs import read_table
+from sitevec.sources.inputs import read_spread, read_table
 from sitevec.sources.messages import write_messages
 from sitevec.sources.outputs import KeyedTable, Outputs, Table
 from sitevec.sources.stores import Stores
@@ -32,12 +32,12 @@ def upsert_both_stores(spark: SparkSession, data_dir: str, out_dir: str | None =
     Rows that cannot be stored go to the table ``invalid_writes``.
     """
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out)
+    stores = Stores.under(out, origin=data_dir)
     embedded = read_table(spark, data_dir, "embedded_companies")
     invalid = records.invalid_writes(embedded).dropDuplicates(["seq"])
     concurrently(
         spark,
-        lambda: stores.import_both(data_dir).upsert(winning_records(embedded)),
+        lambda: stores.upsert(winning_records(embedded)),
         lambda: out.save("invalid_writes", invalid),
     )
     vectors = stores.vectors.read().select(
@@ -54,6 +54,21 @@ def upsert_both_stores(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def upsert_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the embedded companies into the vector store alone, and return that store."""
+    stores = Stores.under(Outputs.at(spark, out_dir), origin=data_dir)
+    stores.upsert_vectors(winning_records(read_table(spark, data_dir, "embedded_companies")))
+    return stores.vectors.read().select("id", F.col("values").alias("embedding"), "metadata.*")
+
+
+def upsert_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the embedded companies into the metadata store alone, and return that store."""
+    stores = Stores.under(Outputs.at(spark, out_dir), origin=data_dir)
+    winners = winning_records(read_table(spark, data_dir, "embedded_companies"))
+    stores.upsert_metadata(records.metadata_records(winners))
+    return stores.metadata.read().drop("provenance")
+
+
 def winning_records(embedded: DataFrame) -> DataFrame:
     """Each id's last valid write, as a vector record."""
     winners = latest_by_key(records.valid_writes(embedded), ["id"], "seq")
@@ -80,7 +95,7 @@ def repair_metadata_store(
     ingested again, at a position that loses against any real delivery.
     """
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out).import_both(data_dir)
+    stores = Stores.under(out, origin=data_dir)
     truth = stores.vectors.read().drop("values").withColumn("has_vector", F.lit(True))
     held = stores.metadata.read().select("id", F.struct(*COMPANY_FIELDS).alias("held"))
     action = (
@@ -112,7 +127,7 @@ def rekey_stored_sites(spark: SparkSession, data_dir: str, out_dir: str | None =
     smallest old id. Returns the table ``id_map``, which is written before the stores change.
     """
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out).import_both(data_dir)
+    stores = Stores.under(out, origin=data_dir)
     vector_moves = _moves(stores.vectors.read(), "metadata.company_website", "vectors")
     metadata_moves = _moves(stores.metadata.read(), "company_website", "metadata")
     id_map = out.save("id_map", vector_moves.unionByName(metadata_moves))
@@ -138,7 +153,11 @@ def _moves(store: DataFrame, website: str, name: str) -> DataFrame:
     )
     survivors = first_by_key(targets, ["id"], [F.col("old_id") != F.col("id"), "old_id"], 1)
     return targets.join(survivors.select("old_id", "rank"), "old_id", "left").select(
-        F.lit(name).alias("store"), "old_id", "id", "company_website", F.isnotnull("rank").alias("kept")
+        F.lit(name).alias("store"),
+        "old_id",
+        "id",
+        "company_website",
+        F.isnotnull("rank").alias("kept"),
     )
 
 
@@ -148,7 +167,7 @@ def purge_dead_sites(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The records are first added to the table ``archive``. Returns one row per removed site.
     """
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out).import_both(data_dir)
+    stores = Stores.under(out, origin=data_dir)
     gone = _gone_sites(read_table(spark, data_dir, "site_responses"))
     for name, table in (("vector_record", stores.vectors), ("metadata_record", stores.metadata)):
         held = table.read().join(gone.select("id"), "id", "left_semi")
@@ -159,7 +178,9 @@ def purge_dead_sites(spark: SparkSession, data_dir: str, out_dir: str | None = N
     def drop_archived(table: KeyedTable) -> None:
         table.replace(table.read().join(archived.select("id"), "id", "left_anti"))
 
-    concurrently(spark, lambda: drop_archived(stores.vectors), lambda: drop_archived(stores.metadata))
+    concurrently(
+        spark, lambda: drop_archived(stores.vectors), lambda: drop_archived(stores.metadata)
+    )
     return archived.select(
         "id",
         "url",
@@ -178,10 +199,12 @@ def _gone_sites(responses: DataFrame) -> DataFrame:
         .where(F.col("n_gone") == GONE_RESPONSES)
     )
     successes = (
-        responses.where(succeeded()).groupBy("url").agg(F.max("fetched_at").alias("last_success_at"))
+        responses.where(succeeded())
+        .groupBy("url")
+        .agg(F.max("fetched_at").alias("last_success_at"))
     )
     sites = gone.join(successes, "url", "left")
-    return materialize(sites.select(website_id("url").alias("id"), "url", "last_success_at"), "gone")
+    return materialize(sites.drop("n_gone").withColumn("id", website_id("url")), "gone")
 
 
 def export_vector_batches(
@@ -195,7 +218,7 @@ def export_vector_batches(
     out = Outputs.at(spark, out_dir)
     reason = F.when(F.size("values") != DIMS, "wrong_dims").when(~is_finite("values"), "bad_values")
     checked = (
-        read_table(spark, data_dir, "stored_vectors")
+        read_spread(spark, data_dir, "stored_vectors")
         .withColumnRenamed("embedding", "values")
         .withColumn("reason", reason)
     )

@@ -15,6 +15,13 @@ SELECT id, embedding, {COMPANY}, vectors.id IS NOT NULL AS in_vectors,
 FROM vectors FULL JOIN items USING (id)
 """
 
+UPSERT_VECTORS = f"""
+SELECT id, embeddings AS embedding, {COMPANY} FROM {WINNING_WRITES}
+UNION ALL SELECT id, embedding, metadata.* FROM stored_vectors ANTI JOIN {WINNING_WRITES} USING (id)
+"""
+
+UPSERT_METADATA = f"SELECT id, {COMPANY} FROM ({UPSERT_BOTH_STORES}) WHERE in_metadata"
+
 PENDING_VECTOR_RECORDS = f"""
 SELECT id, embeddings AS "values", struct_pack({COMPANY}) AS metadata FROM {WINNING_WRITES}
 """

@@ -4,12 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitevec.operators.keyed import latest_by_key
-from sitevec.schemas import COMPANY_FIELDS
+from sitevec.session import preferring
 from sitevec.sources import csv_records, uploads
-from sitevec.sources.inputs import read_distinct, read_table
+from sitevec.sources.inputs import read_distinct, read_spread, read_table
 from sitevec.sources.outputs import Outputs
 
 
+def accept_records(parsed: DataFrame, out: Outputs) -> DataFrame:
+    """The company records of parsed files. Unreadable files go to ``unreadable_files``.
+
+    Both come from the table ``parsed_files``, so that each file is opened only once.
+    """
+    with preferring(out.spark, uploads.small_file_settings(out.spark)):
+        saved = out.save("parsed_files", parsed)
+    out.save("unreadable_files", csv_records.unreadable_files(saved))
+    return csv_records.company_records(saved)
+
+
 def read_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The raw company records of all uploaded CSV files, whatever their column layouts.
 
@@ -17,10 +28,9 @@ def read_companies(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     to the table ``unreadable_files`` with the reason.
     """
     out = Outputs.at(spark, out_dir)
-    uploads.land_uploads(read_table(spark, data_dir, "csv_objects"), out.path("uploads"))
+    uploads.land_uploads(read_spread(spark, data_dir, "csv_objects"), out.path("uploads"))
     files = uploads.read_uploads(spark, out.path("uploads"))
-    out.save("unreadable_files", csv_records.unreadable_files(files))
-    return csv_records.read_companies(files).select("object_id", "record_no", *COMPANY_FIELDS)
+    return accept_records(csv_records.parse_files(files), out).drop("uploaded_at")
 
 
 def decode_file_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,23 +46,11 @@ def decode_file_events(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every upload, why it cannot be loaded, or how many short and long records it has."""
-    objects = read_table(spark, data_dir, "csv_objects")
-    surplus = F.col("surplus_fields")
-    tallies = {
-        "n_records": F.count("*"),
-        "n_short": F.count_if(surplus < 0),
-        "n_long": F.count_if(surplus > 0),
-    }
-    counts = (
-        csv_records.read_companies(objects)
-        .groupBy("object_id")
-        .agg(*[tally.alias(name) for name, tally in tallies.items()])
-    )
-    return (
-        csv_records.inspect_files(objects)
-        .select("object_id", "status", "missing_columns")
-        .join(counts, "object_id", "left")
-        .withColumns({n: F.when(F.col("status") == "ok", F.zeroifnull(n)) for n in tallies})
+    parsed = csv_records.parse_files(read_spread(spark, data_dir, "csv_objects"))
+    readable, surplus = F.col("status") == "ok", F.col("surplus_fields")
+    counted = {"n_records": surplus.isNotNull(), "n_short": surplus < 0, "n_long": surplus > 0}
+    return parsed.groupBy("object_id", "status", "missing_columns").agg(
+        *[F.when(readable, F.count_if(holds)).alias(name) for name, holds in counted.items()]
     )
 
 

@@ -83,12 +83,12 @@ ENVELOPE = record(Records=ArrayType(ANY))
 FILE_EVENT = record(s3=record(bucket=record(name=ANY), object=record(key=ANY)))
 QUEUE_RECORD = record(messageId=ANY, body=ANY, attributes=record(SentTimestamp=ANY))
 
-_BODY = dict.fromkeys(COMPANY_FIELDS, ANY)
+# The JSON body of each queue's messages.
 MESSAGE_BODIES = {
-    "company": record(**_BODY),
-    "embedding": record(**_BODY, scraped_text=ANY),
-    "vector": record(**_BODY, embeddings=VECTOR),
-    "metadata": record(**_BODY, id=ANY),
+    "company": COMPANY,
+    "embedding": record(**_COMPANY, scraped_text=STRING),
+    "vector": record(**_COMPANY, embeddings=VECTOR),
+    "metadata": record(**_COMPANY, id=STRING),
 }
 
 # One line of a queue folder: the JSON body, and where its record first entered the chain.

@@ -21,6 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _ARCHIVE = "sitevec.zip"
 _shipping = threading.Lock()
+_shipped_to: set[str] = set()
 
 
 def build_session(
@@ -50,8 +51,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """The path of a new folder under the shared folder."""
-    return f"{shared_folder(spark)}/sitevec/{name}-{uuid.uuid4().hex}"
+    """The path of a new folder under this application's own part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/sitevec/{application}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
@@ -76,6 +78,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use these settings for the length of a block, except where the session has its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over before adaptive coalescing."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -92,13 +107,15 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on Python workers, once per application."""
     context = spark.sparkContext
     with _shipping:
-        if any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
+        if (application := context.applicationId) in _shipped_to:
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            _add_modules(archive, resources.files(__package__), __package__)
-        path = f"{work_folder(spark, 'code')}/{_ARCHIVE}"
-        context.addPyFile(files.write_bytes(spark, path, content.getvalue()))
+        if not any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
+            content = io.BytesIO()
+            with zipfile.ZipFile(content, "w") as archive:
+                _add_modules(archive, resources.files(__package__), __package__)
+            path = f"{work_folder(spark, 'code')}/{_ARCHIVE}"
+            context.addPyFile(files.write_bytes(spark, path, content.getvalue()))
+        _shipped_to.add(application)
 
 
 def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:

@@ -15,6 +15,8 @@ from sitevec.sources.uploads import CSV_SUFFIX
 # The records of a larger file are dealt out over the cluster before their fields are read.
 LARGE_FILE_BYTES = 1 << 20
 
+FILE_COLUMNS = ("object_id", "object_key", "uploaded_at", "status", "missing_columns")
+
 # RFC 4180 fields and records. A quote counts only at the start of a field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
@@ -43,21 +45,12 @@ def inspect_files(uploads: DataFrame) -> DataFrame:
     return headed.withColumn("status", status).withColumn("missing_columns", missing).drop("_line")
 
 
-def unreadable_files(uploads: DataFrame) -> DataFrame:
-    """The CSV files that give no records, each with the reason."""
-    return (
-        inspect_files(uploads)
-        .where(~F.col("status").isin("ok", "ignored"))
-        .select("object_id", "object_key", F.col("status").alias("reason"), "missing_columns")
-    )
-
+def parse_files(uploads: DataFrame) -> DataFrame:
+    """One row per file, with ``record_no`` 0, and one per data record, from 1 in file order.
 
-def read_companies(uploads: DataFrame) -> DataFrame:
-    """One row per data record of every readable file, with the company fields as typed.
-
-    Also gives ``object_id``, ``uploaded_at``, ``record_no`` from 1 in file order, and
-    ``surplus_fields``, by how many fields the record is longer than the header. Empty and missing
-    fields are ``''``. If a header repeats a name, the last such column is read.
+    All rows have ``FILE_COLUMNS``. Records also have the company fields as typed, where empty and
+    missing ones are ``''``, and ``surplus_fields``, by how many fields they are longer than the
+    header. If a header repeats a name, the last such column is read.
     """
     from_end = [F.array_position(F.reverse("header"), name) for name in COMPANY.names]
     lines = F.regexp_extract_all(_text(), F.lit(rf"(?:{_FILE_START})?+{_RECORD}"), 1)
@@ -69,29 +62,45 @@ def read_companies(uploads: DataFrame) -> DataFrame:
                 "columns": F.array(*[(F.size("header") - n).cast("int") for n in from_end]),
             }
         )
-        records = F.posexplode(F.when(F.col("status") == "ok", F.array_remove(lines, "")))
-        return layouts.select(
-            "object_id", "uploaded_at", "width", "columns", records.alias("record_no", "record")
-        ).where(F.col("record_no") > 0)
+        records = F.posexplode_outer(F.when(F.col("status") == "ok", F.array_remove(lines, "")))
+        return layouts.select(*FILE_COLUMNS, "width", "columns", records.alias("line_no", "line"))
 
     # File sources know the size without opening a file, so each file is still read only once.
     size = F.col("n_bytes") if "n_bytes" in uploads.columns else F.length("file_bytes")
     small = split_records(uploads.where(size <= LARGE_FILE_BYTES))
     large = split_records(uploads.where(size > LARGE_FILE_BYTES))
-    records = small.unionByName(large.repartition("object_id", "record_no"))
-    values = [
-        F.coalesce(_unquote(F.get("fields", F.col("columns")[index])), F.lit("")).alias(name)
+    records = small.unionByName(large.repartition("object_id", "line_no"))
+    is_record = F.col("line_no") > 0
+    values = {
+        name: F.coalesce(_unquote(F.get("fields", F.col("columns")[index])), F.lit(""))
         for index, name in enumerate(COMPANY.names)
-    ]
-    return records.withColumn("fields", _split(F.col("record"))).select(
-        "object_id",
-        "record_no",
-        *values,
-        "uploaded_at",
-        (F.size("fields") - F.col("width")).alias("surplus_fields"),
+    }
+    return records.withColumn("fields", _split(F.when(is_record, F.col("line")))).select(
+        *FILE_COLUMNS,
+        F.zeroifnull("line_no").alias("record_no"),
+        *[F.when(is_record, value).alias(name) for name, value in values.items()],
+        (F.array_size("fields") - F.col("width")).alias("surplus_fields"),
     )
 
 
+def company_records(parsed: DataFrame) -> DataFrame:
+    """The data records among the rows of ``parse_files``."""
+    records = parsed.where(F.col("record_no") > 0)
+    return records.select("object_id", "record_no", *COMPANY.names, "uploaded_at")
+
+
+def unreadable_files(inspected: DataFrame) -> DataFrame:
+    """The CSV files that ``inspect_files`` or ``parse_files`` turned down, with the reason."""
+    return inspected.where(~F.col("status").isin("ok", "ignored")).select(
+        "object_id", "object_key", F.col("status").alias("reason"), "missing_columns"
+    )
+
+
+def read_companies(uploads: DataFrame) -> DataFrame:
+    """The raw company records of every readable file."""
+    return company_records(parse_files(uploads))
+
+
 def _text() -> Column:
     """The file's text, or null if it is not valid UTF-8."""
     return F.try_validate_utf8(F.col("file_bytes").cast("string"))

@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system API, so they work wherever Spark can write."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -9,10 +11,30 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at this path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies in a folder; none if there is no such folder."""
+    system, location = _resolve(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else ()
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def measure(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under a path, and their bytes."""
+    system, location = _resolve(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that it means the same in any session."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
@@ -25,9 +47,15 @@ def make_folder(spark: SparkSession, path: str) -> str:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Write a small new file and return its full URI."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
     return system.makeQualified(location).toUri().toASCIIString()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()

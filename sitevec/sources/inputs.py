@@ -3,6 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sitevec.schemas import TABLES
+from sitevec.sources import files
+
+# A task that does costly work on each row is worth starting for this much Parquet.
+MIN_TASK_BYTES = 256 << 10
+
+# With this much Parquet per core, a table has row groups enough to occupy them all.
+ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,9 +17,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table on all cores, for costly work on each row.
+
+    A row group is read by one task. So a modest table in few files is dealt out by its first
+    column, and any other is left where it lies.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    n_files, n_bytes = files.measure(spark, f"{data_dir}/{name}.parquet")
+    tasks = min(cores, n_bytes // MIN_TASK_BYTES + 1)
+    if n_files >= tasks or n_bytes >= cores * ROW_GROUP_BYTES:
+        return table
+    return table.repartition(tasks, TABLES[name].names[0])
+
+
 def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table whose rows may be repeated, with one row per value of its first column."""
-    return read_table(spark, data_dir, name).dropDuplicates(TABLES[name].names[:1])
+    return read_spread(spark, data_dir, name).dropDuplicates(TABLES[name].names[:1])
 
 
 def write_table(rows: DataFrame, data_dir: str, name: str) -> None:

@@ -1,21 +1,24 @@
 """Queue messages: envelopes and bodies on the way in, folders of JSON lines on the way out."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from sitevec import schemas
-from sitevec.functions.evaluation import once
-from sitevec.functions.json import json_object, parse_object, string_value
+from sitevec.functions.evaluation import let, once
+from sitevec.functions.json import is_string, json_object, parse_object, string_value
 from sitevec.functions.order import position
 from sitevec.functions.vectors import is_finite
-from sitevec.schemas import COMPANY_FIELDS, MESSAGE_BODIES, QUEUED_MESSAGE
+from sitevec.schemas import ANY, MESSAGE_BODIES, QUEUED_MESSAGE, STRING, record
 from sitevec.sources import files
 from sitevec.sources.outputs import Outputs, Table
 
-# The member that a queue's messages carry beside the company fields.
-OWN_FIELDS = {"embedding": "scraped_text", "vector": "embeddings", "metadata": "id"}
+# These members must be present, but may be null or of any type. All others need their own type.
+LENIENT_FIELDS = ("company_name", "employee_size", "location")
 
 
 def unnest_envelopes(deliveries: DataFrame) -> DataFrame:
@@ -35,9 +38,10 @@ def unnest_envelopes(deliveries: DataFrame) -> DataFrame:
         .select(*others, "envelope", F.posexplode_outer("_elements").alias("_index", "_element"))
         .withColumn("_record", once(F.col("_element").try_cast(schemas.QUEUE_RECORD)))
     )
-    record = F.col("_record")
-    message_id, body = string_value(record["messageId"]), string_value(record["body"])
-    sent = string_value(record["attributes"]["SentTimestamp"])
+    message_id, body, sent = (
+        string_value(F.col(f"_record.{member}"))
+        for member in ("messageId", "body", "attributes.SentTimestamp")
+    )
     raw_text = F.coalesce("envelope", F.to_json("_element"))
     return records.select(
         *others,
@@ -56,34 +60,18 @@ def parse_bodies(records: DataFrame, queue: str | None = None) -> DataFrame:
     needs all four company members, a string as its website, and its queue's own field. Queues
     without a declared schema need the company members only.
     """
-    name = F.lit(queue) if queue else F.col("queue_name")
-    layout = F.when(name.isin(*OWN_FIELDS), name).otherwise("company")
-    layouts = [queue] if queue else list(MESSAGE_BODIES)
-    by_layout = [
-        F.when(layout == key, parse_object("body", MESSAGE_BODIES[key])).alias(key)
-        for key in layouts
-    ]
-    bodies = F.col("_bodies")
-    members = {
-        field: F.coalesce(*[bodies[key][field] for key in layouts]) for field in COMPANY_FIELDS
-    }
-    values = {field: _member_text(member, field) for field, member in members.items()}
-
-    ok = string_value(members["company_website"]).isNotNull()
-    for member in members.values():
-        ok &= member.isNotNull()
-    for key, field in OWN_FIELDS.items():
-        if key in layouts:
-            values[field] = (_numbers if key == "vector" else string_value)(bodies[key][field])
-            ok &= (layout != key) | values[field].isNotNull()
-
-    status = F.when(ok, "ok").when(F.col("record_no") == 0, "bad_envelope").otherwise("bad_message")
-    return (
-        records.withColumn("_bodies", once(F.struct(*by_layout)))
-        .withColumn("status", status)
-        .withColumns({f: F.when(F.col("status") == "ok", value) for f, value in values.items()})
-        .drop("_bodies")
-    )
+    layouts = {queue: MESSAGE_BODIES[queue]} if queue else MESSAGE_BODIES
+    fields = {field.name: field.dataType for layout in layouts.values() for field in layout}
+    message = _parse_body(layouts[queue or "company"], fields)
+    for name in () if queue else layouts:
+        if name != "company":
+            own = _parse_body(layouts[name], fields)
+            message = F.when(F.col("queue_name") == name, own).otherwise(message)
+
+    fault = F.when(F.col("record_no") == 0, "bad_envelope").otherwise("bad_message")
+    status = F.when(F.isnotnull("_message"), "ok").otherwise(fault)
+    parsed = records.withColumn("_message", once(message))
+    return parsed.select(*records.columns, status.alias("status"), "_message.*")
 
 
 def read_messages(deliveries: DataFrame) -> DataFrame:
@@ -102,14 +90,36 @@ def bad_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _member_text(member: Column, field: str) -> Column:
-    """A string member's value, null for JSON null, and the JSON text of anything else."""
-    other = F.when(~F.is_variant_null(member), F.get_json_object("body", f"$.{field}"))
-    return F.coalesce(string_value(member), other)
+def _parse_body(layout: StructType, fields: dict[str, DataType]) -> Column:
+    """The ``body`` as a struct of these fields, or null unless it is a message of that layout."""
+    # Asked for a string, Spark takes any value and cannot tell null from absent.
+    unchecked = record(**{f.name: ANY if f.dataType == STRING else f.dataType for f in layout})
+
+    def check(body: Column) -> Column:
+        values = [
+            (_member_value(body, layout[name]) if name in layout.names else F.lit(None).cast(kind))
+            for name, kind in fields.items()
+        ]
+        ok = reduce(and_, [_member_fits(body, field) for field in layout])
+        return F.when(ok, F.struct(*[value.alias(name) for name, value in zip(fields, values)]))
+
+    return let(parse_object("body", unchecked), check)
+
+
+def _member_fits(body: Column, field: StructField) -> Column:
+    member = body[field.name]
+    if field.name in LENIENT_FIELDS:
+        return member.isNotNull()
+    return is_string(member) if field.dataType == STRING else is_finite(member)
 
 
-def _numbers(values: Column) -> Column:
-    return F.when(is_finite(values), values)
+def _member_value(body: Column, field: StructField) -> Column:
+    """The value of a member that fits. Lenient ones that are not strings give their JSON text."""
+    member = body[field.name]
+    value = member.cast(field.dataType)
+    if field.name not in LENIENT_FIELDS:
+        return value
+    return F.when(is_string(member), value).otherwise(F.get_json_object("body", f"$.{field.name}"))
 
 
 def queue_folder(out: Outputs, queue: str) -> Table:

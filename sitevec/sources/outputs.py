@@ -7,7 +7,7 @@ keeps showing the state in which it was opened. A table takes one writer at a ti
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -19,7 +19,7 @@ from sitevec.operators.keyed import latest_by_key
 from sitevec.session import work_folder
 from sitevec.sources import files
 
-_PART = re.compile(r"/(\d{8})-(full|more)(?:-([^/]+))?$")
+_PART = re.compile(r"(\d{8})-(full|more)(?:-(.+))?")
 _DELETED = "_deleted"
 
 
@@ -49,13 +49,21 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._parts())
+        return any(map(self._finished, reversed(self._parts())))
 
     def live_parts(self) -> list[Part]:
-        """The last full part, if any, and those after it. Other subfolders may be expired."""
-        parts = self._parts()
-        start = max((part.number for part in parts if part.full), default=0)
-        return [part for part in parts if part.number >= start]
+        """The last finished full part, if any, and the finished parts after it."""
+        live = []
+        for part in filter(self._finished, reversed(self._parts())):
+            live.append(part)
+            if part.full:
+                break
+        return live[::-1]
+
+    def superseded_paths(self) -> list[str]:
+        """The subfolders that no new reader needs. They can go once older readers are done."""
+        start = max((part.number for part in self.live_parts() if part.full), default=0)
+        return [part.path for part in self._parts() if part.number < start]
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The current rows, or those of the given parts."""
@@ -72,7 +80,7 @@ class Table:
         A label is written once: when a stream replays a batch, the rows of the first write come
         back and nothing is computed again.
         """
-        if label is not None and (done := [p for p in self._parts() if p.label == label]):
+        if label and (done := [p for p in self._parts() if p.label == label and self._finished(p)]):
             self.schema = self.schema or rows.schema
             return self.read(done)
         return self._write(rows, f"more-{label}" if label else "more")
@@ -81,16 +89,19 @@ class Table:
         """Make these rows the table's whole content, and return them as stored."""
         return self._write(rows, "full")
 
-    def _parts(self, marker: str = "/_SUCCESS") -> list[Part]:
-        paths = [p.removesuffix(marker) for p in files.glob(self.spark, f"{self.path}/*{marker}")]
+    def _parts(self) -> list[Part]:
+        """All writes that were begun, in order."""
         return [
-            Part(int(match[1]), match[2] == "full", match[3], path)
-            for path in paths
-            if (match := _PART.search(path))
+            Part(int(match[1]), match[2] == "full", match[3], f"{self.path}/{name}")
+            for name in files.names(self.spark, self.path)
+            if (match := _PART.fullmatch(name))
         ]
 
+    def _finished(self, part: Part) -> bool:
+        return files.exists(self.spark, f"{part.path}/_SUCCESS")
+
     def _write(self, rows: DataFrame, name: str) -> DataFrame:
-        number = 1 + max((part.number for part in self._parts(marker="")), default=0)
+        number = 1 + max((part.number for part in self._parts()), default=0)
         path = f"{self.path}/{number:08d}-{name}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(path, self.file_format)
@@ -102,18 +113,31 @@ class KeyedTable:
     """Rows that are unique on non-null keys, where the last write to a key wins.
 
     An upsert writes only its own rows, however large the table. Reading merges those changes over
-    the last full part with an anti join; ``compact`` folds them in for good.
+    the last full part with an anti join; ``compact`` folds them in for good. Until there is a full
+    part, the rows that ``initial`` reads stand in for it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        initial: Callable[[], DataFrame] | None = None,
+    ):
         self.schema = schema
         self.keys = list(keys)
+        self.initial = initial
         self.log = Table(spark, path, StructType([*schema, StructField(_DELETED, BooleanType())]))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         parts = self.log.live_parts()
-        base = self.log.read([part for part in parts if part.full]).drop(_DELETED)
+        full = [part for part in parts if part.full]
+        if self.initial and not full:
+            base = self.initial().to(self.schema)
+        else:
+            base = self.log.read(full).drop(_DELETED)
         updates = [part for part in parts if not part.full]
         if not updates:
             return base
@@ -142,10 +166,10 @@ class KeyedTable:
         true. The keys in ``delete`` go in the same write, except those that ``rows`` brings back.
         """
         changes = rows.to(self.schema)
-        if unless is not None and self.log.exists():
-            held = self.read().join(rows.select(self.keys), self.keys, "left_semi")
+        if unless is not None and (self.initial or self.log.exists()):
+            held = self.read().join(rows.select(self.keys), self.keys, "left_semi").alias("held")
             same_key = [F.col(f"held.{key}") == F.col(f"new.{key}") for key in self.keys]
-            changes = changes.alias("new").join(held.alias("held"), [*same_key, unless], "left_anti")
+            changes = changes.alias("new").join(held, [*same_key, unless], "left_anti")
         if delete is not None:
             removals = delete.select(*self.keys, F.lit(True).alias(_DELETED))
             both = changes.unionByName(removals, allowMissingColumns=True)
@@ -158,7 +182,7 @@ class KeyedTable:
 
     def compact(self) -> DataFrame:
         """Fold all changes into one full part, so that reading is a plain scan again."""
-        if all(part.full for part in self.log.live_parts()):
+        if [part.full for part in self.log.live_parts()] == [True]:
             return self.read()
         return self.replace(self.read())
 

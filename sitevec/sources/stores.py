@@ -4,48 +4,49 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sitevec.operators.records import metadata_records
 from sitevec.schemas import METADATA_RECORD, VECTOR_RECORD
 from sitevec.session import concurrently
+from sitevec.sources import files
 from sitevec.sources.inputs import read_table, write_table
 from sitevec.sources.outputs import KeyedTable, Outputs
 
 
 class Stores:
-    """Both stores, in the subfolders ``vectors`` and ``metadata`` of one folder."""
+    """Both stores, in the subfolders ``vectors`` and ``metadata`` of one folder.
+
+    New stores start empty, or as the tables ``stored_vectors`` and ``stored_metadata`` in the
+    folder ``origin``. Those are read where they lie, neither copied nor changed. The stores
+    remember their origin, and need it until they have been compacted.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, origin: str | None = None):
+        if origin and not files.names(spark, folder):
+            files.write_bytes(spark, f"{folder}/origin", files.absolute(spark, origin).encode())
+        origin = files.read_text(spark, f"{folder}/origin")
+
+        def store(name: str, schema: StructType) -> KeyedTable:
+            def initial() -> DataFrame:
+                table = read_table(spark, origin, f"stored_{name}")
+                return table.withColumnRenamed("embedding", "values")
+
+            start = None if origin is None else initial
+            return KeyedTable(spark, f"{folder}/{name}", schema, ["id"], start)
 
-    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.vectors = KeyedTable(spark, f"{folder}/vectors", VECTOR_RECORD, ["id"])
-        self.metadata = KeyedTable(spark, f"{folder}/metadata", METADATA_RECORD, ["id"])
+        self.vectors = store("vectors", VECTOR_RECORD)
+        self.metadata = store("metadata", METADATA_RECORD)
 
     @classmethod
-    def under(cls, out: Outputs) -> Self:
+    def under(cls, out: Outputs, origin: str | None = None) -> Self:
         """The stores that lie among a job's outputs."""
-        return cls(out.spark, out.path("stores"))
-
-    def import_vectors(self, data_dir: str) -> Self:
-        """Start the vector store from the table ``stored_vectors``, unless it has been written."""
-        if not self.vectors.log.exists():
-            table = read_table(self.spark, data_dir, "stored_vectors")
-            self.vectors.replace(table.withColumnRenamed("embedding", "values"))
-        return self
-
-    def import_metadata(self, data_dir: str) -> Self:
-        """Start the metadata store from ``stored_metadata``, unless it has been written."""
-        if not self.metadata.log.exists():
-            self.metadata.replace(read_table(self.spark, data_dir, "stored_metadata"))
-        return self
-
-    def import_both(self, data_dir: str) -> Self:
-        """Start both stores from the input tables."""
-        concurrently(
-            self.spark,
-            lambda: self.import_vectors(data_dir),
-            lambda: self.import_metadata(data_dir),
-        )
-        return self
+        return cls(out.spark, out.path("stores"), origin)
+
+    def compact(self) -> None:
+        """Fold all upserts into both stores, which then stand alone and read as plain scans."""
+        concurrently(self.spark, self.vectors.compact, self.metadata.compact)
 
     def snapshot(self, data_dir: str) -> None:
         """Write both stores as new input tables, for the search, audit and learning jobs."""

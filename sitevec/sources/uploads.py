@@ -46,6 +46,19 @@ def land_uploads(objects: DataFrame, folder: str) -> None:
     objects.select(utc_day("uploaded_at"), name, "file_bytes").foreachPartition(write_files)
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which many small files share a task.
+
+    By default Spark reads at most 32 files per task, and a stream spends a whole task on looking up
+    each new file.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+
+
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``*.csv`` in a folder tree: ``object_id, object_key, uploaded_at, file_bytes``."""
     return _as_uploads(spark.read.load(folder, "binaryFile", schemas.BINARY_FILE, **_CSV_TREE))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType
@@ -13,8 +13,9 @@ from sitevec.operators.ordered import number_runs
 from sitevec.operators.skew import lookup
 from sitevec.schemas import LONG, STRING, TIME, record
 from sitevec.session import cached
+from sitevec.sources.inputs import read_table
 from sitevec.sources.outputs import KeyedTable, Outputs
-from sitevec.streaming.runs import backfill_stream, start_batches, start_stateful_batches
+from sitevec.streaming.runs import backfill, logged_within, start_batches, start_stateful_batches
 
 WINDOW, SLIDE = "6 hours", "1 hour"
 TOO_MANY_REQUESTS = 429
@@ -96,24 +97,30 @@ def start_sessions(
     a watermark cannot follow. So requests are logged without their pages. Each batch reopens the
     sessions that its responses come near, and replaces them from the log in one write.
     """
-    requests = responses.select("url", "fetched_at", "response_id", "status_code")
+    # Parquet keeps statistics for this number, but none for Spark's default timestamps.
+    at = F.col("fetched_us")
+    requests = responses.select("url", "fetched_at", "response_id", "status_code").withColumn(
+        "fetched_us", F.unix_micros("fetched_at")
+    )
     log, table = out.table("requests", requests.schema), sessions(out)
+    first, last = F.unix_micros("first_at"), F.unix_micros("last_at")
+    low, high = F.col("low"), F.col("high")
 
-    def span(rows: DataFrame, start: str, end: str) -> DataFrame:
+    def span(rows: DataFrame, start: Column, end: Column) -> DataFrame:
         return rows.groupBy("url").agg(F.min(start).alias("low"), F.max(end).alias("high"))
 
     def update(batch: DataFrame, label: str) -> None:
-        new = span(log.append(batch, label), "fetched_at", "fetched_at")
-        apart = F.greatest(
-            F.unix_micros("first_at") - F.unix_micros("high"),
-            F.unix_micros("low") - F.unix_micros("last_at"),
-        )
+        added = log.append(batch, label)
+        if not table.log.exists():
+            table.upsert(sessionize(log.read(), gap), label)
+            return
+        new = span(added, at, at)
         held = lookup(table.read(), new, ["url"], "first_at", "inner")
-        with cached(held.where(apart <= micros(gap))) as reopened:
-            reach = span(new.unionByName(span(reopened, "first_at", "last_at")), "low", "high")
-            logged = lookup(log.read(), reach, ["url"], "response_id", "inner")
-            inside = F.col("fetched_at").between(F.col("low"), F.col("high"))
-            with cached(logged.where(inside)) as affected:
+        with cached(held.where(F.greatest(first - high, low - last) <= micros(gap))) as reopened:
+            reach = span(new.unionByName(span(reopened, first, last)), low, high)
+            recent = logged_within(log, "fetched_us", reach)
+            logged = lookup(recent, reach, ["url"], "response_id", "inner")
+            with cached(logged.where(at.between(low, high))) as affected:
                 table.upsert(sessionize(affected, gap), label, delete=reopened)
 
     return start_batches(requests, update, out.path("checkpoints/sessions"), interval)
@@ -124,12 +131,19 @@ def stream_fetch_failure_windows(
 ) -> DataFrame:
     """The scraper's failure rate in sliding windows, with an alert during a general outage."""
     out = Outputs.at(spark, out_dir)
-    backfill_stream(data_dir, ["site_responses"], out, start_failure_windows)
+    backfill(start_failure_windows, out, site_responses=_requests(spark, data_dir))
     return failure_windows(out).read()
 
 
-def stream_fetch_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fetch_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Bursts of requests per website: how many tries a page costs, and which hosts get hammered."""
     out = Outputs.at(spark, out_dir)
-    backfill_stream(data_dir, ["site_responses"], out, start_sessions)
+    backfill(start_sessions, out, site_responses=_requests(spark, data_dir))
     return sessions(out).read()
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored responses without their pages, which neither stream looks at."""
+    return read_table(spark, data_dir, "site_responses").drop("html")

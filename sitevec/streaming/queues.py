@@ -16,8 +16,8 @@ from sitevec.sources.inputs import read_table, stream_table
 from sitevec.sources.outputs import Outputs
 from sitevec.sources.stores import Stores
 from sitevec.streaming.runs import (
+    arrivals,
     backfill,
-    backfill_stream,
     finish,
     inbox,
     start_batches,
@@ -68,18 +68,21 @@ def drain_queues_with_restart(
 ) -> DataFrame:
     """Work off all four queues through the chain of stages, and return the metadata store.
 
-    Each id comes with the queue at which its record entered and whether it has a vector.
+    While deliveries keep coming the stages work side by side. After the last, they finish one after
+    the other. Each id comes with the queue at which its record entered and whether it has a vector.
     """
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out).import_both(data_dir)
-    web = RecordedWeb(read_table(spark, data_dir, "site_responses"))
-
-    def catch_up() -> None:
+    stores = Stores.under(out, origin=data_dir)
+    web = RecordedWeb(read_table(spark, data_dir, "site_responses"), selective=True)
+    for is_last in arrivals(out, queue_deliveries=read_table(spark, data_dir, "queue_deliveries")):
         deliveries = stream_table(spark, inbox(out, "queue_deliveries"), "queue_deliveries")
-        for start in stage_starters(deliveries, stores, out, web, embedder):
-            finish(start())
+        starters = stage_starters(deliveries, stores, out, web, embedder)
+        if is_last:
+            for start in starters:
+                finish(start())
+        else:
+            finish(*[start() for start in starters])
 
-    backfill(data_dir, ["queue_deliveries"], out, catch_up)
     vectors = stores.vectors.read().select("id", F.lit(True).alias("has_vector"))
     items = stores.metadata.read().select("id", *COMPANY_FIELDS, "provenance.entry_queue")
     return items.join(vectors, "id", "left").fillna(False)
@@ -123,5 +126,6 @@ def stream_distinct_messages(
 ) -> DataFrame:
     """Turn at-least-once deliveries into each message once, so nothing is paid for twice."""
     out = Outputs.at(spark, out_dir)
-    backfill_stream(data_dir, ["queue_deliveries"], out, start_deduplication)
+    deliveries = read_table(spark, data_dir, "queue_deliveries")
+    backfill(start_deduplication, out, queue_deliveries=deliveries)
     return out.table("messages", DISTINCT_MESSAGE).read()

@@ -1,21 +1,30 @@
 """Starting streams, and feeding them stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sitevec.operators.keyed import split_by_range
-from sitevec.session import cached, concurrently, ship_package
-from sitevec.sources.inputs import read_table, stream_table
+from sitevec.session import cached, concurrently, preferring, ship_package
+from sitevec.sources.inputs import stream_table
 from sitevec.sources.outputs import Outputs, Table
-from sitevec.sources.uploads import land_uploads
+from sitevec.sources.uploads import land_uploads, small_file_settings
 
 # A backfill delivers a table in this many parts, and stops its streams after each.
 ARRIVALS = 2
 
+# State that grows with the data is kept on the executors' disks, and only its changes are uploaded.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A checkpointed writer that runs every ``interval``, or else catches up and stops."""
@@ -64,7 +73,8 @@ def start_stateful_batches(
             handle(batch, label)
             batch.write.format("noop").mode("append").save()
 
-    return start_batches(stream, handle_computed, checkpoint, interval, "update")
+    with preferring(stream.sparkSession, STATE_ON_DISK):
+        return start_batches(stream, handle_computed, checkpoint, interval, "update")
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -77,45 +87,46 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def logged_within(log: Table, column: str, spans: DataFrame) -> DataFrame:
+    """The rows of a log from the least ``low`` to the greatest ``high`` of some spans.
+
+    The bounds reach the scan, so a micro-batch skips the log's older files by their statistics.
+    """
+    low, high = spans.select(F.min("low"), F.max("high")).first()
+    return log.read().where(F.col(column).between(low, high))
+
+
 def inbox(out: Outputs, table: str) -> str:
     """The folder in which a backfill delivers an input table."""
     return out.path(f"inbox/{table}")
 
 
-def backfill(
-    data_dir: str,
-    tables: Sequence[str],
-    out: Outputs,
-    catch_up: Callable[[], Any],
-    arrivals: int = ARRIVALS,
-) -> None:
-    """Deliver input tables to their inboxes part by part, calling ``catch_up`` after each.
+def arrivals(out: Outputs, **tables: DataFrame) -> Iterator[bool]:
+    """Deliver tables to their inboxes part by part; after each, yield whether it was the last.
 
-    Parts follow the tables' first columns, which rise with arrival. Each call starts the streams
-    afresh from their checkpoints, and a backfill that is repeated delivers nothing twice.
+    Parts follow the tables' first columns, which rise with arrival. Nothing is delivered twice when
+    this is repeated.
     """
     spark = out.spark
+    parts = {name: split_by_range(rows, rows.columns[0], ARRIVALS) for name, rows in tables.items()}
 
-    def deliver(name: str, part: DataFrame, number: int) -> None:
+    def deliver(name: str, number: int) -> None:
         if name == "csv_objects":
-            land_uploads(part, inbox(out, name))
+            land_uploads(parts[name][number], inbox(out, name))
         else:
-            Table(spark, inbox(out, name)).append(part, label=f"arrival{number}")
+            Table(spark, inbox(out, name)).append(parts[name][number], label=f"arrival{number}")
 
-    inputs = {name: read_table(spark, data_dir, name) for name in tables}
-    parts = {name: split_by_range(rows, rows.columns[0], arrivals) for name, rows in inputs.items()}
-    for number in range(arrivals):
-        concurrently(spark, *[partial(deliver, name, parts[name][number], number) for name in tables])
-        catch_up()
+    with preferring(spark, small_file_settings(spark)):
+        for number in range(ARRIVALS):
+            concurrently(spark, *[partial(deliver, name, number) for name in tables])
+            yield number == ARRIVALS - 1
 
 
-def backfill_stream(
-    data_dir: str, tables: Sequence[str], out: Outputs, start: Callable[..., StreamingQuery]
-) -> None:
-    """Backfill the job that ``start(*streams, out=out)`` runs on the tables' inboxes."""
+def backfill(start: Callable[..., StreamingQuery], out: Outputs, **tables: DataFrame) -> None:
+    """Feed stored tables to the job that ``start(*streams, out=out)`` runs.
 
-    def catch_up() -> None:
+    For each arrival the job is started afresh from its checkpoint, catches up and stops.
+    """
+    for _ in arrivals(out, **tables):
         streams = [stream_table(out.spark, inbox(out, name), name) for name in tables]
         finish(start(*streams, out=out))
-
-    backfill(data_dir, tables, out, catch_up)

@@ -15,7 +15,7 @@ from sitevec.sources.inputs import read_table
 from sitevec.sources.outputs import Outputs
 from sitevec.sources.stores import Stores
 from sitevec.sources.uploads import watch_uploads
-from sitevec.streaming.runs import backfill, finish, inbox, start_batches, writer
+from sitevec.streaming.runs import arrivals, finish, inbox, start_batches, writer
 
 LANDED_COMPANY = record(
     object_id=LONG, record_no=INT, upload_day=DateType(), **dict.fromkeys(COMPANY_FIELDS, STRING)
@@ -39,10 +39,11 @@ def start_loading(
     """
     stores = Stores(spark, stores_dir)
 
-    def load(files: DataFrame, label: str) -> None:
-        load_files(files, stores, out.for_batch(label), transport, embedder)
+    def load(batch: DataFrame, label: str) -> None:
+        load_files(batch, stores, out.for_batch(label), transport, embedder)
 
-    return start_batches(watch_uploads(spark, uploads_dir), load, checkpoint, interval)
+    parsed = csv_records.parse_files(watch_uploads(spark, uploads_dir))
+    return start_batches(parsed, load, checkpoint, interval)
 
 
 def start_landing(
@@ -55,23 +56,22 @@ def start_landing(
     files = watch_uploads(spark, uploads_dir)
     companies = clean_companies(csv_records.read_companies(files))
     dated = companies.withColumn("upload_day", utc_day("uploaded_at")).select(LANDED_COMPANY.names)
-    unreadable = csv_records.unreadable_files(files)
+    # One file per day and batch rather than one per task; a large day is still split.
+    by_day = dated.hint("rebalance", "upload_day")
+    unreadable = csv_records.unreadable_files(csv_records.inspect_files(files))
 
     def start(rows: DataFrame, name: str, *partitions: str) -> StreamingQuery:
         sink = writer(rows, out.path(f"checkpoints/{name}"), interval).format("parquet")
         return sink.start(out.path(name), partitionBy=list(partitions) or None)
 
-    return [start(dated, "companies", "upload_day"), start(unreadable, "unreadable_files")]
+    return [start(by_day, "companies", "upload_day"), start(unreadable, "unreadable_files")]
 
 
 def stream_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land each uploaded CSV file exactly once in a table of cleaned records, by upload day."""
     out = Outputs.at(spark, out_dir)
-
-    def catch_up() -> None:
+    for _ in arrivals(out, csv_objects=read_table(spark, data_dir, "csv_objects")):
         finish(*start_landing(spark, inbox(out, "csv_objects"), out))
-
-    backfill(data_dir, ["csv_objects"], out, catch_up)
     landed = spark.read.schema(LANDED_COMPANY).parquet(out.path("companies"))
     return landed.select(LANDED_COMPANY.names)
 
@@ -81,11 +81,8 @@ def ingest_company_files_stream(
 ) -> DataFrame:
     """Load the uploads as they arrive, across restarts, and return what the stores then hold."""
     out = Outputs.at(spark, out_dir)
-    web = RecordedWeb(read_table(spark, data_dir, "site_responses"))
+    web = RecordedWeb(read_table(spark, data_dir, "site_responses"), selective=True)
     places = inbox(out, "csv_objects"), out.path("stores"), out.path("checkpoints/load")
-
-    def catch_up() -> None:
+    for _ in arrivals(out, csv_objects=read_table(spark, data_dir, "csv_objects")):
         finish(start_loading(spark, *places, out, web, embedder))
-
-    backfill(data_dir, ["csv_objects"], out, catch_up)
     return stored_companies(Stores.under(out))

@@ -19,7 +19,7 @@ from sitevec.schemas import LONG, STRING, TABLES, record
 from sitevec.session import cached
 from sitevec.sources.inputs import read_table
 from sitevec.sources.outputs import KeyedTable, Outputs
-from sitevec.streaming.runs import backfill_stream, start_batches, start_stateful_batches
+from sitevec.streaming.runs import backfill, logged_within, start_batches, start_stateful_batches
 
 # A vector that follows a text later than this is not taken for its answer.
 MAX_LAG = timedelta(hours=1)
@@ -53,7 +53,7 @@ def start_upserts(embedded: DataFrame, out: Outputs, interval: str | None = None
     """
     reason, row = F.col("reason"), F.struct(*embedded.columns)
     # An invalid row passes through the state as a group of its own.
-    key = F.when(reason.isNull(), website_id("company_website")).otherwise(F.col("seq").cast(STRING))
+    key = F.nvl2(reason, F.col("seq").cast(STRING), website_id("company_website"))
     winners = (
         embedded.dropDuplicates(["seq"])
         .withColumn("reason", write_fault())
@@ -114,8 +114,7 @@ def start_lags(
     its watermark would drop late rows. Instead both streams are logged without their payloads, and
     each batch answers again, by an as-of join, the texts that its rows can affect.
     """
-    lag = micros(max_lag)
-    site, sent, is_vector = "company_website", F.col("sent_us"), F.col("is_vector")
+    lag, site, sent = micros(max_lag), "company_website", F.col("sent_us")
 
     def events(rows: DataFrame, vectors: bool) -> DataFrame:
         stamp = F.unix_micros("sent_at").alias("sent_us")
@@ -124,23 +123,33 @@ def start_lags(
     stream = events(scraped, False).unionByName(events(embedded.dropna(subset=site), True))
     log = out.table("lag_events", stream.schema)
 
-    def answer(batch: DataFrame, label: str) -> None:
+    def update(batch: DataFrame, label: str) -> None:
         new = log.append(batch, label)
-        spans = new.groupBy(site).agg((F.min(sent) - lag).alias("low"), F.max(sent).alias("high"))
-        high = F.col("high") + F.when(is_vector, lag).otherwise(0)
-        nearby = lookup(log.read(), spans, [site], "seq", "inner").where(sent.between(F.col("low"), high))
-        rows = nearby.select(new.columns).unionByName(new.where(F.isnull(site))).distinct()
-        # Going back in time, the last vector passed is the first one that followed.
-        backwards = position(F.bitwise_not(sent), (~is_vector).cast(LONG), F.bitwise_not("seq"))
-        vector = F.when(is_vector, F.struct("seq", sent))
-        with cached(rows.withColumns({"position": backwards, "answer": vector})) as timeline:
-            texts = carry_forward(timeline, [site], "answer").where(~is_vector)
-            waited = F.col("answer.sent_us") - sent
-            found = {"embedded_seq": F.col("answer.seq"), "lag_us": waited}
-            in_time = {name: F.when(waited <= lag, value) for name, value in found.items()}
-            lags(out).upsert(texts.withColumns(in_time), label)
-
-    return start_batches(stream, answer, out.path("checkpoints/lags"), interval)
+        spans = new.groupBy(site).agg(
+            (F.min(sent) - lag).alias("low"), (F.max(sent) + lag).alias("high")
+        )
+        # Texts of the span's last stretch are left alone, since their answers may lie beyond it.
+        end = F.col("high") - F.when(F.col("is_vector"), 0).otherwise(lag)
+        nearby = lookup(logged_within(log, "sent_us", spans), spans, [site], "seq", "inner")
+        affected = nearby.where(sent.between(F.col("low"), end)).select(new.columns)
+        with cached(affected.unionByName(new.where(F.isnull(site))).distinct()) as timeline:
+            lags(out).upsert(_answer_texts(timeline, lag), label)
+
+    return start_batches(stream, update, out.path("checkpoints/lags"), interval)
+
+
+def _answer_texts(events: DataFrame, max_lag_us: int) -> DataFrame:
+    """The texts among some logged events, each with ``embedded_seq`` and ``lag_us`` or nulls."""
+    sent, is_vector = F.col("sent_us"), F.col("is_vector")
+    # Going back in time, the last vector passed is the first one that followed.
+    backwards = position(F.bitwise_not(sent), (~is_vector).cast(LONG), F.bitwise_not("seq"))
+    timeline = events.withColumns(
+        {"position": backwards, "answer": F.when(is_vector, F.struct("seq", sent))}
+    )
+    texts = carry_forward(timeline, ["company_website"], "answer").where(~is_vector)
+    waited = F.col("answer.sent_us") - sent
+    found = {"embedded_seq": F.col("answer.seq"), "lag_us": waited}
+    return texts.withColumns({k: F.when(waited <= max_lag_us, v) for k, v in found.items()})
 
 
 def stream_upserts_by_send_time(
@@ -148,7 +157,8 @@ def stream_upserts_by_send_time(
 ) -> DataFrame:
     """Build a vector table from an unordered queue: the latest sent wins, not the last to come."""
     out = Outputs.at(spark, out_dir)
-    backfill_stream(data_dir, ["embedded_companies"], out, start_upserts)
+    embedded = read_table(spark, data_dir, "embedded_companies")
+    backfill(start_upserts, out, embedded_companies=embedded)
     return latest_vectors(out).read()
 
 
@@ -158,12 +168,18 @@ def stream_saved_search_alerts(
     """Match each embedded company against the saved searches; one alert per search and website."""
     out = Outputs.at(spark, out_dir)
     start = partial(start_alerts, requests=read_table(spark, data_dir, "search_requests"))
-    backfill_stream(data_dir, ["embedded_companies"], out, start)
+    backfill(start, out, embedded_companies=read_table(spark, data_dir, "embedded_companies"))
     return alerts(out).read()
 
 
-def stream_embedding_lag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_embedding_lag(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """How long each scraped text waited for its vector, and which never got one."""
     out = Outputs.at(spark, out_dir)
-    backfill_stream(data_dir, ["scraped_companies", "embedded_companies"], out, start_lags)
+    stamps = {
+        name: read_table(spark, data_dir, name).select("seq", "sent_at", "company_website")
+        for name in ("scraped_companies", "embedded_companies")
+    }
+    backfill(start_lags, out, **stamps)
     return lags(out).read()

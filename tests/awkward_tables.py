@@ -9,6 +9,7 @@ import io
 import json
 import math
 import random
+from codecs import BOM_UTF8
 from urllib.parse import quote_plus
 
 import numpy as np
@@ -29,6 +30,7 @@ SPELLINGS = ["{}", "www.{}/a", "http://{}", "https://www.{}/", "https://www.{}"]
     "//{}",
     "www.www.{}",
 ]
+QUEUED_VECTORS = [[1, 2.5], [0.0], [], ["1"], [1, None], [0.1] * 256]
 PARKED = "This domain is parked and may be for sale. " * 4
 
 
@@ -54,7 +56,8 @@ class Maker:
         website = self.pick(["", None]) if self.chance(0.05) else spelling.format(self.host())
         if self.chance(0.5):
             return dict(zip(COMPANY_FIELDS, ("Acme", website, "11-50", "Oslo")))
-        return dict(zip(COMPANY_FIELDS, (self.pick(NAMES), website, *map(self.pick, (SIZES, PLACES)))))
+        name, size, place = map(self.pick, (NAMES, SIZES, PLACES))
+        return dict(zip(COMPANY_FIELDS, (name, website, size, place)))
 
     def text(self):
         if self.chance(1 / 3):
@@ -90,19 +93,19 @@ class Maker:
             "bucket_name": self.pick(["main", "main", "other"]),
             "object_key": "hot.csv" if self.chance(1 / 3) else name,
             "uploaded_at": self.time(),
-            "file_bytes": self.pick([content] * 8 + [b"\xef\xbb\xbf" + content, content + b"\xfc", b""]),
+            "file_bytes": self.pick([content] * 8 + [BOM_UTF8 + content, content + b"\xfc", b""]),
         }
 
     def notice(self, notice_id, uploads):
         named = [self.pick(uploads) for _ in range(self.pick([1, 1, 1, 3]))]
         events = [
-            {"s3": {"bucket": {"name": u["bucket_name"]}, "object": {"key": quote_plus(u["object_key"])}}}
-            for u in named
+            _file_event(upload["bucket_name"], quote_plus(upload["object_key"])) for upload in named
         ]
-        odd_key = {"s3": {"bucket": {"name": "main"}, "object": {"key": self.pick([5, "%zz%.csv"])}}}
+        odd_key = _file_event("main", self.pick([5, "%zz%.csv"]))
         events += self.pick([[], [], [], [None], [odd_key], [{"s3": "x"}]])
         received_at = self.pick([named[0]["uploaded_at"], at(86_400), at(86_400 * 8)])
-        return {"notice_id": notice_id, "received_at": received_at, "payload": self.envelope(events)}
+        payload = self.envelope(events)
+        return {"notice_id": notice_id, "received_at": received_at, "payload": payload}
 
     def envelope(self, records):
         whole = json.dumps({"Records": records})
@@ -122,7 +125,7 @@ class Maker:
     def queue_record(self, queue):
         own = {
             "embedding": {"scraped_text": self.text()},
-            "vector": {"embeddings": self.pick([[1, 2.5], [0.0], [], ["1"], [1, None], [0.1] * 256])},
+            "vector": {"embeddings": self.pick(QUEUED_VECTORS)},
             "metadata": {"id": sha256(f"https://www.{self.host()}")},
         }
         body = self.company() | own.get(queue, {"embeddings": "ignored"})
@@ -172,6 +175,10 @@ class Maker:
         return sent + self.random.sample(sent, n // 10)
 
 
+def _file_event(bucket, key):
+    return {"s3": {"bucket": {"name": bucket}, "object": {"key": key}}}
+
+
 def _ids(n):
     return range(2**53, 2**53 + 3 * n, 3)
 
@@ -196,11 +203,13 @@ def build():
         "scraped_companies": make.messages(700, "scraped_text", make.text),
         "embedded_companies": make.messages(700, "embeddings", make.vector),
         "model_replies": [
-            {"reply_id": reply_id, "replied_at": at(), "embedding": make.vector(1536)} | make.company()
+            {"reply_id": reply_id, "replied_at": at(), "embedding": make.vector(1536)}
+            | make.company()
             for reply_id in _ids(60)
         ],
         "stored_vectors": [
-            {"id": key, "embedding": make.vector(), "metadata": None if make.chance(0.1) else fields}
+            {"id": key, "embedding": make.vector()}
+            | {"metadata": None if make.chance(0.1) else fields}
             for key, fields in stored.items()
             if make.chance(0.9)
         ],

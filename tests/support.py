@@ -79,7 +79,9 @@ def _key(value):
         return 3, [_key(item) for item in value]
     if isinstance(value, datetime):
         return 1, value.timestamp()
-    return (0, 0) if value is None else (1, value) if isinstance(value, int | float) else (2, str(value))
+    if value is None:
+        return 0, 0
+    return (1, value) if isinstance(value, int | float) else (2, str(value))
 
 
 def _equal(left, right):

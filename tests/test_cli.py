@@ -3,12 +3,16 @@
 from sitevec.cli import main
 from tests.support import HEADER, at, tuples, write_tables
 
-PAGES = {"baker.test": "We bake fresh bread every morning. ", "mill.test": "Steel pipes and tubes. "}
+PAGES = {
+    "baker.test": "We bake fresh bread every morning. ",
+    "mill.test": "Steel pipes and tubes. ",
+}
 
 
 def test_load_watch_search_and_audit(spark, tmp_path, out, capsys):
     responses = [
-        dict(response_id=n, url=f"https://www.{host}", fetched_at=at(), status_code=200, html=text * 9)
+        {"response_id": n, "url": f"https://www.{host}", "fetched_at": at()}
+        | {"status_code": 200, "html": text * 9}
         for n, (host, text) in enumerate(PAGES.items())
     ]
     crawl = f"{write_tables(tmp_path, site_responses=responses).dir}/site_responses.parquet"

@@ -85,12 +85,14 @@ def test_a_failing_text_costs_only_its_own_row(spark):
 
     values = ["good", "poison", "flaky", "empty", "nan", "junk", "zero", None]
     results = embed(spark, values, Embedder(model, retries=Retries(pause=0)))
-    assert [row["embeddings"] for row in results] == [[1], None, [1], None, None, None, [0, 0], None]
+    vectors = [row["embeddings"] for row in results]
+    assert vectors == [[1], None, [1], None, None, None, [0, 0], None]
     assert results[1]["embed_error"] == "RuntimeError: try 4"
 
 
 def test_the_offline_model_tells_texts_apart_and_finds_overlap():
-    values = ["steel pipes and steel tubes", "steel tubes and steel pipes", "fresh bread", "漢字", "漢語"]
+    values = ["steel pipes and steel tubes", "steel tubes and steel pipes", "fresh bread"]
+    values += ["漢字", "漢語"]
     vectors = np.array(GramHashModel()(values))
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     assert len(np.unique(unit, axis=0)) == len(values)

@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from sitevec.operators import keyed
 from sitevec.operators.fetch import LiveWeb, RecordedWeb, Reply, RetryPolicy, fetch_pages, redrive
 from tests.support import at, frame, tuples
 
@@ -35,7 +38,8 @@ def transports(spark):
         for n, status in enumerate(statuses)
     ]
     live = LiveWeb(client, sleep=lambda seconds: None)
-    return live, RecordedWeb(frame(spark, "site_responses", responses))
+    recorded = frame(spark, "site_responses", responses)
+    return live, RecordedWeb(recorded), RecordedWeb(recorded, selective=True)
 
 
 def sites(spark):
@@ -66,7 +70,7 @@ def test_a_live_fetch_waits_between_attempts_but_not_after_the_last(spark, tmp_p
 
 
 def test_redrive_carries_on_where_the_first_fetch_stopped(spark):
-    _, recorded = transports(spark)
+    _, recorded, _ = transports(spark)
     again = redrive(fetch_pages(sites(spark), recorded), recorded)
     assert tuples(again, "company_website", "fetched", "rounds", "attempts") == [
         ("brief", False, 4, 12),
@@ -75,3 +79,17 @@ def test_redrive_carries_on_where_the_first_fetch_stopped(spark):
         ("silent", False, 4, 12),
         ("unknown", False, 4, 12),
     ]
+
+
+def test_live_requests_are_sent_from_many_tasks(spark):
+    urls = spark.range(500).select(F.col("id").cast("string").alias("company_website")).distinct()
+    pages = fetch_pages(urls, LiveWeb(lambda url: Reply(200, ""), partitions=8))
+    assert len(set(tuples(pages, F.spark_partition_id(), "fetched"))) == 8
+
+
+def test_few_sites_narrow_the_responses_and_many_leave_them_whole(spark, monkeypatch):
+    *_, selective = transports(spark)
+    wanted = sites(spark).where(F.col("company_website").isin("good", "brief"))
+    assert tuples(selective.responses_for(wanted), "url") == [("brief",), ("good",), ("good",)]
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 1)
+    assert selective.responses_for(wanted) is selective.responses

@@ -71,7 +71,8 @@ def test_the_hosted_model_loses_only_the_text_that_fails(spark, tmp_path):
     folder = write_tables(tmp_path, scraped_companies=scraped).dir
     model = HostedModel(service(answer), "test-model")
     replies = rows(hosted.embed_with_hosted_model(spark, folder, model, None, NO_PAUSE).sort("seq"))
-    assert [r["embedding"] and r["embedding"].index(1) for r in replies] == [1, None, None, None, 1000]
+    lengths = [reply["embedding"] and reply["embedding"].index(1) for reply in replies]
+    assert lengths == [1, None, None, None, 1000]
     assert replies[1]["error_text"] == "ServiceError: status 400"
 
 

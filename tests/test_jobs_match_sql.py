@@ -37,7 +37,7 @@ from sitevec.streaming.vectors import (
     stream_upserts_by_send_time,
 )
 from sitevec.streaming.vectors_sql import EMBEDDING_LAGS, LATEST_SENT_VECTORS, SAVED_SEARCH_ALERTS
-from tests.support import assert_same
+from tests.support import assert_same, write_tables
 
 MODULES = {
     audits: audits_sql,
@@ -74,3 +74,13 @@ def test_job_matches_its_statement(spark, data, job):
     expected = data.sql(STATEMENTS[job])
     assert expected
     assert_same(job(spark, data.dir), expected)
+
+
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", jobs())
+def test_empty_tables_give_an_empty_result(spark, empty, name):
+    assert jobs()[name](spark, empty.dir).collect() == []

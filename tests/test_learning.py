@@ -8,8 +8,9 @@ from sitevec.models import classifier
 from sitevec.models.projection import Projection
 from sitevec.models.segments import Segments, learn_segments
 from sitevec.models.topics import TopicModel
-from sitevec.operators.index import pack_vectors
+from sitevec.operators.packing import pack_vectors
 from sitevec.plans import learning
+from sitevec.plans.rules_sql import WINNING_WRITES
 from sitevec.plans.texts_sql import LATEST_TEXTS
 from tests.support import (
     at,
@@ -109,19 +110,22 @@ def test_a_held_out_prediction_is_that_of_a_model_trained_without_the_row(spark)
     held_out = dict(tuples(model.predict_held_out(vectors, "label", "guess"), "id", "guess"))
     for key in ("000000", "000001", "000005", "000009", "000015"):
         without = classifier.learn_discriminant(vectors.where(F.col("id") != key), "label")
-        row = classifier.predict(vectors.where(F.col("id") == key), without.to_frame(spark), "guess")
+        saved = without.to_frame(spark)
+        row = classifier.predict(vectors.where(F.col("id") == key), saved, "guess")
         assert row.first()["guess"] == held_out[key]
 
 
 def test_a_single_label_teaches_every_row_but_its_own(spark):
     table = vector_frame(spark, clustered(3)).withColumn("label", F.expr("if(id = 0, 'a', NULL)"))
     vectors = pack_vectors(table)
-    guesses = classifier.learn_discriminant(vectors, "label").predict_held_out(vectors, "label", "x")
+    model = classifier.learn_discriminant(vectors, "label")
+    guesses = model.predict_held_out(vectors, "label", "x")
     assert [guess for _, guess in tuples(guesses, "id", "x")] == [None, "a", "a"]
 
 
 def test_the_projection_is_the_best_there_is(spark, data, out):
-    found, matrix = with_vectors(learning.learn_vector_projection(spark, data.dir, out.folder), data)
+    projected = learning.learn_vector_projection(spark, data.dir, out.folder)
+    found, matrix = with_vectors(projected, data)
     centred, coordinates = matrix - matrix.mean(0), found["coordinates"]
     singular_values = np.linalg.svd(centred, compute_uv=False)
     assert np.allclose(np.linalg.norm(coordinates, axis=0), singular_values[:32])
@@ -131,12 +135,33 @@ def test_the_projection_is_the_best_there_is(spark, data, out):
     assert np.allclose((matrix - saved.mean) @ saved.axes.T, coordinates)
 
 
+def test_new_companies_are_tagged_by_the_saved_models(spark, sample, out):
+    tagged = rows(learning.tag_new_companies(spark, sample.dir, out.folder).sort("id"))
+    ids, matrix = unit_vectors(sample.sql(f"FROM {WINNING_WRITES}"), "id", "embeddings")
+    assert [row["id"] for row in tagged] == ids
+
+    centres = Segments.from_frame(out.table("segment_centres").read()).centres
+    nearest = np.linalg.norm(matrix[:, None] - centres, axis=2).argmin(1)
+    assert [row["segment"] for row in tagged] == nearest.tolist()
+    mean, axes = Projection.from_frame(out.table("projection").read())
+    assert np.allclose([row["coordinates"] for row in tagged], (matrix - mean) @ axes.T)
+
+    unseen = f"FROM ({SECTORS}) ANTI JOIN stored_vectors USING (id)"
+    sectors = dict(sample.duck.sql(unseen).fetchall())
+    right = [r["predicted_sector"] == sectors[r["id"]] for r in tagged if sectors.get(r["id"])]
+    assert len(right) > 10 and np.mean(right) > 0.6
+
+    learning.tag_new_companies(spark, sample.dir, out.folder)
+    assert not out.table("segment_centres").superseded_paths()
+
+
 def test_the_trained_embedder_finds_trades_better_than_word_overlap(spark, sample, out):
-    found = rows(learning.train_text_embedder(spark, sample.dir, out.folder).sort("company_website"))
+    embedded = learning.train_text_embedder(spark, sample.dir, out.folder)
+    found = rows(embedded.sort("company_website"))
     texts = {row["company_website"]: row["scraped_text"] or "" for row in sample.sql(LATEST_TEXTS)}
     sectors = dict(sample.duck.sql(SECTORS).fetchall())
     assert [(row["company_website"], row["sector"]) for row in found] == [
-        (website, sectors.get(sha256(website))) for website in sorted(texts) if texts[website].split()
+        (site, sectors.get(sha256(site))) for site in sorted(texts) if texts[site].split()
     ]
     judged = [row for row in found if row["sector"]]
 

@@ -7,13 +7,14 @@ from sitevec.operators.embedding import Embedder
 from sitevec.operators.fetch import LiveWeb, Reply
 from sitevec.plans import crawl, loads, stages
 from sitevec.plans.crawl_sql import REFRESH_DECISIONS
-from sitevec.plans.loads_sql import INGEST_OUTCOMES, LOADED_TEXTS, MERGED_TEXTS
+from sitevec.plans.loads_sql import CRAWLED_TEXTS, INGEST_OUTCOMES, LOADED_TEXTS, MERGED_TEXTS
 from sitevec.plans.rules_sql import LATEST_PAGES
 from sitevec.plans.stages_sql import accepted
 from sitevec.plans.uploads_sql import AUDIT_CSV_FILES
 from sitevec.schemas import COMPANY_FIELDS
 from sitevec.sources.messages import queue_folder
 from sitevec.sources.stores import Stores
+from sitevec.streaming.listings import ingest_lists_stream
 from sitevec.streaming.uploads import ingest_company_files_stream
 from tests.support import HEADER, assert_same, cut_text, rows, sha256, tuples
 
@@ -23,13 +24,23 @@ def vector_of(text):
     return (reply / np.linalg.norm(reply)).tolist()
 
 
-@pytest.mark.parametrize("job", [loads.ingest_company_files, ingest_company_files_stream])
-def test_loading_files(spark, data, out, job):
-    expected = data.sql(LOADED_TEXTS)
+def loaded(data, statement):
+    """The companies of a statement with the sizes and the vector of their page's text."""
+    expected = data.sql(statement)
     for row in expected:
         text = row.pop("page_text")
-        row |= {"text_chars": len(text), "n_tokens": cut_text(text)[0], "embedding": vector_of(text)}
-    assert_same(job(spark, data.dir, out.folder), expected)
+        row |= dict(text_chars=len(text), n_tokens=cut_text(text)[0], embedding=vector_of(text))
+    return expected
+
+
+@pytest.mark.parametrize("job", [loads.ingest_lists, ingest_lists_stream])
+def test_loading_listed_rows(spark, awkward, job):
+    assert_same(job(spark, awkward.dir), loaded(awkward, CRAWLED_TEXTS))
+
+
+@pytest.mark.parametrize("job", [loads.ingest_company_files, ingest_company_files_stream])
+def test_loading_files(spark, data, out, job):
+    assert_same(job(spark, data.dir, out.folder), loaded(data, LOADED_TEXTS))
     assert_same(
         out.table("unreadable_files").read().select("object_id", "reason"),
         data.sql(f"""SELECT object_id, status AS reason FROM ({AUDIT_CSV_FILES})

@@ -12,7 +12,7 @@ GOOD = company("a.com")
 
 def read(spark, envelopes, queue="company"):
     deliveries = [
-        {"delivery_id": n, "queue_name": queue, "envelope": text} for n, text in enumerate(envelopes)
+        dict(delivery_id=n, queue_name=queue, envelope=text) for n, text in enumerate(envelopes)
     ]
     return messages.read_messages(frame(spark, "queue_deliveries", deliveries))
 
@@ -66,7 +66,8 @@ def test_published_messages_parse_back_and_a_rerun_replaces_them(spark, data, ou
     lines = messages.queue_folder(out, "embedding").read()
     assert lines.count() == len(expected)
     consumed = messages.parse_bodies(messages.queued_records(lines), "embedding")
+    accepted = consumed.where("status = 'ok'")
     assert_same(
-        consumed.where("status = 'ok'").selectExpr("delivery_id seq", *COMPANY_FIELDS, "scraped_text"),
+        accepted.selectExpr("delivery_id seq", *COMPANY_FIELDS, "scraped_text"),
         [row for row in expected if None not in (row["company_website"], row["scraped_text"])],
     )

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 from sitevec.operators import mirrors, tiles
 from sitevec.operators.components import connected_components
 from sitevec.operators.index import VectorIndex
+from sitevec.operators.neighbours import _join_balls, nearest_others
+from sitevec.operators.packing import pack_vectors
 from sitevec.plans import neighbours
 from sitevec.plans.upkeep_sql import UPSERT_BOTH_STORES
+from sitevec.session import preferring
 from tests.support import (
     assert_same,
+    best,
     clustered,
     recall_of,
     rows,
@@ -57,7 +61,34 @@ def test_all_company_neighbours(spark, data):
     assert recall_of(hits, stored(data), stored(data), "id", "neighbour_id") >= 0.9
 
 
-@pytest.mark.parametrize("noise, max_share", [(0.8, 0.2), (100, 1.0)], ids=["clusters", "shapeless"])
+SHAPES = {
+    "peer_groups": lambda: clustered(3000, 1, 250),
+    "shapeless": lambda: clustered(600, noise=100),
+    "copies": lambda: np.concatenate([clustered(800), np.tile(clustered(1), (400, 1))]),
+    "near_copies": lambda: np.concatenate([clustered(800), clustered(400, 2, 1, 1e-9)]),
+    "few": lambda: clustered(4),
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_everyone_gets_their_neighbours_when_balls_are_split(spark, monkeypatch, shape):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 60)
+    matrix = SHAPES[shape]()
+    everyone = [f"{n:06d}" for n in range(len(matrix))], matrix
+    hits = rows(nearest_others(vector_frame(spark, matrix), 10))
+    assert recall_of(hits, everyone, everyone, "id", "neighbour_id") >= 0.9
+
+
+def test_a_smaller_share_of_pairs_is_compared_as_the_store_grows(spark):
+    def share_compared(n):
+        members = pack_vectors(vector_frame(spark, clustered(n, 1, n // 12)))
+        balls = _join_balls(members, 10, 0.96).select(F.explode("balls").alias("ball"))
+        return sum(size**2 for _, size in balls.groupBy("ball").count().collect()) / n**2
+
+    assert share_compared(16_000) < min(0.1, share_compared(1000) / 3)
+
+
+@pytest.mark.parametrize("noise, max_share", [(0.8, 0.2), (100, 1)], ids=["clusters", "shapeless"])
 def test_the_search_is_as_wide_as_the_data_needs(spark, out, noise, max_share):
     matrix, asked = clustered(2500, 1, 30, noise), clustered(50, 2, 30, noise)
     index = VectorIndex(spark, out.path("index")).build(vector_frame(spark, matrix), "vector")
@@ -102,6 +133,22 @@ def test_company_site_groups(spark, data):
     assert_same(neighbours.company_site_groups(spark, data.dir), expected)
 
 
+def test_a_search_shows_each_company_once(spark, data):
+    (ids, matrix), expected = stored(data), []
+    firsts, sizes = np.unique(true_groups(matrix), return_counts=True)
+    size = {ids[first]: int(n) for first, n in zip(firsts, sizes)}
+    name = dict(data.duck.sql("SELECT id, metadata.company_name FROM stored_vectors").fetchall())
+    top_k = dict(data.duck.sql("SELECT request_id, top_k FROM search_requests").fetchall())
+    for request_id, query in zip(*requests(data)):
+        k = 10 if top_k[request_id] is None else top_k[request_id]
+        expected += [
+            dict(request_id=request_id, rank=rank, id=key, company_name=name[key], score=score)
+            | {"n_sites": size[key]}
+            for rank, (key, score) in enumerate(best(size, matrix[firsts] @ query, k), 1)
+        ]
+    assert_same(neighbours.search_distinct_companies(spark, data.dir), expected)
+
+
 def test_long_chains_and_dense_clusters_across_cells_and_tiles(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_ROWS", 100)
     random = np.random.default_rng(3)
@@ -119,7 +166,21 @@ def test_long_chains_and_dense_clusters_across_cells_and_tiles(spark, monkeypatc
     assert np.array_equal(pairs, linked_pairs(matrix))
 
 
-def test_components_with_a_hub(spark):
+@pytest.fixture(params=["1", "10000"], ids=["in_passes", "in_one_task"])
+def links_per_batch(request, spark):
+    with preferring(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": request.param}):
+        yield
+
+
+def test_components_of_a_long_shuffled_chain(spark, links_per_batch):
+    random = np.random.default_rng(0)
+    nodes = random.permutation(500)
+    links = random.permutation(np.column_stack([nodes[:-1], nodes[1:]]))
+    components = connected_components(spark.createDataFrame(links.tolist(), ["a", "b"]), "a", "b")
+    assert tuples(components) == [(node, 0) for node in range(1, 500)]
+
+
+def test_components_with_a_hub(spark, links_per_batch):
     star = spark.range(3000).selectExpr("id + 10 AS a", "1500L AS b")
     links = star.union(spark.createDataFrame([(3, 2), (2, 3), (1, 3), (5, 5)], star.schema))
     expected = [(2, 1), (3, 1), *((node, 10) for node in range(11, 3010))]

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitevec.schemas import LONG, STRING, record
-from sitevec.session import materialize, shared_folder
+from sitevec.session import materialize, preferring, shared_folder
 from sitevec.sources.outputs import KeyedTable
-from tests.support import tuples
+from sitevec.sources.stores import Stores
+from tests.support import assert_same, tuples
 
 PAIR = record(key=STRING, value=LONG)
 
@@ -64,6 +65,36 @@ def test_a_condition_protects_held_rows(spark, keyed):
     assert tuples(keyed.read()) == [("a", 5), ("b", 9), ("c", 1)]
 
 
+def test_only_parts_before_the_last_full_one_are_superseded(spark, keyed):
+    keyed.upsert(pairs(spark, a=1))
+    assert keyed.log.superseded_paths() == []
+    [old] = keyed.log.live_parts()
+    keyed.compact()
+    keyed.upsert(pairs(spark, b=1))
+    assert keyed.log.superseded_paths() == [old.path]
+
+
+def test_stores_read_their_origin_in_place_until_compacted(spark, awkward, out):
+    Stores.under(out, origin=awkward.dir).upsert_metadata(spark.createDataFrame([("new",)], ["id"]))
+    reopened = Stores.under(out)
+    assert not reopened.vectors.log.exists() and reopened.metadata.log.read().count() == 1
+    expected = awkward.sql("FROM stored_metadata UNION ALL BY NAME SELECT 'new' AS id")
+    assert_same(reopened.metadata.read().drop("provenance"), expected)
+
+    reopened.compact()
+    assert_same(reopened.metadata.read().drop("provenance"), expected)
+    vectors = reopened.vectors.read()
+    assert_same(vectors.select("id"), awkward.sql("SELECT id FROM stored_vectors"))
+    assert all(out.folder in path for path in vectors.inputFiles())
+
+
+def test_preferred_settings_yield_to_the_sessions_own_and_are_undone(spark):
+    own, other = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
+    with preferring(spark, {own: "3", other: "1k"}):
+        assert (spark.conf.get(own), spark.conf.get(other)) == ("8", "1k")
+    assert (spark.conf.get(own), spark.conf.get(other, None)) == ("8", None)
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     [path] = materialize(pairs(spark, a=1), "pairs").inputFiles()
     assert shared_folder(spark).removeprefix("file:") in path

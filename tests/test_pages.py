@@ -61,7 +61,8 @@ def test_known_pages(spark):
 
 def test_random_pages_agree_with_an_html_parser(spark):
     parts = ["a", "é ", " < ", "&lt;", "&amp ", "&nbsp;", "<p>", "</p>", "<br/>", "<a b='>' c>"]
-    parts += ["<!-- > -->", "<script>a<b></script>", "<style>x</style>", "<template>", "</template>"]
+    parts += ["<!-- > -->", "<script>a<b></script>", "<style>x</style>"]
+    parts += ["<template>", "</template>"]
     pages = ["".join(random.Random(seed).choices(parts, k=20)) for seed in range(500)]
     expected = [" ".join("".join(TextNodes(page).pieces).split()) for page in pages]
     assert texts_of(spark, pages) == expected

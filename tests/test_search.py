@@ -33,10 +33,12 @@ def small_tiles(monkeypatch):
     monkeypatch.setattr(tiles, "TILE_ROWS", 25)
 
 
-@pytest.fixture(params=["broadcast", "tiles"])
-def strategy(request):
+@pytest.fixture(params=["broadcast", "tiles", "two_step_merge"])
+def strategy(request, monkeypatch):
     if request.param == "tiles":
         request.getfixturevalue("small_tiles")
+    if request.param == "two_step_merge":
+        monkeypatch.setattr(search, "PARTITIONS_PER_MERGE", 2)
 
 
 def test_nearest_breaks_ties_by_id(spark, strategy):
@@ -100,7 +102,8 @@ def test_ingest_and_find_peers(spark, data):
         FROM (SELECT unnest(example_websites) AS url FROM search_requests) WHERE url IS NOT NULL""")
     names, expected = {row["id"]: row["company_name"] for row in indexed}, []
     for band in grouped(indexed, "employee_size").values():
-        ids, vectors = unit_vectors([r | {"v": word_vector(r["page_text"])} for r in band], "id", "v")
+        embedded = [row | {"vector": word_vector(row["page_text"])} for row in band]
+        ids, vectors = unit_vectors(embedded, "id", "vector")
         for query_id in set(ids) & {row["id"] for row in named}:
             ranked = best(ids, vectors @ vectors[ids.index(query_id)], len(ids))
             peers = [hit for hit in ranked if hit[0] != query_id][:5]

@@ -10,7 +10,8 @@ from tests.support import assert_same, rows
 
 def test_distinct_sites(spark, data):
     days = data.sql(
-        f"SELECT {utc_day('listed_at')} AS day, list(id) AS ids FROM {CLEAN_ROWS} GROUP BY 1 ORDER BY 1"
+        f"""SELECT {utc_day("listed_at")} AS day, list(id) AS ids
+        FROM {CLEAN_ROWS} GROUP BY 1 ORDER BY 1"""
     )
     estimates = rows(listings.approx_distinct_sites(spark, data.dir).orderBy("listed_day"))
     seen = set()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sitevec.operators.keyed import split_by_range
 from sitevec.operators.ordered import carry_forward, number_runs
 from sitevec.operators.skew import lookup, ordered_piece
+from sitevec.sources import inputs
 from tests.support import assert_same, grouped, tuples
 
 N = 6000
@@ -61,7 +62,8 @@ def test_values_are_carried_across_pieces(table, events):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_lookup_equals_a_plain_join(spark, table, how):
-    names = spark.createDataFrame([("steady", "s"), ("cold2", "c"), ("unused", "u")], ["key", "name"])
+    pairs = [("steady", "s"), ("cold2", "c"), ("unused", "u")]
+    names = spark.createDataFrame(pairs, ["key", "name"])
     assert tuples(lookup(table, names, ["key"], "position", how)) == tuples(
         table.join(names, "key", how)
     )
@@ -78,3 +80,16 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark):
 def test_ranges_cover_every_row_once(spark):
     parts = [[n for n, in tuples(part)] for part in split_by_range(spark.range(90), "id", 3)]
     assert sum(parts, []) == list(range(90)) and min(map(len, parts)) > 20
+
+
+def test_a_table_in_one_file_is_dealt_out_only_if_that_pays(spark, sample, monkeypatch):
+    def tasks_and_rows():
+        table = inputs.read_spread(spark, sample.dir, "company_rows")
+        return table.rdd.getNumPartitions(), table.count()
+
+    n_rows = len(sample.sql("SELECT seq FROM company_rows"))
+    assert tasks_and_rows() == (1, n_rows)
+    monkeypatch.setattr(inputs, "MIN_TASK_BYTES", 1)
+    assert tasks_and_rows() == (spark.sparkContext.defaultParallelism, n_rows)
+    monkeypatch.setattr(inputs, "ROW_GROUP_BYTES", 1)
+    assert tasks_and_rows() == (1, n_rows)

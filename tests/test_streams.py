@@ -50,7 +50,12 @@ STREAMS = {
         crawl.failure_windows,
         crawl_sql.FAILURE_WINDOWS,
     ),
-    "sessions": (["site_responses"], crawl.start_sessions, crawl.sessions, crawl_sql.FETCH_SESSIONS),
+    "sessions": (
+        ["site_responses"],
+        crawl.start_sessions,
+        crawl.sessions,
+        crawl_sql.FETCH_SESSIONS,
+    ),
     "upserts": (
         ["embedded_companies"],
         vectors.start_upserts,
@@ -98,7 +103,7 @@ def test_an_earlier_file_that_comes_late_replaces_nothing(spark, awkward, out):
 
 
 def test_the_chain_of_stages_quarantines_once_and_keeps_the_last_record(spark, awkward, out):
-    stores = Stores.under(out).import_both(awkward.dir)
+    stores = Stores.under(out, origin=awkward.dir)
     web = RecordedWeb(read_table(spark, awkward.dir, "site_responses"))
 
     def catch_up(deliveries):

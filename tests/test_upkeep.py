@@ -35,7 +35,7 @@ def test_a_rerun_mends_an_upsert_that_stopped_between_the_stores(spark, awkward,
     assert_same(mended, awkward.sql(UPSERT_BOTH_STORES))
 
 
-def test_no_metadata_is_published_for_vectors_that_were_not_written(spark, awkward, out, monkeypatch):
+def test_no_metadata_is_published_for_unwritten_vectors(spark, awkward, out, monkeypatch):
     fail_appends_to(monkeypatch, "vectors")
     with pytest.raises(OSError, match="write error"):
         stages.store_vector_messages(spark, awkward.dir, out.folder)

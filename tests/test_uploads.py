@@ -72,7 +72,8 @@ def test_unreadable_files_give_a_reason_and_no_records(spark):
         ],
     )
     assert csv_records.read_companies(files).isEmpty()
-    assert tuples(csv_records.unreadable_files(files), "object_key", "reason", "missing_columns") == [
+    unreadable = csv_records.unreadable_files(csv_records.parse_files(files))
+    assert tuples(unreadable, "object_key", "reason", "missing_columns") == [
         ("b.csv", "bad_encoding", None),
         ("c.csv", "empty", None),
         ("d.csv", "missing_columns", "company_name,location"),
@@ -87,7 +88,8 @@ def test_every_version_of_every_key_lands_readably(spark, tmp_path):
         uploads.land_uploads(files, folder)
     landed = uploads.read_uploads(spark, folder)
     expected = files.where(F.col("object_key").endswith(".csv"))
-    assert tuples(landed, "object_id", "uploaded_at") == tuples(expected, "object_id", "uploaded_at")
+    version = "object_id", "uploaded_at"
+    assert tuples(landed, *version) == tuples(expected, *version)
 
 
 def test_plain_files_are_ordered_by_when_they_were_modified(spark, tmp_path):

@@ -14,7 +14,8 @@ VECTOR = "array<double>"
 
 
 def test_cutting_comes_before_scaling(spark):
-    reduced = evaluate(spark, lambda v: l2_normalize(truncate_dims(v, 2)), [[3.0, 4.0, 12.0]], VECTOR)
+    vectors = [[3.0, 4.0, 12.0]]
+    reduced = evaluate(spark, lambda v: l2_normalize(truncate_dims(v, 2)), vectors, VECTOR)
     assert reduced == [[0.6, 0.8]]
 
 
