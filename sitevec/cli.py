@@ -14,6 +14,7 @@ from sitevec.models.tokenizers import BpeTokenizer
 from sitevec.models.topics import TopicModel
 from sitevec.operators import search
 from sitevec.operators.embedding import Embedder, embed_text
+from sitevec.operators.export import push_records
 from sitevec.operators.fetch import LiveWeb, RecordedWeb, StoredCrawl, Transport
 from sitevec.plans.loads import load_folder
 from sitevec.schemas import TABLES
@@ -97,6 +98,16 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
             print(path)
 
 
+def _push(spark: SparkSession, options: argparse.Namespace) -> None:
+    sent = push_records(
+        Stores(spark, options.stores).vectors.read(),
+        hosted.HostedStore(_service(*options.vectors, options.key_header), "vectors"),
+        hosted.HostedStore(_service(*options.metadata, options.key_header), "items"),
+    )
+    report = Outputs(spark, options.out).save("push_report", sent.drop("values", "provenance"))
+    report.groupBy("outcome").count().show()
+
+
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     Stores(spark, options.stores).snapshot(options.data)
 
@@ -121,8 +132,8 @@ def _embedder(options: argparse.Namespace) -> Embedder:
     return Embedder(tokenizer=tokenizer)
 
 
-def _service(url: str, key_variable: str) -> hosted.Service:
-    return hosted.Service(url, hosted.EnvironmentKey(key_variable))
+def _service(url: str, key_variable: str, key_header: str | None = None) -> hosted.Service:
+    return hosted.Service(url, hosted.EnvironmentKey(key_variable), key_header=key_header)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -162,6 +173,11 @@ def _parser() -> argparse.ArgumentParser:
     adopt = command("adopt", _adopt, "start new stores from existing tables, in place", stores)
     adopt.add_argument("--data", required=True, help="folder of stored_vectors and stored_metadata")
     command("compact", _compact, "fold all upserts in, and list the folders that can go", stores)
+    push = command("push", _push, "send the stores to hosted ones, and report every loss", stores)
+    push.add_argument("--vectors", required=True, nargs=2, metavar=("URL", "KEY_VARIABLE"))
+    push.add_argument("--metadata", required=True, nargs=2, metavar=("URL", "KEY_VARIABLE"))
+    push.add_argument("--key-header", help="send keys in this header, not as bearer tokens")
+    push.add_argument("--out", required=True, help="folder for the table push_report")
     snapshot = command("snapshot", _snapshot, "write the stores as input tables for jobs", stores)
     snapshot.add_argument("--data", required=True, help="folder of the input tables")
     command("jobs", None, "list the jobs")

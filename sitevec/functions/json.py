@@ -6,7 +6,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 from sitevec.functions.evaluation import let
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Without this option Spark reads a string of more than 20 million characters as null.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+_STRICT = {**ANY_LENGTH, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object(text: Column | str, schema: StructType) -> Column:

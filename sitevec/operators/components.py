@@ -24,7 +24,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     links never multiply, and a hub's links are salted rather than gathered.
     """
     pairs = links.select(left, right).toDF("node", "root").hint("rebalance")
-    edges = materialize(map_batches(pairs, _contract, pairs.schema).distinct(), "links")
+    # What a task returns depends on the order of its rows, so it is written before any shuffle.
+    edges = materialize(map_batches(pairs, _contract, pairs.schema), "links")
     while not _only_stars(edges):
         with cached(_large_star(edges)) as halfway:
             edges = materialize(_small_star(halfway), "links")

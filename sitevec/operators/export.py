@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitevec.functions.json import json_object
+from sitevec.functions.json import ANY_LENGTH, json_object
 from sitevec.operators.batches import Batches, map_batches, with_batch_column
 from sitevec.operators.retry import Retries, describe
 from sitevec.schemas import COMPANY_FIELDS
@@ -45,7 +45,7 @@ def upsert_requests(records: DataFrame, size: int = BATCH_RECORDS) -> DataFrame:
 
 def request_records(lines: DataFrame) -> DataFrame:
     """The ``id, batch_id, record_json`` of every record in lines made by ``upsert_requests``."""
-    request = F.from_json("value", "batch_id string, vectors array<string>")
+    request = F.from_json("value", "batch_id string, vectors array<string>", ANY_LENGTH)
     records = lines.select(F.inline(F.array(request))).select(
         "batch_id", F.explode("vectors").alias("record_json")
     )
@@ -55,10 +55,11 @@ def request_records(lines: DataFrame) -> DataFrame:
 def push_records(
     records: DataFrame, vector_sink: Sink, metadata_sink: Sink, retries: Retries = Retries()
 ) -> DataFrame:
-    """Send vector records to two outside stores, adding ``vector_error`` and ``metadata_error``.
+    """Send vector records to two outside stores, adding ``outcome`` and ``error_text``.
 
-    Metadata is sent only for vectors that arrived. Writes are upserts by id, so a task that is run
-    again does no harm. Save the result before using it twice, or everything is sent twice.
+    The outcome is ``stored``, ``vector_lost`` or ``metadata_lost``; metadata is sent only for
+    vectors that arrived. Writes are upserts by id, so a task that is run again does no harm. Save
+    the result before using it twice, or everything is sent twice.
     """
 
     def send(rows: DataFrame, name: str, sink: Sink, payload: Column) -> DataFrame:
@@ -72,4 +73,13 @@ def push_records(
 
     sent = send(records, "vector_error", vector_sink, vector_json())
     item = F.when(F.col("vector_error").isNull(), json_object("id", "metadata.*"))
-    return send(sent, "metadata_error", metadata_sink, item)
+    outcome = (
+        F.when(F.isnotnull("vector_error"), "vector_lost")
+        .when(F.isnotnull("metadata_error"), "metadata_lost")
+        .otherwise("stored")
+    )
+    return send(sent, "metadata_error", metadata_sink, item).select(
+        *records.columns,
+        outcome.alias("outcome"),
+        F.coalesce("vector_error", "metadata_error").alias("error_text"),
+    )

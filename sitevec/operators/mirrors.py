@@ -57,17 +57,17 @@ def mirror_pairs(
     whole = vectors.select("id", F.struct(*carried).alias("row"), "vector")
     with cached(pack_vectors(whole)) as packed:
         placed, shard_width = _place(packed, min_score, reach)
-    queries = placed.select(
-        F.col("id").alias("query_id"), F.col("row").alias("query"), "vector", "cells"
-    )
-    candidates = placed.select("id", "row", "vector", "cell")
-    kernel = search.Above(min_score, query_columns=["query"])
-    schema = search.hit_schema(queries, candidates, ["query"])
+    end = F.struct("row", "cell", "cells")
+    queries = placed.select(F.col("id").alias("query_id"), end.alias("guest"), "vector", "cells")
+    candidates = placed.select("id", end.alias("host"), "vector", "cell")
+    kernel = search.Above(min_score, query_columns=["guest"])
+    schema = search.hit_schema(queries, candidates, ["guest"])
     hits = tiles.compare_in_tiles(queries, candidates, kernel, schema, shard_width)
-    return (
-        hits.where(F.col("id") != F.col("query.id"))
-        .groupBy(F.least("query", "row").alias("a"), F.greatest("query", "row").alias("b"))
-        .agg(F.max("score").alias("score"))
+    # A pair is found twice if each meets the other's cell. The smaller id then reports it.
+    mutual = F.array_contains("host.cells", F.col("guest.cell"))
+    rows = "guest.row", "host.row"
+    return hits.where(~mutual | (F.col("guest.row.id") < F.col("id"))).select(
+        F.least(*rows).alias("a"), F.greatest(*rows).alias("b"), "score"
     )
 
 
@@ -108,11 +108,15 @@ def mirror_groups(
 
 @dataclass(frozen=True)
 class SpanningLinks:
-    """A kernel that returns few of a block's links, which connect just what all of them do."""
+    """A kernel that returns few of a block's links, which connect just what all of them do.
+
+    Both sides are sorted first, so that a task that is run again picks the same links.
+    """
 
     min_score: float
 
     def __call__(self, queries: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
+        queries, blocks = queries.sort_by("query_id"), (block.sort_by("id") for block in blocks)
         for candidates, scores in search.score_blocks(search.cosines, queries, blocks):
             rows, columns = _spanning(scores >= search.lowest_cosine(self.min_score))
             ends = queries["query_id"].take(rows), candidates["id"].take(columns)

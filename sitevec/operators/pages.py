@@ -15,6 +15,7 @@ from sitevec.operators.batches import with_batch_column
 MIN_CHARS = 100
 
 _TEMPLATE_MARK = re.compile("<(/?)template", re.IGNORECASE | re.ASCII)
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 def extract_text(pages: DataFrame, source: str = "html", name: str = "scraped_text") -> DataFrame:
@@ -29,10 +30,15 @@ def extract_text(pages: DataFrame, source: str = "html", name: str = "scraped_te
 
 
 def _finish_texts(texts: pa.Array) -> pa.Array:
-    decoded = (html.unescape(_without_templates(text)) for text in texts.to_pylist())
+    decoded = (_unescape(_without_templates(text)) for text in texts.to_pylist())
     return pa.array([" ".join(text.split()) for text in decoded], pa.string())
 
 
+def _unescape(text: str) -> str:
+    # Python refuses to read a number of thousands of digits; eight are out of range already.
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _without_templates(text: str) -> str:
     lead, *rest = _TEMPLATE_MARK.split(text)
     kept, depth = [lead], 0

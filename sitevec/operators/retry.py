@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Any
 
 
@@ -20,7 +21,8 @@ class Retries:
     def call_each(self, call: Callable[[Sequence], Sequence], items: Sequence) -> list[Any]:
         """One result per item, or else the exception of the item's last try.
 
-        The first try sends all items together. If that fails, each is retried on its own.
+        Items travel together, and do so again in the first of several retries, since a busy service
+        is best not flooded. After that each is retried on its own.
         """
         results = _attempt(call, items) if items else []
         for retry in range(self.times):
@@ -28,8 +30,9 @@ class Retries:
             if not failed:
                 break
             time.sleep(self.pause * 2**retry)
-            for index in failed:
-                [results[index]] = _attempt(call, [items[index]])
+            for group in [failed] if retry == 0 and self.times > 1 else batched(failed, 1):
+                for index, result in zip(group, _attempt(call, [items[i] for i in group])):
+                    results[index] = result
         return results
 
 

@@ -67,17 +67,12 @@ def push_to_hosted_stores(
     ``stored``, ``invalid``, ``vector_lost`` (nothing arrived) or ``metadata_lost``.
     """
     embedded = read_table(spark, data_dir, "embedded_companies")
-    outcome = (
-        F.when(F.isnotnull("vector_error"), "vector_lost")
-        .when(F.isnotnull("metadata_error"), "metadata_lost")
-        .otherwise("stored")
-    )
     sent = push_records(winning_records(embedded), vector_sink, metadata_sink, retries).select(
         F.col("provenance.position")[0].alias("seq"),
         "id",
         "metadata.company_website",
-        outcome.alias("outcome"),
-        F.coalesce("vector_error", "metadata_error").alias("error_text"),
+        "outcome",
+        "error_text",
     )
     invalid = invalid_writes(embedded).select(
         "seq",

@@ -39,12 +39,16 @@ class EnvironmentKey:
 
 @dataclass(frozen=True)
 class Service:
-    """An endpoint and its key. Each thread keeps one connection to it."""
+    """An endpoint and its key. Each thread keeps one connection to it.
+
+    Posts carry the key as a bearer token, or in the header ``key_header`` if that is given.
+    """
 
     url: str
     key: Callable[[], str]
     timeout: float = 30
     connect: Callable[[], requests.Session] = requests.Session
+    key_header: str | None = None
 
     def request(self, method: str, **options: Any) -> requests.Response:
         """Send one request, and return the response whatever its status."""
@@ -57,8 +61,9 @@ class Service:
             raise ServiceError(type(failure).__name__) from None
 
     def post(self, **options: Any) -> requests.Response:
-        """Send JSON with the key as a bearer token, and raise unless that succeeds."""
-        headers = {"Authorization": f"Bearer {self.key()}", "Content-Type": "application/json"}
+        """Send JSON, and raise unless that succeeds."""
+        key = self.key() if self.key_header else f"Bearer {self.key()}"
+        headers = {self.key_header or "Authorization": key, "Content-Type": "application/json"}
         response = self.request("POST", headers=headers, **options)
         if response.status_code == requests.codes.unauthorized:
             raise Misconfigured("the service refused the key")

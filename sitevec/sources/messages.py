@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from sitevec import schemas
 from sitevec.functions.evaluation import let, once
-from sitevec.functions.json import is_string, json_object, parse_object, string_value
+from sitevec.functions.json import ANY_LENGTH, is_string, json_object, parse_object, string_value
 from sitevec.functions.order import position
 from sitevec.functions.vectors import is_finite
 from sitevec.schemas import ANY, MESSAGE_BODIES, QUEUED_MESSAGE, STRING, record
@@ -168,4 +168,4 @@ def watch_queue(spark: SparkSession, folder: Table) -> DataFrame:
     """The records that arrive in a queue folder, as a stream. Delivery is at least once."""
     files.make_folder(spark, folder.path)
     reader = spark.readStream.schema(QUEUED_MESSAGE).option("recursiveFileLookup", True)
-    return queued_records(reader.json(folder.path))
+    return queued_records(reader.options(**ANY_LENGTH).json(folder.path))

@@ -15,10 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from sitevec.functions.json import ANY_LENGTH
 from sitevec.operators.keyed import latest_by_key
 from sitevec.session import work_folder
 from sitevec.sources import files
 
+# A keyed table with more live parts than this is compacted before the next upsert.
+MAX_LIVE_PARTS = 256
+
 _PART = re.compile(r"(\d{8})-(full|more)(?:-(.+))?")
 _DELETED = "_deleted"
 
@@ -72,7 +76,7 @@ class Table:
             raise FileNotFoundError(f"no finished write in {self.path}")
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.load(paths, self.file_format, self.schema)
+        return self.spark.read.load(paths, self.file_format, self.schema, **ANY_LENGTH)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored.
@@ -106,7 +110,7 @@ class Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(path, self.file_format)
         self.schema = self.schema or rows.schema
-        return self.spark.read.load(path, self.file_format, self.schema)
+        return self.spark.read.load(path, self.file_format, self.schema, **ANY_LENGTH)
 
 
 class KeyedTable:
@@ -165,6 +169,8 @@ class KeyedTable:
         ``unless`` compares the aliases ``held`` and ``new``, and keeps the held row where it is
         true. The keys in ``delete`` go in the same write, except those that ``rows`` brings back.
         """
+        if len(self.log.live_parts()) > MAX_LIVE_PARTS:
+            self.compact()
         changes = rows.to(self.schema)
         if unless is not None and (self.initial or self.log.exists()):
             held = self.read().join(rows.select(self.keys), self.keys, "left_semi").alias("held")

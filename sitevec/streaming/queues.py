@@ -27,7 +27,7 @@ from sitevec.streaming.runs import (
 DISTINCT_MESSAGE = record(queue_name=STRING, message_id=STRING, body=STRING, delivery_id=LONG)
 
 # The copies of one message are first thinned out in this many separate groups.
-COPY_GROUPS = 64
+COPY_GROUPS = 4096
 
 
 def stage_starters(

@@ -80,8 +80,9 @@ def start_stateful_batches(
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all streams have stopped. If one fails, stop the others and raise."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

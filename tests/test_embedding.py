@@ -90,6 +90,19 @@ def test_a_failing_text_costs_only_its_own_row(spark):
     assert results[1]["embed_error"] == "RuntimeError: try 4"
 
 
+def test_a_busy_service_gets_the_whole_request_again():
+    requests = []
+
+    def call(items):
+        requests.append(items)
+        if len(requests) == 1:
+            raise RuntimeError("busy")
+        return items
+
+    assert Retries(pause=0).call_each(call, [1, 2, 3]) == [1, 2, 3]
+    assert requests == [[1, 2, 3]] * 2
+
+
 def test_the_offline_model_tells_texts_apart_and_finds_overlap():
     values = ["steel pipes and steel tubes", "steel tubes and steel pipes", "fresh bread"]
     values += ["漢字", "漢語"]

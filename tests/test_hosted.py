@@ -2,13 +2,14 @@
 
 import io
 import json
+from dataclasses import replace
 
 import pytest
 import requests
 from pyspark.errors import PythonException
 
 from sitevec.operators.fetch import LiveWeb
-from sitevec.operators.retry import Retries
+from sitevec.operators.retry import Misconfigured, Retries
 from sitevec.plans import hosted
 from sitevec.sources.hosted import EnvironmentKey, HostedModel, HostedStore, ScrapingProxy, Service
 from tests.support import at, company, rows, sha256, tuples, write_tables
@@ -48,6 +49,16 @@ def test_the_proxy_gets_the_right_request_and_errors_hide_the_key(spark, tmp_pat
     assert (slow["attempts"], slow["error_text"]) == (3, "ServiceError: Timeout")
 
 
+def test_the_key_can_travel_in_another_header_and_a_refused_key_is_not_retried():
+    def answer(headers, **options):
+        return (200 if headers.get("X-Key") == "made-up-key" else 401), ""
+
+    accepted = HostedStore(replace(service(answer), key_header="X-Key"), "items")
+    assert NO_PAUSE.call_each(accepted, ["{}"]) == [None]
+    with pytest.raises(Misconfigured):
+        NO_PAUSE.call_each(HostedStore(service(answer), "items"), ["{}"])
+
+
 def test_a_missing_key_fails_the_job(spark, tmp_path):
     web = LiveWeb(ScrapingProxy(service(None, EnvironmentKey("SITEVEC_TEST_UNSET"))))
     with pytest.raises(PythonException, match="SITEVEC_TEST_UNSET is not set"):

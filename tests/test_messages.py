@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from sitevec.plans import queues
 from sitevec.schemas import COMPANY_FIELDS
 from sitevec.sources import messages
@@ -71,3 +73,11 @@ def test_published_messages_parse_back_and_a_rerun_replaces_them(spark, data, ou
         accepted.selectExpr("delivery_id seq", *COMPANY_FIELDS, "scraped_text"),
         [row for row in expected if None not in (row["company_website"], row["scraped_text"])],
     )
+
+
+def test_a_text_of_many_megabytes_passes_through_a_queue_whole(spark, out):
+    text = 'ü"\n x' * 5_000_000
+    scraped = frame(spark, "scraped_companies", [GOOD | {"seq": 1, "scraped_text": text}])
+    lines = messages.write_messages(scraped, out, "embedding", ["seq"])
+    consumed = messages.parse_bodies(messages.queued_records(lines), "embedding")
+    assert tuples(consumed, "status", F.length("scraped_text")) == [("ok", 25_000_000)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sitevec.schemas import LONG, STRING, record
 from sitevec.session import materialize, preferring, shared_folder
+from sitevec.sources import outputs
 from sitevec.sources.outputs import KeyedTable
 from sitevec.sources.stores import Stores
 from tests.support import assert_same, tuples
@@ -74,6 +75,14 @@ def test_only_parts_before_the_last_full_one_are_superseded(spark, keyed):
     assert keyed.log.superseded_paths() == [old.path]
 
 
+def test_many_upserts_are_compacted_and_a_replay_still_changes_nothing(spark, keyed, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_LIVE_PARTS", 2)
+    for number in (0, 1, 2, 3, 1):
+        keyed.upsert(pairs(spark, a=number, **{f"k{number}": 0}), f"batch{number}")
+    assert tuples(keyed.read()) == [("a", 3), ("k0", 0), ("k1", 0), ("k2", 0), ("k3", 0)]
+    assert len(keyed.log.live_parts()) == 2
+
+
 def test_stores_read_their_origin_in_place_until_compacted(spark, awkward, out):
     Stores.under(out, origin=awkward.dir).upsert_metadata(spark.createDataFrame([("new",)], ["id"]))
     reopened = Stores.under(out)

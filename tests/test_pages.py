@@ -21,6 +21,7 @@ PAGES = {
     "a<template><p>x<template>y</template>z</TEMPLATE>b</template>c": "a b c",
     "a<template><script>'</template>'</script>x</template>b &lt;template>": "a b <template>",
     "a<!-- <script> -->b<scripts>c</scripts><script/>d": "a b c d",
+    f"&#{'9' * 5000};&#{'0' * 5000}65;": "\ufffdA",
     "&am<b></b>p;": "&am p;",
     "a<script>never closed": "a",
     "a<template>never closed": "a",

@@ -4,6 +4,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sitevec.operators.fetch import RecordedWeb
@@ -16,7 +17,7 @@ from sitevec.sources.outputs import Table
 from sitevec.sources.stores import Stores
 from sitevec.sources.uploads import land_uploads
 from sitevec.streaming import crawl, crawl_sql, queues, queues_sql, uploads, vectors, vectors_sql
-from sitevec.streaming.runs import finish, inbox
+from sitevec.streaming.runs import finish, inbox, start_batches
 from tests.support import assert_same, rows
 
 
@@ -149,3 +150,17 @@ def test_a_repeated_backfill_adds_nothing(spark, sample, out):
     for _ in range(2):
         queues.stream_distinct_messages(spark, sample.dir, out.folder)
     assert_each_message_once(sample, out)
+
+
+def test_a_failing_stream_stops_the_others(spark, out):
+    def start(name, handle):
+        ticks = spark.readStream.format("rate").load()
+        return start_batches(ticks, handle, out.path(name), interval="1 second")
+
+    def fail(batch, label):
+        raise OSError("made-up write error")
+
+    healthy = start("healthy", lambda batch, label: None)
+    with pytest.raises(StreamingQueryException, match="write error"):
+        finish(healthy, start("failing", fail))
+    assert not healthy.isActive
