@@ -53,8 +53,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.job]
-    outputs = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, options.data, **outputs)
+    places = {"out_dir": options.out, "stores_dir": options.stores}
+    taken = places.keys() & inspect.signature(job).parameters.keys()
+    result = job(spark, options.data, **{name: places[name] for name in taken})
     if options.out:
         result = Outputs(spark, options.out).save(f"results/{options.job}", result)
     result.show(truncate=40)
@@ -185,4 +186,5 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for the result and whatever else the job writes")
+    run.add_argument("--stores", help="the stores that the job changes; by default under --out")
     return parser

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from sitevec.operators.batches import (
     with_batch_fields,
 )
 from sitevec.operators.components import connected_components
-from sitevec.operators.packing import fingerprint, pack_vectors
+from sitevec.operators.packing import fingerprinted
 from sitevec.operators.skew import lookup
 from sitevec.schemas import STRING, record
 from sitevec.session import cached, materialize, shuffle_partitions
@@ -43,6 +44,9 @@ EXACT_REACH = 1 / 2
 REACHES = (EXACT_REACH, 1 / 4, 1 / 8)
 AFFORDABLE_VISITS = 8
 
+# The copies of one vector are paired up in this many pieces per shuffle partition.
+SALTS_PER_PARTITION = 8
+
 
 def mirror_pairs(
     vectors: DataFrame, min_score: float = MIRROR_SCORE, reach: float | None = None
@@ -50,27 +54,54 @@ def mirror_pairs(
     """The pairs of usable vectors that score at least ``min_score``, each once.
 
     Gives ``score`` and the structs ``a`` and ``b``, which hold the columns other than ``vector``;
-    ``a`` has the smaller ``id``. Many copies make quadratically many pairs; ``mirror_groups``
-    describes them in linear space.
+    ``a`` has the smaller ``id``. Only distinct vectors are compared, but many copies still make
+    quadratically many pairs; ``mirror_groups`` describes them in linear space.
     """
     carried = ["id", *(name for name in vectors.columns if name not in ("id", "vector"))]
-    whole = vectors.select("id", F.struct(*carried).alias("row"), "vector")
-    with cached(pack_vectors(whole)) as packed:
-        placed, shard_width = _place(packed, min_score, reach)
-    end = F.struct("row", "cell", "cells")
+    salt = F.pmod(F.xxhash64("id"), SALTS_PER_PARTITION * shuffle_partitions(vectors.sparkSession))
+    copies = fingerprinted(
+        vectors.select("id", F.struct(*carried).alias("row"), salt.alias("salt"), "vector")
+    )
+    firsts = copies.groupBy("print").agg(
+        F.min("id").alias("id"), F.count("*").alias("n"), F.collect_set("salt").alias("salts")
+    )
+    groups = firsts.select("id", F.struct("print", "n", "salts").alias("group"))
+    links = _linked_groups(copies.select("id", "vector").join(groups, "id"), min_score, reach)
+
+    marked = links.withColumn("same", F.col("a.print") == F.col("b.print"))
+    pairs = materialize(marked.where(~F.col("same") | (F.col("a.n") > 1)), "links")
+    for side in ("a", "b"):
+        pairs = _members_for(pairs, side, copies)
+    return pairs.where(~F.col("same") | (F.col("a.id") < F.col("b.id"))).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "score"
+    )
+
+
+def _linked_groups(distinct: DataFrame, min_score: float, reach: float | None) -> DataFrame:
+    """``a, b, score``: the ``group`` of each end of every link, and each group with itself."""
+    placed, shard_width = _place(distinct, min_score, reach)
+    end = F.struct("id", "group", "cell", "cells")
     queries = placed.select(F.col("id").alias("query_id"), end.alias("guest"), "vector", "cells")
     candidates = placed.select("id", end.alias("host"), "vector", "cell")
     kernel = search.Above(min_score, query_columns=["guest"])
     schema = search.hit_schema(queries, candidates, ["guest"])
     hits = tiles.compare_in_tiles(queries, candidates, kernel, schema, shard_width)
-    # A pair is found twice if each meets the other's cell. The smaller id then reports it.
+    # A link is found twice if each end meets the other's cell. The smaller id then reports it.
     mutual = F.array_contains("host.cells", F.col("guest.cell"))
-    rows = "guest.row", "host.row"
-    return hits.where(~mutual | (F.col("guest.row.id") < F.col("id"))).select(
-        F.least(*rows).alias("a"), F.greatest(*rows).alias("b"), "score"
+    return hits.where(~mutual | (F.col("guest.id") <= F.col("host.id"))).select(
+        F.col("guest.group").alias("a"), F.col("host.group").alias("b"), "score"
     )
 
 
+def _members_for(links: DataFrame, side: str, copies: DataFrame) -> DataFrame:
+    """Put each of its members' ``row`` in place of the group at one side, by a salted join."""
+    key = ["print", "salt"]
+    salted = links.select("*", f"{side}.print", F.explode(f"{side}.salts").alias("salt")).drop(side)
+    # A fixed number of tasks: few bytes go into this join, however many come out.
+    spread = salted.repartition(shuffle_partitions(links.sparkSession), *key)
+    return spread.join(copies.select(*key, F.col("row").alias(side)).hint("merge"), key).drop(*key)
+
+
 def mirror_groups(
     vectors: DataFrame, min_score: float = MIRROR_SCORE, reach: float | None = None
 ) -> DataFrame:
@@ -80,11 +111,10 @@ def mirror_groups(
     link's angle of their centre are all linked, so they are not compared with each other. A tile
     reports only as many links as connect what it has found.
     """
-    packed = pack_vectors(vectors.select("id", "vector"))
-    copies = materialize(packed.withColumn("print", fingerprint()), "vectors")
+    copies = fingerprinted(vectors.select("id", "vector"))
     first = copies.groupBy("print").agg(F.min("id").alias("node"))
-    with cached(copies.join(first.select(F.col("node").alias("id")), "id", "left_semi")) as unique:
-        placed, shard_width = _place(unique.drop("print"), min_score, reach)
+    distinct = copies.drop("print").join(first.select(F.col("node").alias("id")), "id", "left_semi")
+    placed, shard_width = _place(distinct, min_score, reach)
 
     core = placed.where("core").select("id", "cell")
     leaders = core.groupBy("cell").agg(F.min("id").alias("query_id"))
@@ -141,36 +171,41 @@ def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _place(vectors: DataFrame, min_score: float, reach: float | None) -> tuple[DataFrame, int]:
     """Packed vectors with their ``cell``, the ``cells`` to meet and ``core``; cells per shard."""
-    n_vectors = vectors.count()
+    spark = vectors.sparkSession
     distance = math.sqrt(2 - 2 * search.lowest_cosine(min_score))
-    centres = np.eye(1, DIMS)
-    with cached(cells.training_rows(vectors, n_vectors)) as training:
-        if n_vectors:
-            learned = cells.learn_centres(training, cells.cell_count(n_vectors))
-            # A dense cluster is kept in one cell, where its core needs no comparing.
-            centres = cells.distinct_centres(learned, min_score)
-        shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-        def count_visits(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            matrix, step = to_matrix(batch["vector"]), chunk_rows(shared.value)
-            for start in range(0, len(matrix), step):
-                _, _, borders = _borders(matrix[start : start + step], shared.value)
-                total[0] += [len(borders), *((borders <= r * distance).sum() for r in REACHES)]
-
-        if reach is None:
-            n_trained, *visits = accumulate(training, count_visits, (1, 1 + len(REACHES)))[0]
-            affordable = (r for r, n in zip(REACHES, visits) if n <= AFFORDABLE_VISITS * n_trained)
-            reach = next(affordable, REACHES[-1])
-
-    def place(chunk: pa.Array) -> list[pa.Array]:
-        home, closeness, borders = _borders(to_matrix(chunk), shared.value)
-        core = closeness >= math.cos(math.acos(min_score) / 2)
-        return [pa.array(home), to_index_lists(borders <= reach * distance), pa.array(core)]
-
-    fields = {"cell": "int", "cells": "array<int>", "core": "boolean"}
-    placed = with_batch_fields(vectors, fields, place, "vector", chunk_rows(centres))
-    width = tiles.cells_per_shard(len(centres), n_vectors, shuffle_partitions(vectors.sparkSession))
-    return materialize(placed, "placed"), width
+    with cached(vectors):
+        n_vectors, centres = vectors.count(), np.eye(1, DIMS)
+        with cached(cells.training_rows(vectors, n_vectors)) as training:
+            if n_vectors:
+                learned = cells.learn_centres(training, cells.cell_count(n_vectors))
+                # A dense cluster is kept in one cell, where its core needs no comparing.
+                centres = cells.distinct_centres(learned, min_score)
+            shared = spark.sparkContext.broadcast(centres)
+            limit = distance * (reach or _affordable_reach(training, shared, distance))
+
+        def place(chunk: pa.Array) -> list[pa.Array]:
+            home, closeness, borders = _borders(to_matrix(chunk), shared.value)
+            core = closeness >= math.cos(math.acos(min_score) / 2)
+            return [pa.array(home), to_index_lists(borders <= limit), pa.array(core)]
+
+        fields = {"cell": "int", "cells": "array<int>", "core": "boolean"}
+        placed = with_batch_fields(vectors, fields, place, "vector", chunk_rows(centres))
+        width = tiles.cells_per_shard(len(centres), n_vectors, shuffle_partitions(spark))
+        return materialize(placed, "placed"), width
+
+
+def _affordable_reach(training: DataFrame, centres: Broadcast, distance: float) -> float:
+    """The widest reach at which the training vectors make few enough visits."""
+
+    def count_visits(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        matrix, step = to_matrix(batch["vector"]), chunk_rows(centres.value)
+        for start in range(0, len(matrix), step):
+            _, _, borders = _borders(matrix[start : start + step], centres.value)
+            total[0] += [len(borders), *((borders <= r * distance).sum() for r in REACHES)]
+
+    n_trained, *visits = accumulate(training, count_visits, (1, 1 + len(REACHES)))[0]
+    affordable = (r for r, n in zip(REACHES, visits) if n <= AFFORDABLE_VISITS * n_trained)
+    return next(affordable, REACHES[-1])
 
 
 def _borders(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ from sitevec.functions.vectors import SCORE_DECIMALS
 from sitevec.operators import search, tiles
 from sitevec.operators.batches import chunk_rows, to_matrix, with_batch_column
 from sitevec.operators.keyed import first_by_key
-from sitevec.operators.packing import fingerprint, pack_vectors
+from sitevec.operators.packing import fingerprinted
 from sitevec.operators.skew import lookup
 from sitevec.session import materialize
 
@@ -40,8 +40,7 @@ MAX_OVERLAP = 128
 
 def nearest_others(vectors: DataFrame, k: int, recall: float = TARGET_RECALL) -> DataFrame:
     """``id, rank, neighbour_id, score``: each usable vector's ``k`` most similar other ids."""
-    packed = pack_vectors(vectors.select("id", "vector")).withColumn("print", fingerprint())
-    packed = materialize(packed, "vectors")
+    packed = fingerprinted(vectors.select("id", "vector"))
     surplus = materialize(_surplus_copies(packed.drop("vector"), k), "copies")
     members = packed.join(surplus.select("id"), "id", "left_anti").drop("print")
 

@@ -1,10 +1,11 @@
 """Vectors prepared for repeated use: at unit length, and packed into the bytes of their doubles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from sitevec.operators.batches import Batches, map_batches, to_matrix, to_packed, unit_rows
+from sitevec.session import materialize
 
 
 def pack_vectors(rows: DataFrame) -> DataFrame:
@@ -19,6 +20,7 @@ def pack_vectors(rows: DataFrame) -> DataFrame:
     return map_batches(rows, pack, rows.drop("vector").schema.add("vector", BinaryType()))
 
 
-def fingerprint() -> Column:
-    """A short value that only equal packed vectors share, to find copies without moving them."""
-    return F.unhex(F.sha2("vector", 256))
+def fingerprinted(rows: DataFrame) -> DataFrame:
+    """The packed rows, saved with a short ``print`` that finds copies without moving them."""
+    digest = F.unhex(F.sha2("vector", 256))
+    return materialize(pack_vectors(rows).withColumn("print", digest), "vectors")

@@ -21,6 +21,9 @@ from sitevec.session import shuffle_partitions
 
 DEFAULT_TOP_K = 10
 
+# Where most pairs match, as among copies, they are handed back so many at a time.
+HITS_PER_BATCH = 1 << 15
+
 # On a large cluster a query's hits are first merged in one group per so many shuffle partitions.
 PARTITIONS_PER_MERGE = 64
 
@@ -99,7 +102,7 @@ class Best:
             for k in np.unique(wanted[(floor < -1) & (wanted < scores.shape[1])]):
                 rows = (floor < -1) & (wanted == k)
                 floor[rows] = np.maximum(np.partition(scores[rows], -k)[:, -k], -2.0)
-            found = _pairs(candidates, scores, scores >= floor[:, None] - 2 * _STEP)
+            found = _pairs(candidates, scores, np.flatnonzero(scores >= floor[:, None] - 2 * _STEP))
             pooled = found if best is None else pa.concat_tables([best, found])
             ranked = pooled.sort_by(
                 [("_row", "ascending"), ("score", "descending"), ("id", "ascending")]
@@ -123,8 +126,10 @@ class Above:
 
     def __call__(self, queries: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
         for candidates, scores in score_blocks(self.scorer, queries, blocks):
-            found = _pairs(candidates, scores, scores >= lowest_cosine(self.min_score))
-            yield _name_queries(found, queries, self.query_columns)
+            chosen = np.flatnonzero(scores >= lowest_cosine(self.min_score))
+            for start in range(0, len(chosen), HITS_PER_BATCH):
+                found = _pairs(candidates, scores, chosen[start : start + HITS_PER_BATCH])
+                yield _name_queries(found, queries, self.query_columns)
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, scorer: Scorer = cosines) -> DataFrame:
@@ -191,8 +196,8 @@ def score_blocks(
 
 
 def _pairs(candidates: pa.Table, scores: np.ndarray, chosen: np.ndarray) -> pa.Table:
-    """The chosen pairs as candidate rows with their rounded ``score`` and the query's ``_row``."""
-    rows, columns = np.divmod(np.flatnonzero(chosen), chosen.shape[1])
+    """The pairs at these flat indices: candidate rows with ``score`` and the query's ``_row``."""
+    rows, columns = np.divmod(chosen, scores.shape[1])
     picked = candidates.take(columns).append_column("score", [rounded(scores[rows, columns])])
     return picked.append_column("_row", [rows])
 

@@ -71,7 +71,7 @@ def compare_in_tiles(
     Neighbouring cells form a shard, to which a query travels once. Each shard's queries and
     candidates are hashed into blocks of about ``TILE_ROWS``, and every block of one side meets
     every block of the other as one tile. So a hot cell becomes many tiles, never one large task.
-    Queries need a ``query_id`` and candidates an ``id``.
+    Hits leave a tile as they are found. Queries need a ``query_id`` and candidates an ``id``.
     """
 
     def shard_of(cell: Column) -> Column:
@@ -83,28 +83,31 @@ def compare_in_tiles(
     candidates = candidates.withColumn("_shard", shard_of(F.col("cell")) if celled else F.lit(0))
     grid = F.broadcast(_tile_grid(queries, candidates))
 
-    def tiled(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        # New names for the same columns, since both sides may stem from one table.
-        return (
-            side.toDF(*side.columns)
-            .join(grid, "_shard")
-            .withColumn(own, F.pmod(F.xxhash64(key), F.col(own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+    def tiled(side: DataFrame, own: str, key: str, other: str) -> DataFrame:
+        return side.join(grid, "_shard").select(
+            "_shard",
+            F.pmod(F.xxhash64(key), F.col(f"_{own}_blocks")).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), F.col(f"_{other}_blocks") - 1)).alias(f"{other}_block"),
+            F.struct(side.drop("_shard").columns).alias(own),
         )
 
-    tile = ["_shard", "_query_blocks", "_candidate_blocks"]
     arrow_schema = to_arrow_schema(schema)
 
-    def run_tile(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        if not query_block.num_rows or not candidate_block.num_rows:
-            return arrow_schema.empty_table()
-        hits = _by_cell(kernel, query_block.drop(tile), [candidate_block.drop(tile)])
-        return pa.concat_tables([arrow_schema.empty_table(), *(h.cast(arrow_schema) for h in hits)])
+    def run_tile(batches: Batches) -> Batches:
+        tile = pa.Table.from_batches(batches)
+        sides = tile["query"].drop_null(), tile["candidate"].drop_null()
+        if all(map(len, sides)):
+            query_block, candidate_block = map(pa.Table.from_struct_array, sides)
+            for hits in _by_cell(kernel, query_block, [candidate_block]):
+                yield from hits.cast(arrow_schema).to_batches()
 
     ship_package(queries.sparkSession)
-    left = tiled(queries, "query_id", "_query_blocks", "_candidate_blocks").groupBy(tile)
-    right = tiled(candidates, "id", "_candidate_blocks", "_query_blocks").groupBy(tile)
-    return left.cogroup(right).applyInArrow(run_tile, schema)
+    return (
+        tiled(queries, "query", "query_id", "candidate")
+        .unionByName(tiled(candidates, "candidate", "id", "query"), allowMissingColumns=True)
+        .groupBy("_shard", "query_block", "candidate_block")
+        .applyInArrow(run_tile, schema)
+    )
 
 
 def _tile_grid(queries: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -2,5 +2,6 @@
 
 A function of ``(spark, data_dir)`` reads the input tables in ``data_dir`` and returns its result.
 Jobs that also write take ``out_dir``, which defaults to a new folder under the session's shared
-folder. A module ``x_sql`` states the results of module ``x`` in DuckDB SQL, for the tests.
+folder. Those that change the stores take ``stores_dir``, by default ``stores`` in ``out_dir``.
+A module ``x_sql`` states the results of module ``x`` in DuckDB SQL, for the tests.
 """

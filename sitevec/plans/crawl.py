@@ -38,15 +38,22 @@ def fetch_pages(
 
 
 def redrive_failed_fetches(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    transport: fetch.Transport | None = None,
 ) -> DataFrame:
     """Give the sites that exhausted their retries up to three more sets of attempts.
 
-    Pages that come after all go to ``recovered_pages``, and the other sites to ``dead_letters``.
+    The failures are those in the table ``pages``, or of a first fetch if there is none yet. Pages
+    that come after all go to ``recovered_pages``, and the other sites to ``dead_letters``.
     """
     out = Outputs.at(spark, out_dir)
-    web = fetch.RecordedWeb(read_table(spark, data_dir, "site_responses"))
-    first = fetch.fetch_pages(listed_sites(read_table(spark, data_dir, "company_rows")), web)
+    web = transport or fetch.RecordedWeb(read_table(spark, data_dir, "site_responses"))
+    if out.table("pages").exists():
+        first = out.table("pages").read()
+    else:
+        first = fetch.fetch_pages(listed_sites(read_table(spark, data_dir, "company_rows")), web)
     again = materialize(fetch.redrive(first, web), "redriven")
     concurrently(
         spark,

@@ -19,7 +19,7 @@ from sitevec.operators.ordered import number_runs
 from sitevec.operators.skew import lookup
 from sitevec.schemas import COMPANY_FIELDS
 from sitevec.session import materialize
-from sitevec.sources.inputs import read_table
+from sitevec.sources.inputs import read_spread, read_table
 from sitevec.sources.outputs import Outputs
 
 # HyperLogLog sketches of 2^16 registers: 32 KB each, with a standard error of 0.4%.
@@ -52,7 +52,7 @@ def company_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Upserts keep only the last record. Here listings are put in the order in which their lists
     were made, so late lists fall into place, and every change of a field starts a version.
     """
-    rows = companies.clean_companies(read_table(spark, data_dir, "company_rows")).select(
+    rows = companies.clean_companies(read_spread(spark, data_dir, "company_rows")).select(
         *COMPANY_FIELDS, time_position("listed_at", "seq").alias("position")
     )
     details = F.struct("company_name", "employee_size", "location")

@@ -82,14 +82,18 @@ def stored_companies(stores: Stores) -> DataFrame:
 
 
 def ingest_company_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, embedder: Embedder = Embedder()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stores_dir: str | None = None,
+    embedder: Embedder = Embedder(),
 ) -> DataFrame:
     """Load the uploaded lists end to end, and return the companies as the stores hold them."""
     out = Outputs.at(spark, out_dir)
     land_uploads(read_spread(spark, data_dir, "csv_objects"), out.path("uploads"))
     web = RecordedWeb(read_table(spark, data_dir, "site_responses"))
-    stores = load_folder(spark, out.path("uploads"), out.path("stores"), web, embedder, out.folder)
-    return stored_companies(stores)
+    places = out.path("uploads"), stores_dir or out.path("stores")
+    return stored_companies(load_folder(spark, *places, web, embedder, out.folder))
 
 
 def ingest_lists(spark: SparkSession, data_dir: str, embedder: Embedder = Embedder()) -> DataFrame:
@@ -102,11 +106,15 @@ def ingest_lists(spark: SparkSession, data_dir: str, embedder: Embedder = Embedd
 
 
 def ingest_into_existing_stores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, embedder: Embedder = Embedder()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stores_dir: str | None = None,
+    embedder: Embedder = Embedder(),
 ) -> DataFrame:
     """Load the lists from the stored crawl into filled stores; say what happened to each id."""
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out, origin=data_dir)
+    stores = Stores.under(out, stores_dir, origin=data_dir)
     before = stores.vectors.read()
     rows = read_table(spark, data_dir, "company_rows").withColumn("position", position("seq"))
     crawl = StoredCrawl(read_table(spark, data_dir, "site_responses"))

@@ -159,11 +159,11 @@ def embed_scraped_messages(
 
 
 def store_vector_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stores_dir: str | None = None
 ) -> DataFrame:
     """Fourth stage: the vector store after the queued vectors, with what happened to each id."""
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out, origin=data_dir)
+    stores = Stores.under(out, stores_dir, origin=data_dir)
     before = stores.vectors.read()
     written = store_vector_stage(_backlog(spark, data_dir, "vector"), out, stores)
     actions = out.save("actions", write_actions(written, before))
@@ -173,11 +173,11 @@ def store_vector_messages(
 
 
 def store_metadata_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stores_dir: str | None = None
 ) -> DataFrame:
     """Fifth stage: the metadata store after the queued items, with what happened to each id."""
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out, origin=data_dir)
+    stores = Stores.under(out, stores_dir, origin=data_dir)
     before = stores.metadata.read()
     written = store_metadata_stage(_backlog(spark, data_dir, "metadata"), out, stores)
     actions = out.save("actions", write_actions(written, before))

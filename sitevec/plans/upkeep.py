@@ -26,13 +26,15 @@ GONE_STATUSES = (404, 410)
 LOG_RETENTION = timedelta(hours=168)
 
 
-def upsert_both_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_both_stores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stores_dir: str | None = None
+) -> DataFrame:
     """Merge the embedded companies into both stores, and return the stores side by side.
 
     Rows that cannot be stored go to the table ``invalid_writes``.
     """
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out, origin=data_dir)
+    stores = Stores.under(out, stores_dir, origin=data_dir)
     embedded = read_table(spark, data_dir, "embedded_companies")
     invalid = records.invalid_writes(embedded).dropDuplicates(["seq"])
     concurrently(
@@ -87,7 +89,7 @@ def pending_metadata_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_metadata_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stores_dir: str | None = None
 ) -> DataFrame:
     """Bring the metadata store in line with the vector store, which is written first.
 
@@ -95,7 +97,7 @@ def repair_metadata_store(
     ingested again, at a position that loses against any real delivery.
     """
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out, origin=data_dir)
+    stores = Stores.under(out, stores_dir, origin=data_dir)
     truth = stores.vectors.read().drop("values").withColumn("has_vector", F.lit(True))
     held = stores.metadata.read().select("id", F.struct(*COMPANY_FIELDS).alias("held"))
     action = (
@@ -120,17 +122,19 @@ def repair_metadata_store(
     return repaired.drop("provenance").fillna({"action": "unchanged"})
 
 
-def rekey_stored_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rekey_stored_sites(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stores_dir: str | None = None
+) -> DataFrame:
     """Move records stored under uncleaned URLs to their canonical website and id, in both stores.
 
     Where several records meet under one id, the one already there survives, else the one with the
-    smallest old id. Returns the table ``id_map``, which is written before the stores change.
+    smallest old id. Returns the moves, which are added to ``id_map`` before the stores change.
     """
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out, origin=data_dir)
+    stores = Stores.under(out, stores_dir, origin=data_dir)
     vector_moves = _moves(stores.vectors.read(), "metadata.company_website", "vectors")
     metadata_moves = _moves(stores.metadata.read(), "company_website", "metadata")
-    id_map = out.save("id_map", vector_moves.unionByName(metadata_moves))
+    id_map = out.table("id_map").append(vector_moves.unionByName(metadata_moves))
 
     def migrate(table: KeyedTable, name: str, changes: dict[str, Column]) -> None:
         survivors = id_map.where((F.col("store") == name) & F.col("kept"))
@@ -161,13 +165,15 @@ def _moves(store: DataFrame, website: str, name: str) -> DataFrame:
     )
 
 
-def purge_dead_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def purge_dead_sites(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stores_dir: str | None = None
+) -> DataFrame:
     """Remove the companies whose website is gone from both stores, since loads never delete.
 
     The records are first added to the table ``archive``. Returns one row per removed site.
     """
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out, origin=data_dir)
+    stores = Stores.under(out, stores_dir, origin=data_dir)
     gone = _gone_sites(read_table(spark, data_dir, "site_responses"))
     for name, table in (("vector_record", stores.vectors), ("metadata_record", stores.metadata)):
         held = table.read().join(gone.select("id"), "id", "left_semi")

@@ -40,9 +40,9 @@ class Stores:
         self.metadata = store("metadata", METADATA_RECORD)
 
     @classmethod
-    def under(cls, out: Outputs, origin: str | None = None) -> Self:
-        """The stores that lie among a job's outputs."""
-        return cls(out.spark, out.path("stores"), origin)
+    def under(cls, out: Outputs, folder: str | None = None, origin: str | None = None) -> Self:
+        """The stores that lie among a job's outputs, unless another folder is given."""
+        return cls(out.spark, folder or out.path("stores"), origin)
 
     def compact(self) -> None:
         """Fold all upserts into both stores, which then stand alone and read as plain scans."""

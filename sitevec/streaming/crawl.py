@@ -115,11 +115,13 @@ def start_sessions(
             table.upsert(sessionize(log.read(), gap), label)
             return
         new = span(added, at, at)
-        held = lookup(table.read(), new, ["url"], "first_at", "inner")
-        with cached(held.where(F.greatest(first - high, low - last) <= micros(gap))) as reopened:
+        recent = table.read().where(last >= added.select(F.min(at) - micros(gap)).first()[0])
+        with cached(recent):
+            held = lookup(recent, new, ["url"], "first_at", "inner")
+            reopened = held.where(F.greatest(first - high, low - last) <= micros(gap))
             reach = span(new.unionByName(span(reopened, first, last)), low, high)
-            recent = logged_within(log, "fetched_us", reach)
-            logged = lookup(recent, reach, ["url"], "response_id", "inner")
+            nearby = logged_within(log, "fetched_us", reach)
+            logged = lookup(nearby, reach, ["url"], "response_id", "inner")
             with cached(logged.where(at.between(low, high))) as affected:
                 table.upsert(sessionize(affected, gap), label, delete=reopened)
 

@@ -33,11 +33,15 @@ def start_row_loading(
 
 
 def ingest_lists_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, embedder: Embedder = Embedder()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stores_dir: str | None = None,
+    embedder: Embedder = Embedder(),
 ) -> DataFrame:
     """Load the listed rows from the stored crawl as they arrive; return what the stores hold."""
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out)
+    stores = Stores.under(out, stores_dir)
     crawl = StoredCrawl(read_table(spark, data_dir, "site_responses"), selective=True)
     start = partial(start_row_loading, stores=stores, transport=crawl, embedder=embedder)
     backfill(start, out, company_rows=read_table(spark, data_dir, "company_rows"))

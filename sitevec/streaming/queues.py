@@ -64,7 +64,11 @@ def stage_starters(
 
 
 def drain_queues_with_restart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, embedder: Embedder = Embedder()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stores_dir: str | None = None,
+    embedder: Embedder = Embedder(),
 ) -> DataFrame:
     """Work off all four queues through the chain of stages, and return the metadata store.
 
@@ -72,7 +76,7 @@ def drain_queues_with_restart(
     the other. Each id comes with the queue at which its record entered and whether it has a vector.
     """
     out = Outputs.at(spark, out_dir)
-    stores = Stores.under(out, origin=data_dir)
+    stores = Stores.under(out, stores_dir, origin=data_dir)
     web = RecordedWeb(read_table(spark, data_dir, "site_responses"), selective=True)
     for is_last in arrivals(out, queue_deliveries=read_table(spark, data_dir, "queue_deliveries")):
         deliveries = stream_table(spark, inbox(out, "queue_deliveries"), "queue_deliveries")

@@ -77,12 +77,17 @@ def stream_companies(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def ingest_company_files_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, embedder: Embedder = Embedder()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stores_dir: str | None = None,
+    embedder: Embedder = Embedder(),
 ) -> DataFrame:
     """Load the uploads as they arrive, across restarts, and return what the stores then hold."""
     out = Outputs.at(spark, out_dir)
     web = RecordedWeb(read_table(spark, data_dir, "site_responses"), selective=True)
-    places = inbox(out, "csv_objects"), out.path("stores"), out.path("checkpoints/load")
+    stores_dir = stores_dir or out.path("stores")
+    places = inbox(out, "csv_objects"), stores_dir, out.path("checkpoints/load")
     for _ in arrivals(out, csv_objects=read_table(spark, data_dir, "csv_objects")):
         finish(start_loading(spark, *places, out, web, embedder))
-    return stored_companies(Stores.under(out))
+    return stored_companies(Stores(spark, stores_dir))

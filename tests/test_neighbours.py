@@ -124,6 +124,13 @@ def test_mirror_site_pairs(spark, data):
     assert_same(neighbours.mirror_site_pairs(spark, data.dir), expected)
 
 
+def test_the_pairs_of_many_copies_are_made_by_many_tasks(spark):
+    pairs = mirrors.mirror_pairs(vector_frame(spark, np.tile(clustered(1), (1000, 1))))
+    per_task = pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    counts = [count for _, count in per_task.collect()]
+    assert sum(counts) == 1000 * 999 / 2 and max(counts) < sum(counts) / 3
+
+
 def test_company_site_groups(spark, data):
     ids, matrix = stored(data)
     group = {row["id"]: row["id"] for row in data.sql("SELECT id FROM stored_vectors")}
