@@ -17,9 +17,9 @@ def listed_sites(rows: DataFrame) -> DataFrame:
     return with_site(rows).select("company_website").distinct()
 
 
-def clean_companies(rows: DataFrame) -> DataFrame:
-    """Canonical website, size band, default location and ``id``. No row is dropped."""
-    return with_site(rows).withColumns(
+def clean_details(rows: DataFrame) -> DataFrame:
+    """Size band, default location and ``id``, for rows whose website is canonical already."""
+    return rows.withColumns(
         {
             "employee_size": size_bucket(F.col("employee_size")),
             "location": default_location(F.col("location")),
@@ -28,6 +28,14 @@ def clean_companies(rows: DataFrame) -> DataFrame:
     )
 
 
+def clean_companies(rows: DataFrame) -> DataFrame:
+    """Canonical website, size band, default location and ``id``. No row is dropped."""
+    return clean_details(with_site(rows))
+
+
 def latest_companies(rows: DataFrame, order: str = "seq") -> DataFrame:
-    """Each site's last row, cleaned. Only these winners pay for cleaning and hashing."""
-    return clean_companies(latest_by_key(with_site(rows), ["company_website"], order))
+    """Each site's last row, cleaned. Only these winners pay for cleaning and hashing.
+
+    They stay partitioned by site, so a join with their pages does not shuffle them again.
+    """
+    return clean_details(latest_by_key(with_site(rows), ["company_website"], order))

@@ -14,6 +14,7 @@ from sitevec.operators.batches import with_batch_fields
 from sitevec.operators.keyed import first_by_key, narrow
 from sitevec.operators.retry import Misconfigured, describe
 from sitevec.operators.skew import lookup
+from sitevec.session import cores, shuffle_partitions
 
 SITE = "company_website"
 OK = 200
@@ -139,7 +140,8 @@ class LiveWeb:
             return [pa.array(column, kind) for column, kind in zip(zip(*results), types)]
 
         # A fixed number of tasks: URLs are few bytes, and would be coalesced into very few.
-        tasks = self.partitions or sites.sparkSession.sparkContext.defaultParallelism
+        spark = sites.sparkSession
+        tasks = self.partitions or max(cores(spark), shuffle_partitions(spark))
         spread = sites.repartition(tasks, F.xxhash64(SITE))
         fetched = with_batch_fields(spread, fields, fetch_chunk, SITE, 16 * self.threads)
         return fetched.withColumn("response_id", F.lit(None).cast("long"))

@@ -21,7 +21,11 @@ DRIFT_SCORE = 0.8
 
 
 def lookup_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every listed row, what the metadata store already holds under its website's id."""
+    """For every listed row, what the metadata store already holds under its website's id.
+
+    One row per ``seq``. Where ``found`` is false the company fields are null; they are never filled
+    in from the list.
+    """
     ids = read_table(spark, data_dir, "company_rows").select(
         "seq", website_id(canonical_website("company_website")).alias("id")
     )
@@ -31,7 +35,11 @@ def lookup_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that only one store holds, or whose company fields differ between the stores."""
+    """The ids that only one store holds, or whose company fields differ between the stores.
+
+    Such gaps are left when a write to one store fails. ``problem`` is ``vector_only``,
+    ``metadata_only`` or ``fields_differ``, and the last comes with the names of the fields.
+    """
     vectors = read_table(spark, data_dir, "stored_vectors").withColumn("has_vector", F.lit(True))
     held = read_table(spark, data_dir, "stored_metadata").select(
         "id", F.struct(*COMPANY_FIELDS).alias("held")
@@ -52,7 +60,11 @@ def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each stored vector is what a load leaves: whole, finite, unit, and rightly keyed."""
+    """Whether each stored vector is what a load leaves: whole, finite, unit, and rightly keyed.
+
+    ``verdict`` names the first fault, or is ``ok``. ``id_matches`` tells apart from that whether
+    the id is the hash of the stored website.
+    """
     dims, norm = F.col("dims"), F.col("norm")
     sound = is_finite("embedding") | (F.size("embedding") == 0)
     measured = read_table(spark, data_dir, "stored_vectors").select(
@@ -72,7 +84,11 @@ def audit_stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How close each site's newest vector is to its stored one, to spot pivots and sold domains."""
+    """How close each site's newest vector is to its stored one, to spot pivots and sold domains.
+
+    Meant to run before an upsert. One row per site that has a usable vector on both sides; it has
+    ``drifted`` below ``DRIFT_SCORE``.
+    """
     embedded = read_table(spark, data_dir, "embedded_companies").dropna(subset="company_website")
     newest = latest_by_key(usable_vectors(embedded, "embeddings"), ["company_website"], "seq")
     stored = usable_vectors(read_table(spark, data_dir, "stored_vectors"), "embedding")
@@ -85,7 +101,11 @@ def embedding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of listed companies in the vector store, by size, location, both and overall."""
+    """The share of listed companies in the vector store, by size, location, both and overall.
+
+    A company is a site's last listing. ``grain`` names the grouping, and a column that it leaves
+    out holds ``*``.
+    """
     companies = latest_companies(read_table(spark, data_dir, "company_rows"))
     stored = read_table(spark, data_dir, "stored_vectors").select("id", F.lit(1).alias("stored"))
     finest = (

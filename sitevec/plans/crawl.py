@@ -70,7 +70,10 @@ def redrive_failed_fetches(
 
 
 def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed row with its website's latest good page from the stored crawl, if any."""
+    """Every listed row with its website's latest good page from the stored crawl, if any.
+
+    Later failures do not hide a good page, and an empty body counts as one.
+    """
     rows = with_site(read_table(spark, data_dir, "company_rows"))
     attached = fetch.attach_pages(rows, read_table(spark, data_dir, "site_responses"))
     return attached.select(
@@ -79,7 +82,10 @@ def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat text of every page that was fetched successfully."""
+    """The flat text of every page that was fetched successfully.
+
+    One row per response with status 200. ``text_chars`` counts code points.
+    """
     good = read_spread(spark, data_dir, "site_responses").where(fetch.succeeded())
     texts = pages.extract_text(good.select("response_id", "url", "html"))
     return texts.withColumn("text_chars", F.length("scraped_text"))
@@ -88,7 +94,11 @@ def extract_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_changed_pages(
     spark: SparkSession, data_dir: str, embedder: Embedder = Embedder()
 ) -> DataFrame:
-    """Compare each site's last two good pages, and embed only texts that are new or changed."""
+    """Compare each site's last two good pages, and embed only texts that are new or changed.
+
+    One row per url, with the ``decision`` ``too_short``, ``new``, ``unchanged`` or ``changed``.
+    Edits to scripts or markup alone change no text, and so cost no call to the model.
+    """
     recent = fetch.latest_pages(read_table(spark, data_dir, "site_responses"), 2)
     page = F.coalesce("html", F.lit(""))
     before = F.lead(page).over(Window.partitionBy("url").orderBy("recency"))
@@ -116,7 +126,11 @@ def refresh_changed_pages(
 
 
 def shared_page_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Websites whose latest pages have the very same text, such as parked domains and mirrors."""
+    """Websites whose latest pages have the very same text, such as parked domains and mirrors.
+
+    They would crowd a search's results. One row per url in a group of two or more, with the group's
+    size and its smallest url. Texts too short to be stored are left out.
+    """
     latest = fetch.latest_pages(read_table(spark, data_dir, "site_responses"))
     texts = pages.extract_text(latest.select("url", "html")).where(pages.long_enough())
     text_hash = F.sha2("scraped_text", 256).alias("text_hash")
@@ -158,7 +172,11 @@ def plan_recrawl(
 
 
 def site_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each website's runs of failed requests that would exhaust a fetch, and when they ended."""
+    """Each website's runs of failed requests that would exhaust a fetch, and when they ended.
+
+    One row per run of at least three failures in a row, however far apart in time. ``recovered_at``
+    is the time of the next success, or null while there is none.
+    """
     responses = read_table(spark, data_dir, "site_responses").select(
         "url", "status_code", time_position("fetched_at", "response_id").alias("position")
     )
@@ -205,7 +223,11 @@ def retry_yield(spark: SparkSession, data_dir: str, attempts: int = 6) -> DataFr
 
 
 def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily percentiles of request time by outcome, within 0.1% of rank, to tune the timeout."""
+    """Daily percentiles of request time by outcome, within 0.1% of rank, to tune the timeout.
+
+    Days are UTC. The outcome is ``ok``, ``http_error`` or ``no_answer``; counts and maxima are
+    exact.
+    """
     timed = read_table(spark, data_dir, "site_responses").where(F.col("elapsed_ms").isNotNull())
     outcome = (
         F.when(fetch.succeeded(), "ok")

@@ -34,7 +34,10 @@ TYPICAL_COMPANIES = 5
 def segment_companies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = N_SEGMENTS
 ) -> DataFrame:
-    """Divide the stored companies into market segments. Saves ``segment_centres``."""
+    """Divide the stored companies into market segments. Saves ``segment_centres``.
+
+    One row per usable vector, with its ``segment`` and its ``distance`` from that segment's mean.
+    """
     vectors = _unit_vectors(read_spread(spark, data_dir, "stored_vectors").drop("metadata"))
     with cached(vectors):
         segments = learn_segments(vectors, k)
@@ -135,7 +138,11 @@ def _classify(vectors: DataFrame, known: str, predicted: str, out: Outputs) -> D
 def learn_vector_projection(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_axes: int = N_AXES
 ) -> DataFrame:
-    """Each stored vector on the store's leading principal axes. Saves the ``projection``."""
+    """Each stored vector on the store's leading principal axes. Saves the ``projection``.
+
+    These ``coordinates`` keep more than as many leading values do; ``residual`` is the length of
+    what they miss.
+    """
     vectors = _unit_vectors(read_spread(spark, data_dir, "stored_vectors").drop("metadata"))
     projection = learn_projection(vectors, n_axes)
     Outputs.at(spark, out_dir).save("projection", projection.to_frame(spark))

@@ -30,19 +30,25 @@ HEAVY_SHARE = 0.005
 
 
 def clean_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed row with its canonical website, size band, default location and id."""
+    """Every listed row with its canonical website, size band, default location and id.
+
+    No row is dropped, names stay as typed, and cleaning again changes nothing.
+    """
     rows = read_table(spark, data_dir, "company_rows")
     return companies.clean_companies(rows).select("seq", "id", *COMPANY_FIELDS)
 
 
 def latest_company_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One company per website: its last listing, whole, and how often the site was listed."""
+    """One company per website: its last listing, whole, and how often the site was listed.
+
+    Last means the highest ``seq``. Fields are never mixed from several rows, as in an upsert.
+    """
     rows = companies.with_site(read_table(spark, data_dir, "company_rows"))
     listing = F.struct("company_name", "employee_size", "location", "seq")
     winners = rows.groupBy("company_website").agg(
         F.max_by(listing, "seq").alias("last"), F.count("*").alias("n_rows")
     )
-    cleaned = companies.clean_companies(winners.select("company_website", "last.*", "n_rows"))
+    cleaned = companies.clean_details(winners.select("company_website", "last.*", "n_rows"))
     return cleaned.select("id", *COMPANY_FIELDS, "seq", "n_rows")
 
 
@@ -70,7 +76,11 @@ def company_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def list_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each list is and how many sites it adds, before paying to fetch it."""
+    """How complete each list is and how many sites it adds, before paying to fetch it.
+
+    Rows without a website count as no site. A site is *new* in the list that brought it first, and
+    *only here* if no other list has it.
+    """
     rows = companies.clean_companies(read_table(spark, data_dir, "company_rows"))
     real = F.col("company_website") != SITE_PREFIX
     per_list = rows.groupBy("list_id").agg(
@@ -94,7 +104,11 @@ def list_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_host_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Websites under which differently named companies collapse into one record, and who wins."""
+    """Websites under which differently named companies collapse into one record, and who wins.
+
+    That happens when companies give a profile on a shared host as their website. Names are compared
+    without regard to case and spacing, and blank ones do not count.
+    """
     rows = companies.with_site(read_table(spark, data_dir, "company_rows"))
     names = rows.groupBy(
         "company_website", collapse_whitespace(F.lower("company_name")).alias("name")
@@ -108,7 +122,11 @@ def shared_host_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_site_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hosts that get several ids because cleaning keeps capitals, padding, ports and queries."""
+    """Hosts that get several ids because cleaning keeps capitals, padding, ports and queries.
+
+    Each id is fetched and stored on its own. One row per such host and site, with the site's rows
+    and the host's number of sites.
+    """
     rows = read_table(spark, data_dir, "company_rows")
     counted = rows.groupBy(
         loose_host("company_website").alias("host"),

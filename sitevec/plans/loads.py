@@ -88,7 +88,11 @@ def ingest_company_files(
     stores_dir: str | None = None,
     embedder: Embedder = Embedder(),
 ) -> DataFrame:
-    """Load the uploaded lists end to end, and return the companies as the stores hold them."""
+    """Load the uploaded lists end to end, and return the companies as the stores hold them.
+
+    The uploads are landed as files and loaded by ``load_folder``, with the recorded responses
+    standing in for the web.
+    """
     out = Outputs.at(spark, out_dir)
     land_uploads(read_spread(spark, data_dir, "csv_objects"), out.path("uploads"))
     web = RecordedWeb(read_table(spark, data_dir, "site_responses"))
@@ -112,7 +116,11 @@ def ingest_into_existing_stores(
     stores_dir: str | None = None,
     embedder: Embedder = Embedder(),
 ) -> DataFrame:
-    """Load the lists from the stored crawl into filled stores; say what happened to each id."""
+    """Load the lists from the stored crawl into filled stores; say what happened to each id.
+
+    Returns the vector store. ``action`` is ``inserted``, ``replaced``, ``untouched`` for a site
+    that was not listed, or ``kept_after_failure`` for one that was but could not be loaded.
+    """
     out = Outputs.at(spark, out_dir)
     stores = Stores.under(out, stores_dir, origin=data_dir)
     before = stores.vectors.read()
@@ -147,7 +155,11 @@ def ingest_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each list, how many of its rows are lost at each stage and what share is searchable."""
+    """For each list, how many of its rows are lost at each stage and what share is searchable.
+
+    All lists count as one load, so a row can be superseded from another list. Such a row is still
+    searchable, since its site is stored.
+    """
     kinds = ingest.FETCH_FAILED, ingest.TEXT_TOO_SHORT, ingest.SUPERSEDED, ingest.STORED
     counts = [F.count_if(F.col("outcome") == kind).alias(f"n_{kind}") for kind in kinds]
     searchable = (F.col("n_superseded") + F.col("n_stored")) / F.col("n_rows")

@@ -18,7 +18,10 @@ from sitevec.sources.outputs import Outputs
 def approx_similar_companies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Build and save an index of the store, and answer each request's ten nearest from it."""
+    """Build and save an index of the store, and answer each request's ten nearest from it.
+
+    A request is compared only with the cells near it; see ``VectorIndex``.
+    """
     out = Outputs.at(spark, out_dir)
     _build_index(data_dir, out)
     return answer_requests(spark, data_dir, out.path("index"))
@@ -27,7 +30,10 @@ def approx_similar_companies(
 def approx_search_after_upserts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply the embedded companies to a saved index without rebuilding it, and then search it."""
+    """Apply the embedded companies to a saved index without rebuilding it, and then search it.
+
+    A replaced vector no longer scores, and an id whose new vector is unusable is no longer found.
+    """
     out = Outputs.at(spark, out_dir)
     changes = winning_records(read_table(spark, data_dir, "embedded_companies"))
     _build_index(data_dir, out).upsert(changes, "values")
@@ -47,13 +53,19 @@ def answer_requests(
 def all_company_neighbours(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = DEFAULT_TOP_K
 ) -> DataFrame:
-    """The ten most similar companies of every stored company, as the table ``neighbours``."""
+    """The ten most similar companies of every stored company, as the table ``neighbours``.
+
+    A few true neighbours may be missed; see ``nearest_others``.
+    """
     vectors = usable_vectors(read_spread(spark, data_dir, "stored_vectors"), "embedding")
     return Outputs.at(spark, out_dir).save("neighbours", nearest_others(vectors, k))
 
 
 def mirror_site_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of stored websites so similar that they are probably one company under two domains."""
+    """Pairs of stored websites so similar that they are probably one company under two domains.
+
+    One row per pair that scores at least ``MIRROR_SCORE``, with the smaller id first.
+    """
     stored = read_spread(spark, data_dir, "stored_vectors")
     vectors = usable_vectors(stored.select("id", "metadata.company_name", "embedding"), "embedding")
     same_name = F.coalesce(F.col("a.company_name") == F.col("b.company_name"), F.lit(False))
@@ -66,7 +78,10 @@ def mirror_site_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored id's company: the group that chains of near-equal vectors join it to."""
+    """Every stored id's company: the group that chains of near-equal vectors join it to.
+
+    ``group_id`` is the group's smallest id. An id without a link or a usable vector stands alone.
+    """
     stored = read_spread(spark, data_dir, "stored_vectors").select("id", "embedding")
     grouped = mirrors.mirror_groups(usable_vectors(stored, "embedding"))
     everyone = stored.join(grouped, "id", "left").select(

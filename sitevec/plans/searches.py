@@ -43,7 +43,11 @@ def request_filters() -> search.Scorer:
 
 
 def similar_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's nearest stored companies, resolved against the metadata store."""
+    """Each request's nearest stored companies, resolved against the metadata store.
+
+    A request gets ``top_k`` hits, ten by default; its filters are ignored. A hit that the metadata
+    store lacks stays, with null fields.
+    """
     queries = vector_queries(read_table(spark, data_dir, "search_requests"))
     hits = materialize(search.nearest(queries, _stored(spark, data_dir)), "hits")
     # Knowing the size of the hits, Spark can pick their records without shuffling the store.
@@ -52,7 +56,11 @@ def similar_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_companies_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's nearest stored companies among those of its size bands and location."""
+    """Each request's nearest stored companies among those of its size bands and location.
+
+    Filters apply before the best are chosen, so a narrow filter still fills its ``top_k`` if it
+    can. They compare exactly, and a null field passes none.
+    """
     queries = vector_queries(read_table(spark, data_dir, "search_requests"))
     hits = search.nearest(queries, _stored(spark, data_dir, *COMPANY_FIELDS), request_filters())
     return _answers(hits, "id", "score", *COMPANY_FIELDS)
@@ -61,7 +69,11 @@ def similar_companies_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_by_text(
     spark: SparkSession, data_dir: str, embedder: Embedder = WORD_EMBEDDER
 ) -> DataFrame:
-    """The websites whose latest text best matches each request's, both embedded by one model."""
+    """The websites whose latest text best matches each request's, both embedded by one model.
+
+    Both are cut to the token budget first. A text that gives no vector, or a zero one, takes no
+    part.
+    """
 
     def embedded(rows: DataFrame, text: str) -> DataFrame:
         vectors = embed_text(rows, embedder, text).drop(text, "n_tokens", "embed_error")
@@ -78,7 +90,11 @@ def search_by_text(
 
 
 def lookalike_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored companies nearest to the mean of each request's examples, without these."""
+    """The stored companies nearest to the mean of each request's examples, without these.
+
+    Examples are cleaned like listed websites and weigh the same. ``n_examples`` counts the distinct
+    ones that have a usable stored vector; a request with none gets no hits.
+    """
     stored = _stored(spark, data_dir, "company_name")
     named = _named_examples(read_table(spark, data_dir, "search_requests"))
     values = named.join(stored, "id").select(
@@ -119,7 +135,11 @@ def market_size_by_search(
 
 
 def dimension_cut_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each request's ten best replies survive when the vectors are cut shorter."""
+    """How many of each request's ten best replies survive when the vectors are cut shorter.
+
+    This shows what storing fewer values costs. One row per request and width in ``TRIAL_DIMS``;
+    only vectors of the model's full width take part.
+    """
 
     def whole(table: str, key: str, column: str) -> DataFrame:
         rows = read_table(spark, data_dir, table).select(key, F.col(column).alias("vector"))

@@ -131,7 +131,11 @@ def _accepted(records: DataFrame, queue: str, own: Outputs) -> Iterator[DataFram
 def csv_to_company_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """First stage: one cleaned company message per record of each announced CSV file."""
+    """First stage: one cleaned company message per record of each announced CSV file.
+
+    A notification opens the version that its key held when it was received. Bad notifications and
+    unreadable files are quarantined under ``read``.
+    """
     notices = read_distinct(spark, data_dir, "upload_notices")
     objects = read_spread(spark, data_dir, "csv_objects")
     published = _parse_lines(read_stage(notices, objects, Outputs.at(spark, out_dir)), "company")
@@ -141,7 +145,10 @@ def csv_to_company_messages(
 def scrape_company_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Second stage: each queued company with its website's text, if there is enough of it."""
+    """Second stage: each queued company with its website's text, if there is enough of it.
+
+    The website is fetched as given, without cleaning. Every delivery of a message counts.
+    """
     web = RecordedWeb(read_table(spark, data_dir, "site_responses"))
     lines = scrape_stage(_backlog(spark, data_dir, "company"), Outputs.at(spark, out_dir), web)
     return _parse_lines(lines, "embedding").select(*RECORD, *COMPANY_FIELDS, "scraped_text")
@@ -150,7 +157,10 @@ def scrape_company_messages(
 def embed_scraped_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, embedder: Embedder = Embedder()
 ) -> DataFrame:
-    """Third stage: each queued text cut to the token budget and turned into a unit vector."""
+    """Third stage: each queued text cut to the token budget and turned into a unit vector.
+
+    There is no length gate here. A text that the model refuses costs only its own record.
+    """
     records = _backlog(spark, data_dir, "embedding")
     truncated = (F.col("n_tokens") > embedder.max_tokens).alias("truncated")
     return embed_stage(records, Outputs.at(spark, out_dir), embedder).select(
@@ -161,7 +171,11 @@ def embed_scraped_messages(
 def store_vector_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, stores_dir: str | None = None
 ) -> DataFrame:
-    """Fourth stage: the vector store after the queued vectors, with what happened to each id."""
+    """Fourth stage: the vector store after the queued vectors, with what happened to each id.
+
+    The last delivery of a website replaces its whole record, and its vector is stored as it came.
+    ``action`` is ``inserted``, ``replaced`` or ``untouched``.
+    """
     out = Outputs.at(spark, out_dir)
     stores = Stores.under(out, stores_dir, origin=data_dir)
     before = stores.vectors.read()
@@ -175,7 +189,10 @@ def store_vector_messages(
 def store_metadata_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, stores_dir: str | None = None
 ) -> DataFrame:
-    """Fifth stage: the metadata store after the queued items, with what happened to each id."""
+    """Fifth stage: the metadata store after the queued items, with what happened to each id.
+
+    An item is keyed by the id that it carries, and its nulls overwrite stored values.
+    """
     out = Outputs.at(spark, out_dir)
     stores = Stores.under(out, stores_dir, origin=data_dir)
     before = stores.metadata.read()

@@ -31,7 +31,10 @@ def latest_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_min_text(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_chars: int = pages.MIN_CHARS
 ) -> DataFrame:
-    """The companies that have enough text to embed. The others go to the table ``rejects``."""
+    """The companies that have enough text to embed. The others go to the table ``rejects``.
+
+    Length is counted in code points after white space has been collapsed.
+    """
     scraped = read_spread(spark, data_dir, "scraped_companies").drop("sent_at")
     short = pages.tidy_texts(scraped).where(~pages.long_enough(min_chars)).dropDuplicates(["seq"])
     Outputs.at(spark, out_dir).save("rejects", short.withColumn("reason", F.lit(TEXT_TOO_SHORT)))
@@ -52,7 +55,11 @@ def truncate_tokens(
     tokenizer: Tokenizer = BpeTokenizer(),
     max_tokens: int = MAX_TOKENS,
 ) -> DataFrame:
-    """Each scraped text's token count, and the text cut to the model's budget."""
+    """Each scraped text's token count, and the text cut to the model's budget.
+
+    A text within the budget is unchanged. Of a longer one the model sees only the head, and a
+    character that the cut splits becomes U+FFFD.
+    """
     scraped = read_distinct(spark, data_dir, "scraped_companies").select("seq", "scraped_text")
     cut = embedding.truncate_tokens(scraped, tokenizer, max_tokens)
     return cut.select("seq", "n_tokens", "truncated", "cut_text")

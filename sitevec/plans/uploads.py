@@ -45,7 +45,10 @@ def decode_file_events(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every upload, why it cannot be loaded, or how many short and long records it has."""
+    """For every upload, why it cannot be loaded, or how many short and long records it has.
+
+    ``status`` is that of ``inspect_files``. The counts are null unless it is ``ok``.
+    """
     parsed = csv_records.parse_files(read_spread(spark, data_dir, "csv_objects"))
     readable, surplus = F.col("status") == "ok", F.col("surplus_fields")
     counted = {"n_records": surplus.isNotNull(), "n_short": surplus < 0, "n_long": surplus > 0}
@@ -55,7 +58,11 @@ def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_missed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV file versions that no notification reached, and whether a newer one exists."""
+    """The CSV file versions that no notification reached, and whether a newer one exists.
+
+    Their companies were never loaded. A notification reaches only the version that its key held
+    when it was received.
+    """
     objects = (
         read_table(spark, data_dir, "csv_objects")
         .drop("file_bytes")

@@ -91,6 +91,11 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that can run at a time."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over before adaptive coalescing."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

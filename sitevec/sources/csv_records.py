@@ -52,34 +52,36 @@ def parse_files(uploads: DataFrame) -> DataFrame:
     missing ones are ``''``, and ``surplus_fields``, by how many fields they are longer than the
     header. If a header repeats a name, the last such column is read.
     """
-    from_end = [F.array_position(F.reverse("header"), name) for name in COMPANY.names]
+    width = F.size("header")
+    columns = F.transform(
+        F.lit(COMPANY.names), lambda name: width - F.array_position(F.reverse("header"), name)
+    )
     lines = F.regexp_extract_all(_text(), F.lit(rf"(?:{_FILE_START})?+{_RECORD}"), 1)
-
-    def split_records(some_uploads: DataFrame) -> DataFrame:
-        layouts = inspect_files(some_uploads).withColumns(
-            {
-                "width": F.size("header"),
-                "columns": F.array(*[(F.size("header") - n).cast("int") for n in from_end]),
-            }
-        )
-        records = F.posexplode_outer(F.when(F.col("status") == "ok", F.array_remove(lines, "")))
-        return layouts.select(*FILE_COLUMNS, "width", "columns", records.alias("line_no", "line"))
-
+    numbered = F.posexplode_outer(F.when(F.col("status") == "ok", F.array_remove(lines, "")))
     # File sources know the size without opening a file, so each file is still read only once.
     size = F.col("n_bytes") if "n_bytes" in uploads.columns else F.length("file_bytes")
-    small = split_records(uploads.where(size <= LARGE_FILE_BYTES))
-    large = split_records(uploads.where(size > LARGE_FILE_BYTES))
+    small, large = (
+        inspect_files(uploads.where(condition)).select(
+            *FILE_COLUMNS,
+            width.alias("width"),
+            columns.cast("array<int>").alias("columns"),
+            numbered.alias("line_no", "line"),
+        )
+        for condition in (size <= LARGE_FILE_BYTES, size > LARGE_FILE_BYTES)
+    )
     records = small.unionByName(large.repartition("object_id", "line_no"))
+
     is_record = F.col("line_no") > 0
-    values = {
-        name: F.coalesce(_unquote(F.get("fields", F.col("columns")[index])), F.lit(""))
-        for index, name in enumerate(COMPANY.names)
-    }
-    return records.withColumn("fields", _split(F.when(is_record, F.col("line")))).select(
-        *FILE_COLUMNS,
-        F.zeroifnull("line_no").alias("record_no"),
-        *[F.when(is_record, value).alias(name) for name, value in values.items()],
-        (F.array_size("fields") - F.col("width")).alias("surplus_fields"),
+    values = F.transform("columns", lambda at: _unquote(F.nvl(F.get("fields", at), F.lit(""))))
+    return (
+        records.withColumn("fields", _split(F.when(is_record, F.col("line"))))
+        .withColumn("values", F.when(is_record, values))
+        .select(
+            *FILE_COLUMNS,
+            F.zeroifnull("line_no").alias("record_no"),
+            *[F.col("values")[index].alias(name) for index, name in enumerate(COMPANY.names)],
+            (F.array_size("fields") - F.col("width")).alias("surplus_fields"),
+        )
     )
 
 

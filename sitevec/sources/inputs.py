@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sitevec.schemas import TABLES
+from sitevec.session import cores
 from sitevec.sources import files
 
 # A task that does costly work on each row is worth starting for this much Parquet.
@@ -23,10 +24,10 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A row group is read by one task. So a modest table in few files is dealt out by its first
     column, and any other is left where it lies.
     """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    table = read_table(spark, data_dir, name)
     n_files, n_bytes = files.measure(spark, f"{data_dir}/{name}.parquet")
-    tasks = min(cores, n_bytes // MIN_TASK_BYTES + 1)
-    if n_files >= tasks or n_bytes >= cores * ROW_GROUP_BYTES:
+    tasks = min(cores(spark), n_bytes // MIN_TASK_BYTES + 1)
+    if n_files >= tasks or n_bytes >= cores(spark) * ROW_GROUP_BYTES:
         return table
     return table.repartition(tasks, TABLES[name].names[0])
 

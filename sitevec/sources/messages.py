@@ -1,7 +1,7 @@
 """Queue messages: envelopes and bodies on the way in, folders of JSON lines on the way out."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,17 +60,9 @@ def parse_bodies(records: DataFrame, queue: str | None = None) -> DataFrame:
     needs all four company members, a string as its website, and its queue's own field. Queues
     without a declared schema need the company members only.
     """
-    layouts = {queue: MESSAGE_BODIES[queue]} if queue else MESSAGE_BODIES
-    fields = {field.name: field.dataType for layout in layouts.values() for field in layout}
-    message = _parse_body(layouts[queue or "company"], fields)
-    for name in () if queue else layouts:
-        if name != "company":
-            own = _parse_body(layouts[name], fields)
-            message = F.when(F.col("queue_name") == name, own).otherwise(message)
-
     fault = F.when(F.col("record_no") == 0, "bad_envelope").otherwise("bad_message")
     status = F.when(F.isnotnull("_message"), "ok").otherwise(fault)
-    parsed = records.withColumn("_message", once(message))
+    parsed = records.withColumn("_message", once(_message(queue)))
     return parsed.select(*records.columns, status.alias("status"), "_message.*")
 
 
@@ -90,18 +82,28 @@ def bad_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _message(queue: str | None) -> Column:
+    """The parsed ``body``, or null. Built once, since a stream needs it for every micro-batch."""
+    layouts = {queue: MESSAGE_BODIES[queue]} if queue else dict(MESSAGE_BODIES)
+    fields = {field.name: field.dataType for layout in layouts.values() for field in layout}
+    message = _parse_body(layouts.pop(queue or "company"), fields)
+    for name, layout in layouts.items():
+        own = _parse_body(layout, fields)
+        message = F.when(F.col("queue_name") == name, own).otherwise(message)
+    return message
+
+
 def _parse_body(layout: StructType, fields: dict[str, DataType]) -> Column:
     """The ``body`` as a struct of these fields, or null unless it is a message of that layout."""
     # Asked for a string, Spark takes any value and cannot tell null from absent.
     unchecked = record(**{f.name: ANY if f.dataType == STRING else f.dataType for f in layout})
 
     def check(body: Column) -> Column:
-        values = [
-            (_member_value(body, layout[name]) if name in layout.names else F.lit(None).cast(kind))
-            for name, kind in fields.items()
-        ]
+        values = {name: F.lit(None).cast(kind) for name, kind in fields.items()}
+        values |= {field.name: _member_value(body, field) for field in layout}
         ok = reduce(and_, [_member_fits(body, field) for field in layout])
-        return F.when(ok, F.struct(*[value.alias(name) for name, value in zip(fields, values)]))
+        return F.when(ok, F.struct(*[value.alias(name) for name, value in values.items()]))
 
     return let(parse_object("body", unchecked), check)
 

@@ -12,7 +12,7 @@ from sitevec.functions.json import parse_object, string_value
 from sitevec.functions.order import time_position, utc_day
 from sitevec.functions.text import decode_object_key
 from sitevec.operators.ordered import carry_forward
-from sitevec.session import ship_package
+from sitevec.session import cores, preferring, ship_package
 from sitevec.sources import files
 
 CSV_SUFFIX = ".csv"
@@ -52,16 +52,16 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     By default Spark reads at most 32 files per task, and a stream spends a whole task on looking up
     each new file.
     """
-    cores = spark.sparkContext.defaultParallelism
     return {
         "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
     }
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``*.csv`` in a folder tree: ``object_id, object_key, uploaded_at, file_bytes``."""
-    return _as_uploads(spark.read.load(folder, "binaryFile", schemas.BINARY_FILE, **_CSV_TREE))
+    with preferring(spark, small_file_settings(spark)):
+        return _as_uploads(spark.read.load(folder, "binaryFile", schemas.BINARY_FILE, **_CSV_TREE))
 
 
 def watch_uploads(spark: SparkSession, folder: str, max_files: int = 100_000) -> DataFrame:

@@ -131,7 +131,10 @@ def start_sessions(
 def stream_fetch_failure_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The scraper's failure rate in sliding windows, with an alert during a general outage."""
+    """The scraper's failure rate in sliding windows, with an alert during a general outage.
+
+    Windows last six hours and start at every full UTC hour. Anything but status 200 is a failure.
+    """
     out = Outputs.at(spark, out_dir)
     backfill(start_failure_windows, out, site_responses=_requests(spark, data_dir))
     return failure_windows(out).read()
@@ -140,7 +143,11 @@ def stream_fetch_failure_windows(
 def stream_fetch_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Bursts of requests per website: how many tries a page costs, and which hosts get hammered."""
+    """Bursts of requests per website: how many tries a page costs, and which hosts get hammered.
+
+    A pause of more than ``SESSION_GAP`` starts a new burst. ``tries_to_success`` is the place of
+    its first success, or null.
+    """
     out = Outputs.at(spark, out_dir)
     backfill(start_sessions, out, site_responses=_requests(spark, data_dir))
     return sessions(out).read()

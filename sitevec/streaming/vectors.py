@@ -155,7 +155,10 @@ def _answer_texts(events: DataFrame, max_lag_us: int) -> DataFrame:
 def stream_upserts_by_send_time(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Build a vector table from an unordered queue: the latest sent wins, not the last to come."""
+    """Build a vector table from an unordered queue: the latest sent wins, not the last to come.
+
+    ``n_writes`` counts each id's distinct valid messages, winners or not.
+    """
     out = Outputs.at(spark, out_dir)
     embedded = read_table(spark, data_dir, "embedded_companies")
     backfill(start_upserts, out, embedded_companies=embedded)
@@ -165,7 +168,10 @@ def stream_upserts_by_send_time(
 def stream_saved_search_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Match each embedded company against the saved searches; one alert per search and website."""
+    """Match each embedded company against the saved searches; one alert per search and website.
+
+    A company matches if it passes the search's filters and scores at least ``MATCH_SCORE``.
+    """
     out = Outputs.at(spark, out_dir)
     start = partial(start_alerts, requests=read_table(spark, data_dir, "search_requests"))
     backfill(start, out, embedded_companies=read_table(spark, data_dir, "embedded_companies"))
@@ -175,7 +181,10 @@ def stream_saved_search_alerts(
 def stream_embedding_lag(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """How long each scraped text waited for its vector, and which never got one."""
+    """How long each scraped text waited for its vector, and which never got one.
+
+    One row per text. Its answer is the first vector of the same website within ``MAX_LAG``.
+    """
     out = Outputs.at(spark, out_dir)
     stamps = {
         name: read_table(spark, data_dir, name).select("seq", "sent_at", "company_website")
