@@ -45,8 +45,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in jobs().items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        lines = [f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()]
+        print("\n".join(lines).replace("``", "'"))
     else:
         options.action(spark or build_session(options.master), options)
 
@@ -77,7 +77,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     texts = spark.createDataFrame([(text,) for text in set(options.texts)], "query_id string")
     embedded = embed_text(texts, _embedder(options), "query_id").withColumn("k", F.lit(options.k))
-    stored = Stores(spark, options.stores).vectors.read().select("id", "values", "metadata")
+    stored = _existing_stores(spark, options).vectors.read().select("id", "values", "metadata")
     hits = search.nearest(
         search.usable_vectors(embedded, "embeddings"), search.usable_vectors(stored, "values")
     )
@@ -92,7 +92,7 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    stores = Stores(spark, options.stores)
+    stores = _existing_stores(spark, options)
     stores.compact()
     for table in (stores.vectors, stores.metadata):
         for path in table.log.superseded_paths():
@@ -101,7 +101,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _push(spark: SparkSession, options: argparse.Namespace) -> None:
     sent = push_records(
-        Stores(spark, options.stores).vectors.read(),
+        _existing_stores(spark, options).vectors.read(),
         hosted.HostedStore(_service(*options.vectors, options.key_header), "vectors"),
         hosted.HostedStore(_service(*options.metadata, options.key_header), "items"),
     )
@@ -110,7 +110,13 @@ def _push(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
-    Stores(spark, options.stores).snapshot(options.data)
+    _existing_stores(spark, options).snapshot(options.data)
+
+
+def _existing_stores(spark: SparkSession, options: argparse.Namespace) -> Stores:
+    if not files.names(spark, options.stores):
+        raise SystemExit(f"there are no stores in {options.stores}")
+    return Stores(spark, options.stores)
 
 
 def _transport(spark: SparkSession, options: argparse.Namespace) -> Transport:

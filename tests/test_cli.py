@@ -1,7 +1,11 @@
 """The command line, from a CSV file to a search."""
 
+import pytest
+
 from sitevec.cli import main
-from tests.support import HEADER, at, tuples, write_tables
+from sitevec.plans.upkeep_sql import REPAIR_METADATA_STORE
+from sitevec.sources.stores import Stores
+from tests.support import HEADER, assert_same, at, tuples, write_tables
 
 PAGES = {
     "baker.test": "We bake fresh bread every morning. ",
@@ -36,6 +40,19 @@ def test_load_watch_search_and_audit(spark, tmp_path, out, capsys):
     assert tuples(audit, "verdict", "id_matches") == [("ok", True)] * 2
 
 
+def test_existing_tables_are_adopted_once_and_then_repaired(spark, awkward, out):
+    stores = ["--stores", out.path("elsewhere")]
+    with pytest.raises(SystemExit, match="no stores"):
+        main(["compact", *stores], spark)
+    main(["adopt", *stores, "--data", awkward.dir], spark)
+    with pytest.raises(SystemExit, match="not empty"):
+        main(["adopt", *stores, "--data", awkward.dir], spark)
+
+    main(["run", "repair_metadata_store", *stores, "--data", awkward.dir], spark)
+    repaired = Stores(spark, out.path("elsewhere")).metadata.read().drop("provenance")
+    assert_same(repaired, awkward.sql(f"SELECT * EXCLUDE (action) FROM ({REPAIR_METADATA_STORE})"))
+
+
 def test_jobs_are_listed_with_what_they_do(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
