@@ -13,7 +13,7 @@ from sitevec.operators.records import vector_records, with_actions, write_action
 from sitevec.plans.uploads import accept_records
 from sitevec.schemas import COMPANY_FIELDS
 from sitevec.session import concurrently
-from sitevec.sources.csv_records import parse_files
+from sitevec.sources.huge_csv import parse_or_defer
 from sitevec.sources.inputs import read_spread, read_table
 from sitevec.sources.outputs import Outputs
 from sitevec.sources.stores import Stores
@@ -51,7 +51,7 @@ def load_files(
     transport: Transport,
     embedder: Embedder = Embedder(),
 ) -> DataFrame:
-    """Load the rows of ``parse_files``; later files and records win. Returns the site results."""
+    """Load the rows of ``parse_or_defer``; later files and records win. Returns the sites."""
     rows = accept_records(parsed, out).select(
         position("object_id", "record_no").alias("position"), *COMPANY_FIELDS
     )
@@ -68,7 +68,7 @@ def load_folder(
 ) -> Stores:
     """Load every CSV file under ``uploads_dir`` into the stores in ``stores_dir``."""
     stores, out = Stores(spark, stores_dir), Outputs.at(spark, out_dir)
-    load_files(parse_files(read_uploads(spark, uploads_dir)), stores, out, transport, embedder)
+    load_files(parse_or_defer(read_uploads(spark, uploads_dir)), stores, out, transport, embedder)
     return stores
 
 

@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from sitevec.operators.keyed import latest_by_key
 from sitevec.session import preferring
-from sitevec.sources import csv_records, uploads
+from sitevec.sources import csv_records, huge_csv, uploads
 from sitevec.sources.inputs import read_distinct, read_spread, read_table
 from sitevec.sources.outputs import Outputs
 
 
 def accept_records(parsed: DataFrame, out: Outputs) -> DataFrame:
-    """The company records of parsed files. Unreadable files go to ``unreadable_files``.
+    """The company records from ``parse_or_defer``. Unreadable files go to ``unreadable_files``.
 
     Both come from the table ``parsed_files``, so that each file is opened only once.
     """
     with preferring(out.spark, uploads.small_file_settings(out.spark)):
         saved = out.save("parsed_files", parsed)
+    if (huge := huge_csv.parse_deferred(saved)) is not None:
+        others = saved.where(F.col("status") != huge_csv.DEFERRED)
+        saved = others.unionByName(out.save("parsed_huge_files", huge))
     out.save("unreadable_files", csv_records.unreadable_files(saved))
     return csv_records.company_records(saved)
 
@@ -30,7 +33,7 @@ def read_companies(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = Outputs.at(spark, out_dir)
     uploads.land_uploads(read_spread(spark, data_dir, "csv_objects"), out.path("uploads"))
     files = uploads.read_uploads(spark, out.path("uploads"))
-    return accept_records(csv_records.parse_files(files), out).drop("uploaded_at")
+    return accept_records(huge_csv.parse_or_defer(files), out).drop("uploaded_at")
 
 
 def decode_file_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -24,16 +24,18 @@ _FILE_START = r"\A\x{FEFF}?+"
 
 
 def inspect_files(uploads: DataFrame) -> DataFrame:
-    """Add each file's ``header``, its ``status`` and the ``missing_columns`` of its header.
+    """Add each file's ``status``, and its header's ``width``, ``columns`` and ``missing_columns``.
 
     The status is the first of ``ignored`` (not a ``.csv``), ``bad_encoding``, ``empty``,
-    ``missing_columns`` and ``ok`` that applies.
+    ``missing_columns`` and ``ok`` that applies. ``columns`` says where each company field stands;
+    if the header repeats a name, that is the last such column.
     """
     first_line = F.regexp_extract(_text(), rf"{_FILE_START}(?:\r?\n)*+{_RECORD}", 1)
     headed = uploads.withColumn("_line", once(first_line)).withColumn(
         "header", F.transform(_split(F.col("_line")), _unquote)
     )
-    lacking = F.array_except(F.lit(COMPANY.names), "header")
+    names = F.lit(COMPANY.names)
+    lacking = F.array_except(names, "header")
     status = (
         F.when(~F.col("object_key").endswith(CSV_SUFFIX), "ignored")
         .when(F.col("_line").isNull(), "bad_encoding")
@@ -42,35 +44,33 @@ def inspect_files(uploads: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     missing = F.when(F.col("status") == "missing_columns", F.array_join(lacking, ","))
-    return headed.withColumn("status", status).withColumn("missing_columns", missing).drop("_line")
+    width = F.size("header")
+    columns = F.transform(names, lambda name: width - F.array_position(F.reverse("header"), name))
+    layout = {"width": width, "columns": columns.cast("array<int>"), "missing_columns": missing}
+    return headed.withColumn("status", status).withColumns(layout).drop("_line", "header")
 
 
 def parse_files(uploads: DataFrame) -> DataFrame:
     """One row per file, with ``record_no`` 0, and one per data record, from 1 in file order.
 
-    All rows have ``FILE_COLUMNS``. Records also have the company fields as typed, where empty and
-    missing ones are ``''``, and ``surplus_fields``, by how many fields they are longer than the
-    header. If a header repeats a name, the last such column is read.
+    See ``bind_fields`` for the columns.
     """
-    width = F.size("header")
-    columns = F.transform(
-        F.lit(COMPANY.names), lambda name: width - F.array_position(F.reverse("header"), name)
-    )
     lines = F.regexp_extract_all(_text(), F.lit(rf"(?:{_FILE_START})?+{_RECORD}"), 1)
     numbered = F.posexplode_outer(F.when(F.col("status") == "ok", F.array_remove(lines, "")))
+    wanted = *FILE_COLUMNS, "width", "columns", numbered.alias("line_no", "line")
     # File sources know the size without opening a file, so each file is still read only once.
     size = F.col("n_bytes") if "n_bytes" in uploads.columns else F.length("file_bytes")
-    small, large = (
-        inspect_files(uploads.where(condition)).select(
-            *FILE_COLUMNS,
-            width.alias("width"),
-            columns.cast("array<int>").alias("columns"),
-            numbered.alias("line_no", "line"),
-        )
-        for condition in (size <= LARGE_FILE_BYTES, size > LARGE_FILE_BYTES)
-    )
-    records = small.unionByName(large.repartition("object_id", "line_no"))
+    small = inspect_files(uploads.where(size <= LARGE_FILE_BYTES)).select(*wanted)
+    large = inspect_files(uploads.where(size > LARGE_FILE_BYTES)).select(*wanted)
+    return bind_fields(small.unionByName(large.repartition("object_id", "line_no")))
+
 
+def bind_fields(records: DataFrame) -> DataFrame:
+    """Read each ``line`` by the layout of its inspected file; ``line_no`` becomes ``record_no``.
+
+    All rows have ``FILE_COLUMNS``. Data records also have the company fields as typed, where empty
+    and missing ones are ``''``, and ``surplus_fields``, how many more they have than the header.
+    """
     is_record = F.col("line_no") > 0
     values = F.transform("columns", lambda at: _unquote(F.nvl(F.get("fields", at), F.lit(""))))
     return (

@@ -10,7 +10,7 @@ from sitevec.operators.embedding import Embedder
 from sitevec.operators.fetch import RecordedWeb, Transport
 from sitevec.plans.loads import load_files, stored_companies
 from sitevec.schemas import COMPANY_FIELDS, INT, LONG, STRING, record
-from sitevec.sources import csv_records
+from sitevec.sources import csv_records, huge_csv
 from sitevec.sources.inputs import read_table
 from sitevec.sources.outputs import Outputs
 from sitevec.sources.stores import Stores
@@ -42,7 +42,7 @@ def start_loading(
     def load(batch: DataFrame, label: str) -> None:
         load_files(batch, stores, out.for_batch(label), transport, embedder)
 
-    parsed = csv_records.parse_files(watch_uploads(spark, uploads_dir))
+    parsed = huge_csv.parse_or_defer(watch_uploads(spark, uploads_dir))
     return start_batches(parsed, load, checkpoint, interval)
 
 
@@ -52,6 +52,7 @@ def start_landing(
     """Append each arriving file's cleaned records to ``companies``, partitioned by upload day.
 
     Unreadable files go to ``unreadable_files``. Both are Spark file sinks, which are exactly-once.
+    Every file is read whole, so none may be larger than 2 GB.
     """
     files = watch_uploads(spark, uploads_dir)
     companies = clean_companies(csv_records.read_companies(files))

@@ -9,9 +9,12 @@ from urllib.parse import unquote_plus
 
 from pyspark.sql import functions as F
 
+from sitevec.plans.uploads import accept_records, read_companies
+from sitevec.plans.uploads_sql import AUDIT_CSV_FILES, READ_COMPANIES
 from sitevec.schemas import COMPANY_FIELDS
-from sitevec.sources import csv_records, uploads
-from tests.support import HEADER, at, frame, tuples
+from sitevec.session import preferring
+from sitevec.sources import csv_records, huge_csv, uploads
+from tests.support import HEADER, assert_same, at, frame, tuples
 
 
 def objects(spark, files):
@@ -27,6 +30,18 @@ def records_of(spark, text):
     return tuples(read, "record_no", *COMPANY_FIELDS)
 
 
+def odd_records(n):
+    """Numbered records full of quotes, commas and line breaks, and a file of them."""
+    pick = random.Random(0)
+    written = [
+        ["".join(pick.choices('a,"\n\r \\é😀\u2028\ufeff', k=pick.randrange(6))) for _ in range(4)]
+        for _ in range(n)
+    ]
+    text = io.StringIO()
+    csv.writer(text).writerows([COMPANY_FIELDS, *written])
+    return [(number, *row) for number, row in enumerate(written, 1)], text.getvalue()
+
+
 def test_columns_are_bound_by_name(spark):
     text = '\ufeff\n"location",x,employee_size,company_website,company_name,location\r\n\r\n'
     text += 'first,x,45,a.com,"A ""B"" C","SF,\r\nUSA",surplus\n,,NA, b.com \n""\n5" disk,x,1,c,d,e'
@@ -39,14 +54,8 @@ def test_columns_are_bound_by_name(spark):
 
 
 def test_whatever_a_csv_writer_wrote_is_read_back(spark):
-    pick = random.Random(0)
-    written = [
-        ["".join(pick.choices('a,"\n\r \\é😀\u2028\ufeff', k=pick.randrange(6))) for _ in range(4)]
-        for _ in range(500)
-    ]
-    text = io.StringIO()
-    csv.writer(text).writerows([COMPANY_FIELDS, *written])
-    assert records_of(spark, text.getvalue()) == [(n, *row) for n, row in enumerate(written, 1)]
+    written, text = odd_records(500)
+    assert records_of(spark, text) == written
 
 
 def test_a_large_file_is_spread_and_keeps_its_order(spark):
@@ -59,6 +68,33 @@ def test_a_large_file_is_spread_and_keeps_its_order(spark):
     assert sum(counts) == 60_000 and max(counts) < 40_000
 
 
+def test_reading_in_splits_equals_reading_whole(spark, awkward, out, monkeypatch):
+    monkeypatch.setattr(huge_csv, "MAX_WHOLE_BYTES", 0)
+    with preferring(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert_same(read_companies(spark, awkward.dir, out.folder), awkward.sql(READ_COMPANIES))
+    assert_same(
+        out.table("unreadable_files").read().drop("object_key"),
+        awkward.sql(f"""SELECT object_id, status AS reason, missing_columns
+            FROM ({AUDIT_CSV_FILES}) WHERE status NOT IN ('ok', 'ignored')"""),
+    )
+
+
+def test_records_span_splits_and_a_stray_quote_is_reported(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(huge_csv, "MAX_WHOLE_BYTES", 100)
+    written, text = odd_records(3000)
+    # Made-up files; the second is broken on purpose.
+    files = {"a+[ü] %41*.csv": f"\ufeff{text}", "b.csv": f'{HEADER}\n5" disk\n{text}'}
+    (tmp_path / "in").mkdir()
+    for name, content in (files | {"small.csv": f'{HEADER}\n5" disk'}).items():
+        (tmp_path / "in" / name).write_bytes(content.encode())
+
+    parsed = huge_csv.parse_or_defer(uploads.read_uploads(spark, str(tmp_path / "in")))
+    with preferring(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        records = tuples(accept_records(parsed, out), "record_no", *COMPANY_FIELDS)
+    assert records == sorted([*written, (1, '5" disk', "", "", "")])
+    assert tuples(out.table("unreadable_files").read(), "reason") == [("bad_quoting",)]
+
+
 def test_unreadable_files_give_a_reason_and_no_records(spark):
     # Made-up files, each broken in one way.
     files = objects(
