@@ -92,6 +92,7 @@ def decode_file_events(notices: DataFrame) -> DataFrame:
 
     Adds ``record_no, status, bucket_name, object_key``. A payload without records gives one row
     with ``record_no`` 0. That row, and any without a bucket and a key, is a ``bad_message``.
+    Only those keep the ``payload``, which would otherwise be copied to each of its records.
     """
     elements = parse_object("payload", schemas.ENVELOPE)["Records"]
     events = notices.select("*", F.posexplode_outer(elements).alias("_index", "_element"))
@@ -103,7 +104,7 @@ def decode_file_events(notices: DataFrame) -> DataFrame:
         }
     )
     ok = F.col("_bucket").isNotNull() & F.col("_key").isNotNull()
-    return named.select(
+    return named.withColumn("payload", F.when(~ok, F.col("payload"))).select(
         *notices.columns,
         F.zeroifnull(F.col("_index") + 1).alias("record_no"),
         F.when(ok, "ok").otherwise("bad_message").alias("status"),
