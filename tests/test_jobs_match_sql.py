@@ -1,5 +1,8 @@
 """Every job whose result SQL can state is compared with that statement, row by row."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
 from sitevec.cli import jobs
@@ -37,7 +40,7 @@ from sitevec.streaming.vectors import (
     stream_upserts_by_send_time,
 )
 from sitevec.streaming.vectors_sql import EMBEDDING_LAGS, LATEST_SENT_VECTORS, SAVED_SEARCH_ALERTS
-from tests.support import assert_same, write_tables
+from tests.support import assert_same, rows, write_tables
 
 MODULES = {
     audits: audits_sql,
@@ -69,18 +72,36 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, data, job):
-    expected = data.sql(STATEMENTS[job])
-    assert expected
-    assert_same(job(spark, data.dir), expected)
-
-
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", jobs())
-def test_empty_tables_give_an_empty_result(spark, empty, name):
-    assert jobs()[name](spark, empty.dir).collect() == []
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Each selected test's job, as a future. Several run at once, since one leaves cores idle."""
+
+    def run(job, data):
+        return rows(job(spark, data.dir))
+
+    cases = [t.callspec.params for t in request.session.items if t.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (job, tables): pool.submit(run, job, request.getfixturevalue(tables))
+        for job, tables in map(itemgetter("job", "tables"), cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_matches_its_statement(request, runs, job, tables):
+    expected = request.getfixturevalue(tables).sql(STATEMENTS[job])
+    assert expected
+    assert_same(runs[job, tables].result(), expected)
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("job", jobs().values())
+def test_empty_tables_give_an_empty_result(runs, job, tables):
+    assert runs[job, tables].result() == []
