@@ -84,8 +84,10 @@ def _first_centres(sample: DataFrame, k: int, seed: int) -> np.ndarray:
     from pyspark.ml.functions import array_to_vector
 
     listed = with_batch_column(sample, "vector", VECTOR, lambda v: to_lists(to_matrix(v)), "vector")
+    # The other solver fails where there are fewer than k distinct vectors.
+    learner = KMeans(k=k, seed=seed, maxIter=12, solver="row")
     with cached(listed.select(array_to_vector("vector").alias("features"))) as features:
-        return np.array(KMeans(k=k, seed=seed, maxIter=12).fit(features).clusterCenters())
+        return np.array(learner.fit(features).clusterCenters())
 
 
 def _means(

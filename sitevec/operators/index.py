@@ -2,8 +2,12 @@
 
 Vectors are filed under the nearest of some learned centres. A query searches every cell whose
 centre scores within a *slack* of its best one. The slack is measured when the index is built, from
-exact searches for a few of its own vectors, so recall holds on data of any shape: tight clusters
-are searched narrowly, and shapeless data or a stray query broadly. Scores are always exact.
+exact searches for a few of its own vectors: tight clusters are searched narrowly, and shapeless
+data broadly. Scores are always exact.
+
+That measure says nothing about vectors unlike those of the build, which reached a certain *fit*
+with their centres. So a query's slack grows by what it lacks of that fit, and a new vector far
+below it goes to a last cell of *strays* that every query searches. Rebuild when that cell is large.
 """
 
 from typing import NamedTuple, Self
@@ -36,20 +40,33 @@ TARGET_RECALL = 0.98
 TRIAL_QUERIES = 200
 
 ENTRY = record(id=STRING, cell=INT, vector=BinaryType())
-CELL = record(cell=INT, centre=VECTOR, n_vectors=LONG, slack=DoubleType())
+CELL = record(cell=INT, centre=VECTOR, n_vectors=LONG, slack=DoubleType(), fit=DoubleType())
 
 
 class Layout(NamedTuple):
-    """The small part of an index: at most ``cells.MAX_CELLS`` centres, their sizes, the slack."""
+    """The small part of an index, for ``cells.MAX_CELLS`` at most. The strays' centre is zero."""
 
     centres: np.ndarray
     sizes: np.ndarray
-    slack: float
+    slack: float = 0.0
+    fit: float = -1.0
+
+    @classmethod
+    def around(cls, learned: np.ndarray) -> "Layout":
+        """Empty cells around these centres, and one for strays."""
+        return cls(np.vstack([learned, np.zeros(DIMS)]), np.zeros(len(learned) + 1, np.int64))
+
+    def cell_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell in which each vector is filed."""
+        scores = vectors @ self.centres.T
+        scores[:, -1] = self.fit - self.slack
+        return scores.argmax(axis=1).astype(np.int32)
 
     def cells_to_search(self, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Which cells each query searches: those within the slack, and enough to fill its hits."""
-        gaps = _gaps(vectors, self.centres)
-        chosen = gaps <= self.slack
+        """Which cells each query searches: those within its slack, and enough to fill its hits."""
+        best, gaps = _gaps(vectors, self.centres)
+        chosen = gaps <= self.slack + np.maximum(self.fit - best, 0)
+        chosen[:, -1] = True
         for row in np.flatnonzero(chosen @ self.sizes < wanted):
             order = np.argsort(gaps[row])
             enough = np.searchsorted(np.cumsum(self.sizes[order]), wanted[row]) + 1
@@ -72,18 +89,18 @@ class VectorIndex:
             n_vectors = vectors.count()
             if not n_vectors:
                 self.entries.replace(vectors)
-                self._save_layout(Layout(np.eye(1, DIMS), np.zeros(1, np.int64), 0.0))
+                self._save_layout(Layout.around(np.empty((0, DIMS))))
                 return self
             with cached(cells.training_rows(vectors, n_vectors)) as training:
-                centres = cells.learn_centres(training, cells.cell_count(n_vectors))
+                layout = Layout.around(cells.learn_centres(training, cells.cell_count(n_vectors)))
                 trials = cells.pick_rows(training, TRIAL_QUERIES, seed=2).toArrow()
-            self.entries.replace(_by_cell(self._file(vectors, centres)))
-        sizes, slack = concurrently(
+            self.entries.replace(_by_cell(self._file(vectors, layout)))
+        sizes, (slack, fit) = concurrently(
             self.spark,
-            lambda: self._count_cells(len(centres)),
-            lambda: self._measure_slack(to_matrix(trials["vector"]), centres, recall),
+            lambda: self._count_cells(len(layout.centres)),
+            lambda: self._measure(to_matrix(trials["vector"]), layout.centres, recall),
         )
-        self._save_layout(Layout(centres, sizes, slack))
+        self._save_layout(Layout(layout.centres, sizes, slack, fit))
         return self
 
     def upsert(self, rows: DataFrame, column: str, label: str | None = None) -> Self:
@@ -93,7 +110,7 @@ class VectorIndex:
         """
         layout = self.layout()
         changes = rows.select("id", column)
-        filed = self._file(pack_vectors(search.usable_vectors(changes, column)), layout.centres)
+        filed = self._file(pack_vectors(search.usable_vectors(changes, column)), layout)
         unusable = changes.where(~is_usable(truncate_dims(column)))
         self.entries.upsert(filed, label, delete=unusable)
         self._save_layout(layout._replace(sizes=self._count_cells(len(layout.centres))))
@@ -104,26 +121,26 @@ class VectorIndex:
         return search.nearest(self._route(queries, self.layout()), self.entries.read())
 
     def layout(self) -> Layout:
-        """The saved centres, cell sizes and slack."""
+        """The saved centres, cell sizes, slack and fit."""
         saved = self.cells.read().toArrow().sort_by("cell")
         if not saved.num_rows:
             raise FileNotFoundError(f"no index has been built in {self.cells.path}")
-        slack = saved["slack"][0].as_py()
-        return Layout(to_matrix(saved["centre"]), saved["n_vectors"].to_numpy(), slack)
+        measures = (saved[name][0].as_py() for name in ("slack", "fit"))
+        return Layout(to_matrix(saved["centre"]), saved["n_vectors"].to_numpy(), *measures)
 
     def _save_layout(self, layout: Layout) -> None:
         numbers = np.arange(len(layout.centres), dtype=np.int32)
-        slack = np.full(len(numbers), layout.slack)
-        table = pa.table([numbers, to_lists(layout.centres), layout.sizes, slack], CELL.names)
+        measures = (np.full(len(numbers), value) for value in (layout.slack, layout.fit))
+        table = pa.table([numbers, to_lists(layout.centres), layout.sizes, *measures], CELL.names)
         self.cells.replace(self.spark.createDataFrame(table, CELL).coalesce(1))
 
-    def _file(self, vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-        shared = self.spark.sparkContext.broadcast(centres)
+    def _file(self, vectors: DataFrame, layout: Layout) -> DataFrame:
+        shared = self.spark.sparkContext.broadcast(layout)
 
         def home(chunk: pa.Array) -> pa.Array:
-            return pa.array(cells.nearest_centre(to_matrix(chunk), shared.value))
+            return pa.array(shared.value.cell_of(to_matrix(chunk)))
 
-        return with_batch_column(vectors, "cell", INT, home, "vector")
+        return with_batch_column(vectors, "cell", INT, home, "vector", chunk_rows(layout.centres))
 
     def _route(self, queries: DataFrame, layout: Layout) -> DataFrame:
         shared = self.spark.sparkContext.broadcast(layout)
@@ -142,21 +159,26 @@ class VectorIndex:
         sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
         return sizes
 
-    def _measure_slack(self, trials: np.ndarray, centres: np.ndarray, recall: float) -> float:
-        """The slack within which that share of the trial vectors' true neighbours lie."""
+    def _measure(
+        self, trials: np.ndarray, centres: np.ndarray, share: float
+    ) -> tuple[float, float]:
+        """The slack that finds that share of the trials' neighbours, and their usual fit."""
         table = pa.table({"query_id": np.arange(len(trials)), "vector": to_packed(trials)})
         queries = self.spark.createDataFrame(table).withColumn("k", F.lit(search.DEFAULT_TOP_K + 1))
         everything = self.entries.read().withColumnRenamed("cell", "home")
         # The best hit of a trial vector is the vector itself.
         hits = search.nearest(queries, everything).where(F.col("rank") > 1).toArrow()
-        needed = _gaps(trials, centres)[hits["query_id"].to_numpy(), hits["home"].to_numpy()]
-        return float(np.quantile(needed, recall, method="higher")) + 1e-9 if len(needed) else 0.0
+        best, gaps = _gaps(trials, centres)
+        needed = gaps[hits["query_id"].to_numpy(), hits["home"].to_numpy()]
+        slack = np.quantile(needed, share, method="higher") if len(needed) else 0.0
+        return float(slack) + 1e-9, float(np.quantile(best, 1 - share))
 
 
-def _gaps(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """By how much each centre scores below each vector's best one."""
+def _gaps(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's best score with a centre, and by how much every centre scores below that."""
     scores = vectors @ centres.T
-    return scores.max(axis=1, keepdims=True) - scores
+    best = scores.max(axis=1, keepdims=True)
+    return best, best - scores
 
 
 def _by_cell(entries: DataFrame) -> DataFrame:

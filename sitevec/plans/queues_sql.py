@@ -55,7 +55,7 @@ SELECT queue_name, {utc_day("delivered_at")} AS delivered_day,
     count(*) FILTER (status = 'ok') AS n_ok,
     count(*) FILTER (status <> 'ok') AS n_bad,
     count(message_id) FILTER (nth > 1) AS n_redelivered,
-    max(epoch_us(delivered_at) // 1000
+    max(floor(epoch_us(delivered_at) / 1000)::BIGINT
         - if(regexp_full_match(sent, '[0-9]{{1,15}}'), sent, NULL)::BIGINT) AS max_wait_ms
 FROM numbered GROUP BY ALL
 """

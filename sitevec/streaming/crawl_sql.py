@@ -3,7 +3,7 @@
 from sitevec.plans.rules_sql import ATTEMPTS
 
 FAILURE_WINDOWS = """
-SELECT to_timestamp((epoch_us(fetched_at) // 3600000000 - hours_back) * 3600) AS window_start,
+SELECT to_timestamp((floor(epoch_us(fetched_at) / 3600000000) - hours_back) * 3600) AS window_start,
     count(*) AS n_requests, count(*) FILTER (status_code IS DISTINCT FROM 200) AS n_failed,
     count(*) FILTER (status_code = 429) AS n_throttled, n_failed / n_requests AS failure_rate,
     n_requests >= 10 AND 2 * n_failed > n_requests AS alert

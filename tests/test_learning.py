@@ -66,6 +66,12 @@ def test_rare_vectors_fill_the_segments_that_the_sample_missed(spark, n_distinct
     assert tuples(assigned.select("segment").distinct()) == [(n,) for n in range(n_segments)]
 
 
+def test_a_store_with_fewer_vectors_than_segments(spark):
+    vectors = pack_vectors(vector_frame(spark, clustered(4)))
+    assigned = learn_segments(vectors, 20).assign(vectors)
+    assert tuples(assigned, "segment", "distance") == [(n, 0) for n in range(4)]
+
+
 def test_segments_are_described_by_their_own_words(spark, tmp_path):
     trades = ["bread cakes", "steel pipes"]
     sites = [(f"https://www.{n}.test", trades[n % 2]) for n in range(30)]

@@ -100,6 +100,18 @@ def test_the_search_is_as_wide_as_the_data_needs(spark, out, noise, max_share):
     assert searched.mean() / len(matrix) <= max_share
 
 
+def test_queries_and_upserts_unlike_the_built_vectors_keep_their_recall(spark, out):
+    built, drifted = clustered(1600, 1, 80, 0.3), clustered(400, 2, noise=100)
+    index = VectorIndex(spark, out.path("index")).build(vector_frame(spark, built), "vector")
+    asked = clustered(50, 3, noise=100)
+    queries = vector_frame(spark, asked).selectExpr("int(id) AS query_id", "vector", "10 AS k")
+    for matrix in (built, np.concatenate([built, drifted])):
+        index.upsert(vector_frame(spark, matrix), "vector")
+        truth = (list(range(50)), asked), ([f"{n:06d}" for n in range(len(matrix))], matrix)
+        assert recall_of(rows(index.search(queries)), *truth, "query_id", "id") >= 0.9
+    assert len(drifted) <= index.layout().sizes[-1] < len(drifted) + len(built) / 10
+
+
 def test_upserts_move_remove_and_can_be_repeated(spark, out):
     matrix = clustered(40)
     index = VectorIndex(spark, out.path("index")).build(vector_frame(spark, matrix), "vector")
