@@ -20,14 +20,14 @@ TRAINING_ROWS_PER_CELL = 64
 ITERATIONS = 3
 
 
-def cell_count(n_vectors: int) -> int:
-    """How many cells suit a table of this size."""
-    return min(max(1, math.isqrt(n_vectors)), MAX_CELLS)
+def cell_count(n_vectors: int, per_root: int = 1) -> int:
+    """``per_root`` times √n cells, within bounds."""
+    return min(max(1, per_root * math.isqrt(n_vectors)), MAX_CELLS)
 
 
-def training_rows(vectors: DataFrame, n_vectors: int) -> DataFrame:
+def training_rows(vectors: DataFrame, n_vectors: int, n_cells: int) -> DataFrame:
     """Enough distinct vectors to learn the centres from. Copies would only pull them together."""
-    share = min(1.0, TRAINING_ROWS_PER_CELL * cell_count(n_vectors) / max(1, n_vectors))
+    share = min(1.0, TRAINING_ROWS_PER_CELL * n_cells / max(1, n_vectors))
     return vectors.select("vector").sample(share, seed=0).distinct()
 
 

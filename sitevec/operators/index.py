@@ -35,8 +35,11 @@ from sitevec.schemas import INT, LONG, STRING, VECTOR, record
 from sitevec.session import cached, concurrently
 from sitevec.sources.outputs import KeyedTable, Table
 
+# An index of n vectors has this many times √n cells. Finer cells are searched more narrowly.
+CELLS_PER_ROOT = 4
+
 # The share of true neighbours that the slack is set to reach, and the searches it is measured on.
-TARGET_RECALL = 0.98
+TARGET_RECALL = 0.97
 TRIAL_QUERIES = 200
 
 ENTRY = record(id=STRING, cell=INT, vector=BinaryType())
@@ -91,8 +94,9 @@ class VectorIndex:
                 self.entries.replace(vectors)
                 self._save_layout(Layout.around(np.empty((0, DIMS))))
                 return self
-            with cached(cells.training_rows(vectors, n_vectors)) as training:
-                layout = Layout.around(cells.learn_centres(training, cells.cell_count(n_vectors)))
+            n_cells = cells.cell_count(n_vectors, CELLS_PER_ROOT)
+            with cached(cells.training_rows(vectors, n_vectors, n_cells)) as training:
+                layout = Layout.around(cells.learn_centres(training, n_cells))
                 trials = cells.pick_rows(training, TRIAL_QUERIES, seed=2).toArrow()
             self.entries.replace(_by_cell(self._file(vectors, layout)))
         sizes, (slack, fit) = concurrently(
