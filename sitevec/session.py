@@ -19,6 +19,9 @@ from sitevec.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, every pass over a few cached rows takes a task per shuffle partition.
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 _ARCHIVE = "sitevec.zip"
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -71,7 +74,8 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the length of a block. Lost partitions are computed again."""
-    rows.persist()
+    with preferring(rows.sparkSession, _COALESCE_CACHED):
+        rows.persist()
     try:
         yield rows
     finally:
