@@ -19,17 +19,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table on all cores, for costly work on each row.
+    """An input table on all cores, for costly work on each row."""
+    return spread(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
+def spread(table: DataFrame, path: str) -> DataFrame:
+    """The table that was read from this Parquet path, on all cores.
 
     A row group is read by one task. So a modest table in few files is dealt out by its first
     column, and any other is left where it lies.
     """
-    table = read_table(spark, data_dir, name)
-    n_files, n_bytes = files.measure(spark, f"{data_dir}/{name}.parquet")
+    spark = table.sparkSession
+    n_files, n_bytes = files.measure(spark, path)
     tasks = min(cores(spark), n_bytes // MIN_TASK_BYTES + 1)
     if n_files >= tasks or n_bytes >= cores(spark) * ROW_GROUP_BYTES:
         return table
-    return table.repartition(tasks, TABLES[name].names[0])
+    return table.repartition(tasks, table.columns[0])
 
 
 def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
