@@ -26,10 +26,11 @@ class SuffixAutomaton:
                 while state != ROOT:
                     self.ends[state].append((number, end))
                     state = self.links[state]
-        self.wholes = [
-            [(number, end) for number, end in ends if end == len(sequences[number]) <= longest]
-            for ends, longest in zip(self.ends, self.longest)
-        ]
+        self.wholes: list[list[tuple[int, int]]] = [[] for _ in self.moves]
+        for state in sorted(range(1, len(self.moves)), key=self.longest.__getitem__):
+            size = self.longest[state]
+            own = [(n, end) for n, end in self.ends[state] if end == len(sequences[n]) == size]
+            self.wholes[state] = self.wholes[self.links[state]] + own
 
     def matching_statistics(self, words: Iterable[bytes]) -> Iterator[tuple[int, int, int]]:
         """``end, state, length`` of the longest known substring that ends with each known word."""
