@@ -1,4 +1,4 @@
-"""A SentencePiece model as a max-plus lattice, of which a task sees one chunk of text at a time.
+"""A SentencePiece model as a max-plus lattice, over which a task sweeps many chunks at once.
 
 A unigram model's encoding is the path of pieces with the greatest total score. A BPE model's is
 the only path on which every two neighbours, merged on their own, come out as themselves (Berglund
@@ -10,33 +10,32 @@ these pieces alike, from the little context that they share.
 """
 
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+# How a model writes a space.
 SPACE = "▁"
 
-# A worker remembers the ids of words up to this many bytes in all, and this many pairs of pieces.
-REMEMBERED_BYTES = 64 << 20
-ENTRY_BYTES = 160
-REMEMBERED_PAIRS = 1 << 17
+# One sweep takes distinct words of about this many bytes in all.
+SWEEP_BYTES = 1 << 19
 
 _PIECE = ModelProto.SentencePiece
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
+_WORD_START = re.compile("(?<=[^ ]) ")
 
-# A piece and the place where it ends. The empty piece stands for either end of a text.
-State = tuple[str, int]
-OPENING: State = ("", 0)
+# No character has this code, so no piece runs on from one text of a sweep into the next.
+_GAP = 0x110000
+_CODE_BITS = 21
 
-# For each place, and each piece that can end there: the best score, and the piece before it.
-Paths = list[dict[str, tuple[float, str]]]
+# The 64-bit golden ratio, an odd multiplier that spreads bits well.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Chunk(NamedTuple):
@@ -47,133 +46,226 @@ class Chunk(NamedTuple):
     after: str
 
 
+class State(NamedTuple):
+    """A piece and where it lies in a chunk with its context."""
+
+    piece: int
+    start: int
+    end: int
+
+
+class Sweep(NamedTuple):
+    """Texts laid end to end, and for each place the score and last piece of the best path there."""
+
+    codes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    score: np.ndarray
+    last: np.ndarray
+
+
 class Lattice:
-    """The pieces of a model, and the best paths that they form through a text."""
+    """The pieces of a model, and the best paths that they form through texts.
+
+    The beginnings of pieces are numbered on from the model's ids. The id of the unknown piece
+    stands for a character that is spelled in bytes, and for either end of a text.
+    """
 
     def __init__(self, model_bytes: bytes) -> None:
         model = ModelProto.FromString(model_bytes)
-        spec, kinds = model.trainer_spec, {piece.type for piece in model.pieces}
-        if spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or not spec.byte_fallback:
-            raise ValueError("only unigram and BPE models with byte fallback are supported")
-        if kinds & {_PIECE.USER_DEFINED, _PIECE.UNUSED} or spec.treat_whitespace_as_suffix:
-            raise ValueError("user-defined pieces, unused pieces and suffix spaces are unsupported")
-        self.normalize = SentencePieceProcessor(model_proto=model_bytes).normalize
+        if not _fits(model):
+            raise ValueError(
+                "only unigram and BPE models with byte fallback are supported, whose pieces are "
+                "all learned and stay inside words"
+            )
+        self._processor = SentencePieceProcessor(model_proto=model_bytes)
         self.adds_space = model.normalizer_spec.add_dummy_prefix
         self.surfaces = list(map(_surface, model.pieces))
-        self._ids = {piece.piece: number for number, piece in enumerate(model.pieces)}
-        self._scores = {p.piece: p.score for p in model.pieces if p.type == _PIECE.NORMAL}
-        self._stems = {piece[:end] for piece in self._scores for end in range(2, len(piece) + 1)}
-        self._unknown_score = min(self._scores.values()) - 10
-        self.longest = max(map(len, self._scores))
-        self._by_words = not any(map(_WORD_START.search, self._scores))
-        self._merging = spec.model_type == TrainerSpec.BPE
-        self._may_follow = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
-        self._word_ids = _WordIds(self)
-
-    def transfer(self, chunk: Chunk) -> np.ndarray:
-        """The best score from each state at the chunk's start to each at its end.
-
-        No piece crosses the start of a word, so all paths agree between the chunk's first and last
+        learned = [piece.type == _PIECE.NORMAL for piece in model.pieces]
+        pieces = [surface.decode() if ok else "" for surface, ok in zip(self.surfaces, learned)]
+        stems = {piece[:end] for piece in pieces for end in range(1, len(piece))}
+        self._texts = pieces + sorted(stems - set(pieces))
+        self._numbers = {text: number for number, text in enumerate(self._texts) if text}
+        self._scores = {text: piece.score for text, piece in zip(pieces, model.pieces) if text}
+        self._weights = np.array([self._scores.get(text, -np.inf) for text in self._texts])
+        self._lengths = np.array([len(text) or 1 for text in self._texts])
+        self._unknown = self._processor.unk_id()
+        self._weights[self._unknown] = min(self._scores.values()) - 10
+        self._byte_ids = np.array([self._processor[f"<0x{byte:02X}>"] for byte in range(256)])
+        self._merging = model.trainer_spec.model_type == TrainerSpec.BPE
+        self._extended, self._apart = _Memo(self._extend, 20), _Memo(self._stay_apart, 21)
+        self.longest = int(self._lengths.max())
+
+    def normalize(self, text: str) -> str:
+        """The text as the model sees it, but with plain spaces."""
+        return self._processor.normalize(text).replace(SPACE, " ")
+
+    def transfers(self, chunks: Sequence[Chunk]) -> list[np.ndarray]:
+        """For each chunk, the best score from every state at its start to every state at its end.
+
+        No piece crosses the start of a word, so all paths agree between a chunk's first and last
         such place. That stretch would add one constant to every entry, and is left out.
         """
-        text, entries, exits, words = self._survey(chunk)
-        if words is None:
-            sweeps = (self._sweep(text, entry) for entry in entries)
-            return np.array([[_arrival(paths, state)[0] for state in exits] for paths in sweeps])
-        head, tail = text[: words.start], self._sweep(text[words.stop :], OPENING)
-        inward = [_arrival(self._sweep(head, entry), ("", len(head)))[0] for entry in entries]
-        outward = [_arrival(tail, (piece, end - words.stop))[0] for piece, end in exits]
-        return np.add.outer(inward, outward)
-
-    def backtrace(self, chunk: Chunk, entry_state: int, exit_state: int) -> bytes:
-        """The ids of the best path after the entry piece, through the exit piece, as 32-bit ints."""
-        text, entries, exits, words = self._survey(chunk)
-        first, (piece, end) = entries[entry_state], exits[exit_state]
-        if words is None:
-            return self.trace(text, first, (piece, end))
-        head = self.trace(text[: words.start], first, ("", words.start))
-        middle = b"".join(map(self._word_ids.__getitem__, _WORD.findall(text[words])))
-        return head + middle + self.trace(text[words.stop :], OPENING, (piece, end - words.stop))
-
-    def trace(self, text: str, first: State, last: State) -> bytes:
-        """The same between any two states of a text."""
-        paths, ids = self._sweep(text, first), array("i")
-        piece, end = _arrival(paths, last)[1], last[1]
-        while end > first[1]:
-            names = [piece] if piece in self._scores else [f"<0x{b:02X}>" for b in piece.encode()]
-            ids.extend(self._ids[name] for name in reversed(names))
-            piece, end = paths[end][piece][1], end - len(piece)
-        return ids[::-1].tobytes()
-
-    def _survey(self, chunk: Chunk) -> tuple[str, list[State], list[State], slice | None]:
-        """The text, the states at both cuts, and the whole words between, if one starts there."""
-        text, start = "".join(chunk), len(chunk.before)
-        stop = start + len(chunk.body)
-        entries = self._states(text, start) if chunk.before else [OPENING]
-        exits = self._states(text, stop) if chunk.after else [("", stop)]
-        if not (first := self._by_words and _WORD_START.search(text, start, stop)):
-            return text, entries, exits, None
-        last = len(text[: text.rfind(SPACE, start, stop)].rstrip(SPACE))
-        return text, entries, exits, slice(first.start(), last)
+        surveys = [self._survey(chunk._replace(body=_without_words(chunk.body))) for chunk in chunks]
+        runs = [(text[entry.end :], entry.piece) for text, entries, _ in surveys for entry in entries]
+        swept, matrices = self._sweep(*zip(*runs)), []
+        starts = iter(swept.starts)
+        for _, entries, exits in surveys:
+            pieces, begins, _ = np.array(exits).T
+            rows = []
+            for entry, start in zip(entries, starts):
+                reached = self._step(swept, start + np.maximum(begins - entry.end, 0), pieces)
+                rows.append(np.where(begins < entry.end, -np.inf, reached))
+            matrices.append(np.array(rows))
+        return matrices
+
+    def between(self, chunk: Chunk, entry_state: int, exit_state: int) -> str:
+        """The text that a chunk encodes: after its entry piece, through its exit piece."""
+        text, entries, exits = self._survey(chunk)
+        return text[entries[entry_state].end : exits[exit_state].end]
+
+    def backtrace(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of the best path through each normalised text. Equal words are traced once."""
+        words, first_words = _split_words(texts)
+        encoded = words.dictionary_encode()
+        distinct, sizes = encoded.dictionary, pc.binary_length(encoded.dictionary).to_numpy()
+        cuts = [0, *np.flatnonzero(np.diff(sizes.cumsum() // SWEEP_BYTES)) + 1, len(distinct)]
+        parts = (distinct[start:end].to_numpy(False).tolist() for start, end in pairwise(cuts))
+        ids = pa.concat_arrays(map(self._trace, parts)).take(encoded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+
+    def _trace(self, texts: list[str]) -> pa.ListArray:
+        swept = self._sweep(texts, self._unknown)
+        ends_piece, places, starts = np.zeros(len(swept.codes), bool), swept.ends, swept.starts
+        while (unfinished := places > starts).any():
+            places, starts = places[unfinished], starts[unfinished]
+            ends_piece[places] = True
+            places = places - self._lengths[swept.last[places]]
+        places = np.flatnonzero(ends_piece)
+        pieces, counts = swept.last[places], np.ones(len(places), int)
+        spelled = [chr(code).encode() for code in swept.codes[places[pieces == self._unknown] - 1]]
+        counts[pieces == self._unknown] = list(map(len, spelled))
+        ids = np.repeat(pieces, counts)
+        ids[ids == self._unknown] = self._byte_ids[list(b"".join(spelled))]
+        firsts = np.searchsorted(places, np.append(swept.starts, len(swept.codes)))
+        return pa.ListArray.from_arrays(np.append(0, counts.cumsum())[firsts], ids)
+
+    def _sweep(self, texts: Sequence[str], entry_pieces: Sequence[int] | int) -> Sweep:
+        """Go through all texts side by side, trying every piece that starts at each place."""
+        lengths = np.fromiter(map(len, texts), int, len(texts))
+        ends = np.cumsum(lengths + 1) - 1
+        codes = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.int32).copy()
+        swept = Sweep(codes, ends - lengths, ends, np.full(len(codes), -np.inf), np.zeros_like(codes))
+        codes[ends], swept.score[swept.starts], swept.last[swept.starts] = _GAP, 0, entry_pieces
+        front = swept.starts
+        while len(front := front[codes[front] != _GAP]):
+            places, stems, size = front, np.full(len(front), self._unknown), 0
+            while len(places):
+                stems, size = self._extended(stems, codes[places + size]), size + 1
+                known = stems != self._unknown
+                whole = (known | (size == 1)) & (self._weights[stems] > -np.inf)
+                origins, pieces = places[whole], stems[whole]
+                scores = self._step(swept, origins, pieces)
+                better = np.flatnonzero(scores > swept.score[origins + size])
+                targets = origins[better] + size
+                swept.score[targets], swept.last[targets] = scores[better], pieces[better]
+                places, stems = places[known], stems[known]
+            front = front + 1
+        return swept
+
+    def _step(self, swept: Sweep, places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """The scores of the best paths to some places, each continued by a piece."""
+        scores = swept.score[places] + self._weights[pieces]
+        if self._merging:
+            return np.where(self._apart(swept.last[places], pieces), scores, -np.inf)
+        return scores
+
+    def _survey(self, chunk: Chunk) -> tuple[str, list[State], list[State]]:
+        """A chunk's text with its context, and the states at both of its cuts."""
+        text, stop = "".join(chunk), len(chunk.before) + len(chunk.body)
+        return text, self._states(text, len(chunk.before)), self._states(text, stop)
 
     def _states(self, text: str, cut: int) -> list[State]:
-        starts = range(max(0, cut - self.longest), cut)
-        pieces = ((piece, at + len(piece)) for at in starts for piece in self._pieces_at(text, at))
-        return [(piece, end) for piece, end in pieces if end >= cut]
-
-    def _pieces_at(self, text: str, start: int) -> Iterator[str]:
-        yield text[start]
-        for end in range(start + 2, len(text) + 1):
-            if (piece := text[start:end]) not in self._stems:
-                return
-            if piece in self._scores:
-                yield piece
-
-    def _sweep(self, text: str, first: State) -> Paths:
-        paths: Paths = [{} for _ in range(len(text) + 1)]
-        paths[first[1]][first[0]] = 0.0, ""
-        for start in range(first[1], len(text)):
-            for piece in self._pieces_at(text, start) if paths[start] else ():
-                ending = paths[start + len(piece)]
-                for last, (score, _) in paths[start].items():
-                    if not self._merging or self._may_follow(last, piece):
-                        total = score + self._scores.get(piece, self._unknown_score)
-                        if piece not in ending or total > ending[piece][0]:
-                            ending[piece] = total, last
-        return paths
-
-    def _stay_apart(self, left: str, right: str) -> bool:
+        if cut in (0, len(text)):
+            return [State(self._unknown, cut, cut)]
+        return [
+            State(self._numbers[text[start:end]], start, end)
+            for start in range(max(0, cut - self.longest), cut)
+            for end in range(cut, min(start + self.longest, len(text)) + 1)
+            if text[start:end] in self._scores
+        ] or [State(self._unknown, cut - 1, cut)]
+
+    def _extend(self, stem: int, code: int) -> int:
+        """The number of a stem with one more character, or the unknown id if there is none."""
+        longer = self._texts[stem] + chr(code) if code != _GAP else ""
+        return self._numbers.get(longer, self._unknown)
+
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the characters of two pieces, best pair first, ends in just these two."""
-        parts = list(left + right)
+        wanted = list(filter(None, (self._texts[left], self._texts[right])))
+        parts = list("".join(wanted))
         while len(parts) > 1:
             scores = [self._scores.get(one + other, -np.inf) for one, other in pairwise(parts)]
             if (best := max(scores)) == -np.inf:
                 break
             place = scores.index(best)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([left, right] if left else [right])
-
-
-class _WordIds(dict):
-    """The ids of the words traced lately, so that a frequent word is traced only once."""
-
-    def __init__(self, lattice: Lattice) -> None:
-        self._lattice, self._bytes = lattice, 0
-
-    def __missing__(self, word: str) -> bytes:
-        if self._bytes > REMEMBERED_BYTES:
-            self.clear()
-            self._bytes = 0
-        ids = self[word] = self._lattice.trace(word, OPENING, ("", len(word)))
-        self._bytes += ENTRY_BYTES + 2 * len(word) + len(ids)
-        return ids
-
-
-def _arrival(paths: Paths, state: State) -> tuple[float, str]:
-    """The score and the last piece of the best path into a state."""
-    piece, end = state
-    ways = ((score, last) for last, (score, _) in paths[end].items() if piece in ("", last))
-    return max(ways, key=lambda way: way[0], default=(-np.inf, ""))
+        return parts == wanted
+
+
+class _Memo:
+    """A function of two small numbers, applied to arrays through a hash table of fixed size."""
+
+    def __init__(self, function: Callable[[int, int], int], bits: int) -> None:
+        self._function, self._shift, self._filled = function, 64 - bits, 0
+        self._keys, self._values = np.full(1 << bits, -1), np.zeros(1 << bits, np.int32)
+
+    def __call__(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        if self._filled + len(firsts) > 0.7 * len(self._keys):
+            self._keys[:], self._filled = -1, 0
+        keys = firsts.astype(np.int64) << _CODE_BITS | seconds
+        slots = (keys.view(np.uint64) * _MIXER >> self._shift).view(np.int64)
+        pending = np.flatnonzero(self._keys[slots] != keys)
+        while len(pending):
+            new = pending[self._keys[slots[pending]] < 0]
+            for slot, key in dict(zip(slots[new].tolist(), keys[new].tolist())).items():
+                self._values[slot] = self._function(*divmod(key, 1 << _CODE_BITS))
+                self._keys[slot], self._filled = key, self._filled + 1
+            pending = pending[self._keys[slots[pending]] != keys[pending]]
+            slots[pending] = (slots[pending] + 1) % len(self._keys)
+        return self._values[slots]
+
+
+def _split_words(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """All words with their leading spaces, and the number of each text's first and of one more."""
+    contents = [text.encode() for text in texts]
+    bounds = np.cumsum([0, *map(len, contents)])
+    data = np.frombuffer(b"".join(contents), np.uint8)
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+    opens[bounds] = True
+    offsets = np.flatnonzero(opens)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+    return words, np.searchsorted(offsets, bounds)
+
+
+def _without_words(body: str) -> str:
+    """The text without what lies between the first and the last start of a word."""
+    if not (first := _WORD_START.search(body)):
+        return body
+    return body[: first.start()] + body[len(body.rpartition(" ")[0].rstrip(" ")) :]
+
+
+def _fits(model: ModelProto) -> bool:
+    learned = {piece.piece for piece in model.pieces if piece.type == _PIECE.NORMAL}
+    return (
+        model.trainer_spec.model_type in (TrainerSpec.UNIGRAM, TrainerSpec.BPE)
+        and model.trainer_spec.byte_fallback
+        and not any(piece.type in (_PIECE.USER_DEFINED, _PIECE.UNUSED) for piece in model.pieces)
+        and not any(SPACE in piece.lstrip(SPACE) for piece in learned)
+        and learned.issuperset("".join(learned))
+    )
 
 
 def _surface(piece: ModelProto.SentencePiece) -> bytes:

@@ -11,7 +11,7 @@ import math
 import os
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, starmap
 from pathlib import Path
 from typing import Self
 
@@ -31,6 +31,10 @@ from sitevec.session import materialize
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+# A task backtraces chunks of this many characters at a time, or whole texts of at most four times
+# as many. The more it takes, the more of their words repeat.
+BATCH_CHARS = 1 << 23
+
 IDS = "array<int>"
 MATRIX = "array<array<double>>"
 
@@ -79,12 +83,13 @@ def encode(
 
     def backtrace_whole(texts: pa.Array) -> pa.Array:
         lattice = model.lattice
-        chunks = (Chunk("", lattice.normalize(each.decode()), "") for each in utf8_values(texts))
-        return _id_lists([lattice.backtrace(chunk, 0, 0) for chunk in chunks], texts.is_null())
+        ids = lattice.backtrace([lattice.normalize(each.decode()) for each in utf8_values(texts)])
+        return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
-    whole = with_batch_column(rows.where(~is_giant), "ids", IDS, backtrace_whole, "text", 256)
+    at_once = max(1, BATCH_CHARS // chunk_chars)
+    whole = with_batch_column(rows.where(~is_giant), "ids", IDS, backtrace_whole, "text", 4 * at_once)
     giants = rows.where(is_giant).withColumn("digest", text_digest(F.col("text")))
-    scanned = _encode_chunks(_cut(giants, model, chunk_chars), model, fan_in)
+    scanned = _encode_chunks(_cut(giants, model, chunk_chars), model, fan_in, at_once)
     owners = giants.select("row", "digest", F.monotonically_increasing_id().alias("number"))
     rejoined = lookup(materialize(owners, "giants"), scanned, ["digest"], "number")
     encoded = whole.select("row", "ids").union(rejoined.select("row", "ids"))
@@ -138,23 +143,23 @@ def _cut(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
     return materialize(map_batches(giants.select("digest", "text"), cut, schema).distinct(), "chunks")
 
 
-def _encode_chunks(chunks: DataFrame, model: PieceModel, fan_in: int) -> DataFrame:
+def _encode_chunks(chunks: DataFrame, model: PieceModel, fan_in: int, at_once: int) -> DataFrame:
     """``digest, ids`` of every text that the chunks make up."""
 
     def transfer(batch: pa.Array) -> pa.Array:
-        return _matrices([model.lattice.transfer(Chunk(**chunk)) for chunk in batch.to_pylist()])
+        return _matrices(model.lattice.transfers([Chunk(**chunk) for chunk in batch.to_pylist()]))
 
     def backtrace(batch: pa.Array) -> pa.Array:
         steps = ((Chunk(**row["chunk"]), row["entry"], row["exit"]) for row in batch.to_pylist())
-        return _id_lists([model.lattice.backtrace(*step) for step in steps])
+        return model.lattice.backtrace(list(starmap(model.lattice.between, steps)))
 
     chunk = F.struct(*Chunk._fields).alias("chunk")
-    leaves = with_batch_column(chunks, "matrix", MATRIX, transfer, chunk, 64)
+    leaves = with_batch_column(chunks, "matrix", MATRIX, transfer, chunk, 16)
     leaves = materialize(leaves.select("digest", "node", "matrix"), "matrices")
     states = _scan(leaves, (leaves.agg(F.max("node")).first()[0] or 0) + 1, fan_in)
     between = F.struct(chunk, "entry", "exit")
     traced = with_batch_column(
-        chunks.join(states, ["digest", "node"]), "ids", IDS, backtrace, between, 64
+        chunks.join(states, ["digest", "node"]), "ids", IDS, backtrace, between, at_once
     )
     in_order = F.sort_array(F.collect_list(F.struct("node", "ids")))["ids"]
     return traced.groupBy("digest").agg(F.flatten(in_order).alias("ids"))
@@ -210,9 +215,3 @@ def _routes(parents: pa.Array) -> pa.Array:
 
 def _matrices(matrices: list[np.ndarray]) -> pa.Array:
     return pa.array([matrix.tolist() for matrix in matrices], pa.list_(pa.list_(pa.float64())))
-
-
-def _id_lists(packed: list[bytes], nulls: pa.Array | None = None) -> pa.Array:
-    ids = np.frombuffer(b"".join(packed), np.int32)
-    offsets = [0, *accumulate(len(each) // ids.itemsize for each in packed)]
-    return pa.ListArray.from_arrays(offsets, ids, mask=nulls)
