@@ -40,6 +40,9 @@ WORD_MARKS = (2, 8, 16, 32, 64, 256, 4096)
 
 N_FEATURES = len(BYTE_KINDS) + len(WORD_MARKS) + 5
 
+# Labels give this many pairs for each example of the rarer one.
+PAIRS_PER_EXAMPLE = 16
+
 # Strengths are counted in steps of this size. Further out than the limit, all count as one.
 STRENGTH_STEP = 1 / 64
 STRENGTH_LIMIT = 512
@@ -86,32 +89,30 @@ class Ranker:
         """Learn from a sample of at most ``max_pairs`` rows of ``better, worse``, both features."""
         known = pairs.select("better", "worse").dropna()
         sample = known.orderBy(F.xxhash64("better", "worse")).limit(max_pairs).toArrow()
-        return cls.fit(_matrix(sample["better"]) - _matrix(sample["worse"]))
+        return cls.fit(_matrix(sample["better"]), _matrix(sample["worse"]))
 
     @classmethod
-    def from_labels(
-        cls, docs: DataFrame, max_examples: int = 20_000, n_pairs: int = 200_000, seed: int = 0
-    ) -> Self:
+    def from_labels(cls, docs: DataFrame, max_examples: int = 20_000, seed: int = 0) -> Self:
         """Learn from rows of ``features, label``, where label 1 is preferred to label 0.
 
-        ``n_pairs`` random pairs are drawn from a sample of at most ``max_examples`` of each label.
+        Random pairs are drawn from a sample of at most ``max_examples`` of each label.
         """
         shuffled = [
             docs.where(F.col("label") == label).select("features").orderBy(F.xxhash64("features"))
             for label in (1, 0)
         ]
         good, bad = (_matrix(side.limit(max_examples).toArrow()["features"]) for side in shuffled)
-        random, n_pairs = np.random.default_rng(seed), n_pairs if len(good) and len(bad) else 0
-        return cls.fit(random.choice(good, n_pairs) - random.choice(bad, n_pairs))
+        random, n_pairs = np.random.default_rng(seed), PAIRS_PER_EXAMPLE * min(len(good), len(bad))
+        return cls.fit(random.choice(good, n_pairs), random.choice(bad, n_pairs))
 
     @classmethod
-    def fit(cls, differences: np.ndarray, penalty: float = 1e-4) -> Self:
+    def fit(cls, better: np.ndarray, worse: np.ndarray, penalty: float = 1e-4) -> Self:
         """Minimise the logistic loss of better minus worse features, by damped Newton steps."""
         weights = np.zeros(N_FEATURES)
-        if not len(differences):
+        if not len(better):
             return cls(tuple(weights.tolist()))
-        spread = np.maximum(np.sqrt(np.square(differences).mean(axis=0)), 0.01)
-        scaled = differences / spread
+        spread = np.maximum(np.concatenate([better, worse]).std(axis=0), 0.01)
+        scaled = (better - worse) / spread
 
         def loss(trial: np.ndarray) -> float:
             return np.logaddexp(0, -(scaled @ trial)).mean() + penalty / 2 * trial @ trial
@@ -140,8 +141,8 @@ def quantile_threshold(docs: DataFrame, ranker: Ranker, reject_share: float | No
     """The strength below which ``reject_share`` of all rows of ``features`` lie, as ties allow.
 
     Without a share, it is estimated from a column ``label``, which may be null: at each strength,
-    documents are taken to be bad as often as the labelled ones nearest to it. With no labels or no
-    documents, nothing is rejected. Only a histogram of bounded size leaves the cluster.
+    documents are taken to be bad as often as the labelled ones nearest to it. Unless both labels
+    occur, nothing is rejected. Only a histogram of bounded size leaves the cluster.
     """
     strength = ranker.strength(F.col("features"))
     bounded = F.least(F.greatest(strength, F.lit(-STRENGTH_LIMIT)), F.lit(STRENGTH_LIMIT))
@@ -152,7 +153,8 @@ def quantile_threshold(docs: DataFrame, ranker: Ranker, reject_share: float | No
     steps, counts, bad, labelled = np.array(sorted(histogram.collect()) or [(0, 0, 0, 0)]).T
     if reject_share is not None:
         rejected = reject_share * counts.sum()
-    elif (known := labelled > 0).any():
+    elif 0 < bad.sum() < labelled.sum():
+        known = labelled > 0
         rejected = counts @ np.interp(steps, steps[known], bad[known] / labelled[known])
     else:
         rejected = 0
