@@ -32,11 +32,15 @@ def _named(columns: dict[str, Column]) -> list[Column]:
 
 
 def with_fields(
-    rows: DataFrame, fields: StructType, function: Callable[[pa.Array], pa.Array], source: Column
+    rows: DataFrame,
+    fields: StructType,
+    function: Callable[[pa.Array], pa.Array],
+    source: Column,
+    chunk_rows: int = 1024,
 ) -> DataFrame:
     """Add the fields of a computed struct as columns, without a working column of another name."""
     first = fields.names[0]
-    computed = with_batch_column(rows, first, fields, function, source)
+    computed = with_batch_column(rows, first, fields, function, source, chunk_rows)
     return computed.withColumns({name: F.col(first)[name] for name in fields.names})
 
 

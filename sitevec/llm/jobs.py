@@ -50,14 +50,9 @@ def encode_documents(spark: SparkSession, data_dir: str, model: str | None = Non
 
 
 def encode_and_check(docs: DataFrame, model: pieces.PieceModel) -> DataFrame:
-    """The documents with ``token_ids, n_tokens, round_trip`` in place of their text."""
-    digest = F.sha2("text", 256)
-    decoded = pieces.decode(pieces.encode(docs.withColumn("round_trip", digest), model), model)
-    checks = {
-        "n_tokens": F.array_size("token_ids").cast("bigint"),
-        "round_trip": digest.eqNullSafe(F.col("round_trip")),
-    }
-    return decoded.withColumns(checks).drop("text")
+    """The documents with ``token_ids, round_trip, n_tokens`` in place of their text."""
+    encoded = pieces.encode(docs, model, check=True)
+    return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("bigint"))
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -123,7 +118,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's component and links at a Jaccard similarity of 0.9 on three-word shingles."""
+    """Every document's component and links at a Jaccard similarity of 0.9 on word triples."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return jaccard.jaccard_join(docs, words=3, threshold=0.9)
 

@@ -80,9 +80,12 @@ class Lattice:
             )
         self._processor = SentencePieceProcessor(model_proto=model_bytes)
         self.adds_space = model.normalizer_spec.add_dummy_prefix
-        self.surfaces = list(map(_surface, model.pieces))
+        self.id_type = np.min_scalar_type(len(model.pieces))
+        surfaces = list(map(_surface, model.pieces))
+        # What each id spells, and last what any other id does.
+        self.surfaces = pa.array([*surfaces, b""])
         learned = [piece.type == _PIECE.NORMAL for piece in model.pieces]
-        pieces = [surface.decode() if ok else "" for surface, ok in zip(self.surfaces, learned)]
+        pieces = [surface.decode() if ok else "" for surface, ok in zip(surfaces, learned)]
         stems = {piece[:end] for piece in pieces for end in range(1, len(piece))}
         self._texts = pieces + sorted(stems - set(pieces))
         self._numbers = {text: number for number, text in enumerate(self._texts) if text}
@@ -106,8 +109,9 @@ class Lattice:
         No piece crosses the start of a word, so all paths agree between a chunk's first and last
         such place. That stretch would add one constant to every entry, and is left out.
         """
-        surveys = [self._survey(chunk._replace(body=_without_words(chunk.body))) for chunk in chunks]
-        runs = [(text[entry.end :], entry.piece) for text, entries, _ in surveys for entry in entries]
+        shortened = (chunk._replace(body=_without_words(chunk.body)) for chunk in chunks)
+        surveys = list(map(self._survey, shortened))
+        runs = [(text[end:], piece) for text, entries, _ in surveys for piece, _, end in entries]
         swept, matrices = self._sweep(*zip(*runs)), []
         starts = iter(swept.starts)
         for _, entries, exits in surveys:
@@ -155,7 +159,8 @@ class Lattice:
         lengths = np.fromiter(map(len, texts), int, len(texts))
         ends = np.cumsum(lengths + 1) - 1
         codes = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.int32).copy()
-        swept = Sweep(codes, ends - lengths, ends, np.full(len(codes), -np.inf), np.zeros_like(codes))
+        unreached = np.full(len(codes), -np.inf)
+        swept = Sweep(codes, ends - lengths, ends, unreached, np.zeros_like(codes))
         codes[ends], swept.score[swept.starts], swept.last[swept.starts] = _GAP, 0, entry_pieces
         front = swept.starts
         while len(front := front[codes[front] != _GAP]):

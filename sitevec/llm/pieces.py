@@ -9,8 +9,10 @@ has just one state at either end, so it is backtraced at once, where it lies.
 
 import math
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from hashlib import sha256
 from itertools import accumulate, starmap
 from pathlib import Path
 from typing import Self
@@ -21,22 +23,24 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
-from sitevec.llm.frames import MAX_BROADCAST_BYTES, text_digest, unwrap
+from sitevec.llm.frames import MAX_BROADCAST_BYTES, text_digest, unwrap, with_fields
 from sitevec.llm.piece_lattice import Chunk, Lattice, load_lattice
 from sitevec.llm.texts import utf8_values
 from sitevec.operators.batches import Batches, map_batches, with_batch_column
 from sitevec.operators.skew import lookup
+from sitevec.schemas import INT, record
 from sitevec.session import materialize
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # A task backtraces chunks of this many characters at a time, or whole texts of at most four times
 # as many. The more it takes, the more of their words repeat.
-BATCH_CHARS = 1 << 23
+BATCH_CHARS = 1 << 22
 
-IDS = "array<int>"
 MATRIX = "array<array<double>>"
+ENCODED = record(token_ids=ArrayType(INT), round_trip=BooleanType())
 
 
 @dataclass(frozen=True)
@@ -66,6 +70,7 @@ def encode(
     text: str = "text",
     chunk_chars: int = 16_384,
     fan_in: int = 64,
+    check: bool = False,
 ) -> DataFrame:
     """The documents with ``token_ids`` in place of their text. No start or end id is added.
 
@@ -73,6 +78,9 @@ def encode(
     a unigram model score the same may another of them be taken. A null text gives null, and an
     empty one no ids. Every row is returned, repeated ones too, but copies of a giant text are
     encoded once. A node of the scan combines ``fan_in`` matrices.
+
+    With ``check``, the ids are decoded in the same pass, and ``round_trip`` tells whether that
+    gives exactly the text.
     """
     if chunk_chars < model.lattice.longest or fan_in < 2:
         raise ValueError("a chunk must hold the longest piece, and a node two matrices")
@@ -81,19 +89,34 @@ def encode(
     rows = docs.select(others.alias("row"), F.col(text).alias("text"))
     is_giant = F.coalesce(F.octet_length("text"), F.lit(0)) > chunk_chars
 
+    def checked(ids: pa.Array, digests: Iterable[bytes]) -> pa.Array:
+        agree = [None] * len(ids)
+        if check:
+            hashes = (sha256(each).digest() for each in utf8_values(_spell(ids, model.lattice)))
+            agree = list(map(bytes.startswith, hashes, digests))
+        return pa.StructArray.from_arrays([ids, pa.array(agree, pa.bool_())], ENCODED.names)
+
     def backtrace_whole(texts: pa.Array) -> pa.Array:
         lattice = model.lattice
         ids = lattice.backtrace([lattice.normalize(each.decode()) for each in utf8_values(texts)])
-        return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+        ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+        return checked(ids, (sha256(each).digest() for each in utf8_values(texts)))
+
+    def unpack(giants: pa.StructArray) -> pa.Array:
+        digests, parts = giants.flatten()
+        joined = utf8_values(pc.binary_join(parts, b""))
+        ids = [np.frombuffer(packed, model.lattice.id_type).astype(np.int32) for packed in joined]
+        return checked(pa.array(ids, pa.list_(pa.int32())), digests.to_pylist())
 
     at_once = max(1, BATCH_CHARS // chunk_chars)
-    whole = with_batch_column(rows.where(~is_giant), "ids", IDS, backtrace_whole, "text", 4 * at_once)
+    whole = with_fields(rows.where(~is_giant), ENCODED, backtrace_whole, F.col("text"), 4 * at_once)
     giants = rows.where(is_giant).withColumn("digest", text_digest(F.col("text")))
     scanned = _encode_chunks(_cut(giants, model, chunk_chars), model, fan_in, at_once)
     owners = giants.select("row", "digest", F.monotonically_increasing_id().alias("number"))
-    rejoined = lookup(materialize(owners, "giants"), scanned, ["digest"], "number")
-    encoded = whole.select("row", "ids").union(rejoined.select("row", "ids"))
-    return unwrap(encoded, token_ids=F.col("ids"))
+    owned = lookup(materialize(owners, "giants"), scanned, ["digest"], "number")
+    rejoined = with_fields(owned, ENCODED, unpack, F.struct("digest", "parts"), 16)
+    outputs = {name: F.col(name) for name in ENCODED.names[: 1 + check]}
+    return unwrap(whole, **outputs).union(unwrap(rejoined, **outputs))
 
 
 def decode(
@@ -105,19 +128,20 @@ def decode(
     null, and no ids the empty text. Control ids, null ids and ids that the model lacks spell
     nothing, and bytes that are not UTF-8 become U+FFFD.
     """
+    return with_batch_column(
+        docs, text, "string", lambda ids: _spell(ids, model.lattice), token_ids, 256
+    )
 
-    def spell(lists: pa.Array) -> pa.Array:
-        lattice, ids = model.lattice, lists.flatten()
-        unused = len(lattice.surfaces)
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, unused)).fill_null(False)
-        pieces = pa.array([*lattice.surfaces, b""]).take(pc.if_else(known, ids, unused))
-        offsets = np.cumulative_sum(lists.value_lengths().fill_null(0), include_initial=True)
-        joined = utf8_values(pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b""))
-        added = b" " * lattice.adds_space
-        texts = [each.removeprefix(added).decode(errors="replace") for each in joined]
-        return pa.array(texts, pa.string(), mask=lists.is_null())
 
-    return with_batch_column(docs, text, "string", spell, token_ids, 256)
+def _spell(lists: pa.Array, lattice: Lattice) -> pa.Array:
+    ids, unused = lists.flatten(), len(lattice.surfaces) - 1
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, unused)).fill_null(False)
+    pieces = lattice.surfaces.take(pc.if_else(known, ids, pa.scalar(unused, ids.type)))
+    offsets = np.cumulative_sum(lists.value_lengths().fill_null(0), include_initial=True)
+    joined = utf8_values(pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b""))
+    added = b" " * lattice.adds_space
+    texts = [each.removeprefix(added).decode(errors="replace") for each in joined]
+    return pa.array(texts, pa.string(), mask=lists.is_null())
 
 
 def _cut(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
@@ -129,40 +153,44 @@ def _cut(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
             for digest, content in zip(batch["digest"], utf8_values(batch["text"])):
                 text, reach = lattice.normalize(content.decode()), lattice.longest
                 starts = range(0, max(len(text), 1), chunk_chars)
+                ends = [start + chunk_chars for start in starts]
                 yield pa.record_batch(
                     {
                         "digest": pa.repeat(digest, len(starts)),
                         "node": np.arange(len(starts)),
-                        "before": [text[max(0, at - reach) : at] for at in starts],
-                        "body": [text[at : at + chunk_chars] for at in starts],
-                        "after": [text[at + chunk_chars : at + chunk_chars + reach] for at in starts],
+                        "before": [text[max(0, start - reach) : start] for start in starts],
+                        "body": [text[start:end] for start, end in zip(starts, ends)],
+                        "after": [text[end : end + reach] for end in ends],
                     }
                 )
 
     schema = "digest binary, node bigint, before string, body string, after string"
-    return materialize(map_batches(giants.select("digest", "text"), cut, schema).distinct(), "chunks")
+    chunks = map_batches(giants.select("digest", "text"), cut, schema)
+    return materialize(chunks.distinct(), "chunks")
 
 
 def _encode_chunks(chunks: DataFrame, model: PieceModel, fan_in: int, at_once: int) -> DataFrame:
-    """``digest, ids`` of every text that the chunks make up."""
+    """``digest, parts`` of every text: the ids of each of its chunks, packed into bytes."""
 
     def transfer(batch: pa.Array) -> pa.Array:
         return _matrices(model.lattice.transfers([Chunk(**chunk) for chunk in batch.to_pylist()]))
 
     def backtrace(batch: pa.Array) -> pa.Array:
         steps = ((Chunk(**row["chunk"]), row["entry"], row["exit"]) for row in batch.to_pylist())
-        return model.lattice.backtrace(list(starmap(model.lattice.between, steps)))
+        lists = model.lattice.backtrace(list(starmap(model.lattice.between, steps)))
+        packed = (ids.values.to_numpy().astype(model.lattice.id_type).tobytes() for ids in lists)
+        return pa.array(packed, pa.binary())
 
     chunk = F.struct(*Chunk._fields).alias("chunk")
-    leaves = with_batch_column(chunks, "matrix", MATRIX, transfer, chunk, 16)
+    leaves = with_batch_column(chunks, "matrix", MATRIX, transfer, chunk, 64)
     leaves = materialize(leaves.select("digest", "node", "matrix"), "matrices")
     states = _scan(leaves, (leaves.agg(F.max("node")).first()[0] or 0) + 1, fan_in)
     between = F.struct(chunk, "entry", "exit")
     traced = with_batch_column(
-        chunks.join(states, ["digest", "node"]), "ids", IDS, backtrace, between, at_once
+        chunks.join(states, ["digest", "node"]), "ids", "binary", backtrace, between, at_once
     )
     in_order = F.sort_array(F.collect_list(F.struct("node", "ids")))["ids"]
-    return traced.groupBy("digest").agg(F.flatten(in_order).alias("ids"))
+    return traced.groupBy("digest").agg(in_order.alias("parts"))
 
 
 def _scan(nodes: DataFrame, width: int, fan_in: int) -> DataFrame:
@@ -179,9 +207,10 @@ def _scan(nodes: DataFrame, width: int, fan_in: int) -> DataFrame:
         parents = materialize(
             with_batch_column(parents, "matrix", MATRIX, _products, "children", 16), "matrices"
         )
-        parents = parents.join(_scan(parents, math.ceil(width / fan_in), fan_in), ["digest", "node"])
+        above = _scan(parents, math.ceil(width / fan_in), fan_in)
+        parents = parents.join(above, ["digest", "node"])
     around = F.struct("children", "entry", "exit")
-    routed = with_batch_column(parents, "states", IDS, _routes, around, 16)
+    routed = with_batch_column(parents, "states", "array<int>", _routes, around, 16)
     child = F.explode(F.sequence(F.lit(0), F.size("states") - 2)).alias("child")
     return routed.select("digest", "node", "states", child).select(
         "digest",
