@@ -26,7 +26,9 @@ Parser = Callable[[BinaryIO], Iterator[dict]]
 
 def archive_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``path, content`` of the matching files under a folder. Spark refuses a file over 2 GB."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter=pattern
+    )
     return reader.load(folder).select("path", "content")
 
 

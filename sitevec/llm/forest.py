@@ -211,7 +211,9 @@ def _visits_for_recall(forest: Forest, rows: DataFrame, k: int, recall: float) -
     scanned = map_batches(rows, brute_force, f"{HITS.toDDL()}, leaves array<bigint>")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     missing = scanned.withColumn("rank", rank).where(F.col("rank") <= k).collect()
-    walks = dict(zip(asked["query_id"].to_pylist(), map(forest.walk, forest.units(asked["vector"]))))
+    walks = dict(
+        zip(asked["query_id"].to_pylist(), map(forest.walk, forest.units(asked["vector"])))
+    )
     allowed, visits, step = (1 - recall) * len(missing), 0, MIN_LEAVES_PER_TREE * len(forest.cuts)
     while not visits or len(missing) > max(allowed, 0):
         reached = {query: set(islice(walk, step)) for query, walk in walks.items()}

@@ -233,4 +233,5 @@ def _summarise(tile: pa.Table, verified: Iterator[tuple[int, np.ndarray]]) -> pa
         if (root[partners] != root[member]).any():
             root[np.isin(root, root[partners])] = root[member]
     digests = tile["digest"]
-    return pa.table({"digest": digests, "root": digests.take(root), "links": links}).filter(links > 0)
+    summary = pa.table({"digest": digests, "root": digests.take(root), "links": links})
+    return summary.filter(links > 0)

@@ -133,7 +133,9 @@ def _chain(matches: list[Span], max_gap: int) -> Iterator[Span]:
         chains[:] = [chain for chain in chains if match.start - chain.end <= max_gap]
         best = match
         for chain in chains:
-            gain = min(match.matched, match.end - chain.end, match.template_end - chain.template_end)
+            gain = min(
+                match.matched, match.end - chain.end, match.template_end - chain.template_end
+            )
             follows = gain > 0 and match.template_start - chain.template_end <= max_gap
             if follows and chain.matched + gain > best.matched:
                 best = chain._replace(

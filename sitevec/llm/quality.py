@@ -63,7 +63,9 @@ def _features(texts: pa.Array) -> np.ndarray:
         for stretch in stretches(text):
             words, lines = stretch.split(), stretch.splitlines()
             by_byte[row] += np.bincount(np.frombuffer(stretch, np.uint8), minlength=256)
-            tallies[row] += list(map(len, (words, set(words), lines, set(lines), compress(stretch))))
+            tallies[row] += list(
+                map(len, (words, set(words), lines, set(lines), compress(stretch)))
+            )
     size, (n_words, distinct_words, n_lines, distinct_lines, packed) = by_byte.sum(1), tallies.T
     by_kind = [by_byte[:, list(kind)].sum(axis=1) for kind in BYTE_KINDS]
     return np.column_stack(

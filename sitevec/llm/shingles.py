@@ -46,7 +46,9 @@ def shingle_set(text: bytes, words: int) -> np.ndarray:
     return _tally(hashes)[0]
 
 
-def rare_first_prefixes(texts: DataFrame, n_bytes: int, words: int, threshold: Fraction) -> DataFrame:
+def rare_first_prefixes(
+    texts: DataFrame, n_bytes: int, words: int, threshold: Fraction
+) -> DataFrame:
     """``digest, size, prefix, shared`` for each distinct value of ``text``, of ``n_bytes`` in all.
 
     Two sets can reach the threshold only if the first ``size - ceil(threshold * size) + 1``
@@ -100,10 +102,11 @@ def rare_first_prefixes(texts: DataFrame, n_bytes: int, words: int, threshold: F
         columns = [block["digests"][0].values, list(map(len, sets)), prefixes, shared]
         return pa.table(columns, schema=to_arrow_schema(PREFIXES))
 
-    sent = map_batches(blocks, send_counts, "sender bigint, bucket bigint, keys binary, counts binary")
-    answers = sent.groupBy("bucket").applyInArrow(answer, "sender bigint, bucket bigint, levels binary")
-    named = blocks.withColumn("digests", F.transform("texts", text_digest))
-    return named.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(take_prefixes, PREFIXES)
+    address = "sender bigint, bucket bigint"
+    sent = map_batches(blocks, send_counts, f"{address}, keys binary, counts binary")
+    answers = sent.groupBy("bucket").applyInArrow(answer, f"{address}, levels binary")
+    named = blocks.withColumn("digests", F.transform("texts", text_digest)).groupBy("block")
+    return named.cogroup(answers.groupBy("sender")).applyInArrow(take_prefixes, PREFIXES)
 
 
 def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 """Writing and reading WARC 1.1 files (ISO 28500)."""
 
+import re
 from collections.abc import Iterator
 from itertools import takewhile
 from typing import BinaryIO
@@ -71,6 +72,6 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
 
 
 def _headers(lines: Iterator[bytes]) -> dict[str, str]:
-    head = b"".join(takewhile(bytes.strip, lines)).decode(errors="replace").replace("\r", "")
-    fields = (line.partition(":") for line in head.replace("\n\t", " ").replace("\n ", " ").split("\n"))
+    head = b"".join(takewhile(bytes.strip, lines)).decode(errors="replace")
+    fields = (line.partition(":") for line in re.sub(r"\r?\n[ \t]+", " ", head).split("\n"))
     return {name.lower(): value.strip() for name, colon, value in fields if colon}
