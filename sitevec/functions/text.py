@@ -8,9 +8,9 @@ _SPACES = r"\s\x1C-\x1F"
 
 # Every repetition is possessive or lazy, so no page can overflow the matcher's stack.
 _NAME_ENDS = r"(?=[\s/>])"
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
-_CODE = rf"(script|style){_NAME_ENDS}{_ATTRIBUTES}(?<!/)>.*?(?:</\1{_NAME_ENDS}[^>]*+>?|\z)"
+_CODE = rf"(script|style){_NAME_ENDS}{_ATTRIBUTES}>.*?(?:</\1{_NAME_ENDS}[^>]*+>?|\z)"
 _TEMPLATE_TAG = rf"/?template{_NAME_ENDS}(?<=(</?template)){_ATTRIBUTES}>?"
 _TAG = rf"/?[a-z]{_ATTRIBUTES}>?"
 _DECLARATION = r"[!?/][^>]*+>?"

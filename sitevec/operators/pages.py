@@ -2,6 +2,8 @@
 
 import html
 import re
+import sys
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,9 @@ from sitevec.operators.batches import with_batch_column
 MIN_CHARS = 100
 
 _TEMPLATE_MARK = re.compile("<(/?)template", re.IGNORECASE | re.ASCII)
-_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
+# Python refuses to read a number of thousands of digits; eight are out of range already.
+_NUMERIC_REFERENCE = re.compile("&#(?:0*([0-9]{1,8})[0-9]*|[xX]([0-9A-Fa-f]+));?")
 
 
 def extract_text(pages: DataFrame, source: str = "html", name: str = "scraped_text") -> DataFrame:
@@ -35,8 +39,13 @@ def _finish_texts(texts: pa.Array) -> pa.Array:
 
 
 def _unescape(text: str) -> str:
-    # Python refuses to read a number of thousands of digits; eight are out of range already.
-    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+    """Like ``html.unescape``, which however deletes the control characters that HTML5 keeps."""
+    lead, *rest = _NUMERIC_REFERENCE.split(text)
+    decoded = [html.unescape(lead)]
+    for decimal, hexadecimal, following in batched(rest, 3):
+        code = min(int(decimal) if decimal else int(hexadecimal, 16), sys.maxunicode + 1)
+        decoded += [html.unescape(f"&#{code};") or chr(code), html.unescape(following)]
+    return "".join(decoded)
 
 
 def _without_templates(text: str) -> str:

@@ -20,7 +20,10 @@ PAGES = {
     "a&nbsp;\u2003\x1fb\u200bc": "a b\u200bc",
     "a<template><p>x<template>y</template>z</TEMPLATE>b</template>c": "a b c",
     "a<template><script>'</template>'</script>x</template>b &lt;template>": "a b <template>",
-    "a<!-- <script> -->b<scripts>c</scripts><script/>d": "a b c d",
+    "a<!-- <script> -->b<scripts>c</scripts><script/>d": "a b c",
+    "<script src=x/>var a=1;</script>b": "b",
+    "<a href=/x?q='y>one</a> it's <b>two</b>": "one it's two",
+    "a&#11;b&#x1C;c&#1;&#38;lt;&#0;": "a b c\x01&lt;\ufffd",
     f"&#{'9' * 5000};&#{'0' * 5000}65;": "\ufffdA",
     "&am<b></b>p;": "&am p;",
     "a<script>never closed": "a",
