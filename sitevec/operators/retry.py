@@ -1,5 +1,6 @@
 """Calling a service with many items so that one bad item costs only itself."""
 
+import math
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,6 +12,18 @@ class Misconfigured(Exception):
     """A fault that every item would meet, such as a missing key. It fails the job at once."""
 
 
+class ServiceError(Exception):
+    """A failed request. Its text never holds the URL or the headers, where keys travel."""
+
+
+class Unavailable(ServiceError):
+    """A fault of the service rather than of an item. It may ask for a wait of so many seconds."""
+
+    def __init__(self, reason: str, retry_after: float = 0):
+        super().__init__(reason)
+        self.retry_after = retry_after
+
+
 @dataclass(frozen=True)
 class Retries:
     """How often a failed call is repeated. Waits start at ``pause`` seconds and double."""
@@ -21,16 +34,22 @@ class Retries:
     def call_each(self, call: Callable[[Sequence], Sequence], items: Sequence) -> list[Any]:
         """One result per item, or else the exception of the item's last try.
 
-        Items travel together, and do so again in the first of several retries, since a busy service
-        is best not flooded. After that each is retried on its own.
+        Items travel together, and do so again in the first of several retries. After that, failed
+        ones go in ever smaller groups, and alone in the last. But while the service is
+        ``Unavailable`` they stay together, since a busy service is best not flooded.
         """
         results = _attempt(call, items) if items else []
         for retry in range(self.times):
             failed = [i for i, result in enumerate(results) if isinstance(result, Exception)]
             if not failed:
                 break
-            time.sleep(self.pause * 2**retry)
-            for group in [failed] if retry == 0 and self.times > 1 else batched(failed, 1):
+            asked = max(getattr(results[i], "retry_after", 0) for i in failed)
+            time.sleep(max(self.pause * 2**retry, asked))
+            busy = [i for i in failed if isinstance(results[i], Unavailable)]
+            suspects, left = sorted({*failed} - {*busy}), self.times - retry
+            together = retry == 0 and left > 1
+            size = len(failed) if together else math.ceil(len(failed) ** (1 - 1 / left))
+            for group in filter(None, [busy, *batched(suspects, size)]):
                 for index, result in zip(group, _attempt(call, [items[i] for i in group])):
                     results[index] = result
         return results

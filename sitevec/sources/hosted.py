@@ -6,23 +6,28 @@ are read on the executors too, so they appear in no plan, and no error text repe
 
 import os
 import threading
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from email.utils import mktime_tz, parsedate_tz
 from typing import Any
 
 import requests
 
 from sitevec.operators.fetch import Reply
-from sitevec.operators.retry import Misconfigured
+from sitevec.operators.retry import Misconfigured, ServiceError, Unavailable
 
 # With texts at the full token budget, a request to the model then holds 256,000 tokens.
 TEXTS_PER_REQUEST = 32
 
-_per_thread = threading.local()
+# Statuses that refuse the caller, and those that say nothing about the items that were sent.
+REFUSED = (401, 403, 407)
+BUSY = (408, 429, 502, 503, 504)
 
+# A service may ask for a wait of up to this many seconds.
+MAX_RETRY_AFTER = 300
 
-class ServiceError(Exception):
-    """A failed request. Its text never holds the URL or the headers, where keys travel."""
+_per_thread = threading.local()
 
 
 @dataclass(frozen=True)
@@ -64,28 +69,50 @@ class Service:
         """Send JSON, and raise unless that succeeds."""
         key = self.key() if self.key_header else f"Bearer {self.key()}"
         headers = {self.key_header or "Authorization": key, "Content-Type": "application/json"}
-        response = self.request("POST", headers=headers, **options)
-        if response.status_code == requests.codes.unauthorized:
+        try:
+            response = self.request("POST", headers=headers, **options)
+        except ServiceError as failure:
+            raise Unavailable(str(failure)) from None
+        if response.status_code in REFUSED:
             raise Misconfigured("the service refused the key")
+        if response.status_code in BUSY:
+            raise Unavailable(f"status {response.status_code}", _retry_after(response))
         if not response.ok:
             raise ServiceError(f"status {response.status_code}")
         return response
 
 
+def _retry_after(response: requests.Response) -> float:
+    """The seconds that a response asks the caller to wait, as a number or by a date."""
+    asked = response.headers.get("Retry-After", "").strip()
+    if date := parsedate_tz(asked):
+        return min(mktime_tz(date) - time.time(), MAX_RETRY_AFTER)
+    return min(float(asked), MAX_RETRY_AFTER) if asked.isdecimal() else 0
+
+
 @dataclass(frozen=True)
 class ScrapingProxy:
-    """Fetches a page through a proxy, without running its scripts."""
+    """Fetches a page through a proxy, without running its scripts.
+
+    The proxy passes a site's refusal on. To tell that from its own, it is then asked for no site
+    at all; if it refuses that too, the key is wrong and the job fails.
+    """
 
     service: Service
 
     def __call__(self, url: str) -> Reply:
-        # The query parameters that the proxy expects.
-        query = {"api_key": self.service.key(), "url": url, "render_js": "false"}
-        response = self.service.request("GET", params=query)
+        response = self._get(url)
+        if response.status_code in REFUSED and self._get("").status_code in REFUSED:
+            raise Misconfigured("the proxy refused the key")
         if "charset" not in response.headers.get("Content-Type", "").lower():
             response.encoding = "utf-8"
         return Reply(response.status_code, response.text)
 
+    def _get(self, url: str) -> requests.Response:
+        # The query parameters that the proxy expects.
+        query = {"api_key": self.service.key(), "url": url, "render_js": "false"}
+        return self.service.request("GET", params=query)
+
 
 @dataclass(frozen=True)
 class HostedModel:

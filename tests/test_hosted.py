@@ -8,6 +8,7 @@ import pytest
 import requests
 from pyspark.errors import PythonException
 
+from sitevec.operators import retry
 from sitevec.operators.fetch import LiveWeb
 from sitevec.operators.retry import Misconfigured, Retries
 from sitevec.plans import hosted
@@ -18,12 +19,14 @@ NO_PAUSE = Retries(pause=0)
 
 
 def service(answer, key=lambda: "made-up-key"):
-    """A service whose requests go to ``answer(**options)``, which gives a status and a body."""
+    """A service whose requests go to ``answer(**options)``, which gives a status, a body and
+    perhaps headers."""
 
     class Session:
         def request(self, method, url, **options):
             response = requests.Response()
-            response.status_code, text = answer(**options)
+            response.status_code, text, *headers = answer(**options)
+            response.headers.update(*headers)
             response.raw = io.BytesIO(text.encode())
             return response
 
@@ -59,6 +62,40 @@ def test_the_key_can_travel_in_another_header_and_a_refused_key_is_not_retried()
         NO_PAUSE.call_each(HostedStore(service(answer), "items"), ["{}"])
 
 
+@pytest.mark.parametrize("status", [429, 503])
+def test_a_throttled_batch_stays_whole_and_waits_as_asked(monkeypatch, status):
+    requests_made, waits = [], []
+    monkeypatch.setattr(retry.time, "sleep", waits.append)
+
+    def answer(data, **options):
+        requests_made.append(data)
+        return status, "", {"Retry-After": "7"}
+
+    results = Retries().call_each(HostedStore(service(answer), "items"), ["{}"] * 100)
+    assert {str(result) for result in results} == {f"status {status}"}
+    assert len(requests_made) == 4 and waits == [7, 7, 7]
+
+
+def test_one_bad_item_is_found_in_few_requests():
+    requests_made = []
+
+    def answer(data, **options):
+        requests_made.append(data)
+        return (400 if b"bad" in data else 200), ""
+
+    results = NO_PAUSE.call_each(HostedStore(service(answer), "items"), ["{}"] * 99 + ["bad"])
+    assert results[:99] == [None] * 99 and results[99] and len(requests_made) == 22
+
+
+def test_a_proxy_that_refuses_the_key_is_told_from_a_site_that_refuses_the_proxy():
+    def answer(params, timeout):
+        return (401 if params["url"] or params["api_key"] == "wrong" else 400), ""
+
+    assert ScrapingProxy(service(answer))("https://www.a.test").status_code == 401
+    with pytest.raises(Misconfigured, match="proxy refused"):
+        ScrapingProxy(service(answer, lambda: "wrong"))("https://www.a.test")
+
+
 def test_a_missing_key_fails_the_job(spark, tmp_path):
     web = LiveWeb(ScrapingProxy(service(None, EnvironmentKey("SITEVEC_TEST_UNSET"))))
     with pytest.raises(PythonException, match="SITEVEC_TEST_UNSET is not set"):
