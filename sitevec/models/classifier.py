@@ -98,7 +98,9 @@ def learn_discriminant(vectors: DataFrame, label: str) -> Discriminant:
 
 def predict(vectors: DataFrame, saved: DataFrame, name: str) -> DataFrame:
     """Label new unit vectors with a saved model."""
-    model = saved.limit(MAX_CLASSES).toArrow().combine_chunks()
+    model = saved.limit(MAX_CLASSES + 1).toArrow().combine_chunks()
+    if model.num_rows > MAX_CLASSES:
+        raise ValueError(f"the saved model has more than {MAX_CLASSES} labels")
     if not model.num_rows:
         return vectors.withColumn(name, F.lit(None).cast(STRING))
 

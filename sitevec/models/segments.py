@@ -24,7 +24,10 @@ SAMPLE_PER_SEGMENT = 1000
 
 # Refining ends once at most this share of the rows has a centre nearer than its own.
 UNSETTLED_SHARE = 0.01
+
+# After this many passes a greater share will do, and beyond that the fit fails.
 MAX_PASSES = 50
+TOLERATED_SHARE = 0.05
 
 CENTRE = record(segment=INT, centre=VECTOR)
 
@@ -68,14 +71,14 @@ def learn_segments(vectors: DataFrame, k: int, seed: int = 0) -> Segments:
     sample = vectors.select("vector").sample(min(1.0, SAMPLE_PER_SEGMENT * k / n_vectors), seed)
     anchors = _first_centres(sample, k, seed)
     centres, sizes, _ = _means(vectors, anchors, anchors)
-    for _ in range(MAX_PASSES):
+    for allowed in [UNSETTLED_SHARE] * MAX_PASSES + [TOLERATED_SHARE]:
         current = Segments(anchors[sizes > 0], centres[sizes > 0])
         proposed = np.concatenate([current.centres, _outliers(vectors, current, k)])
         centres, sizes, moved = _means(vectors, proposed, current.anchors)
-        if len(proposed) == len(current.centres) and moved <= UNSETTLED_SHARE * n_vectors:
+        if len(proposed) == len(current.centres) and moved <= allowed * n_vectors:
             return current
         anchors = proposed
-    return Segments(anchors[sizes > 0], centres[sizes > 0])
+    raise RuntimeError(f"{moved:.0f} of {n_vectors} rows are unsettled after {MAX_PASSES} passes")
 
 
 def _first_centres(sample: DataFrame, k: int, seed: int) -> np.ndarray:

@@ -4,13 +4,18 @@ A text is its TF-IDF weights (Deerwester et al., 1990), projected on the leading
 the corpus. These are found by randomised subspace iteration (Halko et al., 2011) in a fixed number
 of distributed passes. Words that occur in the same pages get similar vectors, so two companies of
 one trade come out alike even where they share few words.
+
+Terms are hashed into a fixed number of slots, so every word counts however many there are. Scripts
+without spaces also count by their pairs of characters.
 """
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from hashlib import sha256
 from itertools import batched
 
 import numpy as np
@@ -20,98 +25,109 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
 from sitevec.functions.vectors import DIMS
-from sitevec.operators.batches import Batches, accumulate, map_batches, to_matrix, to_packed
-from sitevec.schemas import STRING, record
+from sitevec.operators.batches import accumulate, to_matrix, to_packed
+from sitevec.schemas import LONG, record
 
-# The model's size: it knows the words that most pages hold, and takes at most 64 MB.
-VOCABULARY_SIZE = 32_768
+# With this many slots the model takes at most 64 MB.
+N_SLOTS = 32_768
 PASSES = 3
 
-WORD = record(word=STRING, idf=DoubleType(), vector=BinaryType())
+SLOT = record(slot=LONG, n_slots=LONG, idf=DoubleType(), vector=BinaryType())
+
+_WORD = re.compile(r"\w+")
 
-_WORD_PATTERN = re.compile(r"\w+")
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+_UNSPACED = r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
+_UNSPACED_PAIR = re.compile(f"(?=({_UNSPACED}{{2}}))")
 
 
 @dataclass(frozen=True, eq=False)
 class TopicModel:
-    """Words with their inverse document frequencies and vectors. Usable as an embedder's model."""
+    """An embedder's model: the slots in use, with inverse document frequencies and vectors."""
 
-    words: list[str]
+    n_slots: int
+    slots: np.ndarray
     idf: np.ndarray
     vectors: np.ndarray
 
+    @cached_property
+    def name(self) -> str:
+        """A name that only this very fit has."""
+        return f"topics-{sha256(self.vectors.tobytes()).hexdigest()[:16]}"
+
     def __call__(self, texts: Sequence[str]) -> list[np.ndarray | None]:
         return [self._embed(text) if text.strip() else None for text in texts]
 
     def weigh(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of a text's known words, and their TF-IDF weights at unit length."""
-        counts = Counter(map(self._numbers.get, _words(text)))
+        """The numbers of a text's known slots, and their TF-IDF weights at unit length."""
+        counts = Counter(map(self._numbers.get, _slots(text, self.n_slots)))
         counts.pop(None, None)
         terms = np.fromiter(counts, np.int64, len(counts))
         weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
         return terms, weights / (np.sqrt(np.square(weights).sum()) or 1.0)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The model as a table of words."""
-        columns = [pa.array(self.words, pa.string()), self.idf, to_packed(self.vectors)]
-        return spark.createDataFrame(pa.table(columns, WORD.names), WORD)
+        """The model as a table of slots."""
+        widths = np.full(len(self.slots), self.n_slots)
+        columns = [self.slots, widths, self.idf, to_packed(self.vectors)]
+        return spark.createDataFrame(pa.table(columns, SLOT.names), SLOT)
 
     @classmethod
     def from_frame(cls, saved: DataFrame) -> "TopicModel":
         """The model that ``to_frame`` saved."""
-        table = saved.toArrow()
-        vectors = to_matrix(table["vector"]) if table.num_rows else np.zeros((0, DIMS))
-        return cls(table["word"].to_pylist(), table["idf"].to_numpy(), vectors)
+        table = saved.toArrow().sort_by("slot")
+        slots, idf = table["slot"].to_numpy(), table["idf"].to_numpy()
+        if not table.num_rows:
+            return cls(N_SLOTS, slots, idf, np.zeros((0, DIMS)))
+        return cls(table["n_slots"][0].as_py(), slots, idf, to_matrix(table["vector"]))
 
     @cached_property
-    def _numbers(self) -> dict[str, int]:
-        return {word: number for number, word in enumerate(self.words)}
+    def _numbers(self) -> dict[int, int]:
+        return {slot: number for number, slot in enumerate(self.slots.tolist())}
 
     def _embed(self, text: str) -> np.ndarray:
         terms, weights = self.weigh(text)
         return np.einsum("i,ij->j", weights, self.vectors[terms])
 
 
-def learn_topics(rows: DataFrame, text: str, dims: int = DIMS, seed: int = 0) -> TopicModel:
+def learn_topics(
+    rows: DataFrame, text: str, dims: int = DIMS, seed: int = 0, n_slots: int = N_SLOTS
+) -> TopicModel:
     """Fit the model to a column of whole, non-null texts, which is read several times."""
     texts = rows.select(F.col(text).alias("text"))
-    words, idf = _vocabulary(texts)
-    vectors = np.zeros((len(words), dims))
-    if words:
-        image = np.random.default_rng(seed).standard_normal((len(words), min(dims, len(words))))
+    slots, idf = _slots_in_use(texts, n_slots)
+    vectors = np.zeros((len(slots), dims))
+    if len(slots):
+        image = np.random.default_rng(seed).standard_normal((len(slots), min(dims, len(slots))))
         for _ in range(PASSES):
             basis = _orthonormal(image)
-            image = _times_word_products(texts, TopicModel(words, idf, basis))
+            image = _times_word_products(texts, TopicModel(n_slots, slots, idf, basis))
         squares, rotation = np.linalg.eigh(basis.T @ image)
         # Each axis is weighted by its singular value, which lets topics outweigh stray words.
         weighted = basis @ (rotation * np.sqrt(np.maximum(squares, 0)))
         vectors[:, : len(squares)] = weighted[:, ::-1]
-    return TopicModel(words, idf, vectors)
+    return TopicModel(n_slots, slots, idf, vectors)
+
 
+def _slots(text: str, n_slots: int) -> list[int]:
+    """The slot of every term of a text. A text of nothing but symbols counts by those."""
+    terms = (_WORD.findall(text.lower()) or text.split()) + _UNSPACED_PAIR.findall(text)
+    return [zlib.crc32(term.encode()) % n_slots for term in terms]
 
-def _words(text: str) -> list[str]:
-    return _WORD_PATTERN.findall(text.lower())
 
+def _slots_in_use(texts: DataFrame, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that any text fills, and their inverse document frequencies.
 
-def _vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The words that most texts hold, two at least, and their inverse document frequencies."""
+    A slot of a single text relates it to no other, so it weighs no more than the commonest.
+    """
 
-    def count_words(batches: Batches) -> Batches:
-        for batch in batches:
-            counts = Counter(word for text in batch["text"].to_pylist() for word in {*_words(text)})
-            words = pa.array(list(counts), pa.string())
-            yield pa.record_batch({"word": words, "n": pa.array(counts.values(), pa.int64())})
+    def count_texts(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for text in batch["text"].to_pylist():
+            total[list({*_slots(text, n_slots)})] += 1
 
-    common = (
-        map_batches(texts, count_words, "word string, n bigint")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") > 1)
-        .orderBy(F.desc("n"), "word")
-        .limit(VOCABULARY_SIZE)
-        .toArrow()
-    )
-    return common["word"].to_pylist(), np.log((texts.count() + 1) / common["n"].to_numpy())
+    counts, n_texts = accumulate(texts, count_texts, (n_slots, 1))[:, 0], texts.count()
+    slots = np.flatnonzero(counts)
+    return slots, np.log((n_texts + 1) / np.where(counts > 1, counts, n_texts)[slots])
 
 
 def _times_word_products(texts: DataFrame, model: TopicModel) -> np.ndarray:

@@ -5,9 +5,9 @@ these runs between them, so one of the two is within half the link distance of i
 therefore meets its own cell and visits those whose border is within that *reach*, which finds every
 link. There is no limit on a vector's partners, and every reported score is exact.
 
-Where that would send vectors to many cells, the data spreads over many dimensions. A link then
-runs almost parallel to any border, crossing it by about 1/16 of its length at 256 values, and the
-reach is lowered to a quarter or an eighth. Pass ``reach=EXACT_REACH`` to forbid that.
+Most links run almost parallel to the borders that they cross, and need far less. So at every size
+the reach is measured: it is the most that any link of some trial vectors needs, found by exact
+search, plus a margin that shrinks as more trials have links. ``reach=EXACT_REACH`` misses nothing.
 """
 
 import math
@@ -28,6 +28,7 @@ from sitevec.operators.batches import (
     chunk_rows,
     to_index_lists,
     to_matrix,
+    unit_rows,
     with_batch_fields,
 )
 from sitevec.operators.components import connected_components
@@ -39,10 +40,10 @@ from sitevec.session import cached, materialize, shuffle_partitions
 # Two sites that score this much are taken for one company.
 MIRROR_SCORE = 0.95
 
-# Reaches as shares of the link distance. The widest is taken that costs at most so many visits.
+# A reach is a share of the link distance. It is measured on so many vectors, in so many steps.
 EXACT_REACH = 1 / 2
-REACHES = (EXACT_REACH, 1 / 4, 1 / 8)
-AFFORDABLE_VISITS = 8
+TRIAL_VECTORS = 2048
+REACH_STEPS = 64
 
 # The copies of one vector are paired up in this many pieces per shuffle partition.
 SALTS_PER_PARTITION = 8
@@ -181,8 +182,8 @@ def _place(vectors: DataFrame, min_score: float, reach: float | None) -> tuple[D
                 learned = cells.learn_centres(training, n_cells)
                 # A dense cluster is kept in one cell, where its core needs no comparing.
                 centres = cells.distinct_centres(learned, min_score)
-            shared = spark.sparkContext.broadcast(centres)
-            limit = distance * (reach or _affordable_reach(training, shared, distance))
+        shared = spark.sparkContext.broadcast(centres)
+        limit = distance * (reach or _measure_reach(vectors, shared, distance))
 
         def place(chunk: pa.Array) -> list[pa.Array]:
             home, closeness, borders = _borders(to_matrix(chunk), shared.value)
@@ -195,18 +196,31 @@ def _place(vectors: DataFrame, min_score: float, reach: float | None) -> tuple[D
         return materialize(placed, "placed"), width
 
 
-def _affordable_reach(training: DataFrame, centres: Broadcast, distance: float) -> float:
-    """The widest reach at which the training vectors make few enough visits."""
-
-    def count_visits(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        matrix, step = to_matrix(batch["vector"]), chunk_rows(centres.value)
-        for start in range(0, len(matrix), step):
-            _, _, borders = _borders(matrix[start : start + step], centres.value)
-            total[0] += [len(borders), *((borders <= r * distance).sum() for r in REACHES)]
-
-    n_trained, *visits = accumulate(training, count_visits, (1, 1 + len(REACHES)))[0]
-    affordable = (r for r, n in zip(REACHES, visits) if n <= AFFORDABLE_VISITS * n_trained)
-    return next(affordable, REACHES[-1])
+def _measure_reach(vectors: DataFrame, centres: Broadcast, distance: float) -> float:
+    """The reach that finds all links of the trial vectors, with a margin for the other vectors."""
+    drawn = vectors.select("vector").orderBy(F.xxhash64("vector")).limit(TRIAL_VECTORS).toArrow()
+    if not drawn.num_rows:
+        return EXACT_REACH
+    trials = to_matrix(drawn["vector"])
+    trial_cells = cells.nearest_centre(trials, centres.value)
+
+    def count_links(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        matrix, step = to_matrix(batch["vector"]), chunk_rows(trials)
+        for chunk in np.split(matrix, range(step, len(matrix), step)):
+            linked = trials @ chunk.T >= 1 - distance**2 / 2
+            for trial in np.flatnonzero(linked.any(axis=1)):
+                partners = chunk[linked[trial]]
+                theirs = centres.value[cells.nearest_centre(partners, centres.value)]
+                across = unit_rows(theirs - centres.value[trial_cells[trial]])
+                needed = np.minimum((partners * across).sum(axis=1), -across @ trials[trial])
+                steps = np.ceil(needed / distance / EXACT_REACH * REACH_STEPS).clip(0, REACH_STEPS)
+                total[trial] += np.bincount(steps.astype(int), minlength=REACH_STEPS + 1)
+
+    links = accumulate(vectors.select("vector"), count_links, (len(trials), REACH_STEPS + 1))
+    widest = np.flatnonzero(links.any(axis=0)).max(initial=0) / REACH_STEPS
+    # Every trial links with itself.
+    witnesses = (links.sum(axis=1) > 1).sum()
+    return EXACT_REACH * min(1.0, widest + 2 / math.sqrt(1 + witnesses))
 
 
 def _borders(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -4,11 +4,14 @@ Some of the vectors are drawn as *pivots*. Each vector joins the *balls* of its
 only the members of one ball are compared (the random ball cover of Cayton, IPDPS 2012). Pivots
 follow the data's density, so a crowded region gets many small balls rather than one large one. The
 *overlap*, how many balls a vector joins, is measured from exact searches for a few trial vectors.
-Every reported score is exact.
+Where the greatest overlap is not enough, further covers with other pivots follow until the trials'
+neighbours are found. Every reported score is exact.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +37,7 @@ MAX_PIVOTS = 131_072
 TARGET_RECALL = 0.96
 TRIAL_NEIGHBOURS = 2560
 
-# Data that needs a greater overlap has no neighbourhoods to speak of, and is compared exactly.
+# In one cover, a vector joins at most this many balls.
 MAX_OVERLAP = 128
 
 
@@ -44,7 +47,8 @@ def nearest_others(vectors: DataFrame, k: int, recall: float = TARGET_RECALL) ->
     surplus = materialize(_surplus_copies(packed.drop("vector"), k), "copies")
     members = packed.join(surplus.select("id"), "id", "left_anti").drop("print")
 
-    hits = _compare_in_balls(materialize(_join_balls(members, k, recall), "balls"), k)
+    rounds = (_compare_in_balls(materialize(c, "balls"), k) for c in _covers(members, k, recall))
+    hits = reduce(lambda found, more: found.union(more).distinct(), rounds)
     others = hits.where(F.col("id") != F.col("neighbour_id"))
     found = first_by_key(others, ["id"], [F.desc("score"), "neighbour_id"], k)
     copies = surplus.select("id", F.posexplode("firsts").alias("rank", "neighbour_id"))
@@ -67,19 +71,31 @@ def _surplus_copies(prints: DataFrame, k: int) -> DataFrame:
     return later.select("id", F.slice("firsts", 1, k).alias("firsts"))
 
 
-def _join_balls(members: DataFrame, k: int, recall: float) -> DataFrame:
-    """Add the numbers of each vector's ``balls``."""
+def _covers(members: DataFrame, k: int, recall: float) -> Iterator[DataFrame]:
+    """The members with their ``balls``, again and again until that share of neighbours has met."""
     n_members = max(1, members.count())
     n_pivots = min(PIVOTS_PER_ROOT * math.isqrt(n_members), MAX_PIVOTS)
-    n_drawn = n_pivots + math.ceil(TRIAL_NEIGHBOURS / k)
-    lots = members.withColumn("lot", F.pmod(F.xxhash64("id"), n_members))
-    drawn = lots.where(F.col("lot") < n_drawn).orderBy("lot", "id").limit(n_drawn).toArrow()
-    pivots, trials = drawn.slice(0, n_pivots), drawn.slice(n_pivots)
-
-    # A pivot lies in its own ball, so whoever joins k + 1 balls meets at least k others.
-    overlap = max(k + 1, _measure_overlap(members, pivots, trials, k, recall))
-    if overlap > MAX_OVERLAP or 2 * overlap**2 > pivots.num_rows:
-        return members.withColumn("balls", F.lit([0]))
+
+    def draw(n: int, seed: int) -> pa.Table:
+        lots = members.withColumn("lot", F.pmod(F.xxhash64("id", F.lit(seed)), n_members))
+        return lots.where(F.col("lot") < n).orderBy("lot", "id").limit(n).toArrow()
+
+    drawn = draw(n_pivots + math.ceil(TRIAL_NEIGHBOURS / k), 0)
+    pivots, unmet = drawn.slice(0, n_pivots), _true_pairs(members, drawn.slice(n_pivots), k)
+    allowed = int((1 - recall) * len(unmet))
+    for seed in count(1):
+        needed = _needed_overlaps(unmet, pivots)
+        enough = np.sort(needed)[: len(needed) - allowed].max(initial=0)
+        # A pivot lies in its own ball, so whoever joins k + 1 balls meets at least k others.
+        overlap = max(k + 1, min(int(enough), MAX_OVERLAP))
+        yield _join_balls(members, pivots, min(overlap, pivots.num_rows))
+        if enough <= MAX_OVERLAP:
+            return
+        pivots, unmet = draw(n_pivots, seed), unmet[needed > MAX_OVERLAP]
+
+
+def _join_balls(members: DataFrame, pivots: pa.Table, overlap: int) -> DataFrame:
+    """Add the numbers of each vector's ``balls``."""
     shared = members.sparkSession.sparkContext.broadcast((pivots["id"], _singles(pivots["vector"])))
 
     def choose(chunk: pa.StructArray) -> pa.Array:
@@ -94,30 +110,32 @@ def _join_balls(members: DataFrame, k: int, recall: float) -> DataFrame:
     return with_batch_column(members, "balls", "array<int>", choose, F.struct("id", "vector"), 8192)
 
 
-def _measure_overlap(
-    members: DataFrame, pivots: pa.Table, trials: pa.Table, k: int, recall: float
-) -> int:
-    """The least overlap at which that share of the trials' neighbours share a ball with them."""
+def _true_pairs(members: DataFrame, trials: pa.Table, k: int) -> np.ndarray:
+    """Each trial vector beside each of its ``k`` nearest others, by exact search."""
     if not trials.num_rows:
-        return 0
+        return np.empty((0, 2, 0))
     asked = pa.table({"query_id": np.arange(trials.num_rows), "vector": trials["vector"]})
     queries = members.sparkSession.createDataFrame(asked).withColumn("k", F.lit(k + 1))
     # The best hit of a trial vector is the vector itself.
     hits = search.nearest(queries, members.withColumn("found", F.col("vector")))
     hits = hits.where(F.col("rank") > 1).select("query_id", "found").toArrow()
+    return np.stack([_singles(trials["vector"].take(hits["query_id"])), _singles(hits["found"])], 1)
+
 
-    directions, depth = _singles(pivots["vector"]), min(MAX_OVERLAP, pivots.num_rows)
-    ours = _nearest_pivots(_singles(trials["vector"]), directions, depth)
-    theirs = _nearest_pivots(_singles(hits["found"]), directions, depth)
-    needed = []
-    for trial, balls in zip(hits["query_id"].to_pylist(), theirs):
-        _, here, there = np.intersect1d(ours[trial], balls, True, return_indices=True)
-        needed.append(1 + np.maximum(here, there).min(initial=MAX_OVERLAP))
-    return int(np.quantile(needed, recall, method="higher"))
+def _needed_overlaps(pairs: np.ndarray, pivots: pa.Table) -> np.ndarray:
+    """The least overlap at which each pair shares a ball, or one more than ``MAX_OVERLAP``."""
+    needed = np.zeros(len(pairs), int)
+    if len(pairs):
+        directions, depth = _singles(pivots["vector"]), min(MAX_OVERLAP, pivots.num_rows)
+        sides = (_nearest_pivots(pairs[:, side], directions, depth) for side in (0, 1))
+        for pair, (ours, theirs) in enumerate(zip(*sides)):
+            _, here, there = np.intersect1d(ours, theirs, True, return_indices=True)
+            needed[pair] = 1 + np.maximum(here, there).min(initial=MAX_OVERLAP)
+    return needed
 
 
 def _singles(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return to_matrix(packed).astype(np.float32)
+    return to_matrix(packed).astype(np.float32) if len(packed) else np.empty((0, 0), np.float32)
 
 
 def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, n: int) -> np.ndarray:
