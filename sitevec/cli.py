@@ -16,15 +16,17 @@ from sitevec.operators import search
 from sitevec.operators.embedding import Embedder, embed_text
 from sitevec.operators.export import push_records
 from sitevec.operators.fetch import LiveWeb, RecordedWeb, StoredCrawl, Transport
+from sitevec.plans.handover import ChangeFeed, migrate_stores
 from sitevec.plans.loads import load_folder
 from sitevec.schemas import TABLES
 from sitevec.session import build_session, preferring
 from sitevec.sources import files, hosted
-from sitevec.sources.outputs import Outputs, Table
+from sitevec.sources.buckets import Buckets
+from sitevec.sources.outputs import Outputs, Table, write_for_lookups
 from sitevec.sources.stores import Stores
 from sitevec.sources.uploads import small_file_settings
 from sitevec.streaming.runs import finish
-from sitevec.streaming.uploads import start_loading
+from sitevec.streaming.uploads import start_loading, start_loading_announced
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -53,7 +55,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.job]
-    places = {"out_dir": options.out, "stores_dir": options.stores}
+    places = {"out_dir": options.out, "stores_dir": options.stores, "queues_dir": options.queues}
     taken = places.keys() & inspect.signature(job).parameters.keys()
     result = job(spark, options.data, **{name: places[name] for name in taken})
     if options.out:
@@ -68,16 +70,25 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     out = Outputs(spark, options.out)
-    places = options.uploads, options.stores, options.checkpoint or out.path("checkpoints/load")
-    transport, embedder = _transport(spark, options), _embedder(options)
+    places = options.stores, options.checkpoint or out.path("checkpoints/load")
+    load = *places, out, _transport(spark, options), _embedder(options), options.every
     with preferring(spark, small_file_settings(spark)):
-        finish(start_loading(spark, *places, out, transport, embedder, options.every))
+        if options.notices:
+            finish(start_loading_announced(options.notices, Buckets(options.uploads), *load))
+        else:
+            finish(start_loading(spark, options.uploads, *load))
+
+
+def _sort_crawl(spark: SparkSession, options: argparse.Namespace) -> None:
+    write_for_lookups(_responses(spark, options.crawl), "url").parquet(options.to)
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
+    stores, embedder = _existing_stores(spark, options), _embedder(options)
+    stores.check_model(embedder)
     texts = spark.createDataFrame([(text,) for text in set(options.texts)], "query_id string")
-    embedded = embed_text(texts, _embedder(options), "query_id").withColumn("k", F.lit(options.k))
-    stored = _existing_stores(spark, options).vectors.read().select("id", "values", "metadata")
+    embedded = embed_text(texts, embedder, "query_id").withColumn("k", F.lit(options.k))
+    stored = stores.vectors.read().select("id", "values", "metadata")
     hits = search.nearest(
         search.usable_vectors(embedded, "embeddings"), search.usable_vectors(stored, "values")
     )
@@ -109,6 +120,17 @@ def _push(spark: SparkSession, options: argparse.Namespace) -> None:
     report.groupBy("outcome").count().show()
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    changes = ChangeFeed(_existing_stores(spark, options), options.to).export()
+    changes.groupBy("store", "change").count().show()
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    old, new = _existing_stores(spark, options), Stores(spark, options.to)
+    crawl, out = _responses(spark, options.crawl), Outputs(spark, options.out)
+    migrate_stores(old, new, crawl, _embedder(options), out).groupBy("outcome").count().show()
+
+
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     _existing_stores(spark, options).snapshot(options.data)
 
@@ -122,11 +144,15 @@ def _existing_stores(spark: SparkSession, options: argparse.Namespace) -> Stores
 def _transport(spark: SparkSession, options: argparse.Namespace) -> Transport:
     if options.proxy:
         return LiveWeb(hosted.ScrapingProxy(_service(*options.proxy)))
-    responses = spark.read.schema(TABLES["site_responses"]).parquet(options.crawl or options.replay)
+    responses = _responses(spark, options.crawl or options.replay)
     recording = StoredCrawl if options.crawl else RecordedWeb
     return recording(responses, selective=options.command == "watch")
 
 
+def _responses(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(TABLES["site_responses"]).parquet(path)
+
+
 def _embedder(options: argparse.Namespace) -> Embedder:
     tokenizer = BpeTokenizer(options.vocabulary)
     if options.hosted_model:
@@ -174,6 +200,10 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, "load only the files that are new, resumably", load)
     watch.add_argument("--checkpoint", help="by default a folder under --out")
     watch.add_argument("--every", help="keep running and look this often, such as '1 minute'")
+    watch.add_argument("--notices", help="follow these notifications; --uploads holds the buckets")
+    sort = command("sort-crawl", _sort_crawl, "copy a crawl so that a few sites are cheap to read")
+    sort.add_argument("--crawl", required=True, help="Parquet responses")
+    sort.add_argument("--to", required=True, help="new folder for the sorted responses")
     find = command("search", _search, "show the companies nearest to some texts", stores, model)
     find.add_argument("texts", nargs="+")
     find.add_argument("-k", type=int, default=search.DEFAULT_TOP_K, help="hits per text")
@@ -185,6 +215,14 @@ def _parser() -> argparse.ArgumentParser:
     push.add_argument("--metadata", required=True, nargs=2, metavar=("URL", "KEY_VARIABLE"))
     push.add_argument("--key-header", help="send keys in this header, not as bearer tokens")
     push.add_argument("--out", required=True, help="folder for the table push_report")
+    export = command("export", _export, "write what changed since the last export as JSON", stores)
+    export.add_argument("--to", required=True, help="folder of this consumer's exports")
+    migrate = command(
+        "migrate", _migrate, "embed the stores anew with another model", stores, model
+    )
+    migrate.add_argument("--crawl", required=True, help="Parquet responses that hold the pages")
+    migrate.add_argument("--to", required=True, help="folder of the new stores")
+    migrate.add_argument("--out", required=True, help="folder for outcomes and the company queue")
     snapshot = command("snapshot", _snapshot, "write the stores as input tables for jobs", stores)
     snapshot.add_argument("--data", required=True, help="folder of the input tables")
     command("jobs", None, "list the jobs")
@@ -193,4 +231,5 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for the result and whatever else the job writes")
     run.add_argument("--stores", help="the stores that the job changes; by default under --out")
+    run.add_argument("--queues", help="the queues that the job uses; by default under --out")
     return parser

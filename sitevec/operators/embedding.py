@@ -1,8 +1,9 @@
 """Counting and cutting tokens, embedding texts, and reducing a model's vectors."""
 
+import json
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, is_dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,12 @@ class Embedder:
     batch_size: int = 256
     retries: Retries = Retries()
 
+    @property
+    def signature(self) -> str:
+        """All that decides a text's vector, as JSON. Models may have a ``name`` for this."""
+        parts = {"tokenizer": _name(self.tokenizer), "model": _name(self.model)}
+        return json.dumps(parts | {"max_tokens": self.max_tokens, "dims": self.dims})
+
     def embed_chunk(self, texts: pa.Array) -> list[pa.Array]:
         """The token counts, vectors and errors of some texts. Equal ones are embedded once."""
         encoded = texts.dictionary_encode()
@@ -113,6 +120,14 @@ def reduce_embeddings(rows: DataFrame, vector: str, dims: int = DIMS) -> DataFra
     return filter_embedded(rows, vector, dims).withColumn("embeddings", reduced)
 
 
+def _name(part: Model | Tokenizer | None) -> str:
+    if hasattr(part, "name"):
+        return part.name
+    if part is None or is_dataclass(part):
+        return repr(part)
+    return getattr(part, "__qualname__", type(part).__qualname__)
+
+
 def _cut(texts: list, tokenizer: Tokenizer | None, max_tokens: int) -> tuple[list, list]:
     cuts = [
         (None, text) if text is None or tokenizer is None else tokenizer.cut(text, max_tokens)

@@ -30,6 +30,7 @@ from sitevec.operators.batches import (
     unit_rows,
     with_batch_column,
 )
+from sitevec.operators.keyed import narrow
 from sitevec.operators.packing import pack_vectors
 from sitevec.schemas import INT, LONG, STRING, VECTOR, record
 from sitevec.session import cached, concurrently
@@ -74,7 +75,7 @@ class Layout(NamedTuple):
             order = np.argsort(gaps[row])
             enough = np.searchsorted(np.cumsum(self.sizes[order]), wanted[row]) + 1
             chosen[row, order[:enough]] = True
-        return chosen & (self.sizes > 0)
+        return chosen
 
 
 class VectorIndex:
@@ -101,7 +102,7 @@ class VectorIndex:
             self.entries.replace(_by_cell(self._file(vectors, layout)))
         sizes, (slack, fit) = concurrently(
             self.spark,
-            lambda: self._count_cells(len(layout.centres)),
+            lambda: _count_cells(self.entries.read(), layout),
             lambda: self._measure(to_matrix(trials["vector"]), layout.centres, recall),
         )
         self._save_layout(Layout(layout.centres, sizes, slack, fit))
@@ -110,14 +111,17 @@ class VectorIndex:
     def upsert(self, rows: DataFrame, column: str, label: str | None = None) -> Self:
         """Insert or replace rows that are unique on ``id``, keeping the cells as they are.
 
-        An id whose new vector is unusable leaves the index. Only the changes are written.
+        An id whose new vector is unusable leaves the index. Only the changes are written, and
+        only they are counted.
         """
         layout = self.layout()
         changes = rows.select("id", column)
         filed = self._file(pack_vectors(search.usable_vectors(changes, column)), layout)
         unusable = changes.where(~is_usable(truncate_dims(column)))
-        self.entries.upsert(filed, label, delete=unusable)
-        self._save_layout(layout._replace(sizes=self._count_cells(len(layout.centres))))
+        held = narrow(self.entries.read(), changes, "id").join(changes, "id", "left_semi")
+        left = _count_cells(held, layout)
+        joined = _count_cells(self.entries.upsert(filed, label, delete=unusable), layout)
+        self._save_layout(layout._replace(sizes=layout.sizes - left + joined))
         return self
 
     def search(self, queries: DataFrame) -> DataFrame:
@@ -157,12 +161,6 @@ class VectorIndex:
         asked, step = F.struct("vector", "k"), chunk_rows(layout.centres)
         return with_batch_column(queries, "cells", "array<int>", route, asked, step)
 
-    def _count_cells(self, n_cells: int) -> np.ndarray:
-        counts = self.entries.read().groupBy("cell").count().toArrow()
-        sizes = np.zeros(n_cells, np.int64)
-        sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-        return sizes
-
     def _measure(
         self, trials: np.ndarray, centres: np.ndarray, share: float
     ) -> tuple[float, float]:
@@ -178,6 +176,13 @@ class VectorIndex:
         return float(slack) + 1e-9, float(np.quantile(best, 1 - share))
 
 
+def _count_cells(entries: DataFrame, layout: Layout) -> np.ndarray:
+    counts = entries.groupBy("cell").count().toArrow()
+    sizes = np.zeros(len(layout.centres), np.int64)
+    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    return sizes
+
+
 def _gaps(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's best score with a centre, and by how much every centre scores below that."""
     scores = vectors @ centres.T

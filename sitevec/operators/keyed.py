@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # So many key hashes may be broadcast: 8 MB.
 MAX_BROADCAST_KEYS = 1 << 20
 
+# So many keys may be handed to a scan as a filter.
+MAX_PUSHED_KEYS = 1024
+
 
 def first_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str = "rank"
@@ -30,11 +33,15 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
 def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Ahead of a join, drop rows of a large table that no wanted row can match, without a shuffle.
 
-    If more than ``MAX_BROADCAST_KEYS`` rows are wanted, the table comes back whole.
+    A few keys reach the scan, which then skips all else in a table that ``write_for_lookups`` laid
+    out. If more than ``MAX_BROADCAST_KEYS`` rows are wanted, the table comes back whole.
     """
     hashes = wanted.select(F.xxhash64(key).alias("_hash")).limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if hashes.num_rows > MAX_BROADCAST_KEYS:
         return table
+    if len(hashes["_hash"].unique()) <= MAX_PUSHED_KEYS:
+        keys = [value for [value] in wanted.select(key).distinct().collect()]
+        return table.where(F.col(key).isin(keys))
     few = F.broadcast(table.sparkSession.createDataFrame(hashes))
     return table.join(few, F.xxhash64(key) == F.col("_hash"), "left_semi")
 

@@ -2,6 +2,7 @@
 
 A function of ``(spark, data_dir)`` reads the input tables in ``data_dir`` and returns its result.
 Jobs that also write take ``out_dir``, which defaults to a new folder under the session's shared
-folder. Those that change the stores take ``stores_dir``, by default ``stores`` in ``out_dir``.
+folder, and keep to a subfolder of their own name there. Jobs share stores or queues only where they
+are given the same ``stores_dir`` or ``queues_dir``.
 A module ``x_sql`` states the results of module ``x`` in DuckDB SQL, for the tests.
 """

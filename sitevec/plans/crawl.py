@@ -33,7 +33,8 @@ def fetch_pages(
     """
     sites = listed_sites(read_table(spark, data_dir, "company_rows"))
     web = transport or fetch.RecordedWeb(read_table(spark, data_dir, "site_responses"))
-    saved = Outputs.at(spark, out_dir).save("pages", fetch.fetch_pages(sites, web))
+    out = Outputs.of("fetch_pages", spark, out_dir)
+    saved = out.save("pages", fetch.fetch_pages(sites, web))
     return saved.select("company_website", "fetched", "attempts", "waited_s", "status_code", "html")
 
 
@@ -45,13 +46,13 @@ def redrive_failed_fetches(
 ) -> DataFrame:
     """Give the sites that exhausted their retries up to three more sets of attempts.
 
-    The failures are those in the table ``pages``, or of a first fetch if there is none yet. Pages
+    The failures are those that ``fetch_pages`` left in ``out_dir``, or else of a first fetch. Pages
     that come after all go to ``recovered_pages``, and the other sites to ``dead_letters``.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("redrive_failed_fetches", spark, out_dir)
     web = transport or fetch.RecordedWeb(read_table(spark, data_dir, "site_responses"))
-    if out.table("pages").exists():
-        first = out.table("pages").read()
+    if (pages := Outputs.of("fetch_pages", spark, out_dir).table("pages")).exists():
+        first = pages.read()
     else:
         first = fetch.fetch_pages(listed_sites(read_table(spark, data_dir, "company_rows")), web)
     again = materialize(fetch.redrive(first, web), "redriven")

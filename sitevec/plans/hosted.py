@@ -23,7 +23,8 @@ def fetch_live_pages(
 ) -> DataFrame:
     """Fetch every listed website from the live web, with retries, into the table ``pages``."""
     sites = listed_sites(read_table(spark, data_dir, "company_rows"))
-    pages = Outputs.at(spark, out_dir).save("pages", fetch_pages(sites, web))
+    out = Outputs.of("fetch_live_pages", spark, out_dir)
+    pages = out.save("pages", fetch_pages(sites, web))
     return pages.select(
         "company_website", "fetched", "attempts", "waited_s", "status_code", "error_text", "html"
     )
@@ -50,7 +51,8 @@ def embed_with_hosted_model(
         F.isnull("embeddings").alias("failed"),
         F.col("embed_error").alias("error_text"),
     )
-    return Outputs.at(spark, out_dir).save("replies", replies)
+    out = Outputs.of("embed_with_hosted_model", spark, out_dir)
+    return out.save("replies", replies)
 
 
 def push_to_hosted_stores(
@@ -81,4 +83,5 @@ def push_to_hosted_stores(
         F.lit("invalid").alias("outcome"),
         F.col("reason").alias("error_text"),
     )
-    return Outputs.at(spark, out_dir).save("push_report", sent.unionByName(invalid.distinct()))
+    out = Outputs.of("push_to_hosted_stores", spark, out_dir)
+    return out.save("push_report", sent.unionByName(invalid.distinct()))

@@ -41,7 +41,8 @@ def segment_companies(
     vectors = _unit_vectors(read_spread(spark, data_dir, "stored_vectors").drop("metadata"))
     with cached(vectors):
         segments = learn_segments(vectors, k)
-    Outputs.at(spark, out_dir).save("segment_centres", segments.to_frame(spark))
+    out = Outputs.of("segment_companies", spark, out_dir)
+    out.save("segment_centres", segments.to_frame(spark))
     return segments.assign(vectors).select("id", "segment", "distance")
 
 
@@ -101,11 +102,11 @@ def _top(rows: DataFrame, column: str, n: int, name: str) -> DataFrame:
 def classify_sector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag every stored company with a trade learned from the hand labels, never from its own.
 
-    Saves ``model``, ``predictions`` and their held-out ``accuracy`` under ``sector``.
+    Saves ``model``, ``predictions`` and their held-out ``accuracy``.
     """
     vectors = _unit_vectors(read_spread(spark, data_dir, "stored_vectors").drop("metadata"))
     known = _current_sectors(spark, data_dir).withColumnRenamed("sector", "known_sector")
-    out = Outputs.at(spark, out_dir).child("sector")
+    out = Outputs.of("classify_sector", spark, out_dir)
     return _classify(vectors.join(known, "id", "left"), "known_sector", "predicted_sector", out)
 
 
@@ -113,12 +114,12 @@ def impute_size_band(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Estimate every stored company's size band from its vector, so size filters can find it.
 
     The stored sizes stay as they are: ``model``, ``predictions`` and their held-out ``accuracy``
-    are saved under ``size``.
+    are saved beside them.
     """
     stored = read_spread(spark, data_dir, "stored_vectors").select(
         "id", "embedding", known_band(F.col("metadata.employee_size")).alias("known_size")
     )
-    out = Outputs.at(spark, out_dir).child("size")
+    out = Outputs.of("impute_size_band", spark, out_dir)
     return _classify(_unit_vectors(stored), "known_size", "predicted_size", out)
 
 
@@ -145,7 +146,8 @@ def learn_vector_projection(
     """
     vectors = _unit_vectors(read_spread(spark, data_dir, "stored_vectors").drop("metadata"))
     projection = learn_projection(vectors, n_axes)
-    Outputs.at(spark, out_dir).save("projection", projection.to_frame(spark))
+    out = Outputs.of("learn_vector_projection", spark, out_dir)
+    out.save("projection", projection.to_frame(spark))
     return projection.project(vectors).select("id", "coordinates", "residual")
 
 
@@ -154,18 +156,19 @@ def tag_new_companies(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Uses the models that the jobs above saved in ``out_dir``, and first learns any that is missing.
     """
-    out = Outputs.at(spark, out_dir)
 
     def saved(name: str, learn: Callable[[SparkSession, str, str], DataFrame]) -> DataFrame:
-        if not out.table(name).exists():
-            learn(spark, data_dir, out.folder)
-        return out.table(name).read()
+        model = Outputs.of(learn.__name__, spark, out_dir).table(name)
+        if not model.exists():
+            learn(spark, data_dir, out_dir)
+        return model.read()
 
+    out_dir = Outputs.at(spark, out_dir).folder
     centres, sectors, sizes, axes = concurrently(
         spark,
         lambda: saved("segment_centres", segment_companies),
-        lambda: saved("sector/model", classify_sector),
-        lambda: saved("size/model", impute_size_band),
+        lambda: saved("model", classify_sector),
+        lambda: saved("model", impute_size_band),
         lambda: saved("projection", learn_vector_projection),
     )
     latest = winning_records(read_table(spark, data_dir, "embedded_companies"))
@@ -193,7 +196,8 @@ def train_text_embedder(
     # A parked page on a third of all sites must not become the leading topic.
     with cached(sites.select("scraped_text").distinct()) as corpus:
         model = learn_topics(corpus, "scraped_text")
-    Outputs.at(spark, out_dir).save("text_model", model.to_frame(spark))
+    out = Outputs.of("train_text_embedder", spark, out_dir)
+    out.save("text_model", model.to_frame(spark))
     return (
         embed_text(sites, Embedder(model, tokenizer=None))
         .withColumn("id", website_id("company_website"))

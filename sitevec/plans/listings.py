@@ -1,5 +1,7 @@
 """Cleaning and profiling the raw rows of company lists."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from sitevec.functions.companies import (
 from sitevec.functions.order import position_time, time_position, utc_day
 from sitevec.functions.text import collapse_whitespace
 from sitevec.operators import companies
+from sitevec.operators.names import name_words, similar_names
 from sitevec.operators.ordered import number_runs
 from sitevec.operators.skew import lookup
 from sitevec.schemas import COMPANY_FIELDS
@@ -28,6 +31,10 @@ SKETCH_BITS = 16
 # A host is heavy from this share of all listings on.
 HEAVY_SHARE = 0.005
 
+# A site with more names than this is a shared host, and two names this alike are one company's.
+MAX_OWN_NAMES = 10
+NAME_SCORE = Fraction(2, 3)
+
 
 def clean_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed row with its canonical website, size band, default location and id.
@@ -72,7 +79,8 @@ def company_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
         )
         .select(website_id("company_website").alias("id"), "*")
     )
-    return Outputs.at(spark, out_dir).save("company_history", versions)
+    out = Outputs.of("company_history", spark, out_dir)
+    return out.save("company_history", versions)
 
 
 def list_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +129,42 @@ def shared_host_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.where(F.col("n_names") > 1)
 
 
+def recover_missing_websites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The own website of each company listed without one or under a shared host, found by name.
+
+    A site that is not shared is a candidate if one of its names has ``NAME_SCORE`` of its words in
+    common with the row's. The best score wins, then the site with more rows, then the smaller one.
+    """
+    rows = companies.with_site(read_table(spark, data_dir, "company_rows"))
+    hosts = shared_host_collisions(spark, data_dir).where(F.col("n_names") > MAX_OWN_NAMES)
+    hosts = materialize(hosts.select("company_website", "n_names"), "hosts")
+    site = F.col("company_website")
+    shared = (F.isnotnull("n_names") | (site == SITE_PREFIX)).alias("shared")
+    marked = lookup(rows, hosts, ["company_website"], "seq").select(
+        "seq", "company_name", site, name_words("company_name").alias("words"), shared
+    )
+    marked, worded = materialize(marked, "listings"), F.size("words") > 0
+    lost, own = marked.where("shared"), marked.where("NOT shared")
+    names = own.where(worded).select(site, "words").distinct()
+    matches = similar_names(lost.where(worded), names, NAME_SCORE)
+
+    sized = names.join(own.groupBy(site).count(), "company_website")
+    rank = F.struct((-F.col("score")).alias("loss"), -F.col("count"), site)
+    best = (
+        matches.join(sized.withColumnRenamed("words", "known"), "known")
+        .groupBy(F.col("asked").alias("words"))
+        .agg(F.min(rank).alias("best"), F.count_distinct(site).alias("n_candidates"))
+    )
+    return lookup(lost, best, ["words"], "seq").select(
+        "seq",
+        "company_name",
+        site.alias("listed_site"),
+        F.col("best.company_website").alias("found_site"),
+        (-F.col("best.loss")).alias("score"),
+        F.zeroifnull("n_candidates").alias("n_candidates"),
+    )
+
+
 def split_site_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts that get several ids because cleaning keeps capitals, padding, ports and queries.
 

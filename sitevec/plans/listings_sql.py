@@ -53,6 +53,29 @@ SELECT company_website, count(DISTINCT nullif({collapsed(_LOWER_NAME)}, '')) AS
 FROM {CLEAN_ROWS} GROUP BY company_website HAVING n_names >= 2
 """
 
+RECOVER_MISSING_WEBSITES = rf"""
+WITH marked AS (
+    SELECT seq, company_name, company_website AS site,
+        list_sort(list_distinct(regexp_extract_all({_LOWER_NAME}, '[\pL\pM\pN]+'))) AS words,
+        count(*) OVER (PARTITION BY company_website) AS n_rows,
+        site = 'https://www.' OR site IN (
+            SELECT company_website FROM ({SHARED_HOST_COLLISIONS}) WHERE n_names > 10) AS shared
+    FROM {CLEAN_ROWS}
+), scored AS (
+    SELECT lost.words, own.site, own.n_rows, len(list_intersect(lost.words, own.words)) AS common,
+        len(lost.words) + len(own.words) - common AS either
+    FROM (SELECT DISTINCT words, unnest(words) AS word FROM marked WHERE shared) AS lost
+    JOIN (SELECT DISTINCT site, n_rows, words, unnest(words) AS word FROM marked WHERE NOT shared)
+        AS own USING (word)
+), best AS (
+    SELECT words, first(site ORDER BY common / either DESC, n_rows DESC, site) AS found_site,
+        max(common / either) AS score, count(DISTINCT site) AS n
+    FROM scored WHERE 3 * common >= 2 * either GROUP BY words
+)
+SELECT seq, company_name, site AS listed_site, found_site, score, coalesce(n, 0) AS n_candidates
+FROM marked LEFT JOIN best USING (words) WHERE shared
+"""
+
 SPLIT_SITE_KEYS = rf"""
 WITH lowered AS (
     SELECT {site("company_website")} AS site, translate(trim(company_website, ' '),

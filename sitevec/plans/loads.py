@@ -33,7 +33,9 @@ def load_rows(
     Every site's result is saved as ``sites`` before a store is touched, so the web and the model
     are asked once. A site that fails keeps its old record, and its rows go to ``rejects``.
     Repeating a load, also one that stopped midway, leaves the stores as a single run does.
+    Stores that another embedder filled are refused.
     """
+    stores.bind_model(embedder)
     sites = out.save("sites", ingest.ingest(rows, transport, embedder, "position"))
 
     def keep_rejects() -> None:
@@ -52,9 +54,9 @@ def load_files(
     embedder: Embedder = Embedder(),
 ) -> DataFrame:
     """Load the rows of ``parse_or_defer``; later files and records win. Returns the sites."""
-    rows = accept_records(parsed, out).select(
-        position("object_id", "record_no").alias("position"), *COMPANY_FIELDS
-    )
+    # Files of one millisecond may share an id, so their whole paths break the tie.
+    place = position("object_id", F.xxhash64("object_key"), "record_no").alias("position")
+    rows = accept_records(parsed, out).select(place, *COMPANY_FIELDS)
     return load_rows(rows, "files", stores, out, transport, embedder)
 
 
@@ -93,7 +95,7 @@ def ingest_company_files(
     The uploads are landed as files and loaded by ``load_folder``, with the recorded responses
     standing in for the web.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("ingest_company_files", spark, out_dir)
     land_uploads(read_spread(spark, data_dir, "csv_objects"), out.path("uploads"))
     web = RecordedWeb(read_table(spark, data_dir, "site_responses"))
     places = out.path("uploads"), stores_dir or out.path("stores")
@@ -121,7 +123,7 @@ def ingest_into_existing_stores(
     Returns the vector store. ``action`` is ``inserted``, ``replaced``, ``untouched`` for a site
     that was not listed, or ``kept_after_failure`` for one that was but could not be loaded.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("ingest_into_existing_stores", spark, out_dir)
     stores = Stores.under(out, stores_dir, origin=data_dir)
     before = stores.vectors.read()
     rows = read_table(spark, data_dir, "company_rows").withColumn("position", position("seq"))
@@ -141,7 +143,7 @@ def ingest_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes the tables ``rejects``, with the rows' raw fields, and ``outcome_counts``.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("ingest_outcomes", spark, out_dir)
     outcomes = out.save("outcomes", _label_listed_rows(spark, data_dir))
     concurrently(
         spark,

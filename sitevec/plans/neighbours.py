@@ -22,7 +22,7 @@ def approx_similar_companies(
 
     A request is compared only with the cells near it; see ``VectorIndex``.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("approx_similar_companies", spark, out_dir)
     _build_index(data_dir, out)
     return answer_requests(spark, data_dir, out.path("index"))
 
@@ -34,7 +34,7 @@ def approx_search_after_upserts(
 
     A replaced vector no longer scores, and an id whose new vector is unusable is no longer found.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("approx_search_after_upserts", spark, out_dir)
     changes = winning_records(read_table(spark, data_dir, "embedded_companies"))
     _build_index(data_dir, out).upsert(changes, "values")
     return answer_requests(spark, data_dir, out.path("index"))
@@ -58,18 +58,20 @@ def all_company_neighbours(
     A few true neighbours may be missed; see ``nearest_others``.
     """
     vectors = usable_vectors(read_spread(spark, data_dir, "stored_vectors"), "embedding")
-    return Outputs.at(spark, out_dir).save("neighbours", nearest_others(vectors, k))
+    out = Outputs.of("all_company_neighbours", spark, out_dir)
+    return out.save("neighbours", nearest_others(vectors, k))
 
 
-def mirror_site_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_site_pairs(spark: SparkSession, data_dir: str, reach: float | None = None) -> DataFrame:
     """Pairs of stored websites so similar that they are probably one company under two domains.
 
-    One row per pair that scores at least ``MIRROR_SCORE``, with the smaller id first.
+    One row per pair that scores at least ``MIRROR_SCORE``, with the smaller id first. Here and
+    below, ``reach=mirrors.EXACT_REACH`` rules out missing a pair.
     """
     stored = read_spread(spark, data_dir, "stored_vectors")
     vectors = usable_vectors(stored.select("id", "metadata.company_name", "embedding"), "embedding")
     same_name = F.coalesce(F.col("a.company_name") == F.col("b.company_name"), F.lit(False))
-    return mirrors.mirror_pairs(vectors).select(
+    return mirrors.mirror_pairs(vectors, reach=reach).select(
         F.col("a.id").alias("id_a"),
         F.col("b.id").alias("id_b"),
         "score",
@@ -77,13 +79,15 @@ def mirror_site_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def company_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_site_groups(
+    spark: SparkSession, data_dir: str, reach: float | None = None
+) -> DataFrame:
     """Every stored id's company: the group that chains of near-equal vectors join it to.
 
     ``group_id`` is the group's smallest id. An id without a link or a usable vector stands alone.
     """
     stored = read_spread(spark, data_dir, "stored_vectors").select("id", "embedding")
-    grouped = mirrors.mirror_groups(usable_vectors(stored, "embedding"))
+    grouped = mirrors.mirror_groups(usable_vectors(stored, "embedding"), reach=reach)
     everyone = stored.join(grouped, "id", "left").select(
         "id", F.coalesce("group_id", "id").alias("group_id")
     )
@@ -92,12 +96,14 @@ def company_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(members, sizes, ["group_id"], "id").select("id", "group_id", "n_sites")
 
 
-def search_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_distinct_companies(
+    spark: SparkSession, data_dir: str, reach: float | None = None
+) -> DataFrame:
     """Each request's nearest companies, showing a company with several domains only once.
 
     A group of near-equal sites is represented by its first id; ``n_sites`` is the group's size.
     """
-    groups = company_site_groups(spark, data_dir).where(F.col("n_sites") > 1)
+    groups = company_site_groups(spark, data_dir, reach).where(F.col("n_sites") > 1)
     # Most sites stand alone, so only the others are joined to the vectors.
     grouped = materialize(groups, "groups")
     stored = read_table(spark, data_dir, "stored_vectors").join(grouped, "id", "left")

@@ -16,18 +16,22 @@ def read_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Bad envelopes and messages also go to the table ``bad_messages``, with their raw text.
     """
     parsed = messages.read_messages(read_spread(spark, data_dir, "queue_deliveries"))
-    Outputs.at(spark, out_dir).save("bad_messages", messages.bad_messages(parsed))
+    out = Outputs.of("read_messages", spark, out_dir)
+    out.save("bad_messages", messages.bad_messages(parsed))
     fields = [*COMPANY_FIELDS, "scraped_text", "embeddings", "id"]
     return parsed.select("delivery_id", "record_no", "queue_name", "status", *fields)
 
 
-def write_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_messages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, queues_dir: str | None = None
+) -> DataFrame:
     """Publish the scraped companies to the embedding stage's queue folder, for a backfill.
 
     Returns the messages as they lie in the folder. A rerun replaces them.
     """
     scraped = read_distinct(spark, data_dir, "scraped_companies")
-    lines = messages.write_messages(scraped, Outputs.at(spark, out_dir), "embedding", ["seq"])
+    out = Outputs.of("write_messages", spark, out_dir, queues_dir)
+    lines = messages.write_messages(scraped, out, "embedding", ["seq"])
     return lines.select(F.col("position")[0].alias("seq"), "body")
 
 

@@ -9,6 +9,7 @@ and serves both a batch run and a stream's micro-batch. Under its own name it ke
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +20,21 @@ from sitevec.operators.companies import clean_companies
 from sitevec.operators.embedding import Embedder, embed_text
 from sitevec.operators.fetch import RecordedWeb, Transport
 from sitevec.operators.ingest import EMBED_FAILED, scrape_sites
-from sitevec.operators.keyed import latest_by_key
+from sitevec.operators.keyed import latest_by_key, narrow
 from sitevec.operators.records import provenance, vector_records, with_actions, write_actions
 from sitevec.operators.skew import lookup
+from sitevec.plans.uploads import accept_records
 from sitevec.schemas import COMPANY_FIELDS
 from sitevec.session import cached, concurrently
 from sitevec.sources import csv_records, messages, uploads
+from sitevec.sources.buckets import VERSION, Buckets, open_versions
+from sitevec.sources.huge_csv import parse_or_defer
 from sitevec.sources.inputs import read_distinct, read_spread, read_table
-from sitevec.sources.outputs import Outputs
+from sitevec.sources.outputs import Outputs, Table, write_for_lookups
 from sitevec.sources.stores import Stores
 
 RECORD = ("delivery_id", "record_no")
+FILE_RECORD = ("object_id", "record_no")
 
 
 def read_stage(notices: DataFrame, objects: DataFrame, out: Outputs) -> DataFrame:
@@ -39,22 +44,59 @@ def read_stage(notices: DataFrame, objects: DataFrame, out: Outputs) -> DataFram
     """
     own = out.child("read")
     with cached(uploads.decode_file_events(notices)) as events:
-        for_csv = events.where(F.col("object_key").endswith(uploads.CSV_SUFFIX))
-        resolved = own.save("notices", uploads.resolve_versions(for_csv, objects))
-        no_file = resolved.where(F.col("object_id").isNull()).withColumn("status", F.lit("no_file"))
-        bad = events.where(F.col("status") != "ok").unionByName(no_file.drop("object_id"))
+        resolved = _resolve_notices(events, objects, own)
         files = objects.join(resolved.select("object_id").distinct(), "object_id", "left_semi")
         records = clean_companies(csv_records.read_companies(files))
         unreadable = csv_records.unreadable_files(csv_records.inspect_files(files))
-        lines, *_ = concurrently(
+        lines, _ = concurrently(
             out.spark,
-            lambda: messages.write_messages(records, out, "company", ["object_id", "record_no"]),
-            lambda: own.save("bad_notices", bad.withColumnRenamed("status", "reason")),
+            lambda: messages.write_messages(records, out, "company", FILE_RECORD),
             lambda: own.save("unreadable_files", unreadable),
         )
     return lines
 
 
+def open_stage(notices: DataFrame, buckets: Buckets, out: Outputs) -> DataFrame:
+    """Like ``read_stage`` for one micro-batch of notices, whose files lie in buckets."""
+    own = out.child("read")
+    with announced_files(notices, buckets, own) as parsed:
+        records = clean_companies(accept_records(parsed, own))
+    return messages.write_messages(records, out, "company", FILE_RECORD)
+
+
+@contextmanager
+def announced_files(notices: DataFrame, buckets: Buckets, own: Outputs) -> Iterator[DataFrame]:
+    """The rows of ``parse_or_defer`` for the versions that a micro-batch is the first to announce.
+
+    Only the named keys are looked up. The table ``opened`` remembers the versions of all batches.
+    """
+    with cached(uploads.decode_file_events(notices.distinct())) as events:
+        keys = _for_csv(events).select("bucket_name", "object_key").distinct()
+        versions = own.save("versions", buckets.versions(keys))
+        held = versions.withColumn("uploaded_at", F.col("held_since"))
+        resolved = _resolve_notices(events, held, own)
+    reached = versions.join(resolved, [*keys.columns, "object_id"], "left_semi")
+    by_id = partial(write_for_lookups, key="object_id")
+    opened = Table(own.spark, own.path("opened"), VERSION, writer=by_id)
+    earlier = narrow(opened.read(), reached, "object_id")
+    new = reached.join(earlier, ["object_id", "path", "n_bytes"], "left_anti")
+    with cached(open_versions(opened.append(new, own.label))) as files:
+        yield parse_or_defer(files)
+
+
+def _for_csv(events: DataFrame) -> DataFrame:
+    return events.where(F.col("object_key").endswith(csv_records.CSV_SUFFIX))
+
+
+def _resolve_notices(events: DataFrame, objects: DataFrame, own: Outputs) -> DataFrame:
+    """The events for CSV files with their versions. Bad ones and those of no file are set aside."""
+    resolved = own.save("notices", uploads.resolve_versions(_for_csv(events), objects))
+    no_file = resolved.where(F.col("object_id").isNull()).withColumn("status", F.lit("no_file"))
+    bad = events.where(F.col("status") != "ok").unionByName(no_file.drop("object_id"))
+    own.save("bad_notices", bad.withColumnRenamed("status", "reason"))
+    return resolved
+
+
 def scrape_stage(records: DataFrame, out: Outputs, transport: Transport) -> DataFrame:
     """Fetch each queued website once, and publish the companies that have enough text.
 
@@ -129,7 +171,7 @@ def _accepted(records: DataFrame, queue: str, own: Outputs) -> Iterator[DataFram
 
 
 def csv_to_company_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, queues_dir: str | None = None
 ) -> DataFrame:
     """First stage: one cleaned company message per record of each announced CSV file.
 
@@ -138,24 +180,35 @@ def csv_to_company_messages(
     """
     notices = read_distinct(spark, data_dir, "upload_notices")
     objects = read_spread(spark, data_dir, "csv_objects")
-    published = _parse_lines(read_stage(notices, objects, Outputs.at(spark, out_dir)), "company")
+    out = Outputs.of("csv_to_company_messages", spark, out_dir, queues_dir)
+    return file_records(read_stage(notices, objects, out))
+
+
+def file_records(lines: DataFrame) -> DataFrame:
+    """The lines of a company queue as the file records that they were made from."""
+    published = _parse_lines(lines, "company")
     return published.select(F.col("delivery_id").alias("object_id"), "record_no", *COMPANY_FIELDS)
 
 
 def scrape_company_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, queues_dir: str | None = None
 ) -> DataFrame:
     """Second stage: each queued company with its website's text, if there is enough of it.
 
     The website is fetched as given, without cleaning. Every delivery of a message counts.
     """
     web = RecordedWeb(read_table(spark, data_dir, "site_responses"))
-    lines = scrape_stage(_backlog(spark, data_dir, "company"), Outputs.at(spark, out_dir), web)
+    out = Outputs.of("scrape_company_messages", spark, out_dir, queues_dir)
+    lines = scrape_stage(_backlog(spark, data_dir, "company"), out, web)
     return _parse_lines(lines, "embedding").select(*RECORD, *COMPANY_FIELDS, "scraped_text")
 
 
 def embed_scraped_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, embedder: Embedder = Embedder()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    embedder: Embedder = Embedder(),
+    queues_dir: str | None = None,
 ) -> DataFrame:
     """Third stage: each queued text cut to the token budget and turned into a unit vector.
 
@@ -163,20 +216,25 @@ def embed_scraped_messages(
     """
     records = _backlog(spark, data_dir, "embedding")
     truncated = (F.col("n_tokens") > embedder.max_tokens).alias("truncated")
-    return embed_stage(records, Outputs.at(spark, out_dir), embedder).select(
+    out = Outputs.of("embed_scraped_messages", spark, out_dir, queues_dir)
+    return embed_stage(records, out, embedder).select(
         *RECORD, *COMPANY_FIELDS, "n_tokens", truncated, "embeddings"
     )
 
 
 def store_vector_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stores_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stores_dir: str | None = None,
+    queues_dir: str | None = None,
 ) -> DataFrame:
     """Fourth stage: the vector store after the queued vectors, with what happened to each id.
 
     The last delivery of a website replaces its whole record, and its vector is stored as it came.
     ``action`` is ``inserted``, ``replaced`` or ``untouched``.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("store_vector_messages", spark, out_dir, queues_dir)
     stores = Stores.under(out, stores_dir, origin=data_dir)
     before = stores.vectors.read()
     written = store_vector_stage(_backlog(spark, data_dir, "vector"), out, stores)
@@ -193,7 +251,7 @@ def store_metadata_messages(
 
     An item is keyed by the id that it carries, and its nulls overwrite stored values.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("store_metadata_messages", spark, out_dir)
     stores = Stores.under(out, stores_dir, origin=data_dir)
     before = stores.metadata.read()
     written = store_metadata_stage(_backlog(spark, data_dir, "metadata"), out, stores)

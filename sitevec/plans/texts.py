@@ -37,7 +37,8 @@ def filter_min_text(
     """
     scraped = read_spread(spark, data_dir, "scraped_companies").drop("sent_at")
     short = pages.tidy_texts(scraped).where(~pages.long_enough(min_chars)).dropDuplicates(["seq"])
-    Outputs.at(spark, out_dir).save("rejects", short.withColumn("reason", F.lit(TEXT_TOO_SHORT)))
+    out = Outputs.of("filter_min_text", spark, out_dir)
+    out.save("rejects", short.withColumn("reason", F.lit(TEXT_TOO_SHORT)))
     return pages.filter_min_text(scraped.dropDuplicates(["seq"]), min_chars)
 
 
@@ -117,7 +118,8 @@ def reduce_embeddings(
     rejects = replies.where(~embedding.has_embedding("embedding", dims)).select(
         "reply_id", *COMPANY_FIELDS, F.lit(EMBED_FAILED).alias("reason"), "error_text"
     )
-    Outputs.at(spark, out_dir).save("rejects", rejects)
+    out = Outputs.of("reduce_embeddings", spark, out_dir)
+    out.save("rejects", rejects)
     reduced = embedding.reduce_embeddings(replies, "embedding", dims)
     return reduced.select("reply_id", *COMPANY_FIELDS, "embeddings")
 

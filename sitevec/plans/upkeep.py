@@ -14,8 +14,8 @@ from sitevec.operators.keyed import first_by_key, latest_by_key, split_by_range
 from sitevec.schemas import COMPANY_FIELDS
 from sitevec.session import concurrently, materialize
 from sitevec.sources.inputs import read_spread, read_table
-from sitevec.sources.messages import write_messages
-from sitevec.sources.outputs import KeyedTable, Outputs, Table
+from sitevec.sources.messages import requeue_companies
+from sitevec.sources.outputs import KeyedTable, Outputs, Table, publish
 from sitevec.sources.stores import Stores
 
 # A site is gone when this many of its latest responses all have one of these statuses.
@@ -33,7 +33,7 @@ def upsert_both_stores(
 
     Rows that cannot be stored go to the table ``invalid_writes``.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("upsert_both_stores", spark, out_dir)
     stores = Stores.under(out, stores_dir, origin=data_dir)
     embedded = read_table(spark, data_dir, "embedded_companies")
     invalid = records.invalid_writes(embedded).dropDuplicates(["seq"])
@@ -58,14 +58,16 @@ def upsert_both_stores(
 
 def upsert_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the embedded companies into the vector store alone, and return that store."""
-    stores = Stores.under(Outputs.at(spark, out_dir), origin=data_dir)
+    out = Outputs.of("upsert_vectors", spark, out_dir)
+    stores = Stores.under(out, origin=data_dir)
     stores.upsert_vectors(winning_records(read_table(spark, data_dir, "embedded_companies")))
     return stores.vectors.read().select("id", F.col("values").alias("embedding"), "metadata.*")
 
 
 def upsert_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the embedded companies into the metadata store alone, and return that store."""
-    stores = Stores.under(Outputs.at(spark, out_dir), origin=data_dir)
+    out = Outputs.of("upsert_metadata", spark, out_dir)
+    stores = Stores.under(out, origin=data_dir)
     winners = winning_records(read_table(spark, data_dir, "embedded_companies"))
     stores.upsert_metadata(records.metadata_records(winners))
     return stores.metadata.read().drop("provenance")
@@ -89,14 +91,18 @@ def pending_metadata_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_metadata_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stores_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stores_dir: str | None = None,
+    queues_dir: str | None = None,
 ) -> DataFrame:
     """Bring the metadata store in line with the vector store, which is written first.
 
-    Records without a vector are orphans. They stay, and are published to the company queue to be
+    Records without a vector are orphans. They stay, and are added to the company queue to be
     ingested again, at a position that loses against any real delivery.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("repair_metadata_store", spark, out_dir, queues_dir)
     stores = Stores.under(out, stores_dir, origin=data_dir)
     truth = stores.vectors.read().drop("values").withColumn("has_vector", F.lit(True))
     held = stores.metadata.read().select("id", F.struct(*COMPANY_FIELDS).alias("held"))
@@ -110,13 +116,10 @@ def repair_metadata_store(
     findings = out.save("repairs", compared.dropna(subset="action").drop("has_vector"))
 
     orphan = F.col("action") == "orphan"
-    orphans = findings.where(orphan).select(
-        F.lit(-1).alias("delivery_id"), F.lit(1).alias("record_no"), "held.*"
-    )
     concurrently(
         spark,
         lambda: stores.upsert_metadata(records.metadata_records(findings.where(~orphan))),
-        lambda: write_messages(orphans, out, "company"),
+        lambda: requeue_companies(findings.where(orphan).select("held.*"), out),
     )
     repaired = stores.metadata.read().join(findings.select("id", "action"), "id", "left")
     return repaired.drop("provenance").fillna({"action": "unchanged"})
@@ -129,17 +132,19 @@ def rekey_stored_sites(
 
     Where several records meet under one id, the one already there survives, else the one with the
     smallest old id. Returns the moves, which are added to ``id_map`` before the stores change.
+    Only the records that move are written.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("rekey_stored_sites", spark, out_dir)
     stores = Stores.under(out, stores_dir, origin=data_dir)
     vector_moves = _moves(stores.vectors.read(), "metadata.company_website", "vectors")
     metadata_moves = _moves(stores.metadata.read(), "company_website", "metadata")
     id_map = out.table("id_map").append(vector_moves.unionByName(metadata_moves))
 
     def migrate(table: KeyedTable, name: str, changes: dict[str, Column]) -> None:
-        survivors = id_map.where((F.col("store") == name) & F.col("kept"))
+        moves = id_map.where((F.col("store") == name) & F.col("moves"))
         old = table.read().withColumnRenamed("id", "old_id").drop("company_website")
-        table.replace(old.join(survivors, "old_id").withColumns(changes))
+        survivors = old.join(moves.where("kept"), "old_id").withColumns(changes)
+        table.upsert(survivors, delete=moves.select(F.col("old_id").alias("id")))
 
     moved = F.col("metadata").withField("company_website", F.col("company_website"))
     concurrently(
@@ -147,14 +152,14 @@ def rekey_stored_sites(
         lambda: migrate(stores.vectors, "vectors", {"metadata": moved}),
         lambda: migrate(stores.metadata, "metadata", {}),
     )
-    return id_map
+    return id_map.drop("moves")
 
 
 def _moves(store: DataFrame, website: str, name: str) -> DataFrame:
     site = F.when(F.col(website).isNotNull(), canonical_website(website))
-    targets = store.select(F.col("id").alias("old_id"), site.alias("company_website")).withColumn(
-        "id", F.coalesce(website_id("company_website"), "old_id")
-    )
+    targets = store.select(
+        F.col("id").alias("old_id"), F.col(website).alias("old_site"), site.alias("company_website")
+    ).withColumn("id", F.coalesce(website_id("company_website"), "old_id"))
     survivors = first_by_key(targets, ["id"], [F.col("old_id") != F.col("id"), "old_id"], 1)
     return targets.join(survivors.select("old_id", "rank"), "old_id", "left").select(
         F.lit(name).alias("store"),
@@ -162,6 +167,7 @@ def _moves(store: DataFrame, website: str, name: str) -> DataFrame:
         "id",
         "company_website",
         F.isnotnull("rank").alias("kept"),
+        (F.array("old_id", "old_site") != F.array("id", "company_website")).alias("moves"),
     )
 
 
@@ -172,7 +178,7 @@ def purge_dead_sites(
 
     The records are first added to the table ``archive``. Returns one row per removed site.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("purge_dead_sites", spark, out_dir)
     stores = Stores.under(out, stores_dir, origin=data_dir)
     gone = _gone_sites(read_table(spark, data_dir, "site_responses"))
     for name, table in (("vector_record", stores.vectors), ("metadata_record", stores.metadata)):
@@ -182,7 +188,7 @@ def purge_dead_sites(
     archived = out.table("archive").append(removed)
 
     def drop_archived(table: KeyedTable) -> None:
-        table.replace(table.read().join(archived.select("id"), "id", "left_anti"))
+        table.upsert(table.read().limit(0), delete=archived)
 
     concurrently(
         spark, lambda: drop_archived(stores.vectors), lambda: drop_archived(stores.metadata)
@@ -218,20 +224,20 @@ def export_vector_batches(
 ) -> DataFrame:
     """Export the vector table as JSON upsert requests, one per line, for a bulk load elsewhere.
 
-    Returns the records as they lie in the folder ``upsert_requests``; a rerun replaces them.
-    Vectors of the wrong length or with bad values go to the table ``unexportable``.
+    Returns the records as they lie in ``upsert_requests``, a plain folder that holds only the last
+    export. Vectors of the wrong length or with bad values go to the table ``unexportable``.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("export_vector_batches", spark, out_dir)
     reason = F.when(F.size("values") != DIMS, "wrong_dims").when(~is_finite("values"), "bad_values")
     checked = (
         read_spread(spark, data_dir, "stored_vectors")
         .withColumnRenamed("embedding", "values")
         .withColumn("reason", reason)
     )
-    folder = Table(spark, out.path("upsert_requests"), file_format="text")
+    requests = export.upsert_requests(checked.where(F.isnull("reason")))
     lines, _ = concurrently(
         spark,
-        lambda: out.save(folder, export.upsert_requests(checked.where(F.isnull("reason")))),
+        lambda: publish(requests, out.path("upsert_requests"), "text"),
         lambda: out.save("unexportable", checked.where(F.isnotnull("reason"))),
     )
     return export.request_records(lines)
@@ -240,14 +246,14 @@ def export_vector_batches(
 def compact_vector_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact the log of vector writes to the last week and one older version per company.
 
-    The valid embedded companies are appended to the table ``vector_log`` in batches, unless it
-    exists already. Returns the table ``compacted_log``.
+    The valid embedded companies that the table ``vector_log`` lacks are appended to it in batches.
+    Returns the table ``compacted_log``.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("compact_vector_log", spark, out_dir)
     embedded = read_table(spark, data_dir, "embedded_companies")
     log = out.table("vector_log")
-    for number, batch in enumerate(split_by_range(embedded, "seq", 3)):
-        log.append(records.valid_writes(batch), label=f"import{number}")
+    for batch in split_by_range(log.lacking(records.valid_writes(embedded), "seq"), "seq", 3):
+        log.append(batch)
     compacted = compact_log(log.read(), out.table("compacted_log"))
     return compacted.select("seq", "id", "sent_at", *COMPANY_FIELDS, "embeddings", "is_current")
 

@@ -30,10 +30,10 @@ def read_companies(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     The uploads are landed in a folder and read from there as files. Those that cannot be read go
     to the table ``unreadable_files`` with the reason.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("read_companies", spark, out_dir)
     uploads.land_uploads(read_spread(spark, data_dir, "csv_objects"), out.path("uploads"))
     files = uploads.read_uploads(spark, out.path("uploads"))
-    return accept_records(huge_csv.parse_or_defer(files), out).drop("uploaded_at")
+    return accept_records(huge_csv.parse_or_defer(files), out).drop("uploaded_at", "object_key")
 
 
 def decode_file_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +43,8 @@ def decode_file_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     events = uploads.decode_file_events(read_distinct(spark, data_dir, "upload_notices"))
     bad = events.where(F.col("status") != "ok").select("notice_id", "record_no", "payload")
-    Outputs.at(spark, out_dir).save("bad_notices", bad)
+    out = Outputs.of("decode_file_events", spark, out_dir)
+    out.save("bad_notices", bad)
     return events.select("notice_id", "record_no", "status", "bucket_name", "object_key")
 
 
@@ -69,7 +70,7 @@ def find_missed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = (
         read_table(spark, data_dir, "csv_objects")
         .drop("file_bytes")
-        .where(F.col("object_key").endswith(uploads.CSV_SUFFIX))
+        .where(F.col("object_key").endswith(csv_records.CSV_SUFFIX))
     )
     events = uploads.decode_file_events(read_table(spark, data_dir, "upload_notices"))
     reached = uploads.resolve_versions(events, objects).select("object_id").distinct()

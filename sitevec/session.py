@@ -131,5 +131,5 @@ def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) ->
     for entry in folder.iterdir():
         if entry.is_dir():
             _add_modules(archive, entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
+        elif entry.name.endswith(".py") and not entry.name.endswith("_sql.py"):
             archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())

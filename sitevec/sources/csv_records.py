@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from sitevec.functions.evaluation import once
 from sitevec.schemas import COMPANY
-from sitevec.sources.uploads import CSV_SUFFIX
+
+CSV_SUFFIX = ".csv"
 
 # The records of a larger file are dealt out over the cluster before their fields are read.
 LARGE_FILE_BYTES = 1 << 20
@@ -88,7 +89,7 @@ def bind_fields(records: DataFrame) -> DataFrame:
 def company_records(parsed: DataFrame) -> DataFrame:
     """The data records among the rows of ``parse_files``."""
     records = parsed.where(F.col("record_no") > 0)
-    return records.select("object_id", "record_no", *COMPANY.names, "uploaded_at")
+    return records.select("object_id", "record_no", *COMPANY.names, "uploaded_at", "object_key")
 
 
 def unreadable_files(inspected: DataFrame) -> DataFrame:

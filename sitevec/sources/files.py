@@ -1,5 +1,6 @@
 """Folder operations through Hadoop's file system API, so they work wherever Spark can write."""
 
+import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -19,9 +20,22 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies in a folder; none if there is no such folder."""
-    system, location = _resolve(spark, folder)
-    entries = system.listStatus(location) if system.exists(location) else ()
-    return sorted(entry.getPath().getName() for entry in entries)
+    return matching(spark, folder, "*")
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths within a folder that match a glob. They leave the JVM as one string."""
+    system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
+    if not (entries := system.globStatus(location)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    braced = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{braced[1:-1]}".split(f",{absolute(spark, folder).rstrip('/')}/")[1:])
+
+
+def literal(path: str) -> str:
+    """The glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def measure(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -37,11 +51,17 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder unless it exists, and return its full URI."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
     system, location = _resolve(spark, path)
     system.mkdirs(location)
-    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free."""
+    (system, location), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:

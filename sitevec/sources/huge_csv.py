@@ -1,31 +1,33 @@
 """Company records from CSV files that are too large for one task.
 
-Such a file is read in splits by Spark's text source. A quoted field may hold line breaks, so a line
-starts a record only if an even number of quotes came before it in the file. Finding that out takes
-three shuffles, which is why smaller files are parsed whole.
+Such a file is read in splits by Spark's text source, by the same rules as one that is parsed whole.
+A quoted field may hold line breaks, so whether a line starts a record depends on all lines before
+it. Finding that out takes several shuffles, which is why smaller files are parsed whole.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitevec.functions.order import position
-from sitevec.operators.ordered import number_runs
+from sitevec.operators.ordered import carry_forward, number_runs
 from sitevec.operators.skew import lookup
 from sitevec.session import materialize
 from sitevec.sources import csv_records
+from sitevec.sources.files import literal
 
 # Parsing a file whole takes several times its size in memory.
 MAX_WHOLE_BYTES = 128 << 20
 
+# No file that is parsed whole can hold a longer record.
+MAX_RECORD_BYTES = MAX_WHOLE_BYTES
+
 DEFERRED = "deferred"
 
 _FILE = ["object_key"]
 
-# A line that opens a quoted field and leaves it open.
+# A line that opens a quoted field and leaves it open. A quote counts only at a field's start.
 _QUOTED = r'"(?:[^"]++|"")*+'
-_OPENS_FIELD = rf'\A(?:(?:{_QUOTED}"|[^",]*+),)*+{_QUOTED}\z'
+_OPENS_FIELD = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
 def parse_or_defer(uploads: DataFrame) -> DataFrame:
@@ -40,20 +42,27 @@ def parse_or_defer(uploads: DataFrame) -> DataFrame:
 def parse_deferred(parsed: DataFrame) -> DataFrame | None:
     """The rows of ``parse_files`` for the deferred files, or None if there are none.
 
-    A stray quote would shift every later record, so it gives the status ``bad_quoting``.
+    Two stray quotes far apart would make one record of all that lies between them. A file in which
+    that exceeds ``MAX_RECORD_BYTES`` gets the status ``record_too_long``.
     """
     files = parsed.where(F.col("status") == DEFERRED).select("object_id", *_FILE, "uploaded_at")
     paths = [path for [path] in files.select(_FILE).collect()]
     if not paths:
         return None
-    lines = _mark_record_starts(_read_lines(parsed.sparkSession, paths))
-    line, starts = F.col("line"), F.col("starts")
-
-    checks = lines.groupBy(_FILE).agg(
-        F.bool_and(F.is_valid_utf8(line)).alias("decodes"),
-        F.bool_or(starts & F.col("toggles") & ~line.rlike(_OPENS_FIELD)).alias("has_stray"),
+    lines = _number_records(_mark_record_starts(_read_lines(parsed.sparkSession, paths)))
+    line = F.col("line")
+
+    checks = (
+        lines.groupBy(*_FILE, "line_no")
+        .agg(
+            F.bool_and(F.is_valid_utf8(line)).alias("decodes"),
+            F.sum(F.octet_length(line)).alias("size"),
+        )
+        .groupBy(_FILE)
+        .agg(F.bool_and("decodes").alias("decodes"), F.max("size").alias("longest"))
     )
-    fault = F.when(~F.col("decodes"), "bad_encoding").when(F.col("has_stray"), "bad_quoting")
+    too_long = F.col("longest") > MAX_RECORD_BYTES
+    fault = F.when(~F.col("decodes"), "bad_encoding").when(too_long, "record_too_long")
     files = materialize(files.join(checks, _FILE, "left").withColumn("fault", fault), "checks")
     sound = files.where(F.isnull("fault")).select(_FILE)
     records = _join_lines(lookup(lines, sound, _FILE, "position", "inner"))
@@ -69,9 +78,8 @@ def parse_deferred(parsed: DataFrame) -> DataFrame | None:
 
 def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``object_key, position, line`` for every line of the files."""
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(literal_paths, lineSep="\n").select(
+    lines = spark.read.text(list(map(literal, paths)), lineSep="\n").select(
         path.alias("object_key"),
         position("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
         F.col("value").alias("line"),
@@ -80,19 +88,46 @@ def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _mark_record_starts(lines: DataFrame) -> DataFrame:
-    """Add whether a line ``toggles`` quoting and ``starts`` a record; drop the empty records."""
-    marked = lines.withColumn("toggles", F.regexp_count("line", F.lit('"')) % 2 == 1)
-    stretches = number_runs(marked, _FILE, F.col("toggles"), lambda toggled, _: toggled)
-    flagged = stretches.select(*marked.columns, (F.col("run") % 2 == 1).alias("starts"))
-    return materialize(flagged.where(~(F.col("starts") & F.col("line").isin("", "\r"))), "lines")
+    """Add whether a line ``starts`` a record, and drop the empty records.
+
+    A line ends inside or outside a quoted field, depending on where it began. So it keeps that
+    state, flips it, or settles it whatever it was; and the state after it is the last settled one,
+    flipped as often as since. A quote that nothing closes opens no field.
+    """
+    line, inside, odd = F.col("line"), F.col("inside"), F.col("odd")
+    from_outside, from_inside = (F.concat(F.lit(q), line).rlike(_OPENS_FIELD) for q in ("", '"'))
+    marked = lines.withColumns({"opens": from_outside, "stays": from_inside})
+    flips, settles = F.col("opens") & ~F.col("stays"), F.col("opens") == F.col("stays")
+    # ``odd`` tells whether an odd number of lines before this one flipped.
+    counted = number_runs(marked, _FILE, flips, lambda flipped, _: flipped).withColumn(
+        "odd", F.col("run") % 2 == 0
+    )
+    # A settled state holds from the next line on, so it enters as a row of its own just after.
+    after = F.array_append("position", F.lit(0).cast("bigint")).alias("position")
+    counted = materialize(counted.select(*marked.columns, "odd"), "lines")
+    settled = counted.where(settles).select(*_FILE, after, (F.col("opens") != odd).alias("inside"))
+    timeline = counted.unionByName(settled, allowMissingColumns=True)
+    known = carry_forward(timeline, _FILE, "inside").dropna(subset="line").fillna(False, "inside")
+
+    can_close = F.replace(line, F.lit('""')).contains('"')
+    closers = lines.where(can_close).groupBy(_FILE).agg(F.max("position").alias("last_closer"))
+    continues = (inside != odd) & (F.col("position") <= F.col("last_closer"))
+    # One row per huge file.
+    flagged = known.join(F.broadcast(closers), _FILE, "left").select(
+        *lines.columns, (~continues).alias("starts")
+    )
+    return materialize(flagged.where(~(F.col("starts") & line.isin("", "\r"))), "lines")
+
+
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, the number of each line's record, from 0."""
+    numbered = number_runs(lines, _FILE, F.col("starts"), lambda _, starts: starts)
+    line_no = (F.col("run") - 1).alias("line_no")
+    return materialize(numbered.select(*_FILE, "position", "line", line_no), "lines")
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Each record as one ``line``, with its ``line_no`` from 0."""
-    parts = F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"]
-    records = (
-        number_runs(lines, _FILE, F.col("starts"), lambda _, starts: starts)
-        .groupBy(*_FILE, (F.col("run") - 1).alias("line_no"))
-        .agg(F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "").alias("line"))
-    )
-    return materialize(records, "records")
+    """Each record as one ``line``."""
+    parts = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
+    joined = F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "").alias("line")
+    return materialize(lines.groupBy(*_FILE, "line_no").agg(joined), "records")

@@ -126,7 +126,7 @@ def _member_value(body: Column, field: StructField) -> Column:
 
 def queue_folder(out: Outputs, queue: str) -> Table:
     """The folder of JSON lines through which a stage hands messages to the next."""
-    return Table(out.spark, out.path(f"{queue}_queue"), QUEUED_MESSAGE, "json")
+    return Table(out.spark, f"{out.queues_dir or out.folder}/{queue}_queue", QUEUED_MESSAGE, "json")
 
 
 def write_messages(
@@ -149,6 +149,17 @@ def write_messages(
     return out.save(queue_folder(out, queue), lines)
 
 
+def requeue_companies(companies: DataFrame, out: Outputs) -> DataFrame:
+    """Add companies to their queue, at a position that loses against any real delivery.
+
+    The write is labelled by its content, so a job that is run again does not add them twice.
+    """
+    hashes = F.xxhash64(json_object(*schemas.COMPANY_FIELDS)).cast("decimal(38, 0)")
+    [content] = companies.select(F.sum(hashes)).first()
+    placed = companies.withColumns({"delivery_id": F.lit(-1), "record_no": F.lit(1)})
+    return write_messages(placed, out.for_batch(f"requeued{content or 0}"), "company")
+
+
 def delivered_records(deliveries: DataFrame, queue: str) -> DataFrame:
     """One queue's deliveries as records that ``parse_bodies`` and the stages take."""
     records = unnest_envelopes(deliveries.where(F.col("queue_name") == queue))
@@ -167,7 +178,15 @@ def queued_records(lines: DataFrame) -> DataFrame:
 
 
 def watch_queue(spark: SparkSession, folder: Table) -> DataFrame:
-    """The records that arrive in a queue folder, as a stream. Delivery is at least once."""
+    """A queue folder's current records and all that arrive later, as a stream.
+
+    Writes that were replaced or given up before the stream starts are left out. Delivery is at
+    least once.
+    """
     files.make_folder(spark, folder.path)
+    live = {part.number for part in folder.live_parts()}
+    first, last = min(live, default=0), max(live, default=0)
+    number = F.regexp_extract("_metadata.file_path", r"/(\d{8})-[^/]*/[^/]*$", 1).try_cast("int")
+    current = (number >= first) & ~number.isin(set(range(first, last)) - live)
     reader = spark.readStream.schema(QUEUED_MESSAGE).option("recursiveFileLookup", True)
-    return queued_records(reader.options(**ANY_LENGTH).json(folder.path))
+    return queued_records(reader.options(**ANY_LENGTH).json(folder.path).where(current))

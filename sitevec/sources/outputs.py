@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -20,11 +20,48 @@ from sitevec.operators.keyed import latest_by_key
 from sitevec.session import work_folder
 from sitevec.sources import files
 
-# A keyed table with more live parts than this is compacted before the next upsert.
+# After every so many upserts, a keyed table is compacted if its changes outweigh the rest.
 MAX_LIVE_PARTS = 256
 
+# A lookup of one key reads one row group, which holds no more than this.
+LOOKUP_GROUP_ROWS = 4096
+LOOKUP_GROUP_BYTES = 4 << 20
+
 _PART = re.compile(r"(\d{8})-(full|more)(?:-(.+))?")
-_DELETED = "_deleted"
+_DELETED, _STREAMED = "_deleted", "_streamed"
+
+# The second option lets Spark read several partitioned parts as one table.
+_READ_OPTIONS = {**ANY_LENGTH, "ignoreInvalidPartitionPaths": "true"}
+
+
+def write_for_lookups(rows: DataFrame, key: str) -> DataFrameWriter:
+    """A writer of Parquet in which a filter on a few keys skips the row groups of all others."""
+    layout = {
+        "parquet.block.size": LOOKUP_GROUP_BYTES,
+        "parquet.block.row.count.limit": LOOKUP_GROUP_ROWS,
+        f"parquet.bloom.filter.enabled#{key}": True,
+        f"parquet.bloom.filter.expected.ndv#{key}": LOOKUP_GROUP_ROWS,
+        f"parquet.bloom.filter.fpp#{key}": 1e-5,
+    }
+    return rows.repartitionByRange(key).sortWithinPartitions(key).write.options(**layout)
+
+
+def publish(rows: DataFrame, folder: str, file_format: str) -> DataFrame:
+    """Make these rows all that any reader finds in ``folder``, and return them from there.
+
+    They are written beside it, to ``<folder>.history``, and change places with the last export
+    only when complete. That one is kept in the history, to be expired like a superseded part.
+    """
+    spark, history = rows.sparkSession, f"{folder}.history"
+    replaces = files.exists(spark, folder)
+    if replaces and not files.exists(spark, history):
+        raise FileExistsError(f"{folder} exists and is no earlier export")
+    number = len(files.names(spark, history))
+    rows.write.save(f"{history}/{number:08d}-next", file_format)
+    if replaces:
+        files.rename(spark, folder, f"{history}/{number:08d}-replaced")
+    files.rename(spark, f"{history}/{number:08d}-next", folder)
+    return spark.read.load(folder, file_format, rows.schema)
 
 
 class Part(NamedTuple):
@@ -37,7 +74,10 @@ class Part(NamedTuple):
 
 
 class Table:
-    """Rows that can be added to, or replaced as a whole."""
+    """Rows that can be added to, or replaced as a whole.
+
+    ``writer`` may choose how the rows of each part are laid out.
+    """
 
     def __init__(
         self,
@@ -45,11 +85,13 @@ class Table:
         path: str,
         schema: StructType | None = None,
         file_format: str = "parquet",
+        writer: Callable[[DataFrame], DataFrameWriter] = lambda rows: rows.write,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.file_format = file_format
+        self.writer = writer
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -57,12 +99,9 @@ class Table:
 
     def live_parts(self) -> list[Part]:
         """The last finished full part, if any, and the finished parts after it."""
-        live = []
-        for part in filter(self._finished, reversed(self._parts())):
-            live.append(part)
-            if part.full:
-                break
-        return live[::-1]
+        markers = files.matching(self.spark, self.path, "*/_SUCCESS")
+        finished = self._named_parts([marker.partition("/")[0] for marker in markers])
+        return finished[max((n for n, part in enumerate(finished) if part.full), default=0) :]
 
     def superseded_paths(self) -> list[str]:
         """The subfolders that no new reader needs. They can go once older readers are done."""
@@ -76,7 +115,11 @@ class Table:
             raise FileNotFoundError(f"no finished write in {self.path}")
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.load(paths, self.file_format, self.schema, **ANY_LENGTH)
+        return self.spark.read.load(paths, self.file_format, self.schema, **_READ_OPTIONS)
+
+    def lacking(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose key the table does not hold yet."""
+        return rows.join(self.read().select(key), key, "left_anti") if self.exists() else rows
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored.
@@ -95,9 +138,12 @@ class Table:
 
     def _parts(self) -> list[Part]:
         """All writes that were begun, in order."""
+        return self._named_parts(files.names(self.spark, self.path))
+
+    def _named_parts(self, names: list[str]) -> list[Part]:
         return [
             Part(int(match[1]), match[2] == "full", match[3], f"{self.path}/{name}")
-            for name in files.names(self.spark, self.path)
+            for name in names
             if (match := _PART.fullmatch(name))
         ]
 
@@ -107,10 +153,10 @@ class Table:
     def _write(self, rows: DataFrame, name: str) -> DataFrame:
         number = 1 + max((part.number for part in self._parts()), default=0)
         path = f"{self.path}/{number:08d}-{name}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = self.writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(path, self.file_format)
         self.schema = self.schema or rows.schema
-        return self.spark.read.load(path, self.file_format, self.schema, **ANY_LENGTH)
+        return self.spark.read.load(path, self.file_format, self.schema, **_READ_OPTIONS)
 
 
 class KeyedTable:
@@ -119,6 +165,9 @@ class KeyedTable:
     An upsert writes only its own rows, however large the table. Reading merges those changes over
     the last full part with an anti join; ``compact`` folds them in for good. Until there is a full
     part, the rows that ``initial`` reads stand in for it.
+
+    A micro-batch's row does not win where ``gives_way(held, new)`` is true of the two structs.
+    That too is decided on reading, so a stream never has to look at what the table holds.
     """
 
     def __init__(
@@ -128,11 +177,14 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         initial: Callable[[], DataFrame] | None = None,
+        gives_way: Callable[[Column, Column], Column] | None = None,
     ):
         self.schema = schema
         self.keys = list(keys)
         self.initial = initial
-        self.log = Table(spark, path, StructType([*schema, StructField(_DELETED, BooleanType())]))
+        self.gives_way = gives_way
+        marks = [StructField(name, BooleanType()) for name in (_DELETED, _STREAMED)]
+        self.log = Table(spark, path, StructType([*schema, *marks]))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -141,14 +193,17 @@ class KeyedTable:
         if self.initial and not full:
             base = self.initial().to(self.schema)
         else:
-            base = self.log.read(full).drop(_DELETED)
+            base = self.log.read(full).select(self.schema.names)
         updates = [part for part in parts if not part.full]
         if not updates:
             return base
         changes = latest = self.log.read(updates)
-        if len(updates) > 1:
-            # Part numbers have a fixed width, so file paths sort in the order of writing.
-            ordered = changes.withColumn("_file", F.col("_metadata.file_path"))
+        # Part numbers have a fixed width, so file paths sort in the order of writing.
+        ordered = changes.withColumn("_file", F.col("_metadata.file_path"))
+        if self.gives_way and any(part.label for part in updates):
+            held = base.join(changes.select(self.keys), self.keys, "left_semi")
+            latest = self._replay(ordered.unionByName(held, allowMissingColumns=True))
+        elif len(updates) > 1:
             latest = latest_by_key(ordered, self.keys, "_file")
         return (
             latest.where(F.col(_DELETED).isNull())
@@ -169,7 +224,7 @@ class KeyedTable:
         ``unless`` compares the aliases ``held`` and ``new``, and keeps the held row where it is
         true. The keys in ``delete`` go in the same write, except those that ``rows`` brings back.
         """
-        if len(self.log.live_parts()) > MAX_LIVE_PARTS:
+        if self._outgrown():
             self.compact()
         changes = rows.to(self.schema)
         if unless is not None and (self.initial or self.log.exists()):
@@ -180,11 +235,12 @@ class KeyedTable:
             removals = delete.select(*self.keys, F.lit(True).alias(_DELETED))
             both = changes.unionByName(removals, allowMissingColumns=True)
             changes = latest_by_key(both, self.keys, F.col(_DELETED).isNull())
-        return self.log.append(changes, label).where(F.col(_DELETED).isNull()).drop(_DELETED)
+        written = self.log.append(changes.withColumn(_STREAMED, F.lit(bool(label))), label)
+        return written.where(F.col(_DELETED).isNull()).select(self.schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make rows that are unique on the keys the table's whole content."""
-        return self.log.replace(rows.to(self.schema)).drop(_DELETED)
+        return self.log.replace(rows.to(self.schema)).select(self.schema.names)
 
     def compact(self) -> DataFrame:
         """Fold all changes into one full part, so that reading is a plain scan again."""
@@ -192,24 +248,51 @@ class KeyedTable:
             return self.read()
         return self.replace(self.read())
 
+    def _replay(self, writes: DataFrame) -> DataFrame:
+        """Each key's row after its writes, of which there is at most one per live part."""
+
+        def apply(held: Column, new: Column) -> Column:
+            return F.when(new[_STREAMED] & self.gives_way(held, new), held).otherwise(new)
+
+        in_order = F.sort_array(F.collect_list(F.struct("_file", *self.log.schema.names)))
+        histories = writes.groupBy(self.keys).agg(in_order.alias("_writes"))
+        return histories.select(F.inline(F.array(F.reduce("_writes", F.col("_writes")[0], apply))))
+
+    def _outgrown(self) -> bool:
+        """Whether compacting would cost no more than twice what the pending upserts did."""
+        parts = self.log.live_parts()
+        if len(parts) < 2 or (len(parts) - 1) % MAX_LIVE_PARTS:
+            return False
+        base = self.initial() if self.initial and not parts[0].full else self.log.read(parts[:1])
+        return self.log.read(parts[1:]).count() >= base.count()
+
 
 @dataclass(frozen=True)
 class Outputs:
     """The folder in which a job keeps its named tables.
 
     A batch run replaces what an earlier run saved. A micro-batch carries a ``label`` and adds to
-    it, once. The same job code therefore serves both.
+    it, once. The same job code therefore serves both. Queues lie in the folder too, unless
+    ``queues_dir`` names one that several jobs share.
     """
 
     spark: SparkSession
     folder: str
     label: str | None = None
+    queues_dir: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None = None) -> Self:
         """Outputs in the given folder, or else in a new one under the shared folder."""
         return cls(spark, folder or work_folder(spark, "run"))
 
+    @classmethod
+    def of(
+        cls, job: str, spark: SparkSession, out_dir: str | None, queues_dir: str | None = None
+    ) -> Self:
+        """A job's own subfolder of ``out_dir``, so that no two jobs touch each other's tables."""
+        return replace(cls.at(spark, out_dir).child(job), queues_dir=queues_dir)
+
     def path(self, name: str) -> str:
         """Where the table or subfolder of that name lies."""
         return f"{self.folder}/{name}"

@@ -3,9 +3,9 @@
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sitevec.operators.embedding import Embedder
 from sitevec.operators.records import metadata_records
 from sitevec.schemas import METADATA_RECORD, VECTOR_RECORD
 from sitevec.session import concurrently
@@ -14,12 +14,17 @@ from sitevec.sources.inputs import read_table, write_table
 from sitevec.sources.outputs import KeyedTable, Outputs
 
 
+class ModelMismatch(ValueError):
+    """Vectors of one model were about to be mixed with, or searched by, those of another."""
+
+
 class Stores:
     """Both stores, in the subfolders ``vectors`` and ``metadata`` of one folder.
 
     New stores start empty, or as the tables ``stored_vectors`` and ``stored_metadata`` in the
     folder ``origin``. Those are read where they lie, neither copied nor changed. The stores
-    remember their origin, and need it until they have been compacted.
+    remember their origin, and need it until they have been compacted. The file ``model`` says which
+    tokenizer and model made the vectors, where that is known.
     """
 
     def __init__(self, spark: SparkSession, folder: str, origin: str | None = None):
@@ -33,9 +38,10 @@ class Stores:
                 return table.withColumnRenamed("embedding", "values")
 
             start = None if origin is None else initial
-            return KeyedTable(spark, f"{folder}/{name}", schema, ["id"], start)
+            return KeyedTable(spark, f"{folder}/{name}", schema, ["id"], start, _comes_late)
 
         self.spark = spark
+        self.folder = folder
         self.vectors = store("vectors", VECTOR_RECORD)
         self.metadata = store("metadata", METADATA_RECORD)
 
@@ -44,6 +50,18 @@ class Stores:
         """The stores that lie among a job's outputs, unless another folder is given."""
         return cls(out.spark, folder or out.path("stores"), origin)
 
+    def check_model(self, embedder: Embedder) -> None:
+        """Refuse any embedder but the recorded one. Stores without a record accept them all."""
+        recorded = files.read_text(self.spark, f"{self.folder}/model")
+        if recorded not in (None, embedder.signature):
+            raise ModelMismatch(f"{self.folder} was filled by {recorded}, not {embedder.signature}")
+
+    def bind_model(self, embedder: Embedder) -> None:
+        """Check an embedder before it writes, and record it if the stores are still empty."""
+        self.check_model(embedder)
+        if not files.names(self.spark, self.folder):
+            files.write_bytes(self.spark, f"{self.folder}/model", embedder.signature.encode())
+
     def compact(self) -> None:
         """Fold all upserts into both stores, which then stand alone and read as plain scans."""
         concurrently(self.spark, self.vectors.compact, self.metadata.compact)
@@ -59,11 +77,11 @@ class Stores:
 
     def upsert_vectors(self, records: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or replace whole vector records, unique on id, and return those written."""
-        return self.vectors.upsert(records, label, unless=_late(label))
+        return self.vectors.upsert(records, label)
 
     def upsert_metadata(self, records: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or replace whole metadata records, unique on id, and return those written."""
-        return self.metadata.upsert(records, label, unless=_late(label))
+        return self.metadata.upsert(records, label)
 
     def upsert(self, records: DataFrame, label: str | None = None) -> DataFrame:
         """Upsert vector records into both stores, and return those written.
@@ -77,13 +95,10 @@ class Stores:
         return written
 
 
-def _late(label: str | None) -> Column | None:
-    """When a write gives way to the held record.
+def _comes_late(held: Column, new: Column) -> Column:
+    """Whether a micro-batch's record comes earlier in its feed than the one that is held.
 
-    A batch run has already picked the last record of each id, and always wins. A micro-batch, which
-    has a label, may bring a record that comes earlier in its feed than the one that is held.
+    A batch run has already picked the last record of each id, and always wins.
     """
-    if label is None:
-        return None
-    held, new = F.col("held.provenance"), F.col("new.provenance")
+    held, new = held["provenance"], new["provenance"]
     return (held["feed"] == new["feed"]) & (held["position"] > new["position"])

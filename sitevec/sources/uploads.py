@@ -1,9 +1,10 @@
 """Uploaded files: the folder in which they land, and the notifications that announce them."""
 
-from collections.abc import Iterable
-from uuid import uuid4
+import re
+from collections.abc import Iterable, Iterator
+from itertools import chain, count, takewhile
 
-from pyarrow import fs
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +15,11 @@ from sitevec.functions.text import decode_object_key
 from sitevec.operators.ordered import carry_forward
 from sitevec.session import cores, preferring, ship_package
 from sitevec.sources import files
-
-CSV_SUFFIX = ".csv"
+from sitevec.sources.buckets import PATH_BITS, Buckets, new_file, open_versions
+from sitevec.sources.csv_records import CSV_SUFFIX
 
 _CSV_TREE = {"pathGlobFilter": f"*{CSV_SUFFIX}", "recursiveFileLookup": "true"}
+_HIDDEN_NAME = re.compile(r"(?:^|/)(?:\.|_[^=/]*(?:/|$))")
 _LANDED_NAME = r"/upload_(-?\d+)_(-?\d+)_[^/]*$"
 
 
@@ -30,18 +32,15 @@ def land_uploads(objects: DataFrame, folder: str) -> None:
     line and can be reported. Files appear atomically, and a retried task writes the same ones.
     """
     ship_package(objects.sparkSession)
-    uri = files.make_folder(objects.sparkSession, folder).replace("s3a://", "s3://", 1)
+    files.make_folder(objects.sparkSession, folder)
+    root = files.absolute(objects.sparkSession, folder)
     plain_key = F.right(F.regexp_replace("object_key", "[^A-Za-z0-9.]", "-"), F.lit(100))
     name = F.concat_ws("_", F.lit("upload"), "object_id", F.unix_micros("uploaded_at"), plain_key)
 
     def write_files(uploads: Iterable[Row]) -> None:
-        system, root = fs.FileSystem.from_uri(uri)
         for day, file_name, content in uploads:
-            system.create_dir(f"{root}/{day}")
-            hidden = f"{root}/{day}/.{uuid4().hex}"
-            with system.open_output_stream(hidden) as file:
+            with new_file(f"{root}/{day}/{file_name}") as file:
                 file.write(content or b"\n")
-            system.move(hidden, f"{root}/{day}/{file_name}")
 
     objects.select(utc_day("uploaded_at"), name, "file_bytes").foreachPartition(write_files)
 
@@ -61,11 +60,27 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``*.csv`` in a folder tree: ``object_id, object_key, uploaded_at, file_bytes``."""
     with preferring(spark, small_file_settings(spark)):
-        return _as_uploads(spark.read.load(folder, "binaryFile", schemas.BINARY_FILE, **_CSV_TREE))
+        seen = _as_uploads(spark.read.load(folder, "binaryFile", schemas.BINARY_FILE, **_CSV_TREE))
+    if not (hidden := list(_hidden_keys(spark, folder))):
+        return seen
+    keys = spark.createDataFrame(
+        pa.table({"bucket_name": [""] * len(hidden), "object_key": hidden})
+    )
+    return seen.unionByName(open_versions(Buckets(folder).versions(keys)))
+
+
+def _hidden_keys(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The ``*.csv`` in a folder tree that Spark's file sources pass over because of a name."""
+    levels = (files.matching(spark, folder, "/".join("*" * depth)) for depth in count(1))
+    keys = chain.from_iterable(takewhile(bool, levels))
+    return (key for key in keys if key.endswith(CSV_SUFFIX) and _HIDDEN_NAME.search(key))
 
 
 def watch_uploads(spark: SparkSession, folder: str, max_files: int = 100_000) -> DataFrame:
-    """The same as a stream of new files. A backlog is worked off ``max_files`` per batch."""
+    """A stream of the files that get a new, visible name, ``max_files`` per batch at most.
+
+    To see overwritten files and names that start with ``_`` too, follow their notifications.
+    """
     reader = spark.readStream.option("maxFilesPerTrigger", max_files)
     # By default a file is ignored when it is a week older than the newest, as a late copy may be.
     reader = reader.option("maxFileAge", "36500d")
@@ -77,7 +92,8 @@ def _as_uploads(binary_files: DataFrame) -> DataFrame:
     landed_id, landed_at = (
         F.regexp_extract("path", _LANDED_NAME, group).try_cast("long") for group in (1, 2)
     )
-    time_id = F.shiftleft(F.unix_millis("modificationTime"), 20) + F.pmod(F.hash("path"), 1 << 20)
+    mark = F.crc32(F.col("path").cast("binary")) % (1 << PATH_BITS)
+    time_id = F.shiftleft(F.unix_millis("modificationTime"), PATH_BITS) + mark
     return binary_files.select(
         F.coalesce(landed_id, time_id).alias("object_id"),
         F.col("path").alias("object_key"),

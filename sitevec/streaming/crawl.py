@@ -2,20 +2,25 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DoubleType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType
 
 from sitevec.functions.order import micros, position_time, time_position
 from sitevec.operators.fetch import succeeded
 from sitevec.operators.ordered import number_runs
-from sitevec.operators.skew import lookup
 from sitevec.schemas import LONG, STRING, TIME, record
 from sitevec.session import cached
 from sitevec.sources.inputs import read_table
 from sitevec.sources.outputs import KeyedTable, Outputs
-from sitevec.streaming.runs import backfill, logged_within, start_batches, start_stateful_batches
+from sitevec.streaming.runs import (
+    backfill,
+    logged_in,
+    start_batches,
+    start_stateful_batches,
+    timed_log,
+)
 
 WINDOW, SLIDE = "6 hours", "1 hour"
 TOO_MANY_REQUESTS = 429
@@ -27,6 +32,9 @@ ALERT_RATE = 0.5
 # A longer pause between two requests to one site ends a session.
 SESSION_GAP = timedelta(seconds=60)
 
+# Sessions are stored in pieces that do not cross a period of this length.
+PERIOD = timedelta(hours=1)
+
 FAILURE_WINDOW = record(
     window_start=TIME,
     n_requests=LONG,
@@ -35,7 +43,8 @@ FAILURE_WINDOW = record(
     failure_rate=DoubleType(),
     alert=BooleanType(),
 )
-SESSION = record(url=STRING, first_at=TIME, last_at=TIME, n_requests=LONG, tries_to_success=LONG)
+BURST = record(first_at=TIME, last_at=TIME, n_requests=LONG, tries_to_success=LONG)
+PERIOD_BURSTS = record(url=STRING, period=LONG, bursts=ArrayType(BURST))
 
 
 def failure_windows(out: Outputs) -> KeyedTable:
@@ -43,9 +52,30 @@ def failure_windows(out: Outputs) -> KeyedTable:
     return KeyedTable(out.spark, out.path("failure_windows"), FAILURE_WINDOW, ["window_start"])
 
 
-def sessions(out: Outputs) -> KeyedTable:
-    """The table that ``start_sessions`` keeps."""
-    return KeyedTable(out.spark, out.path("sessions"), SESSION, ["url", "first_at"])
+class Sessions:
+    """The table that ``start_sessions`` keeps: one row of bursts per site and ``PERIOD``."""
+
+    def __init__(self, out: Outputs, gap: timedelta = SESSION_GAP):
+        self.gap = gap
+        self.periods = KeyedTable(out.spark, out.path("sessions"), PERIOD_BURSTS, ["url", "period"])
+
+    def read(self) -> DataFrame:
+        """Whole sessions. However busy a site is, it has at most one burst per gap to join up."""
+        in_order = Window.partitionBy("url").orderBy("first_at")
+        pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
+        numbered = self.periods.read().select("url", F.inline("bursts")).withColumn("pause", pause)
+        running = {
+            "session": F.count_if(F.col("pause") > micros(self.gap)).over(in_order),
+            "before": F.sum("n_requests").over(in_order) - F.col("n_requests"),
+        }
+        tries = F.min(F.col("before") + F.col("tries_to_success")) - F.min("before")
+        return (
+            numbered.withColumns(running)
+            .groupBy("url", "session")
+            .agg(F.min("first_at"), F.max("last_at"), F.sum("n_requests"), tries)
+            .drop("session")
+            .toDF("url", *BURST.names)
+        )
 
 
 def start_failure_windows(
@@ -70,22 +100,23 @@ def start_failure_windows(
     return start_stateful_batches(windows, failure_windows(out).upsert, checkpoint, interval)
 
 
-def sessionize(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """The sessions in a table of requests with ``url, fetched_at, response_id, status_code``."""
+def period_bursts(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """``PERIOD_BURSTS`` of requests with ``url, period, fetched_at, response_id, status_code``."""
+    keys = ["url", "period"]
     ordered = requests.select(
-        "url", "status_code", time_position("fetched_at", "response_id").alias("position")
+        *keys, "status_code", time_position("fetched_at", "response_id").alias("position")
     )
     numbered = number_runs(
-        ordered, ["url"], F.col("position")[0], lambda before, now: now - before > micros(gap)
+        ordered, keys, F.col("position")[0], lambda before, now: now - before > micros(gap)
     )
     fetched_at, row_no = position_time(F.col("position")), F.col("row_no")
-    summed = numbered.groupBy("url", "run").agg(
+    summed = numbered.groupBy(*keys, "run").agg(
         F.min(fetched_at).alias("first_at"),
         F.max(fetched_at).alias("last_at"),
         F.count("*").alias("n_requests"),
         (F.min(F.when(succeeded(), row_no)) - F.min(row_no) + 1).alias("tries_to_success"),
     )
-    return summed.drop("run")
+    return summed.groupBy(keys).agg(F.collect_list(F.struct(*BURST.names)).alias("bursts"))
 
 
 def start_sessions(
@@ -94,36 +125,18 @@ def start_sessions(
     """Keep each site's bursts of requests up to date, open ones included.
 
     A late response may join two old sessions or move a first success, which a session window with
-    a watermark cannot follow. So requests are logged without their pages. Each batch reopens the
-    sessions that its responses come near, and replaces them from the log in one write.
+    a watermark cannot follow. So requests are logged without their pages, and each batch works out
+    again just the periods of the sites that its own responses fall into.
     """
-    # Parquet keeps statistics for this number, but none for Spark's default timestamps.
-    at = F.col("fetched_us")
-    requests = responses.select("url", "fetched_at", "response_id", "status_code").withColumn(
-        "fetched_us", F.unix_micros("fetched_at")
-    )
-    log, table = out.table("requests", requests.schema), sessions(out)
-    first, last = F.unix_micros("first_at"), F.unix_micros("last_at")
-    low, high = F.col("low"), F.col("high")
-
-    def span(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-        return rows.groupBy("url").agg(F.min(start).alias("low"), F.max(end).alias("high"))
+    period = F.floor(F.unix_micros("fetched_at") / micros(PERIOD)).alias("period")
+    requests = responses.select("url", period, "fetched_at", "response_id", "status_code")
+    log = timed_log(out, "requests", requests.schema)
 
     def update(batch: DataFrame, label: str) -> None:
-        added = log.append(batch, label)
-        if not table.log.exists():
-            table.upsert(sessionize(log.read(), gap), label)
-            return
-        new = span(added, at, at)
-        recent = table.read().where(last >= added.select(F.min(at) - micros(gap)).first()[0])
-        with cached(recent):
-            held = lookup(recent, new, ["url"], "first_at", "inner")
-            reopened = held.where(F.greatest(first - high, low - last) <= micros(gap))
-            reach = span(new.unionByName(span(reopened, first, last)), low, high)
-            nearby = logged_within(log, "fetched_us", reach)
-            logged = lookup(nearby, reach, ["url"], "response_id", "inner")
-            with cached(logged.where(at.between(low, high))) as affected:
-                table.upsert(sessionize(affected, gap), label, delete=reopened)
+        with cached(batch):
+            touched = log.append(batch, label).select("url", "period")
+        with cached(logged_in(log, touched)) as affected:
+            Sessions(out).periods.upsert(period_bursts(affected, gap), label)
 
     return start_batches(requests, update, out.path("checkpoints/sessions"), interval)
 
@@ -135,7 +148,7 @@ def stream_fetch_failure_windows(
 
     Windows last six hours and start at every full UTC hour. Anything but status 200 is a failure.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("stream_fetch_failure_windows", spark, out_dir)
     backfill(start_failure_windows, out, site_responses=_requests(spark, data_dir))
     return failure_windows(out).read()
 
@@ -148,9 +161,9 @@ def stream_fetch_sessions(
     A pause of more than ``SESSION_GAP`` starts a new burst. ``tries_to_success`` is the place of
     its first success, or null.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("stream_fetch_sessions", spark, out_dir)
     backfill(start_sessions, out, site_responses=_requests(spark, data_dir))
-    return sessions(out).read()
+    return Sessions(out).read()
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def ingest_lists_stream(
     embedder: Embedder = Embedder(),
 ) -> DataFrame:
     """Load the listed rows from the stored crawl as they arrive; return what the stores hold."""
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("ingest_lists_stream", spark, out_dir)
     stores = Stores.under(out, stores_dir)
     crawl = StoredCrawl(read_table(spark, data_dir, "site_responses"), selective=True)
     start = partial(start_row_loading, stores=stores, transport=crawl, embedder=embedder)

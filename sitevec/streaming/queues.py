@@ -44,6 +44,7 @@ def stage_starters(
     its own checkpoint, so any of them can stop and resume alone. Records keep the position at which
     they entered, and the stores keep the highest, whatever order they arrive in.
     """
+    stores.bind_model(embedder)
     work = {
         "company": partial(stages.scrape_stage, transport=transport),
         "embedding": partial(stages.embed_stage, embedder=embedder),
@@ -69,13 +70,14 @@ def drain_queues_with_restart(
     out_dir: str | None = None,
     stores_dir: str | None = None,
     embedder: Embedder = Embedder(),
+    queues_dir: str | None = None,
 ) -> DataFrame:
     """Work off all four queues through the chain of stages, and return the metadata store.
 
     While deliveries keep coming the stages work side by side. After the last, they finish one after
     the other. Each id comes with the queue at which its record entered and whether it has a vector.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("drain_queues_with_restart", spark, out_dir, queues_dir)
     stores = Stores.under(out, stores_dir, origin=data_dir)
     web = RecordedWeb(read_table(spark, data_dir, "site_responses"), selective=True)
     for is_last in arrivals(out, queue_deliveries=read_table(spark, data_dir, "queue_deliveries")):
@@ -129,7 +131,7 @@ def stream_distinct_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Turn at-least-once deliveries into each message once, so nothing is paid for twice."""
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("stream_distinct_messages", spark, out_dir)
     deliveries = read_table(spark, data_dir, "queue_deliveries")
     backfill(start_deduplication, out, queue_deliveries=deliveries)
     return out.table("messages", DISTINCT_MESSAGE).read()

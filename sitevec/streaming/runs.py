@@ -5,13 +5,13 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from sitevec.operators.keyed import split_by_range
+from sitevec.operators.keyed import narrow, split_by_range
 from sitevec.session import cached, concurrently, preferring, ship_package
 from sitevec.sources.inputs import stream_table
-from sitevec.sources.outputs import Outputs, Table
+from sitevec.sources.outputs import Outputs, Table, write_for_lookups
 from sitevec.sources.uploads import land_uploads, small_file_settings
 
 # A backfill delivers a table in this many parts, and stops its streams after each.
@@ -88,13 +88,18 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def logged_within(log: Table, column: str, spans: DataFrame) -> DataFrame:
-    """The rows of a log from the least ``low`` to the greatest ``high`` of some spans.
+def timed_log(out: Outputs, name: str, schema: StructType) -> Table:
+    """A log laid out by its column ``period``, the number of a stretch of time such as an hour."""
+    return Table(out.spark, out.path(name), schema, writer=partial(write_for_lookups, key="period"))
 
-    The bounds reach the scan, so a micro-batch skips the log's older files by their statistics.
+
+def logged_in(log: Table, cells: DataFrame) -> DataFrame:
+    """The rows of a ``timed_log`` that agree with one of some cells: a ``period`` and other keys.
+
+    The periods reach the scan, so a row that comes days late reopens only its own.
     """
-    low, high = spans.select(F.min("low"), F.max("high")).first()
-    return log.read().where(F.col(column).between(low, high))
+    recent = narrow(log.read(), cells.select("period").distinct(), "period")
+    return recent.join(cells.distinct(), cells.columns, "left_semi")
 
 
 def inbox(out: Outputs, table: str) -> str:
@@ -105,17 +110,23 @@ def inbox(out: Outputs, table: str) -> str:
 def arrivals(out: Outputs, **tables: DataFrame) -> Iterator[bool]:
     """Deliver tables to their inboxes part by part; after each, yield whether it was the last.
 
-    Parts follow the tables' first columns, which rise with arrival. Nothing is delivered twice when
-    this is repeated.
+    Parts follow the tables' first columns, which rise with arrival. When this is repeated, only
+    rows with a new value there are delivered.
     """
     spark = out.spark
-    parts = {name: split_by_range(rows, rows.columns[0], ARRIVALS) for name, rows in tables.items()}
+    inboxes = {name: Table(spark, inbox(out, name)) for name in tables}
+    parts = {
+        name: split_by_range(
+            inboxes[name].lacking(rows, rows.columns[0]), rows.columns[0], ARRIVALS
+        )
+        for name, rows in tables.items()
+    }
 
     def deliver(name: str, number: int) -> None:
         if name == "csv_objects":
             land_uploads(parts[name][number], inbox(out, name))
         else:
-            Table(spark, inbox(out, name)).append(parts[name][number], label=f"arrival{number}")
+            inboxes[name].append(parts[name][number])
 
     with preferring(spark, small_file_settings(spark)):
         for number in range(ARRIVALS):

@@ -1,6 +1,6 @@
-"""Streams over a folder tree in which CSV files keep arriving."""
+"""Streams over CSV files as they arrive: in a folder tree, or announced by notifications."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
@@ -8,14 +8,18 @@ from sitevec.functions.order import utc_day
 from sitevec.operators.companies import clean_companies
 from sitevec.operators.embedding import Embedder
 from sitevec.operators.fetch import RecordedWeb, Transport
+from sitevec.plans import stages
 from sitevec.plans.loads import load_files, stored_companies
+from sitevec.plans.uploads import accept_records
 from sitevec.schemas import COMPANY_FIELDS, INT, LONG, STRING, record
-from sitevec.sources import csv_records, huge_csv
-from sitevec.sources.inputs import read_table
-from sitevec.sources.outputs import Outputs
+from sitevec.sources import huge_csv
+from sitevec.sources.buckets import Buckets, VersionedBuckets
+from sitevec.sources.inputs import read_spread, read_table, stream_table
+from sitevec.sources.messages import queue_folder
+from sitevec.sources.outputs import Outputs, Table
 from sitevec.sources.stores import Stores
 from sitevec.sources.uploads import watch_uploads
-from sitevec.streaming.runs import arrivals, finish, inbox, start_batches, writer
+from sitevec.streaming.runs import arrivals, finish, inbox, start_batches
 
 LANDED_COMPANY = record(
     object_id=LONG, record_no=INT, upload_day=DateType(), **dict.fromkeys(COMPANY_FIELDS, STRING)
@@ -46,35 +50,95 @@ def start_loading(
     return start_batches(parsed, load, checkpoint, interval)
 
 
+def start_loading_announced(
+    notices_dir: str,
+    buckets: Buckets,
+    stores_dir: str,
+    checkpoint: str,
+    out: Outputs,
+    transport: Transport,
+    embedder: Embedder = Embedder(),
+    interval: str | None = None,
+) -> StreamingQuery:
+    """The same for the files that notifications name, which may be hidden or uploaded again.
+
+    ``notices_dir`` receives Parquet files shaped like ``upload_notices``.
+    """
+    stores = Stores(out.spark, stores_dir)
+
+    def load(notices: DataFrame, label: str) -> None:
+        with stages.announced_files(notices, buckets, out.for_batch(label)) as parsed:
+            load_files(parsed, stores, out.for_batch(label), transport, embedder)
+
+    notices = stream_table(out.spark, notices_dir, "upload_notices")
+    return start_batches(notices, load, checkpoint, interval)
+
+
+def start_queueing(
+    notices_dir: str, buckets: Buckets, checkpoint: str, out: Outputs, interval: str | None = None
+) -> StreamingQuery:
+    """The first stage alone: queue the cleaned companies of every announced file version, once.
+
+    They are appended to the company queue of ``out``, from which ``stage_starters`` goes on.
+    """
+
+    def queue(notices: DataFrame, label: str) -> None:
+        stages.open_stage(notices, buckets, out.for_batch(label))
+
+    notices = stream_table(out.spark, notices_dir, "upload_notices")
+    return start_batches(notices, queue, checkpoint, interval)
+
+
+def landed_companies(out: Outputs) -> Table:
+    """The table that ``start_landing`` fills, partitioned by upload day."""
+
+    def by_day(rows: DataFrame) -> DataFrameWriter:
+        # One file per day and batch rather than one per task; a large day is still split.
+        return rows.hint("rebalance", "upload_day").write.partitionBy("upload_day")
+
+    return Table(out.spark, out.path("companies"), LANDED_COMPANY, writer=by_day)
+
+
 def start_landing(
     spark: SparkSession, uploads_dir: str, out: Outputs, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Append each arriving file's cleaned records to ``companies``, partitioned by upload day.
+) -> StreamingQuery:
+    """Append each arriving file's cleaned records to ``landed_companies``, exactly once.
 
-    Unreadable files go to ``unreadable_files``. Both are Spark file sinks, which are exactly-once.
-    Every file is read whole, so none may be larger than 2 GB.
+    Files of any size are read once, as in a load. Unreadable ones go to ``unreadable_files``.
     """
-    files = watch_uploads(spark, uploads_dir)
-    companies = clean_companies(csv_records.read_companies(files))
-    dated = companies.withColumn("upload_day", utc_day("uploaded_at")).select(LANDED_COMPANY.names)
-    # One file per day and batch rather than one per task; a large day is still split.
-    by_day = dated.hint("rebalance", "upload_day")
-    unreadable = csv_records.unreadable_files(csv_records.inspect_files(files))
 
-    def start(rows: DataFrame, name: str, *partitions: str) -> StreamingQuery:
-        sink = writer(rows, out.path(f"checkpoints/{name}"), interval).format("parquet")
-        return sink.start(out.path(name), partitionBy=list(partitions) or None)
+    def land(batch: DataFrame, label: str) -> None:
+        companies = clean_companies(accept_records(batch, out.for_batch(label)))
+        dated = companies.withColumn("upload_day", utc_day("uploaded_at"))
+        landed_companies(out).append(dated.select(LANDED_COMPANY.names), label)
 
-    return [start(by_day, "companies", "upload_day"), start(unreadable, "unreadable_files")]
+    parsed = huge_csv.parse_or_defer(watch_uploads(spark, uploads_dir))
+    return start_batches(parsed, land, out.path("checkpoints/companies"), interval)
 
 
 def stream_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land each uploaded CSV file exactly once in a table of cleaned records, by upload day."""
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("stream_companies", spark, out_dir)
     for _ in arrivals(out, csv_objects=read_table(spark, data_dir, "csv_objects")):
-        finish(*start_landing(spark, inbox(out, "csv_objects"), out))
-    landed = spark.read.schema(LANDED_COMPANY).parquet(out.path("companies"))
-    return landed.select(LANDED_COMPANY.names)
+        finish(start_landing(spark, inbox(out, "csv_objects"), out))
+    return landed_companies(out).read().select(LANDED_COMPANY.names)
+
+
+def stream_upload_notices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, queues_dir: str | None = None
+) -> DataFrame:
+    """Follow the upload notifications across restarts, and return the company queue that results.
+
+    The uploads are stored as files in versioned buckets. A notification opens the version that its
+    key held when it was received, and a version is queued once however often it is announced.
+    """
+    out = Outputs.of("stream_upload_notices", spark, out_dir, queues_dir)
+    buckets = VersionedBuckets(out.path("buckets"))
+    buckets.put(read_spread(spark, data_dir, "csv_objects"))
+    places = inbox(out, "upload_notices"), buckets, out.path("checkpoints/notices")
+    for _ in arrivals(out, upload_notices=read_table(spark, data_dir, "upload_notices")):
+        finish(start_queueing(*places, out))
+    return stages.file_records(queue_folder(out, "company").read())
 
 
 def ingest_company_files_stream(
@@ -85,7 +149,7 @@ def ingest_company_files_stream(
     embedder: Embedder = Embedder(),
 ) -> DataFrame:
     """Load the uploads as they arrive, across restarts, and return what the stores then hold."""
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("ingest_company_files_stream", spark, out_dir)
     web = RecordedWeb(read_table(spark, data_dir, "site_responses"), selective=True)
     stores_dir = stores_dir or out.path("stores")
     places = inbox(out, "csv_objects"), stores_dir, out.path("checkpoints/load")

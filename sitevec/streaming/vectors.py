@@ -13,13 +13,18 @@ from sitevec.functions.order import micros, position
 from sitevec.operators import search
 from sitevec.operators.ordered import carry_forward
 from sitevec.operators.records import write_fault
-from sitevec.operators.skew import lookup
 from sitevec.plans.searches import MATCH_SCORE, request_filters, vector_queries
 from sitevec.schemas import LONG, STRING, TABLES, record
 from sitevec.session import cached
 from sitevec.sources.inputs import read_table
 from sitevec.sources.outputs import KeyedTable, Outputs
-from sitevec.streaming.runs import backfill, logged_within, start_batches, start_stateful_batches
+from sitevec.streaming.runs import (
+    backfill,
+    logged_in,
+    start_batches,
+    start_stateful_batches,
+    timed_log,
+)
 
 # A vector that follows a text later than this is not taken for its answer.
 MAX_LAG = timedelta(hours=1)
@@ -114,24 +119,28 @@ def start_lags(
     its watermark would drop late rows. Instead both streams are logged without their payloads, and
     each batch answers again, by an as-of join, the texts that its rows can affect.
     """
-    lag, site, sent = micros(max_lag), "company_website", F.col("sent_us")
+    lag, site = micros(max_lag), "company_website"
 
     def events(rows: DataFrame, vectors: bool) -> DataFrame:
-        stamp = F.unix_micros("sent_at").alias("sent_us")
-        return rows.select("seq", site, stamp, F.lit(vectors).alias("is_vector"))
+        stamp = F.unix_micros("sent_at")
+        period = F.floor(stamp / max(lag, 1)).alias("period")
+        return rows.select(
+            "seq", site, stamp.alias("sent_us"), period, F.lit(vectors).alias("is_vector")
+        )
+
+    def around(rows: DataFrame, steps: list[int], vectors: bool) -> DataFrame:
+        near = F.explode(F.array(*(F.col("period") + step for step in steps))).alias("period")
+        return rows.select(site, near, F.lit(vectors).alias("is_vector"))
 
     stream = events(scraped, False).unionByName(events(embedded.dropna(subset=site), True))
-    log = out.table("lag_events", stream.schema)
+    log = timed_log(out, "lag_events", stream.schema)
 
     def update(batch: DataFrame, label: str) -> None:
-        new = log.append(batch, label)
-        spans = new.groupBy(site).agg(
-            (F.min(sent) - lag).alias("low"), (F.max(sent) + lag).alias("high")
-        )
-        # Texts of the span's last stretch are left alone, since their answers may lie beyond it.
-        end = F.col("high") - F.when(F.col("is_vector"), 0).otherwise(lag)
-        nearby = lookup(logged_within(log, "sent_us", spans), spans, [site], "seq", "inner")
-        affected = nearby.where(sent.between(F.col("low"), end)).select(new.columns)
+        with cached(batch):
+            new = log.append(batch, label)
+        # A period lasts as long as a text may wait, so its answer lies there or in the next one.
+        cells = around(new, [-1, 0], False).union(around(new, [-1, 0, 1], True))
+        affected = logged_in(log, cells)
         with cached(affected.unionByName(new.where(F.isnull(site))).distinct()) as timeline:
             lags(out).upsert(_answer_texts(timeline, lag), label)
 
@@ -159,7 +168,7 @@ def stream_upserts_by_send_time(
 
     ``n_writes`` counts each id's distinct valid messages, winners or not.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("stream_upserts_by_send_time", spark, out_dir)
     embedded = read_table(spark, data_dir, "embedded_companies")
     backfill(start_upserts, out, embedded_companies=embedded)
     return latest_vectors(out).read()
@@ -172,7 +181,7 @@ def stream_saved_search_alerts(
 
     A company matches if it passes the search's filters and scores at least ``MATCH_SCORE``.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("stream_saved_search_alerts", spark, out_dir)
     start = partial(start_alerts, requests=read_table(spark, data_dir, "search_requests"))
     backfill(start, out, embedded_companies=read_table(spark, data_dir, "embedded_companies"))
     return alerts(out).read()
@@ -185,7 +194,7 @@ def stream_embedding_lag(
 
     One row per text. Its answer is the first vector of the same website within ``MAX_LAG``.
     """
-    out = Outputs.at(spark, out_dir)
+    out = Outputs.of("stream_embedding_lag", spark, out_dir)
     stamps = {
         name: read_table(spark, data_dir, name).select("seq", "sent_at", "company_website")
         for name in ("scraped_companies", "embedded_companies")

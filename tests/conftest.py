@@ -27,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample():
     """Tables like those of a real deployment."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Data(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -1,11 +1,13 @@
 """The command line, from a CSV file to a search."""
 
+import json
+
 import pytest
 
 from sitevec.cli import main
 from sitevec.plans.upkeep_sql import REPAIR_METADATA_STORE
-from sitevec.sources.stores import Stores
-from tests.support import HEADER, assert_same, at, tuples, write_tables
+from sitevec.sources.stores import ModelMismatch, Stores
+from tests.support import HEADER, assert_same, at, frame, tuples, write_tables
 
 PAGES = {
     "baker.test": "We bake fresh bread every morning. ",
@@ -20,6 +22,7 @@ def test_load_watch_search_and_audit(spark, tmp_path, out, capsys):
         for n, (host, text) in enumerate(PAGES.items())
     ]
     crawl = f"{write_tables(tmp_path, site_responses=responses).dir}/site_responses.parquet"
+    main(["sort-crawl", "--crawl", crawl, "--to", crawl := out.path("crawl")], spark)
     uploads = tmp_path / "uploads"
     uploads.mkdir()
     stores = ["--stores", out.path("stores")]
@@ -33,6 +36,22 @@ def test_load_watch_search_and_audit(spark, tmp_path, out, capsys):
     main(["search", *stores, "-k", "1", "steel pipes"], spark)
     shown = capsys.readouterr().out
     assert "The Mill" in shown and "The Baker" not in shown
+    with pytest.raises(ModelMismatch):
+        main(["search", *stores, "--vocabulary", "another", "steel pipes"], spark)
+
+    (uploads / "first.csv").write_text(f"{HEADER}\nThe Bakery,baker.test,4,Oslo\n")
+    event = {"s3": {"bucket": {"name": ""}, "object": {"key": "first.csv"}}}
+    notice = {"notice_id": 1, "received_at": at(), "payload": json.dumps({"Records": [event]})}
+    frame(spark, "upload_notices", [notice]).write.parquet(out.path("notices_in"))
+    main(
+        ["watch", *load, "--notices", out.path("notices_in"), "--checkpoint", out.path("c")], spark
+    )
+    main(["export", *stores, "--to", out.path("export")], spark)
+    exported = spark.read.json(out.path("export/changes/*")).where("store = 'vectors'")
+    assert tuples(exported, "change", "company_name") == [
+        ("insert", "The Bakery"),
+        ("insert", "The Mill"),
+    ]
 
     main(["snapshot", *stores, "--data", out.path("data")], spark)
     main(["run", "audit_stored_vectors", "--data", out.path("data"), "--out", out.folder], spark)

@@ -11,6 +11,8 @@ from sitevec.plans import (
     audits_sql,
     crawl,
     crawl_sql,
+    handover,
+    handover_sql,
     listings,
     listings_sql,
     loads,
@@ -32,7 +34,7 @@ from sitevec.streaming.crawl import stream_fetch_failure_windows, stream_fetch_s
 from sitevec.streaming.crawl_sql import FAILURE_WINDOWS, FETCH_SESSIONS
 from sitevec.streaming.queues import drain_queues_with_restart
 from sitevec.streaming.queues_sql import DRAINED_METADATA
-from sitevec.streaming.uploads import stream_companies
+from sitevec.streaming.uploads import stream_companies, stream_upload_notices
 from sitevec.streaming.uploads_sql import LANDED_COMPANIES
 from sitevec.streaming.vectors import (
     stream_embedding_lag,
@@ -45,6 +47,7 @@ from tests.support import assert_same, rows, write_tables
 MODULES = {
     audits: audits_sql,
     crawl: crawl_sql,
+    handover: handover_sql,
     listings: listings_sql,
     loads: loads_sql,
     queues: queues_sql,
@@ -63,6 +66,7 @@ STATEMENTS = {
     if job.__module__ == module.__name__ and hasattr(statements, name.upper())
 } | {
     stream_companies: LANDED_COMPANIES,
+    stream_upload_notices: stages_sql.CSV_TO_COMPANY_MESSAGES,
     drain_queues_with_restart: DRAINED_METADATA,
     stream_upserts_by_send_time: LATEST_SENT_VECTORS,
     stream_saved_search_alerts: SAVED_SEARCH_ALERTS,

@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sitevec.models import classifier
+from sitevec.models import classifier, segments
 from sitevec.models.projection import Projection
 from sitevec.models.segments import Segments, learn_segments
-from sitevec.models.topics import TopicModel
+from sitevec.models.topics import TopicModel, learn_topics
 from sitevec.operators.packing import pack_vectors
 from sitevec.plans import learning
 from sitevec.plans.rules_sql import WINNING_WRITES
@@ -54,7 +54,8 @@ def test_segments_are_settled_and_their_centres_saved(spark, data, out):
     distances = np.linalg.norm(matrix[:, None] - centres, axis=2)
     assert np.allclose(found["distance"], distances[np.arange(len(matrix)), found["segment"]])
     assert (distances.argmin(1) == found["segment"]).mean() >= 0.95
-    assert np.allclose(Segments.from_frame(out.table("segment_centres").read()).centres, centres)
+    saved = out.table("segment_companies/segment_centres").read()
+    assert np.allclose(Segments.from_frame(saved).centres, centres)
 
 
 @pytest.mark.parametrize("n_distinct, n_segments", [(1, 1), (3, 3), (6, 4)])
@@ -105,7 +106,7 @@ def test_held_out_accuracy_keeps_up_with_the_nearest_mean(spark, sample, out, jo
     assert set(predicted) <= set(known[labelled])
     accuracy = (known == predicted)[labelled].mean()
     assert accuracy >= nearest_mean_accuracy(matrix[labelled], known[labelled]) - 0.05
-    overall, *_ = tuples(out.child(name).table("accuracy").read())
+    overall, *_ = tuples(out.child(job.__name__).table("accuracy").read())
     assert overall == (None, labelled.sum(), pytest.approx(accuracy))
 
 
@@ -137,7 +138,7 @@ def test_the_projection_is_the_best_there_is(spark, data, out):
     assert np.allclose(np.linalg.norm(coordinates, axis=0), singular_values[:32])
     assert np.allclose((coordinates**2).sum(1) + found["residual"] ** 2, (centred**2).sum(1))
     assert len(np.unique(coordinates, axis=0)) == len(np.unique(matrix, axis=0))
-    saved = Projection.from_frame(out.table("projection").read())
+    saved = Projection.from_frame(out.table("learn_vector_projection/projection").read())
     assert np.allclose((matrix - saved.mean) @ saved.axes.T, coordinates)
 
 
@@ -146,10 +147,10 @@ def test_new_companies_are_tagged_by_the_saved_models(spark, sample, out):
     ids, matrix = unit_vectors(sample.sql(f"FROM {WINNING_WRITES}"), "id", "embeddings")
     assert [row["id"] for row in tagged] == ids
 
-    centres = Segments.from_frame(out.table("segment_centres").read()).centres
+    centres = Segments.from_frame(out.table("segment_companies/segment_centres").read()).centres
     nearest = np.linalg.norm(matrix[:, None] - centres, axis=2).argmin(1)
     assert [row["segment"] for row in tagged] == nearest.tolist()
-    mean, axes = Projection.from_frame(out.table("projection").read())
+    mean, axes = Projection.from_frame(out.table("learn_vector_projection/projection").read())
     assert np.allclose([row["coordinates"] for row in tagged], (matrix - mean) @ axes.T)
 
     unseen = f"FROM ({SECTORS}) ANTI JOIN stored_vectors USING (id)"
@@ -158,7 +159,7 @@ def test_new_companies_are_tagged_by_the_saved_models(spark, sample, out):
     assert len(right) > 10 and np.mean(right) > 0.6
 
     learning.tag_new_companies(spark, sample.dir, out.folder)
-    assert not out.table("segment_centres").superseded_paths()
+    assert not out.table("segment_companies/segment_centres").superseded_paths()
 
 
 def test_the_trained_embedder_finds_trades_better_than_word_overlap(spark, sample, out):
@@ -180,5 +181,26 @@ def test_the_trained_embedder_finds_trades_better_than_word_overlap(spark, sampl
     pages = [texts[row["company_website"]] for row in judged]
     assert learned.shape[1] == 256 and set(np.linalg.norm(learned, axis=1).round(9)) <= {0, 1}
     assert agreement(learned) > agreement(np.array([word_vector(page) for page in pages]))
-    [again] = TopicModel.from_frame(out.table("text_model").read())(pages[:1])
+    [again] = TopicModel.from_frame(out.table("train_text_embedder/text_model").read())(pages[:1])
     assert np.allclose(again / np.linalg.norm(again), learned[0])
+
+
+def test_the_trained_embedder_drops_no_word_and_reads_scripts_without_spaces(spark):
+    many = [f"word{number}" for number in range(5000)]
+    texts = ["鋼管を製造する会社", "鋼管を製造します", "毎朝パンを焼く", "solitary", "?!", " ".join(many)]
+    corpus = spark.createDataFrame([(text,) for text in texts], ["text"])
+    model = learn_topics(corpus, "text", dims=8, n_slots=2048)
+    vectors = np.array(model([*texts, *many]))
+    assert vectors.any(axis=1).all()
+    pipes, more_pipes, bread = (vector / np.linalg.norm(vector) for vector in vectors[:3])
+    assert pipes @ more_pipes > pipes @ bread
+
+
+def test_a_fit_that_does_not_settle_and_a_model_too_large_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_PASSES", 0)
+    monkeypatch.setattr(segments, "SAMPLE_PER_SEGMENT", 2)
+    vectors = pack_vectors(vector_frame(spark, clustered(3000, noise=100)))
+    with pytest.raises(RuntimeError, match="unsettled"):
+        segments.learn_segments(vectors, 5)
+    with pytest.raises(ValueError, match="labels"):
+        classifier.predict(vectors, spark.range(classifier.MAX_CLASSES + 1), "guess")

@@ -42,7 +42,7 @@ def test_loading_listed_rows(spark, awkward, job):
 def test_loading_files(spark, data, out, job):
     assert_same(job(spark, data.dir, out.folder), loaded(data, LOADED_TEXTS))
     assert_same(
-        out.table("unreadable_files").read().select("object_id", "reason"),
+        out.child(job.__name__).table("unreadable_files").read().select("object_id", "reason"),
         data.sql(f"""SELECT object_id, status AS reason FROM ({AUDIT_CSV_FILES})
             WHERE status NOT IN ('ok', 'ignored')"""),
     )
@@ -55,8 +55,9 @@ def test_loading_into_existing_stores_twice(spark, data, out):
             row["embedding"] = vector_of(text)
     assert_same(loads.ingest_into_existing_stores(spark, data.dir, out.folder), expected)
 
-    stores = Stores.under(out)
+    stores = Stores.under(out.child("ingest_into_existing_stores"))
     vectors, metadata = rows(stores.vectors.read()), rows(stores.metadata.read())
+    assert vectors and metadata
     loads.ingest_into_existing_stores(spark, data.dir, out.folder)
     assert_same(stores.vectors.read(), vectors)
     assert_same(stores.metadata.read(), metadata)
@@ -90,9 +91,9 @@ def test_every_row_of_a_load_is_stored_or_rejected_with_its_reason(spark, tmp_pa
 def test_outcome_counts_and_rejects_are_written(spark, awkward, out):
     loads.ingest_outcomes(spark, awkward.dir, out.folder)
     counts = awkward.sql(f"SELECT outcome, count(*) AS count FROM ({INGEST_OUTCOMES}) GROUP BY 1")
-    assert_same(out.table("outcome_counts").read(), counts)
+    assert_same(out.table("ingest_outcomes/outcome_counts").read(), counts)
     assert_same(
-        out.table("rejects").read().drop("site", "text_chars"),
+        out.table("ingest_outcomes/rejects").read().drop("site", "text_chars"),
         awkward.sql(f"""SELECT company_rows.*, outcome AS reason
             FROM company_rows JOIN ({INGEST_OUTCOMES}) USING (seq)
             WHERE outcome IN ('fetch_failed', 'text_too_short')"""),
@@ -110,8 +111,9 @@ def test_the_embedding_stage(spark, data, out):
             row |= {"n_tokens": count, "truncated": count > 8000, "embeddings": vector_of(text)}
             expected.append(row)
     assert_same(stages.embed_scraped_messages(spark, data.dir, out.folder), expected)
-    assert queue_folder(out, "vector").read().count() == len(expected)
-    assert out.child("embed").table("rejects").read().count() == len(queued) - len(expected)
+    own = out.child("embed_scraped_messages")
+    assert queue_folder(own, "vector").read().count() == len(expected)
+    assert own.child("embed").table("rejects").read().count() == len(queued) - len(expected)
 
 
 def test_only_new_and_changed_texts_are_embedded(spark, data):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sitevec.plans import queues
 from sitevec.schemas import COMPANY_FIELDS
 from sitevec.sources import messages
+from sitevec.streaming.runs import finish, start_batches
 from tests.support import assert_same, company, frame, rows, tuples
 
 GOOD = company("a.com")
@@ -61,12 +62,15 @@ def test_each_queue_checks_only_its_own_field(spark):
 
 def test_published_messages_parse_back_and_a_rerun_replaces_them(spark, data, out):
     for _ in range(2):
-        published = queues.write_messages(spark, data.dir, out.folder)
+        published = queues.write_messages(spark, data.dir, queues_dir=out.folder)
     expected = data.sql("SELECT DISTINCT * EXCLUDE (sent_at) FROM scraped_companies")
     assert_same([{"seq": m["seq"]} | json.loads(m["body"]) for m in rows(published)], expected)
 
     lines = messages.queue_folder(out, "embedding").read()
     assert lines.count() == len(expected)
+    counts, stream = [], messages.watch_queue(spark, messages.queue_folder(out, "embedding"))
+    finish(start_batches(stream, lambda batch, _: counts.append(batch.count()), out.path("seen")))
+    assert sum(counts) == len(expected)
     consumed = messages.parse_bodies(messages.queued_records(lines), "embedding")
     accepted = consumed.where("status = 'ok'")
     assert_same(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from sitevec.operators import mirrors, tiles
 from sitevec.operators.components import connected_components
 from sitevec.operators.index import VectorIndex
-from sitevec.operators.neighbours import _join_balls, nearest_others
+from sitevec.operators.neighbours import _covers, nearest_others
 from sitevec.operators.packing import pack_vectors
 from sitevec.plans import neighbours
 from sitevec.plans.upkeep_sql import UPSERT_BOTH_STORES
@@ -79,10 +79,21 @@ def test_everyone_gets_their_neighbours_when_balls_are_split(spark, monkeypatch,
     assert recall_of(hits, everyone, everyone, "id", "neighbour_id") >= 0.9
 
 
+def test_shapeless_vectors_get_further_covers_rather_than_one_ball(spark, monkeypatch):
+    monkeypatch.setattr("sitevec.operators.neighbours.MAX_OVERLAP", 16)
+    matrix = clustered(1500, noise=100)
+    vectors, everyone = vector_frame(spark, matrix), ([f"{n:06d}" for n in range(1500)], matrix)
+    covers = list(_covers(pack_vectors(vectors), 10, 0.96))
+    assert len(covers) > 1 and all(len(cover.first()["balls"]) > 10 for cover in covers)
+    hits = rows(nearest_others(vectors, 10))
+    assert recall_of(hits, everyone, everyone, "id", "neighbour_id") >= 0.9
+
+
 def test_a_smaller_share_of_pairs_is_compared_as_the_store_grows(spark):
     def share_compared(n):
         members = pack_vectors(vector_frame(spark, clustered(n, 1, n // 12)))
-        balls = _join_balls(members, 10, 0.96).select(F.explode("balls").alias("ball"))
+        [cover] = _covers(members, 10, 0.96)
+        balls = cover.select(F.explode("balls").alias("ball"))
         return sum(size**2 for _, size in balls.groupBy("ball").count().collect()) / n**2
 
     assert share_compared(16_000) < min(0.1, share_compared(1000) / 3)
@@ -118,6 +129,10 @@ def test_upserts_move_remove_and_can_be_repeated(spark, out):
     changes = vector_frame(spark, [matrix[5], np.zeros(256), matrix[0][:9]])
     once = tuples(index.upsert(changes, "vector").entries.read())
     assert tuples(index.upsert(changes, "vector").entries.read()) == once
+    cell_sizes = index.layout().sizes
+    assert np.array_equal(
+        cell_sizes, np.bincount([row[1] for row in once], minlength=len(cell_sizes))
+    )
 
     query = vector_frame(spark, matrix[5:6], "query_id").withColumn("k", F.lit(100))
     hits = tuples(index.search(query), "rank", "id", "score")
@@ -136,6 +151,21 @@ def test_mirror_site_pairs(spark, data):
     assert_same(neighbours.mirror_site_pairs(spark, data.dir), expected)
 
 
+def test_mirror_pairs_among_many_more_vectors_than_the_reach_is_measured_on(spark):
+    originals = clustered(17_000, 1, 200)
+    twins = originals[:3000] + 0.31 * clustered(3000, 2, noise=100)
+    matrix = np.concatenate([originals, twins / np.linalg.norm(twins, axis=1, keepdims=True)])
+    expected = {
+        (start + a, b)
+        for start in range(0, len(matrix), 1000)
+        for a, b in np.argwhere(matrix[start : start + 1000] @ matrix.T >= 0.9499995).tolist()
+        if start + a < b
+    }
+    pairs = mirrors.mirror_pairs(vector_frame(spark, matrix))
+    found = set(tuples(pairs.selectExpr("int(a.id) a", "int(b.id) b")))
+    assert found <= expected and len(found) >= 0.995 * len(expected) > 2900
+
+
 def test_the_pairs_of_many_copies_are_made_by_many_tasks(spark):
     pairs = mirrors.mirror_pairs(vector_frame(spark, np.tile(clustered(1), (1000, 1))))
     per_task = pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count()

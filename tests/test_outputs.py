@@ -66,6 +66,29 @@ def test_a_condition_protects_held_rows(spark, keyed):
     assert tuples(keyed.read()) == [("a", 5), ("b", 9), ("c", 1)]
 
 
+def test_late_rows_of_a_stream_give_way_on_reading(spark, out):
+    table = KeyedTable(spark, out.path("t"), PAIR, ["key"], None, lambda a, b: a.value > b.value)
+    table.replace(pairs(spark, a=5, b=5, c=5))
+    table.upsert(pairs(spark, a=1, b=9, d=3), "first")
+    table.upsert(pairs(spark, c=2))
+    table.upsert(pairs(spark, b=7, c=3, d=None), "second")
+    expected = [("a", 5), ("b", 9), ("c", 3), ("d", None)]
+    assert tuples(table.read()) == tuples(table.compact()) == expected
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, keyed, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_LIVE_PARTS", 2)
+    keyed.replace(pairs(spark, **dict.fromkeys("abcdefgh", 0)))
+    for number in range(3):
+        keyed.upsert(pairs(spark, a=number))
+    assert len(keyed.log.live_parts()) == 4
+
+
+def test_an_export_leaves_a_strange_folder_alone(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        outputs.publish(pairs(spark, a=1), str(tmp_path), "json")
+
+
 def test_only_parts_before_the_last_full_one_are_superseded(spark, keyed):
     keyed.upsert(pairs(spark, a=1))
     assert keyed.log.superseded_paths() == []

@@ -26,7 +26,7 @@ def test_bad_notifications_keep_their_payload(spark, awkward, out):
     uploads.decode_file_events(spark, awkward.dir, out.folder)
     bad = f"""SELECT DISTINCT notice_id, record_no, payload
         FROM ({DECODE_FILE_EVENTS}) JOIN upload_notices USING (notice_id) WHERE status <> 'ok'"""
-    assert_kept(out, "bad_notices", awkward.sql(bad))
+    assert_kept(out, "decode_file_events/bad_notices", awkward.sql(bad))
 
 
 def test_the_first_stage_keeps_notices_of_no_file_and_unreadable_files(spark, awkward, out):
@@ -36,17 +36,17 @@ def test_the_first_stage_keeps_notices_of_no_file_and_unreadable_files(spark, aw
         WHERE status <> 'ok' OR object_key LIKE '%.csv' AND NOT EXISTS (
             FROM csv_objects WHERE bucket_name = event.bucket_name
                 AND object_key = event.object_key AND uploaded_at <= received_at)"""
-    assert_kept(out, "read/bad_notices", awkward.sql(bad))
+    assert_kept(out, "csv_to_company_messages/read/bad_notices", awkward.sql(bad))
     opened = f"{UNREADABLE_FILES} AND object_id IN ({REACHED_OBJECTS})"
-    assert_kept(out, "read/unreadable_files", awkward.sql(opened))
+    assert_kept(out, "csv_to_company_messages/read/unreadable_files", awkward.sql(opened))
 
 
 def test_a_landing_stream_sets_files_aside_and_writes_few_per_day(spark, awkward, out):
     landed = stream_companies(spark, awkward.dir, out.folder)
-    unreadable = spark.read.parquet(out.path("unreadable_files")).drop("object_key")
+    unreadable = out.table("stream_companies/unreadable_files").read().drop("object_key")
     assert_same(unreadable, awkward.sql(UNREADABLE_FILES))
     for [day] in tuples(landed.select("upload_day").distinct()):
-        files = Path(out.path(f"companies/upload_day={day}")).glob("*.parquet")
+        files = Path(out.path("stream_companies/companies")).glob(f"*/upload_day={day}/*.parquet")
         assert len(list(files)) in (1, 2)
 
 
@@ -54,7 +54,7 @@ def test_bad_messages(spark, awkward, out):
     queues.read_messages(spark, awkward.dir, out.folder)
     bad = f"""SELECT delivery_id, record_no, status AS reason FROM ({READ_MESSAGES})
         WHERE status <> 'ok'"""
-    assert_kept(out, "bad_messages", awkward.sql(bad))
+    assert_kept(out, "read_messages/bad_messages", awkward.sql(bad))
 
 
 def test_companies_that_could_not_be_scraped(spark, awkward, out):
@@ -63,35 +63,35 @@ def test_companies_that_could_not_be_scraped(spark, awkward, out):
             if(url IS NULL, 'fetch_failed', 'text_too_short') AS reason
         FROM {accepted("company")} LEFT JOIN {FETCHED_PAGES} ON company_website = url
         WHERE url IS NULL OR length(page_text) < 100"""
-    assert_kept(out, "scrape/rejects", awkward.sql(lost))
+    assert_kept(out, "scrape_company_messages/scrape/rejects", awkward.sql(lost))
 
 
 def test_a_redrive_of_saved_pages_ends_in_pages_or_dead_letters(spark, awkward, out):
     crawl.fetch_pages(spark, awkward.dir, out.folder)
     crawl.redrive_failed_fetches(spark, awkward.dir, out.folder)
     dead = f"SELECT company_website FROM ({REDRIVE_FAILED_FETCHES}) WHERE NOT recovered"
-    assert_kept(out, "dead_letters", awkward.sql(dead))
+    assert_kept(out, "redrive_failed_fetches/dead_letters", awkward.sql(dead))
     recovered = f"""SELECT company_website, html
         FROM ({REDRIVE_FAILED_FETCHES}) JOIN site_responses USING (response_id)"""
-    assert_kept(out, "recovered_pages", awkward.sql(recovered))
+    assert_kept(out, "redrive_failed_fetches/recovered_pages", awkward.sql(recovered))
 
 
 def test_short_texts(spark, awkward, out):
     texts.filter_min_text(spark, awkward.dir, out.folder)
     short = f"""SELECT DISTINCT seq, 'text_too_short' AS reason
         FROM scraped_companies ANTI JOIN ({FILTER_MIN_TEXT}) USING (seq)"""
-    assert_kept(out, "rejects", awkward.sql(short))
+    assert_kept(out, "filter_min_text/rejects", awkward.sql(short))
 
 
 def test_failed_replies(spark, awkward, out):
     texts.reduce_embeddings(spark, awkward.dir, out.folder)
     failed = f"""SELECT reply_id, 'embed_failed' AS reason
         FROM model_replies ANTI JOIN ({REDUCE_EMBEDDINGS}) USING (reply_id)"""
-    assert_kept(out, "rejects", awkward.sql(failed))
+    assert_kept(out, "reduce_embeddings/rejects", awkward.sql(failed))
 
 
 def test_invalid_writes_are_kept_once_in_batch_and_stream(spark, awkward, out):
     invalid = f"SELECT DISTINCT seq FROM embedded_companies ANTI JOIN {VALID_WRITES} USING (seq)"
     for job in (upkeep.upsert_both_stores, stream_upserts_by_send_time):
-        job(spark, awkward.dir, out.path(job.__name__))
+        job(spark, awkward.dir, out.folder)
         assert_kept(out.child(job.__name__), "invalid_writes", awkward.sql(invalid))

@@ -1,5 +1,6 @@
 """Streams under the worst order of arrival, with a crash and a replayed batch on the way."""
 
+import json
 from functools import partial
 from pathlib import Path
 
@@ -8,17 +9,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sitevec.operators.fetch import RecordedWeb
+from sitevec.plans import stages, stages_sql, upkeep, upkeep_sql
 from sitevec.plans.loads import stored_companies
 from sitevec.plans.loads_sql import LOADED_TEXTS
 from sitevec.plans.queues_sql import ELEMENTS, READ_MESSAGES
 from sitevec.schemas import COMPANY_FIELDS
+from sitevec.sources.buckets import Buckets, VersionedBuckets
 from sitevec.sources.inputs import read_table, stream_table
+from sitevec.sources.messages import queue_folder
 from sitevec.sources.outputs import Table
 from sitevec.sources.stores import Stores
 from sitevec.sources.uploads import land_uploads
 from sitevec.streaming import crawl, crawl_sql, queues, queues_sql, uploads, vectors, vectors_sql
 from sitevec.streaming.runs import finish, inbox, start_batches
-from tests.support import assert_same, rows
+from tests.support import HEADER, assert_same, at, frame, rows, tuples, write_tables
 
 
 def forget_last_commit(out):
@@ -54,7 +58,7 @@ STREAMS = {
     "sessions": (
         ["site_responses"],
         crawl.start_sessions,
-        crawl.sessions,
+        crawl.Sessions,
         crawl_sql.FETCH_SESSIONS,
     ),
     "upserts": (
@@ -149,7 +153,51 @@ def test_redeliveries_are_removed_across_a_crash(spark, awkward, out):
 def test_a_repeated_backfill_adds_nothing(spark, sample, out):
     for _ in range(2):
         queues.stream_distinct_messages(spark, sample.dir, out.folder)
-    assert_each_message_once(sample, out)
+    assert_each_message_once(sample, out.child("stream_distinct_messages"))
+
+
+def test_jobs_share_a_folder_and_a_rerun_takes_the_new_rows(spark, awkward, out, tmp_path):
+    names = "scraped_companies", "embedded_companies"
+    before = write_tables(
+        tmp_path, **{n: awkward.sql(f"FROM {n} WHERE seq % 3 = 0") for n in names}
+    )
+    for job, statement in [
+        (vectors.stream_embedding_lag, vectors_sql.EMBEDDING_LAGS),
+        (vectors.stream_upserts_by_send_time, vectors_sql.LATEST_SENT_VECTORS),
+        (upkeep.compact_vector_log, upkeep_sql.COMPACT_VECTOR_LOG),
+    ]:
+        job(spark, before.dir, out.folder)
+        assert_same(job(spark, awkward.dir, out.folder), awkward.sql(statement))
+
+
+def follow_notices(buckets, out):
+    places = inbox(out, "upload_notices"), buckets, out.path("checkpoints/notices")
+    finish(uploads.start_queueing(*places, out))
+    return stages.file_records(queue_folder(out, "company").read())
+
+
+def test_each_announced_version_is_queued_once_across_a_crash(spark, awkward, out):
+    buckets = VersionedBuckets(out.path("buckets"))
+    buckets.put(read_table(spark, awkward.dir, "csv_objects"))
+    feed_shuffled(spark, awkward, ["upload_notices"], out, lambda _: follow_notices(buckets, out))
+    assert_same(follow_notices(buckets, out), awkward.sql(stages_sql.CSV_TO_COMPANY_MESSAGES))
+
+
+def test_overwritten_and_hidden_files_of_a_plain_folder_load(spark, out, tmp_path):
+    (bucket := tmp_path / "buckets/lists").mkdir(parents=True)
+
+    def upload(*keys, **contents):
+        for name, company in contents.items():
+            (bucket / f"{name}.csv").write_text(f"{HEADER}\n{company},x.test,1,Oslo")
+        events = [{"s3": {"bucket": {"name": "lists"}, "object": {"key": key}}} for key in keys]
+        notice = {"notice_id": 1, "received_at": at(), "payload": json.dumps({"Records": events})}
+        Table(spark, inbox(out, "upload_notices")).append(frame(spark, "upload_notices", [notice]))
+        return follow_notices(Buckets(str(bucket.parent)), out)
+
+    upload("a.csv", "_b.csv", "missing.csv", "../lists/c.csv", a="First", _b="Hidden", c="Unnamed")
+    queued = upload("a.csv", "_b.csv", a="Second")
+    assert tuples(queued, "company_name") == [("First",), ("Hidden",), ("Second",)]
+    assert tuples(out.table("read/bad_notices").read(), "reason") == [("no_file",)] * 2
 
 
 def test_a_failing_stream_stops_the_others(spark, out):

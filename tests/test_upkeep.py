@@ -38,17 +38,19 @@ def test_a_rerun_mends_an_upsert_that_stopped_between_the_stores(spark, awkward,
 def test_no_metadata_is_published_for_unwritten_vectors(spark, awkward, out, monkeypatch):
     fail_appends_to(monkeypatch, "vectors")
     with pytest.raises(OSError, match="write error"):
-        stages.store_vector_messages(spark, awkward.dir, out.folder)
+        stages.store_vector_messages(spark, awkward.dir, queues_dir=out.folder)
     assert not queue_folder(out, "metadata").exists()
 
 
-def test_a_second_repair_finds_only_orphans(spark, awkward, out):
-    upkeep.repair_metadata_store(spark, awkward.dir, out.folder)
-    again = rows(upkeep.repair_metadata_store(spark, awkward.dir, out.folder))
+def test_a_second_repair_finds_only_orphans_and_queues_them_once(spark, awkward, out):
+    waiting = stages.csv_to_company_messages(spark, awkward.dir, queues_dir=out.folder)
+    for _ in range(2):
+        again = rows(upkeep.repair_metadata_store(spark, awkward.dir, out.folder, None, out.folder))
     assert {row["action"] for row in again} == {"unchanged", "orphan"}
     assert_same(
         [json.loads(line["body"]) for line in rows(queue_folder(out, "company").read())],
-        [{f: row[f] for f in COMPANY_FIELDS} for row in again if row["action"] == "orphan"],
+        [{f: row[f] for f in COMPANY_FIELDS} for row in again if row["action"] == "orphan"]
+        + rows(waiting.select(*COMPANY_FIELDS)),
     )
 
 
@@ -57,7 +59,7 @@ def test_migrated_stores_hold_the_survivors_and_need_no_second_migration(spark,
     again = rows(upkeep.rekey_stored_sites(spark, awkward.dir, out.folder))
     assert all(row["kept"] and row["id"] == row["old_id"] for row in again)
     assert_same(
-        Stores.under(out).vectors.read().drop("provenance"),
+        Stores.under(out.child("rekey_stored_sites")).vectors.read().drop("provenance"),
         awkward.sql(f"""
             SELECT moves.id, embedding AS "values", if(metadata IS NULL, NULL,
                 struct_update(metadata, company_website := moves.company_website)) AS metadata
@@ -69,12 +71,13 @@ def test_migrated_stores_hold_the_survivors_and_need_no_second_migration(spark,
 def test_purged_records_move_to_the_archive(spark, awkward, out):
     upkeep.purge_dead_sites(spark, awkward.dir, out.folder)
     assert upkeep.purge_dead_sites(spark, awkward.dir, out.folder).isEmpty()
-    stores, gone = Stores.under(out), f"({PURGE_DEAD_SITES}) USING (id)"
+    own = out.child("purge_dead_sites")
+    stores, gone = Stores.under(own), f"({PURGE_DEAD_SITES}) USING (id)"
     vectors = stores.vectors.read().drop("provenance").withColumnRenamed("values", "embedding")
     assert_same(vectors, awkward.sql(f"FROM stored_vectors ANTI JOIN {gone}"))
     metadata = stores.metadata.read().drop("provenance")
     assert_same(metadata, awkward.sql(f"FROM stored_metadata ANTI JOIN {gone}"))
-    archived = out.table("archive").read().select("metadata_record.*").dropna(subset="id")
+    archived = own.table("archive").read().select("metadata_record.*").dropna(subset="id")
     assert_same(archived.drop("provenance"), awkward.sql(f"FROM stored_metadata SEMI JOIN {gone}"))
 
 
@@ -89,11 +92,15 @@ def test_exported_records_parse_back_exactly(spark, data, out):
     sizes = Counter(row["batch_id"] for row in exported).values()
     assert max(sizes) == 100 and len(exported) / len(sizes) >= 50
     n_stored = len(data.sql("SELECT id FROM stored_vectors"))
-    assert out.table("unexportable").read().count() == n_stored - len(expected)
+    own = out.child("export_vector_batches")
+    assert own.table("unexportable").read().count() == n_stored - len(expected)
+    files = Path(own.path("upsert_requests")).rglob("part-*")
+    requests = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    assert sum(len(request["vectors"]) for request in requests) == len(expected)
 
 
 def test_compacting_twice_equals_compacting_once(spark, awkward, out):
     once = upkeep.compact_vector_log(spark, awkward.dir, out.folder)
-    assert len(out.table("vector_log").live_parts()) > 1
+    assert len(out.table("compact_vector_log/vector_log").live_parts()) > 1
     twice = upkeep.compact_log(once.drop("is_current"), out.table("again"))
     assert_same(twice.select(once.columns), rows(once))

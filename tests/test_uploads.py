@@ -73,26 +73,38 @@ def test_reading_in_splits_equals_reading_whole(spark, awkward, out, monkeypatch
     with preferring(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         assert_same(read_companies(spark, awkward.dir, out.folder), awkward.sql(READ_COMPANIES))
     assert_same(
-        out.table("unreadable_files").read().drop("object_key"),
+        out.table("read_companies/unreadable_files").read().drop("object_key"),
         awkward.sql(f"""SELECT object_id, status AS reason, missing_columns
             FROM ({AUDIT_CSV_FILES}) WHERE status NOT IN ('ok', 'ignored')"""),
     )
 
 
-def test_records_span_splits_and_a_stray_quote_is_reported(spark, tmp_path, out, monkeypatch):
-    monkeypatch.setattr(huge_csv, "MAX_WHOLE_BYTES", 100)
+def test_records_do_not_depend_on_the_size_of_their_file(spark, tmp_path, out, monkeypatch):
     written, text = odd_records(3000)
-    # Made-up files; the second is broken on purpose.
-    files = {"a+[ü] %41*.csv": f"\ufeff{text}", "b.csv": f'{HEADER}\n5" disk\n{text}'}
+    # Made-up files; all but the first have stray or unclosed quotes on purpose.
+    files = {"a+[ü] %41*.csv": f"\ufeff{text}", "_b.csv": f'{HEADER}\n5" Disks\n{text}'}
+    files["c.csv"] = f'{HEADER}\n"never closed\n' + 'a,"",b\n' * 2000
+    for seed in range(40):
+        noise = random.Random(seed).choices(["a", ",", '"', '"', "\n", "\r\n"], k=200)
+        files[f"noise{seed}.csv"] = f"{HEADER}\n{''.join(noise)}"
     (tmp_path / "in").mkdir()
-    for name, content in (files | {"small.csv": f'{HEADER}\n5" disk'}).items():
+    for name, content in files.items():
         (tmp_path / "in" / name).write_bytes(content.encode())
 
-    parsed = huge_csv.parse_or_defer(uploads.read_uploads(spark, str(tmp_path / "in")))
+    def records():
+        parsed = huge_csv.parse_or_defer(uploads.read_uploads(spark, str(tmp_path / "in")))
+        return tuples(accept_records(parsed, out), "object_id", "record_no", *COMPANY_FIELDS)
+
+    whole = records()
+    assert {*written, (1, '5" Disks', "", "", ""), (2001, "a", "", "b", "")} < {
+        r[1:] for r in whole
+    }
+    monkeypatch.setattr(huge_csv, "MAX_WHOLE_BYTES", 100)
+    monkeypatch.setattr(huge_csv, "MAX_RECORD_BYTES", 1000)
+    (tmp_path / "in/d.csv").write_text(f'{HEADER}\n"opened\n' + "a,b\n" * 1000 + 'closed"')
     with preferring(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        records = tuples(accept_records(parsed, out), "record_no", *COMPANY_FIELDS)
-    assert records == sorted([*written, (1, '5" disk', "", "", "")])
-    assert tuples(out.table("unreadable_files").read(), "reason") == [("bad_quoting",)]
+        assert records() == whole
+    assert tuples(out.table("unreadable_files").read(), "reason") == [("record_too_long",)]
 
 
 def test_unreadable_files_give_a_reason_and_no_records(spark):
