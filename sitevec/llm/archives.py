@@ -38,9 +38,8 @@ def parse_archives(archives: DataFrame, parse: Parser, **fields: DataType) -> Da
 
     A null or empty archive has no records. A broken gzip stream ends in a row with an error.
     """
-    schema = record(
-        path=STRING, offset=LONG, **fields, http_head=BinaryType(), payload=BinaryType(), error=STRING
-    )
+    block = {"http_head": BinaryType(), "payload": BinaryType()}
+    schema = record(path=STRING, offset=LONG, **fields, **block, error=STRING)
 
     def records(content: bytes) -> Iterator[dict]:
         stream = io.BytesIO(content)

@@ -26,7 +26,8 @@ def arc_record(url, block, date="19961104142103", more="", kind="text/html"):
 def arc_file(version, *records):
     more = " 200 - - 0 test.arc" * (version == 2)
     described = f"{version} 0 Test\nURL IP-address ...\n".encode()
-    return arc_record("filedesc://test.arc", described, more=more, kind="text/plain") + b"".join(records)
+    version_block = arc_record("filedesc://test.arc", described, more=more, kind="text/plain")
+    return version_block + b"".join(records)
 
 
 def convert(spark, archives, folder):
@@ -62,7 +63,8 @@ def test_faults_are_reported_and_reading_goes_on(spark):
         None: None,
     }
     found = read_arc(table(spark, ARCHIVES, archives.items()))
-    assert tuples(found.where("offset IS DISTINCT FROM 0 OR error IS NOT NULL"), "path", "error") == [
+    notable = found.where("offset IS DISTINCT FROM 0 OR error IS NOT NULL")
+    assert tuples(notable, "path", "error") == [
         ("cut", "cut-off record"),
         ("date", None),
         ("date", "bad header line"),
@@ -129,7 +131,7 @@ def test_later_copies_of_a_payload_revisit_the_first(spark, tmp_path):
 
 
 def test_foreign_warc_records_and_no_archives(spark, tmp_path):
-    content = b"junk\nWARC/1.0\r\nWARC-Type: resource\r\nX-Long: a\r\n b\r\ncontent-length: 2\r\n\r\nhi"
+    content = b"junk\nWARC/1.0\r\nX-Long: a\r\n b\r\ncontent-length: 2\r\n\r\nhi"
     junk, sound = rows(read_warc(table(spark, ARCHIVES, [("w", content)])).orderBy("offset"))
     assert junk["error"] == "bad record header"
     assert (sound["offset"], sound["headers"]["x-long"], sound["payload"]) == (5, "a b", b"hi")
