@@ -102,10 +102,14 @@ def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in 40 shards of near-equal bytes, contiguous in the order of ids."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + RECORD_OVERHEAD_BYTES
+    """Every document's place in 40 shards of near-equal bytes, contiguous in the order of ids.
+
+    A null text has no bytes, so its checksum is 0.
+    """
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    size = F.length(content).cast("bigint") + RECORD_OVERHEAD_BYTES
     docs = read_corpus_table(spark, data_dir, "documents").select(
-        "doc_id", size.alias("size"), F.crc32(F.col("text").cast("binary")).alias("text_crc32")
+        "doc_id", size.alias("size"), F.crc32(content).alias("text_crc32")
     )
     order = [F.col("doc_id"), F.col("text_crc32")]
     return sharding.assign_shards(docs, N_SHARDS, F.col("size"), order).select(
