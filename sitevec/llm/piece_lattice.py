@@ -10,9 +10,9 @@ these pieces alike, from the little context that they share.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, islice, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +24,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 # How a model writes a space.
 SPACE = "▁"
 
-# One sweep takes distinct words of about this many bytes in all.
-SWEEP_BYTES = 1 << 19
+# One sweep takes texts of about this many characters in all.
+SWEEP_SIZE = 1 << 19
 
 _PIECE = ModelProto.SentencePiece
 _WORD_START = re.compile("(?<=[^ ]) ")
@@ -104,24 +104,12 @@ class Lattice:
         return self._processor.normalize(text).replace(SPACE, " ")
 
     def transfers(self, chunks: Sequence[Chunk]) -> list[np.ndarray]:
-        """For each chunk, the best score from every state at its start to every state at its end.
-
-        No piece crosses the start of a word, so all paths agree between a chunk's first and last
-        such place. That stretch would add one constant to every entry, and is left out.
-        """
-        shortened = (chunk._replace(body=_without_words(chunk.body)) for chunk in chunks)
-        surveys = list(map(self._survey, shortened))
-        runs = [(text[end:], piece) for text, entries, _ in surveys for piece, _, end in entries]
-        swept, matrices = self._sweep(*zip(*runs)), []
-        starts = iter(swept.starts)
-        for _, entries, exits in surveys:
-            pieces, begins, _ = np.array(exits).T
-            rows = []
-            for entry, start in zip(entries, starts):
-                reached = self._step(swept, start + np.maximum(begins - entry.end, 0), pieces)
-                rows.append(np.where(begins < entry.end, -np.inf, reached))
-            matrices.append(np.array(rows))
-        return matrices
+        """For each chunk, the best score from each state at its start to each state at its end."""
+        surveys = list(map(self._survey, chunks))
+        runs = [(text, entry, exits) for text, entries, exits in surveys for entry in entries]
+        sweeps = _portions([len(text) for text, _, _ in runs])
+        rows = chain.from_iterable(self._exit_scores(runs[portion]) for portion in sweeps)
+        return [np.array(list(islice(rows, len(entries)))) for _, entries, _ in surveys]
 
     def between(self, chunk: Chunk, entry_state: int, exit_state: int) -> str:
         """The text that a chunk encodes: after its entry piece, through its exit piece."""
@@ -132,12 +120,18 @@ class Lattice:
         """The ids of the best path through each normalised text. Equal words are traced once."""
         words, first_words = _split_words(texts)
         encoded = words.dictionary_encode()
-        distinct, sizes = encoded.dictionary, pc.binary_length(encoded.dictionary).to_numpy()
-        cuts = [0, *np.flatnonzero(np.diff(sizes.cumsum() // SWEEP_BYTES)) + 1, len(distinct)]
-        parts = (distinct[start:end].to_numpy(False).tolist() for start, end in pairwise(cuts))
+        sweeps = _portions(pc.binary_length(encoded.dictionary))
+        parts = (encoded.dictionary[portion].to_numpy(False).tolist() for portion in sweeps)
         ids = pa.concat_arrays(map(self._trace, parts)).take(encoded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
+    def _exit_scores(self, runs: list[tuple[str, State, list[State]]]) -> Iterator[np.ndarray]:
+        swept = self._sweep(*zip(*((text[entry.end :], entry.piece) for text, entry, _ in runs)))
+        for (_, entry, exits), start in zip(runs, swept.starts):
+            pieces, begins, _ = np.array(exits).T
+            reached = self._step(swept, start + np.maximum(begins - entry.end, 0), pieces)
+            yield np.where(begins < entry.end, -np.inf, reached)
+
     def _trace(self, texts: list[str]) -> pa.ListArray:
         swept = self._sweep(texts, self._unknown)
         ends_piece, places, starts = np.zeros(len(swept.codes), bool), swept.ends, swept.starts
@@ -241,6 +235,12 @@ class _Memo:
         return self._values[slots]
 
 
+def _portions(sizes: Sequence[int]) -> Iterator[slice]:
+    """Consecutive runs of texts that fill one sweep each."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SWEEP_SIZE)) + 1
+    return starmap(slice, pairwise([0, *cuts, len(sizes)]))
+
+
 def _split_words(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
     """All words with their leading spaces, and the number of each text's first and of one more."""
     contents = [text.encode() for text in texts]
@@ -255,8 +255,12 @@ def _split_words(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(offsets, bounds)
 
 
-def _without_words(body: str) -> str:
-    """The text without what lies between the first and the last start of a word."""
+def without_words(body: str) -> str:
+    """A chunk's body without what lies between its first and its last start of a word.
+
+    No piece crosses such a place, so all paths agree on that stretch. It adds one constant to the
+    whole transfer matrix, and decides nothing.
+    """
     if not (first := _WORD_START.search(body)):
         return body
     return body[: first.start()] + body[len(body.rpartition(" ")[0].rstrip(" ")) :]

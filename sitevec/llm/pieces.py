@@ -9,7 +9,7 @@ has just one state at either end, so it is backtraced at once, where it lies.
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from hashlib import sha256
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
 from sitevec.llm.frames import MAX_BROADCAST_BYTES, text_digest, unwrap, with_fields
-from sitevec.llm.piece_lattice import Chunk, Lattice, load_lattice
+from sitevec.llm.piece_lattice import Chunk, Lattice, load_lattice, without_words
 from sitevec.llm.texts import utf8_values
 from sitevec.operators.batches import Batches, map_batches, with_batch_column
 from sitevec.operators.skew import lookup
@@ -111,7 +111,9 @@ def encode(
     at_once = max(1, BATCH_CHARS // chunk_chars)
     whole = with_fields(rows.where(~is_giant), ENCODED, backtrace_whole, F.col("text"), 4 * at_once)
     giants = rows.where(is_giant).withColumn("digest", text_digest(F.col("text")))
-    scanned = _encode_chunks(_cut(giants, model, chunk_chars), model, fan_in, at_once)
+    states = _boundary_states(_cut(giants, model, chunk_chars, without_words), model, fan_in)
+    chunks = _cut(giants, model, chunk_chars).join(states, ["digest", "node"])
+    scanned = _backtrace_chunks(chunks, model, at_once)
     owners = giants.select("row", "digest", F.monotonically_increasing_id().alias("number"))
     owned = lookup(materialize(owners, "giants"), scanned, ["digest"], "number")
     rejoined = with_fields(owned, ENCODED, unpack, F.struct("digest", "parts"), 16)
@@ -144,7 +146,9 @@ def _spell(lists: pa.Array, lattice: Lattice) -> pa.Array:
     return pa.array(texts, pa.string(), mask=lists.is_null())
 
 
-def _cut(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
+def _cut(
+    giants: DataFrame, model: PieceModel, chunk_chars: int, trim: Callable[[str], str] = str
+) -> DataFrame:
     """``digest, node, before, body, after``: the distinct chunks, dealt over all tasks."""
 
     def cut(batches: Batches) -> Batches:
@@ -159,42 +163,44 @@ def _cut(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
                         "digest": pa.repeat(digest, len(starts)),
                         "node": np.arange(len(starts)),
                         "before": [text[max(0, start - reach) : start] for start in starts],
-                        "body": [text[start:end] for start, end in zip(starts, ends)],
+                        "body": [trim(text[start:end]) for start, end in zip(starts, ends)],
                         "after": [text[end : end + reach] for end in ends],
                     }
                 )
 
     schema = "digest binary, node bigint, before string, body string, after string"
     chunks = map_batches(giants.select("digest", "text"), cut, schema)
-    return materialize(chunks.distinct(), "chunks")
+    return chunks.dropDuplicates(["digest", "node"])
 
 
-def _encode_chunks(chunks: DataFrame, model: PieceModel, fan_in: int, at_once: int) -> DataFrame:
+def _backtrace_chunks(chunks: DataFrame, model: PieceModel, at_once: int) -> DataFrame:
     """``digest, parts`` of every text: the ids of each of its chunks, packed into bytes."""
 
-    def transfer(batch: pa.Array) -> pa.Array:
-        return _matrices(model.lattice.transfers([Chunk(**chunk) for chunk in batch.to_pylist()]))
-
     def backtrace(batch: pa.Array) -> pa.Array:
         steps = ((Chunk(**row["chunk"]), row["entry"], row["exit"]) for row in batch.to_pylist())
         lists = model.lattice.backtrace(list(starmap(model.lattice.between, steps)))
         packed = (ids.values.to_numpy().astype(model.lattice.id_type).tobytes() for ids in lists)
         return pa.array(packed, pa.binary())
 
-    chunk = F.struct(*Chunk._fields).alias("chunk")
-    leaves = with_batch_column(chunks, "matrix", MATRIX, transfer, chunk, 64)
-    leaves = materialize(leaves.select("digest", "node", "matrix"), "matrices")
-    states = _scan(leaves, (leaves.agg(F.max("node")).first()[0] or 0) + 1, fan_in)
-    between = F.struct(chunk, "entry", "exit")
-    traced = with_batch_column(
-        chunks.join(states, ["digest", "node"]), "ids", "binary", backtrace, between, at_once
-    )
+    between = F.struct(F.struct(*Chunk._fields).alias("chunk"), "entry", "exit")
+    traced = with_batch_column(chunks, "ids", "binary", backtrace, between, at_once)
     in_order = F.sort_array(F.collect_list(F.struct("node", "ids")))["ids"]
     return traced.groupBy("digest").agg(in_order.alias("parts"))
 
 
+def _boundary_states(chunks: DataFrame, model: PieceModel, fan_in: int) -> DataFrame:
+    """``digest, node, entry, exit``: the best path's states at both ends of every chunk."""
+
+    def transfer(batch: pa.Array) -> pa.Array:
+        return _matrices(model.lattice.transfers([Chunk(**chunk) for chunk in batch.to_pylist()]))
+
+    leaves = with_batch_column(chunks, "matrix", MATRIX, transfer, F.struct(*Chunk._fields), 64)
+    leaves = materialize(leaves.select("digest", "node", "matrix"), "matrices")
+    return _scan(leaves, (leaves.agg(F.max("node")).first()[0] or 0) + 1, fan_in)
+
+
 def _scan(nodes: DataFrame, width: int, fan_in: int) -> DataFrame:
-    """``digest, node, entry, exit``: the best path's states around each of ``width`` matrices."""
+    """The same for one level of the tree, in which a text has up to ``width`` matrices."""
     in_order = F.sort_array(F.collect_list(F.struct(F.col("child"), "matrix")))["matrix"]
     parents = (
         nodes.withColumnRenamed("node", "child")
