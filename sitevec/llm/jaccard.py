@@ -1,8 +1,9 @@
 """An exact Jaccard self-join on word shingles, by grouped prefixes (Bouros et al., VLDB 2012).
 
-Equal texts are one member. Members with the same size and prefix are one group, since no filter
-can tell them apart. Pairs of groups are filtered by size and prefix, and only then expanded into
-members and verified.
+Texts of one size that differ only in shingles that no other text has, such as copies of a form with
+a serial number, are one member. Members with the same size and prefix are one group, since no
+filter can tell them apart. Pairs of groups are filtered by size and prefix, and only then expanded
+into members and verified.
 
 No pair ever becomes a row. Each group has a home: the most widely held shingle of its prefix, which
 near copies mostly agree on. A crowded home is split into rooms of bounded size. Two rooms meet as
@@ -86,56 +87,75 @@ def _label(docs: DataFrame, words: int, threshold: float, id_column: str, text:
     copies = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min("id").alias("least"))
     n_bytes = rows.agg(F.sum("bytes")).first()[0] or 0
     sets = materialize(rare_first_prefixes(docs.select("text"), n_bytes, words, exact), "prefixes")
-
-    found = materialize(_link(sets.where(F.size("prefix") > 0), copies, exact), "links")
-    joined = found.where(F.col("digest") != F.col("root"))
-    roots = connected_components(joined, "digest", "root").withColumnRenamed("node", "digest")
-    members = (
-        sets.select("digest", "size")
-        .join(copies, "digest")
-        .join(found.groupBy("digest").agg(F.sum("links").alias("links")), "digest", "left")
-        .join(roots, "digest", "left")
-        .withColumn("root", F.coalesce("root", "digest"))
-    )
-    members = materialize(members, "members")
-    components = members.groupBy("root").agg(F.min("least").alias("component"))
-    labelled = lookup(rows, lookup(members, components, ["root"], "digest"), ["digest"], "id")
+    linked = materialize(_link_texts(sets, copies, exact), "texts")
+    components = linked.groupBy("root").agg(F.min("least").alias("component"))
+    labelled = lookup(rows, lookup(linked, components, ["root"], "digest"), ["digest"], "id")
     empty = F.col("size") == 0
-    links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     return labelled.select(
         "id",
         "digest",
         "root",
         F.col("size").alias("n_shingles"),
         F.when(empty, F.col("id")).otherwise(F.col("component")).alias("component_id"),
-        F.when(empty, 0).otherwise(links).alias("n_links"),
+        F.when(empty, 0).otherwise(F.col("links")).alias("n_links"),
+    )
+
+
+def _link_texts(sets: DataFrame, copies: DataFrame, threshold: Fraction) -> DataFrame:
+    """``digest, size, least, root, links`` for each distinct text."""
+    member = text_digest(F.concat(F.unhex(F.lpad(F.hex("size"), 16, "0")), "shared").cast("string"))
+    may_link = F.size("prefix") > 0
+    common = F.length("shared") / np.uint64().itemsize
+    alike = common * threshold.denominator >= (2 * F.col("size") - common) * threshold.numerator
+    texts = sets.withColumns(
+        {"member": F.when(may_link, member).otherwise(F.col("digest")), "alike": alike}
+    )
+    counted = materialize(texts.drop("prefix", "shared").join(copies, "digest"), "texts")
+    crowds = counted.dropna(subset="alike").groupBy("member").agg(F.sum("copies").alias("rows"))
+    members = texts.where(may_link).select("member", "size", "prefix", "shared")
+    members = materialize(members.dropDuplicates(["member"]).join(crowds, "member"), "members")
+
+    # The texts of one member link with the same others, but with each other only if ``alike``.
+    mates = F.when(F.col("alike"), F.col("rows")).otherwise(F.col("copies")) - 1
+    root = F.when(F.col("alike") | F.isnotnull("links"), F.col("root")).otherwise(F.col("digest"))
+    links = (F.zeroifnull("links") + mates).alias("links")
+    connected = lookup(counted, _connect(members, threshold), ["member"], "digest")
+    return connected.select("digest", "size", "least", root.alias("root"), links)
+
+
+def _connect(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """``member, rows, root, links``; the last counts the linked rows of others, or is null."""
+    found = materialize(_link(members, threshold), "links")
+    joined = found.where(F.col("member") != F.col("root"))
+    roots = connected_components(joined, "member", "root").withColumnRenamed("node", "member")
+    return (
+        members.select("member", "rows")
+        .join(found.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
+        .join(roots, "member", "left")
+        .withColumn("root", F.coalesce("root", "member"))
     )
 
 
-def _link(members: DataFrame, copies: DataFrame, threshold: Fraction) -> DataFrame:
-    """``digest, root, links`` for each tile in which a member has links."""
+def _link(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """``member, root, links`` for each tile in which a member has links."""
     members = members.withColumn("group", F.xxhash64("size", "prefix"))
-    placed = lookup(members, _homes(members), ["group"], "digest", "inner").join(copies, "digest")
+    placed = lookup(members, _homes(members), ["group"], "member", "inner")
     visits = placed.withColumn("host", F.explode("hosts")).withColumn(
         "host_room", F.explode(F.sequence(F.lit(0), F.col("host.rooms") - 1))
     )
-    own = F.array("home.shingle", F.pmod(F.xxhash64("digest"), F.col("home.rooms")))
+    own = F.array("home.shingle", F.pmod(F.xxhash64("member"), F.col("home.rooms")))
     other = F.array("host.shingle", "host_room")
     tiles = visits.select(
         F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
         (own <= other).alias("left"),
         (own >= other).alias("right"),
-        "digest",
-        "size",
-        "prefix",
-        "shared",
-        "copies",
+        *("member", "size", "prefix", "shared", "rows"),
     )
 
     def verify(tile: pa.Table) -> pa.Table:
         return _summarise(tile, _verified(tile, threshold))
 
-    return tiles.groupBy("tile").applyInArrow(verify, "digest binary, root binary, links bigint")
+    return tiles.groupBy("tile").applyInArrow(verify, "member binary, root binary, links bigint")
 
 
 def _homes(members: DataFrame) -> DataFrame:
@@ -225,13 +245,11 @@ def _verified(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.nda
 
 def _summarise(tile: pa.Table, verified: Iterator[tuple[int, np.ndarray]]) -> pa.Table:
     """For each linked member: a root that stands for its component here, and its linked rows."""
-    copies = tile["copies"].to_numpy()
-    root, links = np.arange(len(copies)), np.zeros(len(copies), np.int64)
+    rows, names = tile["rows"].to_numpy(), tile["member"]
+    root, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
     for member, partners in verified:
-        links[member] += copies[partners].sum()
-        links[partners] += copies[member]
+        links[member] += rows[partners].sum()
+        links[partners] += rows[member]
         if (root[partners] != root[member]).any():
             root[np.isin(root, root[partners])] = root[member]
-    digests = tile["digest"]
-    summary = pa.table({"digest": digests, "root": digests.take(root), "links": links})
-    return summary.filter(links > 0)
+    return pa.table({"member": names, "root": names.take(root), "links": links}).filter(links > 0)

@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sitevec.llm import jaccard, jobs, jobs_sql
 from tests.llm.support import DOCUMENTS, kept_clashes, prose, sql, table, with_clashes
@@ -42,6 +43,8 @@ def crowded_corpus():
         place = draw.randrange(len(base))
         texts.append(" ".join([*base[:place], f"own{number % 100}", *base[place + 1 :]]))
     texts += [f"{prose(80, 98)} {prose(number, number)}" for number in range(40)]
+    texts += [f"{prose(size, size)} serial{n}" for size in (8, 12, 16, 60) for n in range(10)]
+    texts += [prose(16, 16)]
     texts += [" ".join(draw.choices("ab", k=draw.randint(1, 12))) for _ in range(60)]
     texts += ["the same text again and again"] * 150
     counted = [str(number) for number in range(22)]
@@ -65,6 +68,13 @@ def test_crowds_split_into_small_rooms_lose_no_link(spark, monkeypatch, words, t
     assert_same(found, all_pairs(records, words, threshold))
 
 
+def test_a_crowd_of_numbered_copies_is_compared_as_one_member(spark):
+    form = F.concat(F.lit(f"{prose(60, 0)} number"), "id").alias("text")
+    docs = spark.range(50_000).select(F.col("id").alias("doc_id"), form)
+    found = jaccard.jaccard_join(docs).groupBy("component_id", "n_links").count()
+    assert tuples(found) == [(0, 49_999, 50_000)]
+
+
 def test_one_row_of_each_component_stays(spark):
     text, other = prose(100, 0), prose(100, 1)
     records = [(5, text), (2, f"{text} more"), (2, f"{text} more"), (2, text.upper()), (None, text)]
