@@ -20,9 +20,9 @@ TRAINING_ROWS_PER_CELL = 64
 ITERATIONS = 3
 
 
-def cell_count(n_vectors: int, per_root: int = 1) -> int:
-    """``per_root`` times √n cells, within bounds."""
-    return min(max(1, per_root * math.isqrt(n_vectors)), MAX_CELLS)
+def cell_count(n_vectors: int) -> int:
+    """√n cells, within bounds."""
+    return min(max(1, math.isqrt(n_vectors)), MAX_CELLS)
 
 
 def training_rows(vectors: DataFrame, n_vectors: int, n_cells: int) -> DataFrame:

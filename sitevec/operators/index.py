@@ -1,15 +1,17 @@
 """A saved index that answers searches from a small part of the store.
 
-Vectors are filed under the nearest of some learned centres. A query searches every cell whose
-centre scores within a *slack* of its best one. The slack is measured when the index is built, from
-exact searches for a few of its own vectors: tight clusters are searched narrowly, and shapeless
-data broadly. Scores are always exact.
+Vectors are filed under the nearest of some learned centres, in cells of a few each. A query
+searches its nearest cells. How many, its *probes*, is measured when the index is built, from exact
+searches for some vectors that the centres were not learned from: tight clusters are searched
+narrowly, and shapeless data broadly. Scores are always exact.
 
 That measure says nothing about vectors unlike those of the build, which reached a certain *fit*
-with their centres. So a query's slack grows by what it lacks of that fit, and a new vector far
-below it goes to a last cell of *strays* that every query searches. Rebuild when that cell is large.
+with their centres. So a query searches further by what it lacks of that fit, and a new vector that
+lacks more than a *slack* goes to a last cell of *strays* that every query searches. Rebuild when
+that cell is large.
 """
 
+import math
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -26,25 +28,29 @@ from sitevec.operators.batches import (
     to_index_lists,
     to_lists,
     to_matrix,
-    to_packed,
     unit_rows,
     with_batch_column,
 )
-from sitevec.operators.keyed import narrow
+from sitevec.operators.keyed import draw_rows, narrow
 from sitevec.operators.packing import pack_vectors
 from sitevec.schemas import INT, LONG, STRING, VECTOR, record
 from sitevec.session import cached, concurrently
 from sitevec.sources.outputs import KeyedTable, Table
 
-# An index of n vectors has this many times √n cells. Finer cells are searched more narrowly.
-CELLS_PER_ROOT = 4
+# Cells hold this many vectors on average, so the share that a query meets falls as the store grows.
+CELL_VECTORS = 16
 
-# The share of true neighbours that the slack is set to reach, and the searches it is measured on.
+# The share of true neighbours that the probes are set to reach, and the searches it is measured on.
 TARGET_RECALL = 0.97
 TRIAL_QUERIES = 200
 
+# However small the store, one vector in this many at most is a trial, and queries probe so often.
+MIN_TRIAL_STRIDE = 8
+MIN_PROBES = 8
+
 ENTRY = record(id=STRING, cell=INT, vector=BinaryType())
-CELL = record(cell=INT, centre=VECTOR, n_vectors=LONG, slack=DoubleType(), fit=DoubleType())
+_MEASURES = {"probes": LONG, "slack": DoubleType(), "fit": DoubleType()}
+CELL = record(cell=INT, centre=VECTOR, n_vectors=LONG, **_MEASURES)
 
 
 class Layout(NamedTuple):
@@ -52,6 +58,7 @@ class Layout(NamedTuple):
 
     centres: np.ndarray
     sizes: np.ndarray
+    probes: int = MIN_PROBES
     slack: float = 0.0
     fit: float = -1.0
 
@@ -67,9 +74,10 @@ class Layout(NamedTuple):
         return scores.argmax(axis=1).astype(np.int32)
 
     def cells_to_search(self, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Which cells each query searches: those within its slack, and enough to fill its hits."""
+        """Which cells each query searches: its nearest, and enough to fill its hits."""
         best, gaps = _gaps(vectors, self.centres)
-        chosen = gaps <= self.slack + np.maximum(self.fit - best, 0)
+        last = min(self.probes, gaps.shape[1]) - 1
+        chosen = gaps <= np.partition(gaps, last)[:, last, None] + np.maximum(self.fit - best, 0)
         chosen[:, -1] = True
         for row in np.flatnonzero(chosen @ self.sizes < wanted):
             order = np.argsort(gaps[row])
@@ -95,17 +103,19 @@ class VectorIndex:
                 self.entries.replace(vectors)
                 self._save_layout(Layout.around(np.empty((0, DIMS))))
                 return self
-            n_cells = cells.cell_count(n_vectors, CELLS_PER_ROOT)
-            with cached(cells.training_rows(vectors, n_vectors, n_cells)) as training:
+            n_cells = min(math.ceil(n_vectors / CELL_VECTORS), cells.MAX_CELLS)
+            n_trials = min(TRIAL_QUERIES, n_vectors // MIN_TRIAL_STRIDE)
+            trials = draw_rows(vectors, n_trials, F.xxhash64("id"), n_vectors).toArrow()
+            others = vectors.where(~F.col("id").isin(trials["id"].to_pylist()))
+            with cached(cells.training_rows(others, n_vectors, n_cells)) as training:
                 layout = Layout.around(cells.learn_centres(training, n_cells))
-                trials = cells.pick_rows(training, TRIAL_QUERIES, seed=2).toArrow()
             self.entries.replace(_by_cell(self._file(vectors, layout)))
-        sizes, (slack, fit) = concurrently(
+        sizes, measures = concurrently(
             self.spark,
             lambda: _count_cells(self.entries.read(), layout),
-            lambda: self._measure(to_matrix(trials["vector"]), layout.centres, recall),
+            lambda: self._measure(trials["vector"], layout.centres, recall) if n_trials else (),
         )
-        self._save_layout(Layout(layout.centres, sizes, slack, fit))
+        self._save_layout(Layout(layout.centres, sizes, *measures))
         return self
 
     def upsert(self, rows: DataFrame, column: str, label: str | None = None) -> Self:
@@ -129,16 +139,16 @@ class VectorIndex:
         return search.nearest(self._route(queries, self.layout()), self.entries.read())
 
     def layout(self) -> Layout:
-        """The saved centres, cell sizes, slack and fit."""
+        """The saved centres, cell sizes and measures."""
         saved = self.cells.read().toArrow().sort_by("cell")
         if not saved.num_rows:
             raise FileNotFoundError(f"no index has been built in {self.cells.path}")
-        measures = (saved[name][0].as_py() for name in ("slack", "fit"))
+        measures = (saved[name][0].as_py() for name in _MEASURES)
         return Layout(to_matrix(saved["centre"]), saved["n_vectors"].to_numpy(), *measures)
 
     def _save_layout(self, layout: Layout) -> None:
         numbers = np.arange(len(layout.centres), dtype=np.int32)
-        measures = (np.full(len(numbers), value) for value in (layout.slack, layout.fit))
+        measures = (np.full(len(numbers), getattr(layout, name)) for name in _MEASURES)
         table = pa.table([numbers, to_lists(layout.centres), layout.sizes, *measures], CELL.names)
         self.cells.replace(self.spark.createDataFrame(table, CELL).coalesce(1))
 
@@ -161,19 +171,18 @@ class VectorIndex:
         asked, step = F.struct("vector", "k"), chunk_rows(layout.centres)
         return with_batch_column(queries, "cells", "array<int>", route, asked, step)
 
-    def _measure(
-        self, trials: np.ndarray, centres: np.ndarray, share: float
-    ) -> tuple[float, float]:
-        """The slack that finds that share of the trials' neighbours, and their usual fit."""
-        table = pa.table({"query_id": np.arange(len(trials)), "vector": to_packed(trials)})
+    def _measure(self, trials: pa.ChunkedArray, centres: np.ndarray, share: float) -> tuple:
+        """The probes and the slack that find that share of the trials' neighbours; their fit."""
+        table = pa.table({"query_id": np.arange(len(trials)), "vector": trials})
         queries = self.spark.createDataFrame(table).withColumn("k", F.lit(search.DEFAULT_TOP_K + 1))
         everything = self.entries.read().withColumnRenamed("cell", "home")
         # The best hit of a trial vector is the vector itself.
         hits = search.nearest(queries, everything).where(F.col("rank") > 1).toArrow()
-        best, gaps = _gaps(trials, centres)
-        needed = gaps[hits["query_id"].to_numpy(), hits["home"].to_numpy()]
-        slack = np.quantile(needed, share, method="higher") if len(needed) else 0.0
-        return float(slack) + 1e-9, float(np.quantile(best, 1 - share))
+        best, gaps = _gaps(to_matrix(trials), centres)
+        homes = hits["query_id"].to_numpy(), hits["home"].to_numpy()
+        needed = gaps.argsort().argsort()[homes] + 1, gaps[homes]
+        probes, slack = (np.quantile(each, share, method="higher").item() for each in needed)
+        return max(probes, MIN_PROBES), slack, np.quantile(best, 1 - share).item()
 
 
 def _count_cells(entries: DataFrame, layout: Layout) -> np.ndarray:

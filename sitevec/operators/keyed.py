@@ -30,6 +30,15 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return first_by_key(rows, keys, [F.desc(column) for column in order], 1, "_rank").drop("_rank")
 
 
+def draw_rows(rows: DataFrame, n: int, lot: Column, total: int | None = None) -> DataFrame:
+    """A sample of at most ``n`` of ``total`` rows by their hash ``lot``, under any partitioning.
+
+    Only about twice as many rows are sorted, however many tasks there are.
+    """
+    total = max(1, rows.count() if total is None else total)
+    return rows.where(F.pmod(lot, F.lit(total)) < 2 * n + 64).orderBy(lot).limit(n)
+
+
 def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Ahead of a join, drop rows of a large table that no wanted row can match, without a shuffle.
 

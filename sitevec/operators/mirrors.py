@@ -32,6 +32,7 @@ from sitevec.operators.batches import (
     with_batch_fields,
 )
 from sitevec.operators.components import connected_components
+from sitevec.operators.keyed import draw_rows
 from sitevec.operators.packing import fingerprinted
 from sitevec.operators.skew import lookup
 from sitevec.schemas import STRING, record
@@ -183,7 +184,7 @@ def _place(vectors: DataFrame, min_score: float, reach: float | None) -> tuple[D
                 # A dense cluster is kept in one cell, where its core needs no comparing.
                 centres = cells.distinct_centres(learned, min_score)
         shared = spark.sparkContext.broadcast(centres)
-        limit = distance * (reach or _measure_reach(vectors, shared, distance))
+        limit = distance * (reach or _measure_reach(vectors, n_vectors, shared, distance))
 
         def place(chunk: pa.Array) -> list[pa.Array]:
             home, closeness, borders = _borders(to_matrix(chunk), shared.value)
@@ -196,9 +197,10 @@ def _place(vectors: DataFrame, min_score: float, reach: float | None) -> tuple[D
         return materialize(placed, "placed"), width
 
 
-def _measure_reach(vectors: DataFrame, centres: Broadcast, distance: float) -> float:
+def _measure_reach(vectors: DataFrame, count: int, centres: Broadcast, distance: float) -> float:
     """The reach that finds all links of the trial vectors, with a margin for the other vectors."""
-    drawn = vectors.select("vector").orderBy(F.xxhash64("vector")).limit(TRIAL_VECTORS).toArrow()
+    vectors = vectors.select("vector")
+    drawn = draw_rows(vectors, TRIAL_VECTORS, F.xxhash64("vector"), count).toArrow()
     if not drawn.num_rows:
         return EXACT_REACH
     trials = to_matrix(drawn["vector"])
@@ -216,7 +218,7 @@ def _measure_reach(vectors: DataFrame, centres: Broadcast, distance: float) -> f
                 steps = np.ceil(needed / distance / EXACT_REACH * REACH_STEPS).clip(0, REACH_STEPS)
                 total[trial] += np.bincount(steps.astype(int), minlength=REACH_STEPS + 1)
 
-    links = accumulate(vectors.select("vector"), count_links, (len(trials), REACH_STEPS + 1))
+    links = accumulate(vectors, count_links, (len(trials), REACH_STEPS + 1))
     widest = np.flatnonzero(links.any(axis=0)).max(initial=0) / REACH_STEPS
     # Every trial links with itself.
     witnesses = (links.sum(axis=1) > 1).sum()

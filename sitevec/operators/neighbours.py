@@ -47,8 +47,9 @@ def nearest_others(vectors: DataFrame, k: int, recall: float = TARGET_RECALL) ->
     surplus = materialize(_surplus_copies(packed.drop("vector"), k), "copies")
     members = packed.join(surplus.select("id"), "id", "left_anti").drop("print")
 
-    rounds = (_compare_in_balls(materialize(c, "balls"), k) for c in _covers(members, k, recall))
-    hits = reduce(lambda found, more: found.union(more).distinct(), rounds)
+    covers = (materialize(cover, "balls") for cover in _covers(members, k, recall))
+    compared = (_compare_in_balls(cover, k) for cover in covers)
+    hits = reduce(lambda found, more: found.union(more).distinct(), compared)
     others = hits.where(F.col("id") != F.col("neighbour_id"))
     found = first_by_key(others, ["id"], [F.desc("score"), "neighbour_id"], k)
     copies = surplus.select("id", F.posexplode("firsts").alias("rank", "neighbour_id"))

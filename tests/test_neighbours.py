@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitevec.operators import mirrors, tiles
+from sitevec.operators.batches import unit_rows
 from sitevec.operators.components import connected_components
 from sitevec.operators.index import VectorIndex
 from sitevec.operators.neighbours import _covers, nearest_others
@@ -111,6 +112,20 @@ def test_the_search_is_as_wide_as_the_data_needs(spark, out, noise, max_share):
     assert searched.mean() / len(matrix) <= max_share
 
 
+def test_a_query_meets_a_smaller_share_of_a_larger_index(spark, out):
+    def share_met(n):
+        # Twelve trades at every size, but ever more peer groups within them.
+        def companies(count, seed):
+            return clustered(count, seed, 12, 0) + clustered(count, seed, n // 20, 1)
+
+        index = VectorIndex(spark, out.path(str(n)))
+        layout = index.build(vector_frame(spark, companies(n, 1)), "vector").layout()
+        searched = layout.cells_to_search(unit_rows(companies(50, 2)), np.full(50, 10))
+        return (searched @ layout.sizes).mean() / n
+
+    assert share_met(19_200) < share_met(1200) / 2
+
+
 def test_queries_and_upserts_unlike_the_built_vectors_keep_their_recall(spark, out):
     built, drifted = clustered(1600, 1, 80, 0.3), clustered(400, 2, noise=100)
     index = VectorIndex(spark, out.path("index")).build(vector_frame(spark, built), "vector")
