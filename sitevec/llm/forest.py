@@ -19,18 +19,22 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from sitevec.llm.vectors import finite_vectors, padded, rank_hits
 from sitevec.operators.batches import Batches, chunk_rows, map_batches, unit_rows, with_batch_column
+from sitevec.operators.keyed import draw_rows, first_by_key
 from sitevec.operators.tiles import MAX_SHARDS, TILE_ROWS, compare_in_tiles
 from sitevec.schemas import LONG, record
 from sitevec.session import materialize
 
 HITS = record(query_id=LONG, id=LONG, score=DoubleType())
 
+# The sample is collected, and takes at most 32 MB.
+MAX_SAMPLE_VALUES = 1 << 22
+
 # A node has its own median while the sample leaves it this many rows.
 ROWS_PER_MEDIAN = 16
 
@@ -121,17 +125,17 @@ def build_forest(
     vector_column: str = "embedding",
     n_trees: int = 8,
     leaf_rows: int = 128,
-    sample_values: int = 1 << 21,
+    sample_rows: int = 16_384,
     seed: int = 0,
 ) -> ForestIndex:
     """Index every row in trees deep enough for leaves of about ``leaf_rows``.
 
-    The cuts are fitted on a sample of vectors that hold at most ``sample_values`` numbers in all.
+    The cuts are fitted on a sample of at most ``sample_rows`` vectors and ``MAX_SAMPLE_VALUES``.
     """
     vectors = materialize(_directed(rows, id_column, vector_column), "vectors")
     count, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    shuffled = vectors.orderBy(F.xxhash64("id", F.lit(seed)), "id")
-    sample = shuffled.limit(max(1, sample_values // width)).toArrow()["vector"]
+    n_drawn = max(1, min(sample_rows, MAX_SAMPLE_VALUES // width))
+    sample = draw_rows(vectors, n_drawn, F.xxhash64("id", F.lit(seed)), count).toArrow()["vector"]
     depth = max(1, (max(count - 1, 0) // leaf_rows).bit_length())
     forest = Forest.fit(np.unique(unit_rows(padded(sample, width)), axis=0), n_trees, depth, seed)
 
@@ -161,9 +165,8 @@ def search_forest(
     tiles. Of equal vectors only the ``k + 1`` smallest ids are compared: no other can be a hit.
     """
     forest = index.forest
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    contenders = index.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
-    contenders = materialize(contenders, "contenders")
+    firsts = first_by_key(index.rows, ["vector"], ["id"], k + 1).drop("rank")
+    contenders = materialize(firsts, "contenders")
     visits = _visits_for_recall(forest, contenders, k, recall)
     cell_leaves = max(TILE_ROWS // index.leaf_rows, math.ceil(forest.n_leaves / MAX_SHARDS))
 
@@ -198,7 +201,7 @@ def _directed(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 def _visits_for_recall(forest: Forest, rows: DataFrame, k: int, recall: float) -> int:
     """How many leaves a sample of rows must visit to find that share of their true neighbours."""
-    sample = rows.orderBy(F.hash("id"), "id").limit(RECALL_QUERIES)
+    sample = draw_rows(rows, RECALL_QUERIES, F.xxhash64("id"))
     asked = sample.select(F.col("id").alias("query_id"), "vector").toArrow()
 
     def brute_force(batches: Batches) -> Batches:
@@ -209,8 +212,7 @@ def _visits_for_recall(forest: Forest, rows: DataFrame, k: int, recall: float) -
             yield from hits.append_column("leaves", leaves).to_batches()
 
     scanned = map_batches(rows, brute_force, f"{HITS.toDDL()}, leaves array<bigint>")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    missing = scanned.withColumn("rank", rank).where(F.col("rank") <= k).collect()
+    missing = first_by_key(scanned, ["query_id"], [F.desc("score"), "id"], k).collect()
     walks = dict(
         zip(asked["query_id"].to_pylist(), map(forest.walk, forest.units(asked["vector"])))
     )

@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitevec.llm import bit_slices, forest, jaccard, licenses, mixing, pieces, quality, sharding
+from sitevec.llm.arc import arc_to_warc, read_arc
+from sitevec.llm.archives import archive_files
+from sitevec.llm.chat import fold_events, render_chats
 from sitevec.llm.frames import attach
 from sitevec.llm.license_templates import NAMES
 from sitevec.llm.tables import read_corpus_table
+from sitevec.llm.warc import write_warc
 from sitevec.session import materialize
 
 # Every vector whose id is a multiple of this is a query, and asks for this many rows.
@@ -154,3 +158,15 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("copies") * F.col("size")).alias("taken"),
         "copies",
     )
+
+
+def format_chat_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transcript and loss mask of every conversation in the table ``chat_events``."""
+    return render_chats(fold_events(read_corpus_table(spark, data_dir, "chat_events")))
+
+
+def convert_archives(spark: SparkSession, arc_dir: str, warc_dir: str) -> DataFrame:
+    """Convert all ARC files under a folder into a new one, and return what could not be read."""
+    records = read_arc(archive_files(spark, arc_dir, "*.{arc,arc.gz}"))
+    write_warc(arc_to_warc(records), warc_dir)
+    return records.dropna(subset="error").select("path", "offset", "error")

@@ -6,6 +6,7 @@ text and a template are chained into a span. The scan shuffles nothing, and its
 not depend on the number of templates.
 """
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -38,9 +39,6 @@ FOUND = record(n_words=LONG, spans=ArrayType(SPAN))
 # Lower-cases A to Z, and blanks every ASCII character but letters and digits.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
-# The automaton takes about this many bytes for each byte of the templates.
-_AUTOMATON_GROWTH = 8
-
 
 class Span(NamedTuple):
     start: int
@@ -71,11 +69,11 @@ def scan_licenses(
     Each row is scanned alone and whole, however long, so repeated rows get equal results. A null
     or empty text has no words, spans or labels, and score 0.
     """
-    if _AUTOMATON_GROWTH * sum(len(wording) for _, wording in templates) > MAX_BROADCAST_BYTES:
-        raise ValueError("too much template text to broadcast: scan for some templates at a time")
     sequences = [wording.encode().translate(_FOLD).split() for _, wording in templates]
     labels, sizes = [label for label, _ in templates], list(map(len, sequences))
-    automaton = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(sequences))
+    if len(pickle.dumps(built := SuffixAutomaton(sequences))) > MAX_BROADCAST_BYTES:
+        raise ValueError("too much template text to broadcast: scan for some templates at a time")
+    automaton = docs.sparkSession.sparkContext.broadcast(built)
 
     def scan_text(content: bytes) -> tuple[int, list[tuple]]:
         n_words = 0

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sitevec.llm.texts import stretches, utf8_values
 from sitevec.operators.batches import to_lists, to_matrix, with_batch_column
+from sitevec.operators.keyed import draw_rows
 
 # Bytes by kind. Those of other scripts count as small letters, and any not named as symbols.
 BYTE_KINDS = (
@@ -90,20 +91,23 @@ class Ranker:
     def from_pairs(cls, pairs: DataFrame, max_pairs: int = 200_000) -> Self:
         """Learn from a sample of at most ``max_pairs`` rows of ``better, worse``, both features."""
         known = pairs.select("better", "worse").dropna()
-        sample = known.orderBy(F.xxhash64("better", "worse")).limit(max_pairs).toArrow()
+        lot = F.xxhash64("better", "worse", F.monotonically_increasing_id())
+        sample = draw_rows(known.withColumn("lot", lot), max_pairs, F.col("lot")).toArrow()
         return cls.fit(_matrix(sample["better"]), _matrix(sample["worse"]))
 
     @classmethod
     def from_labels(cls, docs: DataFrame, max_examples: int = 20_000, seed: int = 0) -> Self:
         """Learn from rows of ``features, label``, where label 1 is preferred to label 0.
 
-        Random pairs are drawn from a sample of at most ``max_examples`` of each label.
+        Random pairs are drawn from a sample of at most ``max_examples`` distinct rows per label.
         """
-        shuffled = [
-            docs.where(F.col("label") == label).select("features").orderBy(F.xxhash64("features"))
-            for label in (1, 0)
-        ]
-        good, bad = (_matrix(side.limit(max_examples).toArrow()["features"]) for side in shuffled)
+
+        def examples(label: int) -> np.ndarray:
+            rows = docs.where(F.col("label") == label).select("features")
+            drawn = draw_rows(rows.distinct(), max_examples, F.xxhash64("features"), rows.count())
+            return _matrix(drawn.toArrow()["features"])
+
+        good, bad = examples(1), examples(0)
         random, n_pairs = np.random.default_rng(seed), PAIRS_PER_EXAMPLE * min(len(good), len(bad))
         return cls.fit(random.choice(good, n_pairs), random.choice(bad, n_pairs))
 

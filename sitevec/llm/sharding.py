@@ -73,6 +73,7 @@ def prefix_sums(rows: DataFrame, size: Column, order: Sequence[Column]) -> DataF
         F.sum("size").over(Window.partitionBy()).alias("total"),
     )
     inside = Window.partitionBy("range").orderBy("key", "size", "tie")
+    # At most one row of offsets per shuffle partition.
     return ranges.join(F.broadcast(offsets), "range").select(
         "row",
         "size",

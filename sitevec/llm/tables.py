@@ -6,6 +6,7 @@
 ``embeddings``     vec_id, embedding
 ``pages``          page_id, url, html
 ``conversations``  conv_id, turn, role, text
+``chat_events``    conv_id, message_id, seq, kind, role, text
 =================  ===========================================
 """
 

@@ -61,7 +61,7 @@ def test_trees_deeper_than_their_sample_keep_recall_when_a_third_are_copies(spar
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
     rows = table(spark, EMBEDDINGS, vectors.items())
-    index = build_forest(rows, leaf_rows=16, sample_values=16 * 200)
+    index = build_forest(rows, leaf_rows=16, sample_rows=200)
     assert index.rows.count() == 3000 and index.forest.fitted < index.forest.cuts.shape[1] - 1
     hits = tuples(search_forest(index, rows.where("vec_id % 50 = 0"), 5))
     assert recall(hits, vectors, range(0, 3000, 50)) >= 0.9
