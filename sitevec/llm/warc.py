@@ -1,16 +1,21 @@
 """Writing and reading WARC 1.1 files (ISO 28500)."""
 
+import gzip
 import re
 from collections.abc import Iterator
 from itertools import takewhile
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from sitevec.llm.archives import parse_archives, read_block
+from sitevec.llm.texts import utf8_values
+from sitevec.operators.batches import Batches, map_batches
 from sitevec.schemas import STRING
+from sitevec.sources import files
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -22,13 +27,22 @@ def labelled_digest(content: Column) -> Column:
     return F.concat(F.lit("sha256:"), F.sha2(content, 256))
 
 
-def write_warc(records: DataFrame, folder: str, records_per_file: int = 10_000) -> None:
-    """Write rows of ``headers``, a map, and ``block`` to a new folder as gzipped WARC files.
+def write_warc(
+    records: DataFrame, folder: str, records_per_file: int = 10_000, level: int = 1
+) -> None:
+    """Write rows of ``headers``, a map, and ``block`` to a new folder as ``*.warc.gz`` files.
 
     The block's digest and length are added. Null headers are left out, line breaks in the others
-    become spaces, and a null block is empty. Spark's text writer passes the bytes on unchanged and
-    commits the files, so lost tasks leave none behind; it also names them, ``part-*.txt.gz``.
+    become spaces, and a null block is empty. Each record is gzipped on its own at this ``level``,
+    as archive tools expect. Spark's text writer commits the files, so lost tasks leave none behind.
     """
+
+    def compress(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                some = utf8_values(batch["value"].slice(start, 256))
+                yield pa.record_batch({"value": [_gzip_member(whole, level) for whole in some]})
+
     block = F.coalesce("block", F.lit(b""))
     lines = F.transform(
         F.map_entries("headers"),
@@ -41,9 +55,21 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = 10_000)
         F.concat(F.lit("WARC-Block-Digest: "), labelled_digest(block)),
         F.concat(F.lit("Content-Length: "), F.length(block), F.lit(2 * CRLF)),
     )
-    whole = records.select(F.concat(head.cast("binary"), block).cast("string"))
-    writer = whole.write.option("maxRecordsPerFile", records_per_file)
-    writer.option("zlib.compress.level", "BEST_SPEED").text(folder, "gzip", 2 * CRLF)
+    whole = F.concat(head.cast("binary"), block, F.lit(2 * CRLF.encode())).alias("value")
+    members = map_batches(records.select(whole), compress, "value binary")
+    writer = members.select(F.col("value").cast("string")).write
+    writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
+    for name in files.matching(spark := records.sparkSession, folder, "part-*.txt"):
+        files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+
+
+def _gzip_member(content: bytes, level: int) -> bytes:
+    """The gzipped content without its last byte, a zero, which the writer puts after every row.
+
+    That byte is the top of the content's size. Where it is not zero, an empty member follows.
+    """
+    member = gzip.compress(content, level, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
 def read_warc(archives: DataFrame) -> DataFrame:

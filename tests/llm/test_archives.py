@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import uuid
+import zlib
 
 from sitevec.llm.arc import arc_to_warc, read_arc
 from sitevec.llm.archives import archive_files
@@ -80,7 +81,7 @@ def test_blocks_of_any_bytes_come_back_with_their_types_and_digests(spark, tmp_p
         "http://a.example/bytes": ("response", HEAD, EVERY_BYTE),
         "http://a.example/nested": ("response", HEAD, nested),
         "http://a.example/empty": ("response", HEAD, b""),
-        "http://a.example/long": ("response", HEAD, b"long " * 2_000_000),
+        "http://a.example/long": ("response", HEAD, b"long " * 3_500_000),
         "dns:a.example": ("response", b"", b"a.example. 60 IN A 192.0.2.7"),
         "ftp://a.example/file": ("resource", b"", EVERY_BYTE),
     }
@@ -103,8 +104,13 @@ def test_blocks_of_any_bytes_come_back_with_their_types_and_digests(spark, tmp_p
 
     assert ids(found) == ids(convert(spark, [(None, content)], tmp_path / "second"))
     assert len(ids(found)) == len(found)
-    written = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "first").glob("part-*"))
-    assert written.startswith(b"WARC/1.1\r\nWARC-Type: ") and written.endswith(b"\r\n\r\n")
+    rest = b"".join(file.read_bytes() for file in (tmp_path / "first").glob("*.warc.gz"))
+    members = []
+    while rest:
+        members.append((unpacker := zlib.decompressobj(31)).decompress(rest))
+        rest = unpacker.unused_data
+    ends = [(member[:21], member[-4:]) for member in members if member]
+    assert ends == [(b"WARC/1.1\r\nWARC-Type: ", b"\r\n\r\n")] * len(found)
 
 
 def test_later_copies_of_a_payload_revisit_the_first(spark, tmp_path):
