@@ -7,12 +7,14 @@ path too, so one search serves both kinds.
 
 The state at a cut is the piece that covers the character before it. Both chunks at a cut list
 these pieces alike, from the little context that they share.
+
+Between two characters that stand side by side in no piece, all paths meet. A *word* is what lies
+between two such places, so scripts without spaces have short words too.
 """
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, islice, pairwise, starmap
+from itertools import chain, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +26,11 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 # How a model writes a space.
 SPACE = "▁"
 
-# One sweep takes texts of about this many characters in all.
-SWEEP_SIZE = 1 << 19
+# One sweep takes this much text in all. Few long texts need more of it to be worth each step.
+SWEPT_WORD_BYTES = 1 << 19
+SWEPT_CHUNK_CHARS = 1 << 22
 
 _PIECE = ModelProto.SentencePiece
-_WORD_START = re.compile("(?<=[^ ]) ")
 
 # No character has this code, so no piece runs on from one text of a sweep into the next.
 _GAP = 0x110000
@@ -74,10 +76,7 @@ class Lattice:
     def __init__(self, model_bytes: bytes) -> None:
         model = ModelProto.FromString(model_bytes)
         if not _fits(model):
-            raise ValueError(
-                "only unigram and BPE models with byte fallback are supported, whose pieces are "
-                "all learned and stay inside words"
-            )
+            raise ValueError("need a unigram or BPE model of learned pieces, with byte fallback")
         self._processor = SentencePieceProcessor(model_proto=model_bytes)
         self.adds_space = model.normalizer_spec.add_dummy_prefix
         self.id_type = np.min_scalar_type(len(model.pieces))
@@ -98,18 +97,33 @@ class Lattice:
         self._merging = model.trainer_spec.model_type == TrainerSpec.BPE
         self._extended, self._apart = _Memo(self._extend, 20), _Memo(self._stay_apart, 21)
         self.longest = int(self._lengths.max())
+        # Which byte may follow which inside a piece, or inside a character.
+        self._joins = np.tile(np.arange(256) >> 6 == 0b10, (256, 1))
+        for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+            self._joins[pair] = True
+
+    def normalize(self, content: bytes) -> str:
+        """UTF-8 text as the model sees it, but with plain spaces."""
+        return self._processor.normalize(content.decode(errors="replace")).replace(SPACE, " ")
+
+    def edges(self, body: str) -> str:
+        """A chunk's body with all but the outermost characters of its inner words left out.
 
-    def normalize(self, text: str) -> str:
-        """The text as the model sees it, but with plain spaces."""
-        return self._processor.normalize(text).replace(SPACE, " ")
+        Those words add one constant to the whole transfer matrix, and so decide nothing.
+        """
+        words, _ = self._split_words([body])
+        if len(words) < 4:
+            return body
+        return body[: len(words[0].as_py()) + 1] + body[-len(words[-1].as_py()) - 1 :]
 
     def transfers(self, chunks: Sequence[Chunk]) -> list[np.ndarray]:
         """For each chunk, the best score from each state at its start to each state at its end."""
-        surveys = list(map(self._survey, chunks))
-        runs = [(text, entry, exits) for text, entries, exits in surveys for entry in entries]
-        sweeps = _portions([len(text) for text, _, _ in runs])
+        surveys = {chunk: self._survey(chunk) for chunk in set(chunks)}
+        runs = [(text, one, exits) for text, entries, exits in surveys.values() for one in entries]
+        sweeps = _portions([len(text) for text, _, _ in runs], SWEPT_CHUNK_CHARS)
         rows = chain.from_iterable(self._exit_scores(runs[portion]) for portion in sweeps)
-        return [np.array(list(islice(rows, len(entries)))) for _, entries, _ in surveys]
+        found = {chunk: [next(rows) for _ in entries] for chunk, (_, entries, _) in surveys.items()}
+        return [np.array(found[chunk]) for chunk in chunks]
 
     def between(self, chunk: Chunk, entry_state: int, exit_state: int) -> str:
         """The text that a chunk encodes: after its entry piece, through its exit piece."""
@@ -118,13 +132,26 @@ class Lattice:
 
     def backtrace(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of the best path through each normalised text. Equal words are traced once."""
-        words, first_words = _split_words(texts)
+        words, first_words = self._split_words(texts)
         encoded = words.dictionary_encode()
-        sweeps = _portions(pc.binary_length(encoded.dictionary))
+        sweeps = _portions(pc.binary_length(encoded.dictionary), SWEPT_WORD_BYTES)
         parts = (encoded.dictionary[portion].to_numpy(False).tolist() for portion in sweeps)
         ids = pa.concat_arrays(map(self._trace, parts)).take(encoded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
+    def _split_words(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+        """All words, and the number of each text's first word and of one after the last."""
+        contents = [text.encode() for text in texts]
+        bounds = np.cumsum([0, *map(len, contents)])
+        data = np.frombuffer(b"".join(contents), np.uint8)
+        opens = np.zeros(len(data) + 1, bool)
+        opens[1:-1] = ~self._joins[data[:-1], data[1:]]
+        opens[bounds] = True
+        offsets = np.flatnonzero(opens)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+        return words, np.searchsorted(offsets, bounds)
+
     def _exit_scores(self, runs: list[tuple[str, State, list[State]]]) -> Iterator[np.ndarray]:
         swept = self._sweep(*zip(*((text[entry.end :], entry.piece) for text, entry, _ in runs)))
         for (_, entry, exits), start in zip(runs, swept.starts):
@@ -235,44 +262,19 @@ class _Memo:
         return self._values[slots]
 
 
-def _portions(sizes: Sequence[int]) -> Iterator[slice]:
+def _portions(sizes: Sequence[int], total: int) -> Iterator[slice]:
     """Consecutive runs of texts that fill one sweep each."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SWEEP_SIZE)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // total)) + 1
     return starmap(slice, pairwise([0, *cuts, len(sizes)]))
 
 
-def _split_words(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
-    """All words with their leading spaces, and the number of each text's first and of one more."""
-    contents = [text.encode() for text in texts]
-    bounds = np.cumsum([0, *map(len, contents)])
-    data = np.frombuffer(b"".join(contents), np.uint8)
-    opens = np.zeros(len(data) + 1, bool)
-    opens[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
-    opens[bounds] = True
-    offsets = np.flatnonzero(opens)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
-    return words, np.searchsorted(offsets, bounds)
-
-
-def without_words(body: str) -> str:
-    """A chunk's body without what lies between its first and its last start of a word.
-
-    No piece crosses such a place, so all paths agree on that stretch. It adds one constant to the
-    whole transfer matrix, and decides nothing.
-    """
-    if not (first := _WORD_START.search(body)):
-        return body
-    return body[: first.start()] + body[len(body.rpartition(" ")[0].rstrip(" ")) :]
-
-
 def _fits(model: ModelProto) -> bool:
     learned = {piece.piece for piece in model.pieces if piece.type == _PIECE.NORMAL}
     return (
         model.trainer_spec.model_type in (TrainerSpec.UNIGRAM, TrainerSpec.BPE)
         and model.trainer_spec.byte_fallback
         and not any(piece.type in (_PIECE.USER_DEFINED, _PIECE.UNUSED) for piece in model.pieces)
-        and not any(SPACE in piece.lstrip(SPACE) for piece in learned)
+        and not model.trainer_spec.treat_whitespace_as_suffix
         and learned.issuperset("".join(learned))
     )
 

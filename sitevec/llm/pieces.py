@@ -9,7 +9,7 @@ has just one state at either end, so it is backtraced at once, where it lies.
 
 import math
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from hashlib import sha256
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
 from sitevec.llm.frames import MAX_BROADCAST_BYTES, text_digest, unwrap, with_fields
-from sitevec.llm.piece_lattice import Chunk, Lattice, load_lattice, without_words
+from sitevec.llm.piece_lattice import Chunk, Lattice, load_lattice
 from sitevec.llm.texts import utf8_values
 from sitevec.operators.batches import Batches, map_batches, with_batch_column
 from sitevec.operators.skew import lookup
@@ -98,7 +98,7 @@ def encode(
 
     def backtrace_whole(texts: pa.Array) -> pa.Array:
         lattice = model.lattice
-        ids = lattice.backtrace([lattice.normalize(each.decode()) for each in utf8_values(texts)])
+        ids = lattice.backtrace([lattice.normalize(each) for each in utf8_values(texts)])
         ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
         return checked(ids, (sha256(each).digest() for each in utf8_values(texts)))
 
@@ -111,7 +111,7 @@ def encode(
     at_once = max(1, BATCH_CHARS // chunk_chars)
     whole = with_fields(rows.where(~is_giant), ENCODED, backtrace_whole, F.col("text"), 4 * at_once)
     giants = rows.where(is_giant).withColumn("digest", text_digest(F.col("text")))
-    states = _boundary_states(_cut(giants, model, chunk_chars, without_words), model, fan_in)
+    states = _boundary_states(_cut(giants, model, chunk_chars, edges_only=True), model, fan_in)
     chunks = _cut(giants, model, chunk_chars).join(states, ["digest", "node"])
     scanned = _backtrace_chunks(chunks, model, at_once)
     owners = giants.select("row", "digest", F.monotonically_increasing_id().alias("number"))
@@ -147,15 +147,16 @@ def _spell(lists: pa.Array, lattice: Lattice) -> pa.Array:
 
 
 def _cut(
-    giants: DataFrame, model: PieceModel, chunk_chars: int, trim: Callable[[str], str] = str
+    giants: DataFrame, model: PieceModel, chunk_chars: int, edges_only: bool = False
 ) -> DataFrame:
     """``digest, node, before, body, after``: the distinct chunks, dealt over all tasks."""
 
     def cut(batches: Batches) -> Batches:
         lattice = model.lattice
+        trim = lattice.edges if edges_only else str
         for batch in batches:
             for digest, content in zip(batch["digest"], utf8_values(batch["text"])):
-                text, reach = lattice.normalize(content.decode()), lattice.longest
+                text, reach = lattice.normalize(content), lattice.longest
                 starts = range(0, max(len(text), 1), chunk_chars)
                 ends = [start + chunk_chars for start in starts]
                 yield pa.record_batch(

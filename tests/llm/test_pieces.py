@@ -54,7 +54,8 @@ def test_the_sample_gets_the_librarys_ids_and_decodes_to_itself(spark, sample, l
 @given(st.text("  aeinrst.\n▁é漢", max_size=60) | st.text(max_size=20))
 def test_the_best_path_is_the_bpe_encoding(library, text):
     lattice = load_lattice(model_bytes())
-    assert lattice.backtrace([lattice.normalize(text)]).to_pylist() == [library.encode(text)]
+    ids = lattice.backtrace([lattice.normalize(text.encode())])
+    assert ids.to_pylist() == [library.encode(text)]
 
 
 def test_tiny_chunks_and_a_deep_tree_change_no_id(spark, model, library):
@@ -69,6 +70,13 @@ def test_tiny_chunks_and_a_deep_tree_change_no_id(spark, model, library):
         assert row["token_ids"] == (None if row["text"] is None else library.encode(row["text"]))
 
 
+def test_giant_texts_with_and_without_spaces(spark, model, library):
+    texts = [prose(200_000, 1), "ab" * 600_000]
+    encoded = pieces.encode(table(spark, DOCUMENTS, enumerate(texts)), model, check=True)
+    for row in rows(encoded):
+        assert row["round_trip"] and row["token_ids"] == library.encode(texts[row["doc_id"]])
+
+
 def test_a_unigram_model_gets_a_path_as_good_as_the_librarys(spark, tmp_path):
     # The same pieces under made-up scores, so that the choice between paths matters.
     proto, draw = ModelProto.FromString(model_bytes()), random.Random(0)
