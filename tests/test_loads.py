@@ -1,5 +1,7 @@
 """Whole loads and the stages that call the model."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -88,6 +90,18 @@ def test_every_row_of_a_load_is_stored_or_rejected_with_its_reason(spark, tmp_pa
     ]
 
 
+def test_files_that_get_one_id_still_have_positions_of_their_own(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("sitevec.sources.uploads.PATH_BITS", 0)
+    (folder := tmp_path / "in").mkdir()
+    for name in ("a.csv", "b.csv"):
+        (folder / name).write_text(f"{HEADER}\n{name},down.test,1,x")
+        os.utime(folder / name, (1e9, 1e9))
+    web = LiveWeb(lambda url: Reply(500, ""), sleep=lambda seconds: None)
+    loads.load_folder(spark, str(folder), out.path("stores"), web, out_dir=out.folder)
+    [one], [other] = tuples(out.table("rejects").read(), "position")
+    assert one[0] == other[0] and one != other
+
+
 def test_outcome_counts_and_rejects_are_written(spark, awkward, out):
     loads.ingest_outcomes(spark, awkward.dir, out.folder)
     counts = awkward.sql(f"SELECT outcome, count(*) AS count FROM ({INGEST_OUTCOMES}) GROUP BY 1")
