@@ -4,7 +4,7 @@ import math
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, count
 from typing import Any
 
 
@@ -35,35 +35,39 @@ class Retries:
         """One result per item, or else the exception of the item's last try.
 
         Items travel together, and do so again in the first of several retries. After that, failed
-        ones go in ever smaller groups, and alone in the last. But while the service is
-        ``Unavailable`` they stay together, since a busy service is best not flooded.
+        ones go in ever smaller groups, and alone in the last. A request that finds the service
+        ``Unavailable`` has retries of its own and is never split, since no item is to blame.
         """
-        results = _attempt(call, items) if items else []
+        results = self._attempt(call, items) if items else []
         for retry in range(self.times):
-            failed = [i for i, result in enumerate(results) if isinstance(result, Exception)]
+            failed = [i for i, result in enumerate(results) if _blames_item(result)]
             if not failed:
                 break
-            asked = max(getattr(results[i], "retry_after", 0) for i in failed)
-            time.sleep(max(self.pause * 2**retry, asked))
-            busy = [i for i in failed if isinstance(results[i], Unavailable)]
-            suspects, left = sorted({*failed} - {*busy}), self.times - retry
+            time.sleep(self.pause * 2**retry)
+            left = self.times - retry
             together = retry == 0 and left > 1
             size = len(failed) if together else math.ceil(len(failed) ** (1 - 1 / left))
-            for group in filter(None, [busy, *batched(suspects, size)]):
-                for index, result in zip(group, _attempt(call, [items[i] for i in group])):
+            for group in batched(failed, size):
+                for index, result in zip(group, self._attempt(call, [items[i] for i in group])):
                     results[index] = result
         return results
 
+    def _attempt(self, call: Callable[[Sequence], Sequence], items: Sequence) -> list[Any]:
+        for retry in count():
+            try:
+                return [result for _, result in zip(items, call(items), strict=True)]
+            except Misconfigured:
+                raise
+            except Exception as failure:
+                if _blames_item(failure) or retry == self.times:
+                    return [failure] * len(items)
+                time.sleep(max(self.pause * 2**retry, failure.retry_after))
+
 
 def describe(failure: Exception) -> str:
     """An exception as text for an ``error_text`` column."""
     return f"{type(failure).__name__}: {failure}"
 
 
-def _attempt(call: Callable[[Sequence], Sequence], items: Sequence) -> list[Any]:
-    try:
-        return [result for _, result in zip(items, call(items), strict=True)]
-    except Misconfigured:
-        raise
-    except Exception as failure:
-        return [failure] * len(items)
+def _blames_item(result: Any) -> bool:
+    return isinstance(result, Exception) and not isinstance(result, Unavailable)
