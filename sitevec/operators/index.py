@@ -12,11 +12,13 @@ that cell is large.
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
@@ -40,6 +42,9 @@ from sitevec.sources.outputs import KeyedTable, Table
 # Cells hold this many vectors on average, so the share that a query meets falls as the store grows.
 CELL_VECTORS = 16
 
+# So many neighbouring cells form a shelf, which is what a search reads or skips as a whole.
+SHELF_CELLS = 32
+
 # The share of true neighbours that the probes are set to reach, and the searches it is measured on.
 TARGET_RECALL = 0.97
 TRIAL_QUERIES = 200
@@ -48,7 +53,7 @@ TRIAL_QUERIES = 200
 MIN_TRIAL_STRIDE = 8
 MIN_PROBES = 8
 
-ENTRY = record(id=STRING, cell=INT, vector=BinaryType())
+ENTRY = record(id=STRING, cell=INT, vector=BinaryType(), shelf=LONG)
 _MEASURES = {"probes": LONG, "slack": DoubleType(), "fit": DoubleType()}
 CELL = record(cell=INT, centre=VECTOR, n_vectors=LONG, **_MEASURES)
 
@@ -135,8 +140,11 @@ class VectorIndex:
         return self
 
     def search(self, queries: DataFrame) -> DataFrame:
-        """Like ``search.nearest``, reading only the cells that the queries need."""
-        return search.nearest(self._route(queries, self.layout()), self.entries.read())
+        """Like ``search.nearest``, reading only the shelves that the queries need."""
+        shelves = F.array_distinct(F.transform("probed", _shelf))
+        routed = self._route(queries, self.layout()).withColumn("cells", shelves)
+        entries = self.entries.read().toDF("id", "home", "vector", "cell")
+        return search.nearest(routed, entries, _probed_cosines).drop("home")
 
     def layout(self) -> Layout:
         """The saved centres, cell sizes and measures."""
@@ -158,7 +166,8 @@ class VectorIndex:
         def home(chunk: pa.Array) -> pa.Array:
             return pa.array(shared.value.cell_of(to_matrix(chunk)))
 
-        return with_batch_column(vectors, "cell", INT, home, "vector", chunk_rows(layout.centres))
+        filed = with_batch_column(vectors, "cell", INT, home, "vector", chunk_rows(layout.centres))
+        return filed.withColumn("shelf", _shelf(F.col("cell")))
 
     def _route(self, queries: DataFrame, layout: Layout) -> DataFrame:
         shared = self.spark.sparkContext.broadcast(layout)
@@ -169,7 +178,7 @@ class VectorIndex:
             return to_index_lists(shared.value.cells_to_search(directions, wanted.to_numpy()))
 
         asked, step = F.struct("vector", "k"), chunk_rows(layout.centres)
-        return with_batch_column(queries, "cells", "array<int>", route, asked, step)
+        return with_batch_column(queries, "probed", "array<int>", route, asked, step)
 
     def _measure(self, trials: pa.ChunkedArray, centres: np.ndarray, share: float) -> tuple:
         """The probes and the slack that find that share of the trials' neighbours; their fit."""
@@ -185,6 +194,26 @@ class VectorIndex:
         return max(probes, MIN_PROBES), slack, np.quantile(best, 1 - share).item()
 
 
+def _shelf(cell: Column) -> Column:
+    return F.floor(cell / SHELF_CELLS)
+
+
+def _probed_cosines(queries: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """Scores each query only with the entries of the cells that it probes."""
+    directions, lists = unit_rows(to_matrix(queries["vector"])), queries["probed"]
+    probed, asker = pc.list_flatten(lists).to_numpy(), pc.list_parent_indices(lists).to_numpy()
+
+    def score(entries: pa.Table) -> np.ndarray:
+        vectors, homes = to_matrix(entries["vector"]), entries["home"].to_numpy()
+        scores = np.full((len(directions), len(vectors)), -np.inf)
+        for cell in np.intersect1d(probed, homes):
+            rows, columns = asker[probed == cell], np.flatnonzero(homes == cell)
+            scores[rows[:, None], columns] = directions[rows] @ vectors[columns].T
+        return scores
+
+    return score
+
+
 def _count_cells(entries: DataFrame, layout: Layout) -> np.ndarray:
     counts = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(len(layout.centres), np.int64)
@@ -200,5 +229,5 @@ def _gaps(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _by_cell(entries: DataFrame) -> DataFrame:
-    """Files sorted by cell, so that Parquet statistics skip the rest; a hot cell is split."""
-    return entries.hint("rebalance", "cell").sortWithinPartitions("cell")
+    """Files sorted by cell, so that Parquet statistics skip the rest; a hot shelf is split."""
+    return entries.hint("rebalance", "shelf").sortWithinPartitions("cell")
