@@ -12,6 +12,7 @@ from sitevec.llm.archives import parse_archives, read_block
 from sitevec.llm.frames import attach
 from sitevec.llm.warc import REVISIT_PROFILE, labelled_digest
 from sitevec.schemas import INT, STRING
+from sitevec.session import materialize
 
 # The header line of each version. Old crawlers left spaces in URLs and content types.
 _OPENING = rb"(?P<url>\S.*?) (?P<ip_address>\S+) (?P<date>\d{12}(?:\d\d)?) (?P<content_type>.*?) "
@@ -86,7 +87,7 @@ def arc_to_warc(
 
     Of HTTP responses with equal payloads of at least ``min_revisit_bytes``, the first in ``order``
     stays a response, ties going by path and offset. The others become a ``revisit`` of it, which
-    keeps only the HTTP head. The records are read twice: once for their digests, once to convert.
+    keeps only the HTTP head. The archives are parsed once, into the shared folder.
     """
     is_http = F.length("http_head") > 0
     is_info = F.col("url").startswith(VERSION_BLOCK)
@@ -99,6 +100,7 @@ def arc_to_warc(
         labelled_digest(F.col("payload")).alias("digest"),
     )
     named = sound.withColumn("id", _record_id("path", "offset", "url", "date", "digest"))
+    named = materialize(named, "records")
     originals = (
         named.where(may_revisit)
         .groupBy("digest")
