@@ -8,7 +8,7 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitevec.llm.archives import parse_archives, read_block
+from sitevec.llm.archives import parse_archives, read_block, read_lines
 from sitevec.llm.frames import attach
 from sitevec.llm.warc import REVISIT_PROFILE, labelled_digest
 from sitevec.schemas import INT, STRING
@@ -41,7 +41,7 @@ def read_arc(archives: DataFrame) -> DataFrame:
 
 def _records(stream: BinaryIO) -> Iterator[dict]:
     version, offset, lost = 1, 0, False
-    for line in iter(stream.readline, b""):
+    for line in read_lines(stream):
         start, offset = offset, offset + len(line)
         if line.isspace():
             continue

@@ -9,50 +9,63 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, DataType
 
 from sitevec.llm.texts import utf8_values
 from sitevec.operators.batches import Batches, map_batches
 from sitevec.schemas import LONG, STRING, record
+from sitevec.sources.buckets import locate
 
 # Records leave a task in batches of about this size, however far their archive unpacks.
 BATCH_BYTES = 8 << 20
 
+# An archive that travels as one value takes several times its size in memory.
+MAX_WHOLE_BYTES = 128 << 20
+
 _HTTP_HEAD = re.compile(rb"HTTP/\d[^\n]*+\n(?:(?!\r?\n)[^\n]*+\n)*+\r?\n")
 
 Parser = Callable[[BinaryIO], Iterator[dict]]
 
 
-def archive_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``path, content`` of the matching files under a folder. Spark refuses a file over 2 GB."""
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    return reader.load(folder).select("path", "content")
+def archive_files(
+    spark: SparkSession, folder: str, pattern: str = "*", max_whole_bytes: int = MAX_WHOLE_BYTES
+) -> DataFrame:
+    """``path, content, open_by_path`` of the matching files under a folder, of any size.
+
+    A file over ``max_whole_bytes`` comes without its content. The task that parses it streams it
+    through PyArrow, which must know its file system, and finds the same records.
+    """
+    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    large = F.col("length") > max_whole_bytes
+    whole = found.where(~large).select("path", "content", F.lit(False).alias("open_by_path"))
+    return whole.union(found.where(large).select("path", F.lit(None), F.lit(True)))
 
 
 def parse_archives(archives: DataFrame, parse: Parser, **fields: DataType) -> DataFrame:
     """The records of rows of ``path, content``: ``path, offset``, the parser's own fields, and
     ``http_head, payload, error``. Offsets count unpacked bytes.
 
-    A null or empty archive has no records. A broken gzip stream ends in a row with an error.
+    A null or empty content has no records, unless ``archive_files`` has marked it ``open_by_path``.
+    A broken gzip stream ends in a row with an error.
     """
     block = {"http_head": BinaryType(), "payload": BinaryType()}
     schema = record(path=STRING, offset=LONG, **fields, **block, error=STRING)
 
-    def records(content: bytes) -> Iterator[dict]:
-        stream = io.BytesIO(content)
-        try:
-            yield from parse(gzip.open(stream) if content.startswith(b"\x1f\x8b") else stream)
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            yield {"error": "broken gzip stream"}
+    def records(stream: io.BufferedReader) -> Iterator[dict]:
+        with stream:
+            is_gzip = stream.peek(2).startswith(b"\x1f\x8b")
+            try:
+                yield from parse(gzip.open(stream) if is_gzip else stream)
+            except (EOFError, gzip.BadGzipFile, zlib.error):
+                yield {"error": "broken gzip stream"}
 
     def parse_all(batches: Batches) -> Batches:
         rows, held, arrow_schema = [], 0, to_arrow_schema(schema)
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), utf8_values(batch["content"])):
-                for found in records(content):
+            for path, stream in _streams(batch):
+                for found in records(stream):
                     rows.append(found | {"path": path})
                     held += 1024 + len(found.get("payload", b""))
                     if held > BATCH_BYTES:
@@ -60,7 +73,24 @@ def parse_archives(archives: DataFrame, parse: Parser, **fields: DataType) -> Da
                         rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return map_batches(archives.select("path", "content"), parse_all, schema)
+    if ("open_by_path", "boolean") not in archives.dtypes:
+        archives = archives.withColumn("open_by_path", F.lit(False))
+    return map_batches(archives.select("path", "content", "open_by_path"), parse_all, schema)
+
+
+def _streams(archives: pa.RecordBatch) -> Iterator[tuple[str | None, io.BufferedReader]]:
+    paths, unopened = archives["path"].to_pylist(), archives["open_by_path"].to_pylist()
+    for path, content, open_by_path in zip(paths, utf8_values(archives["content"]), unopened):
+        if open_by_path:
+            system, place = locate(path)
+            yield path, io.BufferedReader(system.open_input_file(place), BATCH_BYTES)
+        else:
+            yield path, io.BufferedReader(io.BytesIO(content))
+
+
+def read_lines(stream: BinaryIO) -> Iterator[bytes]:
+    """The lines from wherever the stream stands. Junk without line breaks comes in pieces."""
+    return iter(lambda: stream.readline(BATCH_BYTES), b"")
 
 
 def read_block(stream: BinaryIO, length: int, is_http: bool = True) -> dict:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from sitevec.llm.archives import parse_archives, read_block
+from sitevec.llm.archives import parse_archives, read_block, read_lines
 from sitevec.llm.texts import utf8_values
 from sitevec.operators.batches import Batches, map_batches
 from sitevec.schemas import STRING
@@ -82,7 +82,7 @@ def read_warc(archives: DataFrame) -> DataFrame:
 
 
 def _records(stream: BinaryIO) -> Iterator[dict]:
-    lines, lost = iter(stream.readline, b""), False
+    lines, lost = read_lines(stream), False
     for opening in lines:
         if opening.isspace():
             continue

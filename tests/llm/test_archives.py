@@ -8,6 +8,7 @@ import zlib
 from sitevec.llm.arc import arc_to_warc, read_arc
 from sitevec.llm.archives import archive_files
 from sitevec.llm.warc import read_warc, write_warc
+from sitevec.session import preferring
 from tests.llm.support import table, with_clashes
 from tests.support import tuples
 
@@ -136,6 +137,25 @@ def test_later_copies_of_a_payload_revisit_the_first(spark, tmp_path):
         assert row["headers"]["warc-refers-to"] == by_name["first"]["headers"]["warc-record-id"]
 
 
+def test_archives_too_large_for_one_value_give_the_same_records(spark, tmp_path):
+    pages = [arc_record(f"http://a.example/{n}", HEAD + EVERY_BYTE * n) for n in range(60)]
+    plain, folder = arc_file(1, *pages[:30], b"junk\n", *pages[30:]), tmp_path / "a b%20c"
+    records = b"".join(b"WARC/1.0\r\nContent-Length: %d\r\n\r\n%b" % (len(p), p) for p in pages)
+    folder.mkdir()
+    for kind, content in {"arc": plain, "warc": records}.items():
+        (folder / f"plain.{kind}").write_bytes(content)
+        (folder / f"packed.{kind}.gz").write_bytes(gzip.compress(content))
+        (folder / f"cut.{kind}.gz").write_bytes(gzip.compress(content)[:-100])
+
+    for read, pattern in ((read_arc, "*.arc*"), (read_warc, "*.warc*")):
+        columns = "path", "offset", "payload", "error"
+        expected = tuples(read(archive_files(spark, str(folder), pattern)), *columns)
+        assert len(expected) > 150 and "broken gzip stream" in [row[-1] for row in expected]
+        with preferring(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+            streamed = read(archive_files(spark, str(folder), pattern, max_whole_bytes=100))
+            assert tuples(streamed, *columns) == expected
+
+
 def test_foreign_warc_records_and_no_archives(spark, tmp_path):
     content = b"junk\nWARC/1.0\r\nX-Long: a\r\n b\r\ncontent-length: 2\r\n\r\nhi"
     junk, sound = rows(read_warc(table(spark, ARCHIVES, [("w", content)])).orderBy("offset"))
