@@ -5,12 +5,12 @@ every row is processed, and any sample gives the same result.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitevec.session import shuffle_partitions
+from sitevec.session import materialize, shuffle_partitions
 
 # A piece of a hot key holds about a quarter of the rows of an average shuffle partition.
 SAMPLED_PER_PARTITION = 32
@@ -37,6 +37,19 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def joiner(table: DataFrame, key: str, max_rows: int) -> Callable[[DataFrame, str], DataFrame]:
+    """A function ``(rows, spread_by)`` that joins rows to a narrow table that is unique on the key.
+
+    The table is broadcast if it has at most ``max_rows``, and else saved and joined by ``lookup``.
+    """
+    few = table.limit(max_rows + 1).toArrow()
+    if few.num_rows <= max_rows:
+        small = F.broadcast(table.sparkSession.createDataFrame(few, table.schema))
+        return lambda rows, spread_by: rows.join(small, key)
+    large = materialize(table, "lookup")
+    return lambda rows, spread_by: lookup(rows, large, [key], spread_by, "inner")
+
+
 def ordered_piece(rows: DataFrame, keys: Sequence[str], position: Column) -> Column:
     """An expression that cuts each hot key into stretches of consecutive positions.
 

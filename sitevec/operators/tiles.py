@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitevec.operators.batches import Batches, map_batches
+from sitevec.operators.skew import joiner
 from sitevec.session import ship_package
 
 # Queries are broadcast only below both limits; beyond either, both sides are shuffled into tiles.
@@ -28,7 +29,7 @@ MAX_BROADCAST_BYTES = 128 << 20
 # A tile holds about this many rows of each side: 16 MB of vectors of 256 values.
 TILE_ROWS = 8192
 
-# The table that says how each shard is tiled is broadcast, and may have this many rows.
+# The table that says how each shard is tiled is broadcast up to this many rows.
 MAX_SHARDS = 65_536
 
 Kernel = Callable[[pa.Table, Iterable[pa.Table]], Iterator[pa.Table]]
@@ -81,10 +82,10 @@ def compare_in_tiles(
     shards = F.array_distinct(F.transform("cells", shard_of)) if celled else F.lit([0])
     queries = queries.withColumn("_shard", F.explode(shards))
     candidates = candidates.withColumn("_shard", shard_of(F.col("cell")) if celled else F.lit(0))
-    grid = F.broadcast(_tile_grid(queries, candidates))
+    with_grid = joiner(_tile_grid(queries, candidates), "_shard", MAX_SHARDS)
 
     def tiled(side: DataFrame, own: str, key: str, other: str) -> DataFrame:
-        return side.join(grid, "_shard").select(
+        return with_grid(side, key).select(
             "_shard",
             F.pmod(F.xxhash64(key), F.col(f"_{own}_blocks")).alias(f"{own}_block"),
             F.explode(F.sequence(F.lit(0), F.col(f"_{other}_blocks") - 1)).alias(f"{other}_block"),
@@ -113,7 +114,7 @@ def compare_in_tiles(
 def _tile_grid(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """Into how many blocks each side falls, for every shard that has both."""
     asks = F.col("asks")
-    counts = (
+    return (
         queries.select("_shard", F.lit(True).alias("asks"))
         .unionByName(candidates.select("_shard", F.lit(False).alias("asks")))
         .groupBy("_shard")
@@ -123,10 +124,6 @@ def _tile_grid(queries: DataFrame, candidates: DataFrame) -> DataFrame:
         )
         .where(F.least("_query_blocks", "_candidate_blocks") > 0)
     )
-    grid = counts.limit(MAX_SHARDS + 1).toArrow()
-    if grid.num_rows > MAX_SHARDS:
-        raise ValueError(f"more than {MAX_SHARDS} shards: put more cells into each")
-    return queries.sparkSession.createDataFrame(grid, counts.schema)
 
 
 def cells_per_shard(n_cells: int, n_rows: int, n_tasks: int) -> int:
