@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitevec.operators.batches import accumulate, add_rows, chunk_rows, to_matrix, unit_rows
+from sitevec.session import cached
 
-# Centres are broadcast. This many take 64 MB at 256 values; larger tables get larger cells.
+# Centres are broadcast. This many take 64 MB at 256 values; ``Subcells`` cuts cells further.
 MAX_CELLS = 32_768
 
 TRAINING_ROWS_PER_CELL = 64
@@ -38,12 +39,24 @@ def pick_rows(vectors: DataFrame, n: int, seed: int) -> DataFrame:
     return picks.agg(F.min_by("vector", draw).alias("vector"))
 
 
-def learn_centres(training: DataFrame, n_cells: int) -> np.ndarray:
-    """Up to ``n_cells`` unit centres for one or more unit vectors; similar ones are adjacent."""
-    centres = to_matrix(pick_rows(training, n_cells, seed=1).toArrow().sort_by("pick")["vector"])
+def learn_centres(vectors: DataFrame, n_vectors: int, n_cells: int) -> np.ndarray:
+    """Up to ``n_cells`` unit centres for one or more unit vectors; similar ones are adjacent.
+
+    A sample only gives the start. The last pass moves the centres by all vectors.
+    """
+    with cached(training_rows(vectors, n_vectors, n_cells)) as sample:
+        centres = to_matrix(pick_rows(sample, n_cells, seed=1).toArrow().sort_by("pick")["vector"])
+        for rows in [*[sample] * (ITERATIONS - 1), vectors.select("vector")]:
+            centres = _moved(centres, _member_sums(rows, centres))
+    return _similar_together(centres)
+
+
+def fit_centres(vectors: np.ndarray, n_cells: int) -> np.ndarray:
+    """The same inside one task, for distinct unit vectors in a random order."""
+    centres = vectors[:n_cells]
     for _ in range(ITERATIONS):
-        sums = _member_sums(training, centres)
-        centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
+        add_rows(sums := np.zeros_like(centres), nearest_centre(vectors, centres), vectors)
+        centres = _moved(centres, sums)
     return _similar_together(centres)
 
 
@@ -64,6 +77,10 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(chunk @ centres.T).argmax(axis=1) for chunk in chunks]).astype(np.int32)
 
 
+def _moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    return np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
+
+
 def _member_sums(training: DataFrame, centres: np.ndarray) -> np.ndarray:
     shared = training.sparkSession.sparkContext.broadcast(centres)
 

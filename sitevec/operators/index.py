@@ -5,6 +5,9 @@ searches its nearest cells. How many, its *probes*, is measured when the index i
 searches for some vectors that the centres were not learned from: tight clusters are searched
 narrowly, and shapeless data broadly. Scores are always exact.
 
+Cells stay that small at any size. Where they are too many to broadcast, the broadcast ones are cut
+into ``Subcells``, and how many parts of each a query searches, its *breadth*, is measured likewise.
+
 That measure says nothing about vectors unlike those of the build, which reached a certain *fit*
 with their centres. So a query searches further by what it lacks of that fit, and a new vector that
 lacks more than a *slack* goes to a last cell of *strays* that every query searches. Rebuild when
@@ -12,6 +15,7 @@ that cell is large.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable
 from typing import NamedTuple, Self
 
@@ -32,11 +36,13 @@ from sitevec.operators.batches import (
     to_matrix,
     unit_rows,
     with_batch_column,
+    with_batch_fields,
 )
 from sitevec.operators.keyed import draw_rows, narrow
 from sitevec.operators.packing import pack_vectors
+from sitevec.operators.subcells import FAN, Subcells, levels_needed, top_cell
 from sitevec.schemas import INT, LONG, STRING, VECTOR, record
-from sitevec.session import cached, concurrently
+from sitevec.session import cached, concurrently, materialize
 from sitevec.sources.outputs import KeyedTable, Table
 
 # Cells hold this many vectors on average, so the share that a query meets falls as the store grows.
@@ -53,24 +59,30 @@ TRIAL_QUERIES = 200
 MIN_TRIAL_STRIDE = 8
 MIN_PROBES = 8
 
-ENTRY = record(id=STRING, cell=INT, vector=BinaryType(), shelf=LONG)
-_MEASURES = {"probes": LONG, "slack": DoubleType(), "fit": DoubleType()}
+# The breadths that are tried, each about √2 times the one before.
+BREADTHS = (1, 2, 3, 4, 6, 8, 11, 16, 23, 32, 45, 64, 91, 128, 181, FAN)
+
+ENTRY = record(id=STRING, cell=LONG, vector=BinaryType(), shelf=LONG)
+_MEASURES = dict(depth=LONG, probes=LONG, slack=DoubleType(), fit=DoubleType(), breadth=LONG)
 CELL = record(cell=INT, centre=VECTOR, n_vectors=LONG, **_MEASURES)
 
 
 class Layout(NamedTuple):
-    """The small part of an index, for ``cells.MAX_CELLS`` at most. The strays' centre is zero."""
+    """The top level of an index, of ``cells.MAX_CELLS`` at most. The strays' centre is zero."""
 
     centres: np.ndarray
     sizes: np.ndarray
+    depth: int = 0
     probes: int = MIN_PROBES
     slack: float = 0.0
     fit: float = -1.0
+    breadth: int = FAN
 
     @classmethod
-    def around(cls, learned: np.ndarray) -> "Layout":
+    def around(cls, learned: np.ndarray, depth: int = 0) -> "Layout":
         """Empty cells around these centres, and one for strays."""
-        return cls(np.vstack([learned, np.zeros(DIMS)]), np.zeros(len(learned) + 1, np.int64))
+        centres = np.vstack([learned, np.zeros(DIMS)])
+        return cls(centres, np.zeros(len(centres), np.int64), depth)
 
     def cell_of(self, vectors: np.ndarray) -> np.ndarray:
         """The cell in which each vector is filed."""
@@ -90,12 +102,17 @@ class Layout(NamedTuple):
             chosen[row, order[:enough]] = True
         return chosen
 
+    def lack(self, vectors: np.ndarray) -> np.ndarray:
+        """By how much each query misses the fit that the vectors of the build reached."""
+        return np.maximum(self.fit - (vectors @ self.centres.T).max(axis=1), 0)
+
 
 class VectorIndex:
-    """An index in a folder: the table ``cells``, and the table ``entries``, laid out by cell."""
+    """An index in a folder: the tables ``cells``, ``parts``, and ``entries`` laid out by cell."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = folder
         self.entries = KeyedTable(spark, f"{folder}/entries", ENTRY, ["id"])
         self.cells = Table(spark, f"{folder}/cells", CELL)
 
@@ -108,19 +125,17 @@ class VectorIndex:
                 self.entries.replace(vectors)
                 self._save_layout(Layout.around(np.empty((0, DIMS))))
                 return self
-            n_cells = min(math.ceil(n_vectors / CELL_VECTORS), cells.MAX_CELLS)
             n_trials = min(TRIAL_QUERIES, n_vectors // MIN_TRIAL_STRIDE)
             trials = draw_rows(vectors, n_trials, F.xxhash64("id"), n_vectors).toArrow()
             others = vectors.where(~F.col("id").isin(trials["id"].to_pylist()))
-            with cached(cells.training_rows(others, n_vectors, n_cells)) as training:
-                layout = Layout.around(cells.learn_centres(training, n_cells))
+            layout = self._learn(others, n_vectors)
             self.entries.replace(_by_cell(self._file(vectors, layout)))
-        sizes, measures = concurrently(
+        sizes, measured = concurrently(
             self.spark,
             lambda: _count_cells(self.entries.read(), layout),
-            lambda: self._measure(trials["vector"], layout.centres, recall) if n_trials else (),
+            lambda: self._measure(trials["vector"], layout, recall) if n_trials else layout,
         )
-        self._save_layout(Layout(layout.centres, sizes, *measures))
+        self._save_layout(measured._replace(sizes=sizes))
         return self
 
     def upsert(self, rows: DataFrame, column: str, label: str | None = None) -> Self:
@@ -140,19 +155,28 @@ class VectorIndex:
         return self
 
     def search(self, queries: DataFrame) -> DataFrame:
-        """Like ``search.nearest``, reading only the shelves that the queries need."""
-        shelves = F.array_distinct(F.transform("probed", _shelf))
-        routed = self._route(queries, self.layout()).withColumn("cells", shelves)
-        entries = self.entries.read().toDF("id", "home", "vector", "cell")
-        return search.nearest(routed, entries, _probed_cosines).drop("home")
+        """Like ``search.nearest``, reading only the shelves that the queries need.
+
+        A query whose parts hold fewer than ``k`` vectors searches all parts of its cells instead.
+        """
+        layout = self.layout()
+        routed, parts = self._route(queries, layout), self._parts(layout)
+        if not layout.depth:
+            return self._scan(routed)
+        routed = materialize(routed, "routes")
+        hits = materialize(self._scan(parts.descend(routed, layout.breadth)), "hits")
+        filled = hits.groupBy("query_id").agg(F.max("rank").alias("k"))
+        short = routed.join(filled, ["query_id", "k"], "left_anti")
+        widened = self._scan(parts.descend(short, FAN))
+        return hits.join(short, "query_id", "left_anti").unionByName(widened)
 
     def layout(self) -> Layout:
         """The saved centres, cell sizes and measures."""
         saved = self.cells.read().toArrow().sort_by("cell")
         if not saved.num_rows:
             raise FileNotFoundError(f"no index has been built in {self.cells.path}")
-        measures = (saved[name][0].as_py() for name in _MEASURES)
-        return Layout(to_matrix(saved["centre"]), saved["n_vectors"].to_numpy(), *measures)
+        measures = {name: saved[name][0].as_py() for name in _MEASURES if saved[name][0].is_valid}
+        return Layout(to_matrix(saved["centre"]), saved["n_vectors"].to_numpy(), **measures)
 
     def _save_layout(self, layout: Layout) -> None:
         numbers = np.arange(len(layout.centres), dtype=np.int32)
@@ -160,38 +184,78 @@ class VectorIndex:
         table = pa.table([numbers, to_lists(layout.centres), layout.sizes, *measures], CELL.names)
         self.cells.replace(self.spark.createDataFrame(table, CELL).coalesce(1))
 
-    def _file(self, vectors: DataFrame, layout: Layout) -> DataFrame:
+    def _parts(self, layout: Layout) -> Subcells:
+        return Subcells(self.spark, f"{self.folder}/parts", layout.depth)
+
+    def _learn(self, vectors: DataFrame, n_vectors: int) -> Layout:
+        n_wanted = math.ceil(n_vectors / CELL_VECTORS)
+        n_cells = min(n_wanted, cells.MAX_CELLS)
+        centres = cells.learn_centres(vectors, n_vectors, n_cells)
+        layout = Layout.around(centres, levels_needed(n_cells, n_wanted))
+        if layout.depth:
+            placed = self._place(vectors, layout)
+            self._parts(layout).learn(placed, len(layout.centres), CELL_VECTORS)
+        return layout
+
+    def _place(self, vectors: DataFrame, layout: Layout) -> DataFrame:
+        """Add each vector's ``cell`` on the top level, saved if further levels will read it."""
         shared = self.spark.sparkContext.broadcast(layout)
 
         def home(chunk: pa.Array) -> pa.Array:
             return pa.array(shared.value.cell_of(to_matrix(chunk)))
 
-        filed = with_batch_column(vectors, "cell", INT, home, "vector", chunk_rows(layout.centres))
+        placed = with_batch_column(vectors, "cell", INT, home, "vector", chunk_rows(layout.centres))
+        return materialize(placed, "placed") if layout.depth else placed
+
+    def _file(self, vectors: DataFrame, layout: Layout) -> DataFrame:
+        filed = self._parts(layout).file(self._place(vectors, layout))
         return filed.withColumn("shelf", _shelf(F.col("cell")))
 
     def _route(self, queries: DataFrame, layout: Layout) -> DataFrame:
         shared = self.spark.sparkContext.broadcast(layout)
 
-        def route(chunk: pa.StructArray) -> pa.Array:
+        def route(chunk: pa.StructArray) -> list[pa.Array]:
             vectors, wanted = chunk.flatten()
             directions = unit_rows(to_matrix(vectors))
-            return to_index_lists(shared.value.cells_to_search(directions, wanted.to_numpy()))
+            chosen = shared.value.cells_to_search(directions, wanted.to_numpy())
+            return [to_index_lists(chosen), pa.array(shared.value.lack(directions))]
 
-        asked, step = F.struct("vector", "k"), chunk_rows(layout.centres)
-        return with_batch_column(queries, "probed", "array<int>", route, asked, step)
+        fields, step = {"probed": "array<int>", "lack": "double"}, chunk_rows(layout.centres)
+        return with_batch_fields(queries, fields, route, F.struct("vector", "k"), step)
 
-    def _measure(self, trials: pa.ChunkedArray, centres: np.ndarray, share: float) -> tuple:
-        """The probes and the slack that find that share of the trials' neighbours; their fit."""
+    def _scan(self, routed: DataFrame) -> DataFrame:
+        asking = routed.withColumn("cells", F.array_distinct(F.transform("probed", _shelf)))
+        entries = self.entries.read().toDF("id", "home", "vector", "cell")
+        return search.nearest(asking, entries, _probed_cosines).drop("home")
+
+    def _measure(self, trials: pa.ChunkedArray, layout: Layout, recall: float) -> Layout:
+        """The layout with the trials' fit, and measures that find that share of their hits."""
         table = pa.table({"query_id": np.arange(len(trials)), "vector": trials})
         queries = self.spark.createDataFrame(table).withColumn("k", F.lit(search.DEFAULT_TOP_K + 1))
         everything = self.entries.read().withColumnRenamed("cell", "home")
         # The best hit of a trial vector is the vector itself.
-        hits = search.nearest(queries, everything).where(F.col("rank") > 1).toArrow()
-        best, gaps = _gaps(to_matrix(trials), centres)
-        homes = hits["query_id"].to_numpy(), hits["home"].to_numpy()
+        others = search.nearest(queries, everything).where(F.col("rank") > 1)
+        hits = others.withColumn("top", top_cell(F.col("home"), layout.depth)).toArrow()
+        # Where cells have parts, those may cause half of the misses.
+        share = (1 + recall) / 2 if layout.depth else recall
+        best, gaps = _gaps(to_matrix(trials), layout.centres)
+        homes = hits["query_id"].to_numpy(), hits["top"].to_numpy()
         needed = gaps.argsort().argsort()[homes] + 1, gaps[homes]
         probes, slack = (np.quantile(each, share, method="higher").item() for each in needed)
-        return max(probes, MIN_PROBES), slack, np.quantile(best, 1 - share).item()
+        fit = np.quantile(best, 1 - recall).item()
+        layout = layout._replace(probes=max(probes, MIN_PROBES), slack=slack, fit=fit)
+        if not layout.depth:
+            return layout
+        routed = self._route(queries.withColumn("k", F.lit(0)), layout)
+        truth = self.spark.createDataFrame(hits.select(["query_id", "home"]))
+
+        def suffices(breadth: int) -> bool:
+            probes = self._parts(layout).descend(routed, breadth)
+            reached = probes.select("query_id", F.explode("probed").alias("home"))
+            return truth.join(reached, truth.columns, "left_semi").count() >= recall * len(hits)
+
+        least = bisect_left(BREADTHS, True, hi=len(BREADTHS) - 1, key=suffices)
+        return layout._replace(breadth=BREADTHS[least])
 
 
 def _shelf(cell: Column) -> Column:
@@ -215,7 +279,7 @@ def _probed_cosines(queries: pa.Table) -> Callable[[pa.Table], np.ndarray]:
 
 
 def _count_cells(entries: DataFrame, layout: Layout) -> np.ndarray:
-    counts = entries.groupBy("cell").count().toArrow()
+    counts = entries.groupBy(top_cell(F.col("cell"), layout.depth).alias("cell")).count().toArrow()
     sizes = np.zeros(len(layout.centres), np.int64)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
     return sizes

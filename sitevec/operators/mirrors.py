@@ -177,12 +177,10 @@ def _place(vectors: DataFrame, min_score: float, reach: float | None) -> tuple[D
     distance = math.sqrt(2 - 2 * search.lowest_cosine(min_score))
     with cached(vectors):
         n_vectors, centres = vectors.count(), np.eye(1, DIMS)
-        n_cells = cells.cell_count(n_vectors)
-        with cached(cells.training_rows(vectors, n_vectors, n_cells)) as training:
-            if n_vectors:
-                learned = cells.learn_centres(training, n_cells)
-                # A dense cluster is kept in one cell, where its core needs no comparing.
-                centres = cells.distinct_centres(learned, min_score)
+        if n_vectors:
+            learned = cells.learn_centres(vectors, n_vectors, cells.cell_count(n_vectors))
+            # A dense cluster is kept in one cell, where its core needs no comparing.
+            centres = cells.distinct_centres(learned, min_score)
         shared = spark.sparkContext.broadcast(centres)
         limit = distance * (reach or _measure_reach(vectors, n_vectors, shared, distance))
 

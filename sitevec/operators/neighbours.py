@@ -10,28 +10,30 @@ neighbours are found. Every reported score is exact.
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, partial, reduce
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitevec.functions.vectors import SCORE_DECIMALS
 from sitevec.operators import search, tiles
-from sitevec.operators.batches import chunk_rows, to_matrix, with_batch_column
-from sitevec.operators.keyed import first_by_key
+from sitevec.operators.batches import chunk_rows, to_lists, to_matrix, with_batch_fields
+from sitevec.operators.keyed import MAX_BROADCAST_KEYS, first_by_key
 from sitevec.operators.packing import fingerprinted
-from sitevec.operators.skew import lookup
+from sitevec.operators.skew import joiner, lookup
 from sitevec.session import materialize
 
 # With 16√n pivots, finding a vector's balls costs about as much as comparing it inside them.
 PIVOTS_PER_ROOT = 16
 
-# Pivots are broadcast in single precision. This many take 128 MB at 256 values.
-MAX_PIVOTS = 131_072
+# Pivots are broadcast in single precision, about this many at a time: 64 MB at 256 values.
+BLOCK_PIVOTS = 65_536
 
 # The share of true neighbours that the overlap is set to find, and how many it is measured on.
 TARGET_RECALL = 0.96
@@ -47,8 +49,7 @@ def nearest_others(vectors: DataFrame, k: int, recall: float = TARGET_RECALL) ->
     surplus = materialize(_surplus_copies(packed.drop("vector"), k), "copies")
     members = packed.join(surplus.select("id"), "id", "left_anti").drop("print")
 
-    covers = (materialize(cover, "balls") for cover in _covers(members, k, recall))
-    compared = (_compare_in_balls(cover, k) for cover in covers)
+    compared = (_compare_in_balls(cover, k) for cover in _covers(members, k, recall))
     hits = reduce(lambda found, more: found.union(more).distinct(), compared)
     others = hits.where(F.col("id") != F.col("neighbour_id"))
     found = first_by_key(others, ["id"], [F.desc("score"), "neighbour_id"], k)
@@ -72,43 +73,71 @@ def _surplus_copies(prints: DataFrame, k: int) -> DataFrame:
     return later.select("id", F.slice("firsts", 1, k).alias("firsts"))
 
 
+class _Block(NamedTuple):
+    """Some pivots, whose balls are numbered from ``first``."""
+
+    first: int
+    ids: pa.ChunkedArray
+    directions: np.ndarray
+
+
+class _Pivots:
+    """About ``n`` of ``total`` members, drawn by lot. Only one block is collected at a time."""
+
+    def __init__(self, members: DataFrame, total: int, n: int, seed: int):
+        self._lots = members.withColumn("lot", F.pmod(F.xxhash64("id", F.lit(seed)), total))
+        self._n = n
+        self._draw_block = lru_cache(1)(self.draw)
+
+    def draw(self, start: int, end: int) -> pa.Table:
+        """The members whose lots lie in this range: one per lot on average."""
+        drawn = self._lots.where(F.col("lot").between(start, end - 1))
+        return drawn.orderBy("lot", "id").limit(2 * (end - start) + 64).toArrow()
+
+    def __iter__(self) -> Iterator[_Block]:
+        first = 0
+        for start in range(0, self._n, BLOCK_PIVOTS):
+            if len(drawn := self._draw_block(start, min(start + BLOCK_PIVOTS, self._n))):
+                yield _Block(first, drawn["id"], _singles(drawn["vector"]))
+                first += len(drawn)
+
+
 def _covers(members: DataFrame, k: int, recall: float) -> Iterator[DataFrame]:
     """The members with their ``balls``, again and again until that share of neighbours has met."""
     n_members = max(1, members.count())
-    n_pivots = min(PIVOTS_PER_ROOT * math.isqrt(n_members), MAX_PIVOTS)
-
-    def draw(n: int, seed: int) -> pa.Table:
-        lots = members.withColumn("lot", F.pmod(F.xxhash64("id", F.lit(seed)), n_members))
-        return lots.where(F.col("lot") < n).orderBy("lot", "id").limit(n).toArrow()
-
-    drawn = draw(n_pivots + math.ceil(TRIAL_NEIGHBOURS / k), 0)
-    pivots, unmet = drawn.slice(0, n_pivots), _true_pairs(members, drawn.slice(n_pivots), k)
+    n_pivots = PIVOTS_PER_ROOT * math.isqrt(n_members)
+    pivots = _Pivots(members, n_members, n_pivots, 0)
+    trials = pivots.draw(n_pivots, n_pivots + math.ceil(TRIAL_NEIGHBOURS / k))
+    unmet = _true_pairs(members, trials, k)
     allowed = int((1 - recall) * len(unmet))
     for seed in count(1):
         needed = _needed_overlaps(unmet, pivots)
         enough = np.sort(needed)[: len(needed) - allowed].max(initial=0)
         # A pivot lies in its own ball, so whoever joins k + 1 balls meets at least k others.
-        overlap = max(k + 1, min(int(enough), MAX_OVERLAP))
-        yield _join_balls(members, pivots, min(overlap, pivots.num_rows))
+        yield _join_balls(members, pivots, max(k + 1, min(int(enough), MAX_OVERLAP)))
         if enough <= MAX_OVERLAP:
             return
-        pivots, unmet = draw(n_pivots, seed), unmet[needed > MAX_OVERLAP]
+        pivots, unmet = _Pivots(members, n_members, n_pivots, seed), unmet[needed > MAX_OVERLAP]
 
 
-def _join_balls(members: DataFrame, pivots: pa.Table, overlap: int) -> DataFrame:
-    """Add the numbers of each vector's ``balls``."""
-    shared = members.sparkSession.sparkContext.broadcast((pivots["id"], _singles(pivots["vector"])))
+def _join_balls(members: DataFrame, pivots: _Pivots, overlap: int) -> DataFrame:
+    """The members, saved with the numbers of their ``balls``; one pass for each block of pivots."""
+    fields = {"balls": "array<int>", "scores": "array<double>"}
+    members = members.withColumns({name: F.array().cast(kind) for name, kind in fields.items()})
+    for block in pivots:
+        shared = members.sparkSession.sparkContext.broadcast(block)
+        choose, held = partial(_choose_balls, shared, overlap), F.struct("id", "vector", *fields)
+        members = materialize(with_batch_fields(members, fields, choose, held, 8192), "balls")
+        shared.destroy()
+    return members.drop("scores")
 
-    def choose(chunk: pa.StructArray) -> pa.Array:
-        (ids, packed), (pivot_ids, directions) = chunk.flatten(), shared.value
-        balls = _nearest_pivots(_singles(packed), directions, overlap)
-        # Rounding may hide a pivot's own ball among those of its near copies.
-        own = pc.index_in(ids, pivot_ids).fill_null(-1).to_numpy()
-        hidden = (own >= 0) & (balls != own[:, None]).all(axis=1)
-        balls[hidden, -1] = own[hidden]
-        return pa.ListArray.from_arrays(range(0, balls.size + 1, overlap), balls.ravel())
 
-    return with_batch_column(members, "balls", "array<int>", choose, F.struct("id", "vector"), 8192)
+def _choose_balls(shared: Broadcast, overlap: int, members: pa.StructArray) -> list[pa.Array]:
+    (ids, packed, *held), block = members.flatten(), shared.value
+    own = pc.index_in(ids, block.ids).fill_null(-1).to_numpy()
+    balls, scores = _nearer_balls(_singles(packed), *map(to_matrix, held), block, overlap, own)
+    offsets = range(0, balls.size + 1, balls.shape[1])
+    return [pa.ListArray.from_arrays(offsets, balls.ravel()), to_lists(scores)]
 
 
 def _true_pairs(members: DataFrame, trials: pa.Table, k: int) -> np.ndarray:
@@ -123,13 +152,16 @@ def _true_pairs(members: DataFrame, trials: pa.Table, k: int) -> np.ndarray:
     return np.stack([_singles(trials["vector"].take(hits["query_id"])), _singles(hits["found"])], 1)
 
 
-def _needed_overlaps(pairs: np.ndarray, pivots: pa.Table) -> np.ndarray:
+def _needed_overlaps(pairs: np.ndarray, pivots: _Pivots) -> np.ndarray:
     """The least overlap at which each pair shares a ball, or one more than ``MAX_OVERLAP``."""
     needed = np.zeros(len(pairs), int)
     if len(pairs):
-        directions, depth = _singles(pivots["vector"]), min(MAX_OVERLAP, pivots.num_rows)
-        sides = (_nearest_pivots(pairs[:, side], directions, depth) for side in (0, 1))
-        for pair, (ours, theirs) in enumerate(zip(*sides)):
+        ends = np.concatenate(pairs)
+        balls = scores = np.empty((len(ends), 0), np.int32)
+        for block in pivots:
+            own = np.full(len(ends), -1)
+            balls, scores = _nearer_balls(ends, balls, scores, block, MAX_OVERLAP, own)
+        for pair, (ours, theirs) in enumerate(zip(balls[::2], balls[1::2])):
             _, here, there = np.intersect1d(ours, theirs, True, return_indices=True)
             needed[pair] = 1 + np.maximum(here, there).min(initial=MAX_OVERLAP)
     return needed
@@ -139,15 +171,30 @@ def _singles(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return to_matrix(packed).astype(np.float32) if len(packed) else np.empty((0, 0), np.float32)
 
 
-def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, n: int) -> np.ndarray:
-    """The numbers of each vector's ``n`` nearest pivots, the nearest first."""
-    nearest, step = np.empty((len(vectors), n), np.int32), chunk_rows(pivots)
-    for start in range(0, len(vectors), step):
-        scores = vectors[start : start + step] @ pivots.T
-        best = np.argpartition(scores, -n)[:, -n:]
-        order = np.argsort(-np.take_along_axis(scores, best, axis=1))
-        nearest[start : start + step] = np.take_along_axis(best, order, axis=1)
-    return nearest
+def _nearer_balls(
+    vectors: np.ndarray,
+    balls: np.ndarray,
+    scores: np.ndarray,
+    block: _Block,
+    n: int,
+    own: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's ``n`` nearest of the balls that it has and those of a block, with their scores.
+
+    The nearest comes first. ``own`` is the vector's place in the block, or -1.
+    """
+    found, step, n_new = [], chunk_rows(block.ids), min(n, len(block.ids))
+    for some in (slice(start, start + step) for start in range(0, len(vectors), step)):
+        new = vectors[some] @ block.directions.T
+        # Rounding must not hide a pivot's own ball among those of its near copies.
+        pivots = np.flatnonzero(own[some] >= 0)
+        new[pivots, own[some][pivots]] = np.inf
+        best = np.argpartition(new, -n_new)[:, -n_new:]
+        numbers = np.hstack([balls[some], block.first + best]).astype(np.int32)
+        values = np.hstack([scores[some], np.take_along_axis(new, best, axis=1)])
+        order = np.argsort(-values)[:, :n]
+        found.append([np.take_along_axis(each, order, axis=1) for each in (numbers, values)])
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _compare_in_balls(members: DataFrame, k: int) -> DataFrame:
@@ -165,11 +212,10 @@ def _compare_in_balls(members: DataFrame, k: int) -> DataFrame:
         return pa.concat_tables(hits for pair in meetings for hits in _best_among(*pair, k + 1))
 
     inside = members.withColumn("ball", F.explode("balls"))
-    # One row per pivot, so at most ``MAX_PIVOTS``.
     sizes = inside.groupBy("ball").agg(F.ceil(F.count("*") / tiles.TILE_ROWS).alias("n_blocks"))
     tile = ["ball", F.least("block", "partner"), F.greatest("block", "partner")]
     return (
-        inside.join(F.broadcast(sizes), "ball")
+        joiner(sizes, "ball", MAX_BROADCAST_KEYS)(inside, "id")
         .withColumn("block", F.pmod(F.hash("id"), F.col("n_blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .groupBy(tile)

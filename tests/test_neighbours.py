@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sitevec.models import cells
 from sitevec.operators import mirrors, tiles
 from sitevec.operators.batches import unit_rows
 from sitevec.operators.components import connected_components
@@ -90,6 +91,14 @@ def test_shapeless_vectors_get_further_covers_rather_than_one_ball(spark, monkey
     assert recall_of(hits, everyone, everyone, "id", "neighbour_id") >= 0.9
 
 
+def test_pivots_too_many_for_one_broadcast_give_the_same_neighbours(spark, monkeypatch):
+    vectors = vector_frame(spark, clustered(1200, 1, 100))
+    expected = tuples(nearest_others(vectors, 10))
+    monkeypatch.setattr("sitevec.operators.neighbours.BLOCK_PIVOTS", 200)
+    monkeypatch.setattr("sitevec.operators.neighbours.MAX_BROADCAST_KEYS", 200)
+    assert tuples(nearest_others(vectors, 10)) == expected
+
+
 def test_a_smaller_share_of_pairs_is_compared_as_the_store_grows(spark):
     def share_compared(n):
         members = pack_vectors(vector_frame(spark, clustered(n, 1, n // 12)))
@@ -155,6 +164,38 @@ def test_upserts_move_remove_and_can_be_repeated(spark, out):
     assert sorted(int(key) for _, key, _ in hits) == [0, *range(3, 40)]
 
 
+@pytest.mark.parametrize("top_cells, depth", [(24, 1), (1, 2)])
+def test_cells_keep_splitting_beyond_the_broadcast_ones(spark, out, monkeypatch, top_cells, depth):
+    monkeypatch.setattr(cells, "MAX_CELLS", top_cells)
+    matrix = np.concatenate([clustered(6000, 1, 300), np.tile(clustered(1), (3000, 1))])
+    index = VectorIndex(spark, out.path("index")).build(vector_frame(spark, matrix), "vector")
+    sizes = [size for _, size in index.entries.read().groupBy("cell").count().collect()]
+    assert sum(sizes) == len(matrix) and len(sizes) > 300 and np.median(sizes) <= 24
+    assert index.layout().depth == depth and index.layout().breadth < 16
+
+    asked = clustered(50, 2, 300)
+    queries = vector_frame(spark, asked).selectExpr("int(id) AS query_id", "vector", "10 AS k")
+    truth = (list(range(50)), asked), ([f"{n:06d}" for n in range(len(matrix))], matrix)
+    assert recall_of(rows(index.search(queries)), *truth, "query_id", "id") >= 0.9
+
+
+def test_split_cells_take_upserts_and_fill_large_requests(spark, out, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_CELLS", 12)
+    built, asked = clustered(1600, 1, 80, 0.3), clustered(50, 3, noise=100)
+    matrix = np.concatenate([built[::-1], clustered(400, 2, noise=100)])
+    index = VectorIndex(spark, out.path("index")).build(vector_frame(spark, built), "vector")
+    index.upsert(vector_frame(spark, matrix), "vector")
+    assert index.layout().sizes.sum() == len(matrix)
+    greedy = vector_frame(spark, built[:1], "query_id").withColumn("k", F.lit(1900))
+    assert index.search(greedy).select("id").distinct().count() == 1900
+
+    monkeypatch.setattr(tiles, "MAX_BROADCAST_QUERIES", 10)
+    monkeypatch.setattr(tiles, "MAX_SHARDS", 5)
+    queries = vector_frame(spark, asked).selectExpr("int(id) AS query_id", "vector", "10 AS k")
+    truth = (list(range(50)), asked), ([f"{n:06d}" for n in range(len(matrix))], matrix)
+    assert recall_of(rows(index.search(queries)), *truth, "query_id", "id") >= 0.9
+
+
 def test_mirror_site_pairs(spark, data):
     ids, matrix = stored(data)
     name = dict(data.duck.sql("SELECT id, metadata.company_name FROM stored_vectors").fetchall())
