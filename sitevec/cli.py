@@ -5,6 +5,8 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +16,8 @@ from sitevec.models.tokenizers import BpeTokenizer
 from sitevec.models.topics import TopicModel
 from sitevec.operators import search
 from sitevec.operators.embedding import Embedder, embed_text
-from sitevec.operators.export import push_records
 from sitevec.operators.fetch import LiveWeb, RecordedWeb, StoredCrawl, Transport
-from sitevec.plans.handover import ChangeFeed, migrate_stores
+from sitevec.plans.handover import ChangeFeed, migrate_stores, push_changes
 from sitevec.plans.loads import load_folder
 from sitevec.schemas import TABLES
 from sitevec.session import build_session, preferring
@@ -111,12 +112,15 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _push(spark: SparkSession, options: argparse.Namespace) -> None:
-    sent = push_records(
-        _existing_stores(spark, options).vectors.read(),
-        hosted.HostedStore(_service(*options.vectors, options.key_header), "vectors"),
-        hosted.HostedStore(_service(*options.metadata, options.key_header), "items"),
+    index, table = (_service(*to, options.key_header) for to in (options.vectors, options.metadata))
+    upserts = hosted.HostedStore(index, "vectors"), hosted.HostedStore(table, "items")
+    removals = options.removals and tuple(
+        hosted.HostedStore(replace(service, url=url), "ids")
+        for service, url in zip((index, table), options.removals)
     )
-    report = Outputs(spark, options.out).save("push_report", sent.drop("values", "provenance"))
+    out, destination = Outputs(spark, options.out), f"{index.url} {table.url}"
+    state_dir = out.path(f"pushed/{sha256(destination.encode()).hexdigest()}")
+    report = push_changes(_existing_stores(spark, options), state_dir, upserts, removals, out)
     report.groupBy("outcome").count().show()
 
 
@@ -210,11 +214,12 @@ def _parser() -> argparse.ArgumentParser:
     adopt = command("adopt", _adopt, "start new stores from existing tables, in place", stores)
     adopt.add_argument("--data", required=True, help="folder of stored_vectors and stored_metadata")
     command("compact", _compact, "fold all upserts in, and list the folders that can go", stores)
-    push = command("push", _push, "send the stores to hosted ones, and report every loss", stores)
+    push = command("push", _push, "send hosted stores what changed, and report every loss", stores)
     push.add_argument("--vectors", required=True, nargs=2, metavar=("URL", "KEY_VARIABLE"))
     push.add_argument("--metadata", required=True, nargs=2, metavar=("URL", "KEY_VARIABLE"))
     push.add_argument("--key-header", help="send keys in this header, not as bearer tokens")
-    push.add_argument("--out", required=True, help="folder for the table push_report")
+    push.add_argument("--removals", nargs=2, metavar="URL", help="where each store removes ids")
+    push.add_argument("--out", required=True, help="folder for push_report and for what was sent")
     export = command("export", _export, "write what changed since the last export as JSON", stores)
     export.add_argument("--to", required=True, help="folder of this consumer's exports")
     migrate = command(

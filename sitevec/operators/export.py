@@ -15,7 +15,7 @@ from sitevec.schemas import COMPANY_FIELDS
 # The most records that one upsert request may carry.
 BATCH_RECORDS = 100
 
-# A picklable function that upserts JSON records and returns one value for each, or raises.
+# A picklable function that sends JSON values to a store and returns one result for each, or raises.
 Sink = Callable[[Sequence[str]], Sequence]
 
 
@@ -61,25 +61,46 @@ def push_records(
     vectors that arrived. Writes are upserts by id, so a task that is run again does no harm. Save
     the result before using it twice, or everything is sent twice.
     """
-
-    def send(rows: DataFrame, name: str, sink: Sink, payload: Column) -> DataFrame:
-        def send_chunk(texts: pa.Array) -> pa.Array:
-            present = texts.dictionary_encode()
-            results = retries.call_each(sink, present.dictionary.to_pylist())
-            errors = [describe(r) if isinstance(r, Exception) else None for r in results]
-            return pa.array(errors, pa.string()).take(present.indices)
-
-        return with_batch_column(rows, name, "string", send_chunk, payload, BATCH_RECORDS)
-
-    sent = send(records, "vector_error", vector_sink, vector_json())
+    sent = _send(records, "vector_error", vector_sink, vector_json(), retries)
     item = F.when(F.col("vector_error").isNull(), json_object("id", "metadata.*"))
     outcome = (
         F.when(F.isnotnull("vector_error"), "vector_lost")
         .when(F.isnotnull("metadata_error"), "metadata_lost")
         .otherwise("stored")
     )
-    return send(sent, "metadata_error", metadata_sink, item).select(
+    return _send(sent, "metadata_error", metadata_sink, item, retries).select(
         *records.columns,
         outcome.alias("outcome"),
         F.coalesce("vector_error", "metadata_error").alias("error_text"),
     )
+
+
+def push_removals(
+    ids: DataFrame, vector_sink: Sink, metadata_sink: Sink, retries: Retries = Retries()
+) -> DataFrame:
+    """Remove each ``id``, sent as a JSON string, from both stores: ``id, outcome, error_text``.
+
+    The outcome is ``removed`` or ``removal_lost``. Metadata goes only after its vector, so that a
+    search never finds a company without it. As above, save the result before using it twice.
+    """
+    quoted = F.regexp_extract(F.to_json(F.array("id")), r"(?s)\[(.*)]", 1)
+    sent = _send(ids.select("id"), "vector_error", vector_sink, quoted, retries)
+    following = F.when(F.isnull("vector_error"), quoted)
+    error = F.coalesce("vector_error", "metadata_error")
+    return _send(sent, "metadata_error", metadata_sink, following, retries).select(
+        "id",
+        F.when(error.isNull(), "removed").otherwise("removal_lost").alias("outcome"),
+        error.alias("error_text"),
+    )
+
+
+def _send(rows: DataFrame, name: str, sink: Sink, payload: Column, retries: Retries) -> DataFrame:
+    """Send every payload that is not null, and add its error, if any, under this name."""
+
+    def send_chunk(texts: pa.Array) -> pa.Array:
+        present = texts.dictionary_encode()
+        results = retries.call_each(sink, present.dictionary.to_pylist())
+        errors = [describe(r) if isinstance(r, Exception) else None for r in results]
+        return pa.array(errors, pa.string()).take(present.indices)
+
+    return with_batch_column(rows, name, "string", send_chunk, payload, BATCH_RECORDS)

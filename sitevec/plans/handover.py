@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from sitevec.functions.json import json_object
 from sitevec.models.hashing import WordHashModel
 from sitevec.operators.embedding import Embedder, embed_text
+from sitevec.operators.export import Sink, push_records, push_removals
 from sitevec.operators.fetch import StoredCrawl
 from sitevec.operators.ingest import EMBED_FAILED, scrape_sites
 from sitevec.operators.records import metadata_records, provenance
+from sitevec.operators.retry import Retries
 from sitevec.operators.skew import lookup
 from sitevec.plans import upkeep
 from sitevec.schemas import COMPANY_FIELDS, STRING, VECTOR, record
@@ -23,6 +25,7 @@ MIGRATED, NO_PAGE = "migrated", "no_page"
 _COMPANY = dict.fromkeys(COMPANY_FIELDS, STRING)
 CHANGE = record(store=STRING, id=STRING, change=STRING, **_COMPANY, embedding=VECTOR)
 EXPORTED = record(store=STRING, id=STRING, fingerprint=STRING)
+PUSHED = record(id=STRING, fingerprint=STRING)
 
 _KEY = ["store", "id"]
 
@@ -89,6 +92,38 @@ def _fingerprinted(records: DataFrame) -> DataFrame:
     return records.withColumn("fingerprint", F.sha2(json_object(*COMPANY_FIELDS, values), 256))
 
 
+def push_changes(
+    stores: Stores,
+    state_dir: str,
+    upserts: tuple[Sink, Sink],
+    removals: tuple[Sink, Sink] | None,
+    out: Outputs,
+    retries: Retries = Retries(),
+) -> DataFrame:
+    """Send a hosted vector index and metadata table what they lack; return the ``push_report``.
+
+    ``state_dir`` keeps a fingerprint of each record that both have acknowledged, so a push sends
+    only what is new, changed or was lost before. Ids that have left the stores are removed there
+    too, or without ``removals`` reported as ``to_remove``. A record's fingerprint is cleared before
+    anything is sent for it, so a push that stops halfway leaves no copy unaccounted for.
+    """
+    pushed = KeyedTable(stores.spark, state_dir, PUSHED, ["id"])
+    flat = stores.vectors.read().select("*", "metadata.*", F.col("values").alias("embedding"))
+    records = _fingerprinted(flat).select(*PUSHED.names, "values", "metadata")
+    compared = records.to(PUSHED).join(pushed.read().toDF("id", "held"), "id", "full")
+    same = F.coalesce(F.col("fingerprint") == F.col("held"), F.lit(False))
+    due = pushed.upsert(compared.where(~same).select("id")).select("id")
+
+    sent = push_records(records.join(due, "id", "left_semi"), *upserts, retries)
+    gone = due.join(records, "id", "left_anti").withColumn("outcome", F.lit("to_remove"))
+    if removals:
+        gone = push_removals(gone, *removals, retries)
+    both = sent.drop("values").unionByName(gone, allowMissingColumns=True)
+    report, outcome = out.save("push_report", both), F.col("outcome")
+    pushed.upsert(report.where(outcome == "stored"), delete=report.where(outcome == "removed"))
+    return report
+
+
 def export_store_changes(
     spark: SparkSession,
     data_dir: str,

@@ -168,6 +168,15 @@ def vector_frame(spark, matrix, key="id"):
     return spark.createDataFrame(pa.table({key: pa.array(keys, pa.string()), "vector": vectors}))
 
 
+def vector_records(spark, **values):
+    """Records for the vector store, with each keyword as id and website."""
+    records = [(key, vector, tuple(company(key).values())) for key, vector in values.items()]
+    fields = ", ".join(f"{name} string" for name in company(""))
+    return spark.createDataFrame(
+        records, f"id string, values array<double>, metadata struct<{fields}>"
+    )
+
+
 def recall_of(hits, queries, stored, query_key, hit_key, k=10):
     """Check approximate hits for form and exact scores; return the share that are true hits."""
     (query_ids, query_vectors), (ids, vectors) = queries, stored

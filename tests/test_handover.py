@@ -14,25 +14,18 @@ from sitevec.plans.handover_sql import MIGRATED_TEXTS
 from sitevec.sources.messages import queue_folder
 from sitevec.sources.outputs import Table
 from sitevec.sources.stores import ModelMismatch, Stores
-from tests.support import assert_same, company, tuples, word_vector
-
-
-def vectors(spark, **values):
-    rows = [(key, vector, tuple(company(key).values())) for key, vector in values.items()]
-    fields = ", ".join(f"{name} string" for name in company(""))
-    return spark.createDataFrame(
-        rows, f"id string, values array<double>, metadata struct<{fields}>"
-    )
+from tests.support import assert_same, tuples, vector_records, word_vector
 
 
 @pytest.mark.parametrize("stops_at", ["changes", "exported"])
 def test_each_change_is_exported_once_across_a_crash(spark, out, monkeypatch, stops_at):
     stores = Stores.under(out)
     feed = handover.ChangeFeed(stores, out.path("export"))
-    stores.upsert_vectors(vectors(spark, same=[0.0, float("nan"), None], moved=[1.0], gone=[2.0]))
+    first = vector_records(spark, same=[0.0, float("nan"), None], moved=[1.0], gone=[2.0])
+    stores.upsert_vectors(first)
     feed.assume_exported()
-    rewritten = vectors(spark, same=[-0.0, float("nan"), None], moved=[3.0], new=[])
-    stores.vectors.upsert(rewritten, delete=vectors(spark, gone=[]))
+    rewritten = vector_records(spark, same=[-0.0, float("nan"), None], moved=[3.0], new=[])
+    stores.vectors.upsert(rewritten, delete=vector_records(spark, gone=[]))
     append = Table.append
 
     def failing(table, *arguments):

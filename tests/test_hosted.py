@@ -8,12 +8,15 @@ import pytest
 import requests
 from pyspark.errors import PythonException
 
+from sitevec import cli
 from sitevec.operators import retry
 from sitevec.operators.fetch import LiveWeb
 from sitevec.operators.retry import Misconfigured, Retries
 from sitevec.plans import hosted
 from sitevec.sources.hosted import EnvironmentKey, HostedModel, HostedStore, ScrapingProxy, Service
-from tests.support import at, company, rows, sha256, tuples, write_tables
+from sitevec.sources.outputs import Outputs
+from sitevec.sources.stores import Stores
+from tests.support import at, company, rows, sha256, tuples, vector_records, write_tables
 
 NO_PAUSE = Retries(pause=0)
 
@@ -150,3 +153,48 @@ def test_every_lost_record_is_reported_and_metadata_follows_its_vector(spark, tm
     assert vector == {"id": key, "values": [1.0], "metadata": company("a.test")}
     [item] = tmp_path.glob("items-*")
     assert json.loads(item.read_text()) == {"id": key} | company("a.test")
+
+
+def test_a_push_sends_only_what_the_hosted_stores_lack(spark, tmp_path, out, monkeypatch):
+    def connect(url, *keys):
+        def answer(data, **options):
+            [(member, items)] = json.loads(data).items()
+            if url == "table" and b"flaky" in data and not (tmp_path / "recovered").exists():
+                return 500, ""
+            for item in items:
+                key, held = (item, "") if member == "ids" else (item["id"], json.dumps(item))
+                (tmp_path / f"{url}-{key}").write_text(held)
+            return 200, ""
+
+        return service(answer)
+
+    def push(*more):
+        targets = ["--vectors", "index", "KEY", "--metadata", "table", "KEY"]
+        cli.main(["push", "--stores", stores.folder, "--out", out.folder, *targets, *more], spark)
+        return dict(tuples(out.table("push_report").read(), "id", "outcome"))
+
+    def held(url):
+        texts = filter(None, (file.read_text() for file in tmp_path.glob(f"{url}-*")))
+        return {item["id"]: item.get("values") for item in map(json.loads, texts)}
+
+    def send_and_crash(outputs, name, report):
+        report.collect()
+        raise OSError("made-up write error")
+
+    monkeypatch.setattr(cli, "_service", connect)
+    stores = Stores.under(out)
+    stores.upsert_vectors(vector_records(spark, same=[1.0], moved=[2.0], flaky=[3.0]))
+    assert push() == {"same": "stored", "moved": "stored", "flaky": "metadata_lost"}
+
+    (tmp_path / "recovered").touch()
+    stores.upsert_vectors(vector_records(spark, moved=[4.0], brief=[5.0]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="write error"):
+        patch.setattr(Outputs, "save", send_and_crash)
+        push()
+    undone = vector_records(spark, moved=[2.0])
+    stores.vectors.upsert(undone, delete=vector_records(spark, brief=[]))
+    assert push() == {"moved": "stored", "flaky": "stored", "brief": "to_remove"}
+    assert push("--removals", "index/remove", "table/remove") == {"brief": "removed"}
+    assert push() == {}
+    assert held("index") == {"same": [1.0], "moved": [2.0], "flaky": [3.0]}
+    assert held("table").keys() == held("index").keys()
