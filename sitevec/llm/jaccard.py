@@ -9,16 +9,19 @@ No pair ever becomes a row. Each group has a home: the most widely held shingle
 near copies mostly agree on. A crowded home is split into rooms of bounded size. Two rooms meet as
 one tile if they share a prefix shingle, and send it only the groups that hold one. A tile returns
 one row per linked member. Shingles are compared by their 64-bit hashes.
+
+Counting links takes every pair of rooms, but finding components does not. For those, each member of
+a large crowd first meets a few random others, and rooms that this has connected never meet.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitevec.llm.frames import attach, text_digest, unwrap, wrap
@@ -31,6 +34,12 @@ from sitevec.session import materialize
 ROOM_SHINGLES = 1 << 19
 MEMBER_SHINGLES = 512
 
+# With more rooms than this, connecting a home first costs less than comparing all its rooms.
+CROWDED_ROOMS = 16
+
+# From members to ``member, root, links`` for each tile in which a member has links.
+_Linker = Callable[[DataFrame, Fraction], DataFrame]
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -49,7 +58,7 @@ def jaccard_join(
     all returned, and link with each other. A null id is never the smallest. Other columns are
     ignored, and no documents give no rows.
     """
-    labelled = _label(docs, words, threshold, id_column, text)
+    labelled = _label(docs, words, threshold, id_column, text, _all_links)
     return labelled.select(F.col("id").alias(id_column), "n_shingles", "component_id", "n_links")
 
 
@@ -66,7 +75,7 @@ def drop_near_duplicates(
     rows that stay for a larger component are shuffled, unless the linked ones are too many to
     broadcast.
     """
-    linked = _label(docs, words, threshold, id_column, text).where(F.col("n_links") > 0)
+    linked = _label(docs, words, threshold, id_column, text, _enough_links).where("n_links > 0")
     leads = F.col("id").eqNullSafe(F.col("component_id")).alias("leads")
     verdicts = linked.select(F.struct("id", "digest").alias("key"), "root", leads).distinct()
     key = F.struct(F.col(id_column).alias("id"), text_digest(F.col(text)).alias("digest"))
@@ -76,7 +85,9 @@ def drop_near_duplicates(
     return unwrap(judged.where(F.isnull("leads")).select("row").union(leaders.select("row")))
 
 
-def _label(docs: DataFrame, words: int, threshold: float, id_column: str, text: str) -> DataFrame:
+def _label(
+    docs: DataFrame, words: int, threshold: float, id_column: str, text: str, link: _Linker
+) -> DataFrame:
     """The join's result, with the ``digest`` of each text and one ``root`` digest per component."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be at least 1, and the threshold above 0 and at most 1")
@@ -87,7 +98,7 @@ def _label(docs: DataFrame, words: int, threshold: float, id_column: str, text:
     copies = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min("id").alias("least"))
     n_bytes = rows.agg(F.sum("bytes")).first()[0] or 0
     sets = materialize(rare_first_prefixes(docs.select("text"), n_bytes, words, exact), "prefixes")
-    linked = materialize(_link_texts(sets, copies, exact), "texts")
+    linked = materialize(_link_texts(sets, copies, exact, link), "texts")
     components = linked.groupBy("root").agg(F.min("least").alias("component"))
     labelled = lookup(rows, lookup(linked, components, ["root"], "digest"), ["digest"], "id")
     empty = F.col("size") == 0
@@ -101,7 +112,9 @@ def _label(docs: DataFrame, words: int, threshold: float, id_column: str, text:
     )
 
 
-def _link_texts(sets: DataFrame, copies: DataFrame, threshold: Fraction) -> DataFrame:
+def _link_texts(
+    sets: DataFrame, copies: DataFrame, threshold: Fraction, link: _Linker
+) -> DataFrame:
     """``digest, size, least, root, links`` for each distinct text."""
     member = text_digest(F.concat(F.unhex(F.lpad(F.hex("size"), 16, "0")), "shared").cast("string"))
     may_link = F.size("prefix") > 0
@@ -111,80 +124,126 @@ def _link_texts(sets: DataFrame, copies: DataFrame, threshold: Fraction) -> Data
         {"member": F.when(may_link, member).otherwise(F.col("digest")), "alike": alike}
     )
     counted = materialize(texts.drop("prefix", "shared").join(copies, "digest"), "texts")
-    crowds = counted.dropna(subset="alike").groupBy("member").agg(F.sum("copies").alias("rows"))
+    sizes = counted.dropna(subset="alike").groupBy("member").agg(F.sum("copies").alias("rows"))
     members = texts.where(may_link).select("member", "size", "prefix", "shared")
-    members = materialize(members.dropDuplicates(["member"]).join(crowds, "member"), "members")
+    members = materialize(members.dropDuplicates(["member"]).join(sizes, "member"), "members")
 
     # The texts of one member link with the same others, but with each other only if ``alike``.
     mates = F.when(F.col("alike"), F.col("rows")).otherwise(F.col("copies")) - 1
     root = F.when(F.col("alike") | F.isnotnull("links"), F.col("root")).otherwise(F.col("digest"))
     links = (F.zeroifnull("links") + mates).alias("links")
-    connected = lookup(counted, _connect(members, threshold), ["member"], "digest")
+    found = materialize(link(members, threshold), "links")
+    totals = found.groupBy("member").agg(F.sum("links").alias("links"))
+    rooted = _with_roots(members.select("member", "rows"), found).join(totals, "member", "left")
+    connected = lookup(counted, rooted, ["member"], "digest")
     return connected.select("digest", "size", "least", root.alias("root"), links)
 
 
-def _connect(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """``member, rows, root, links``; the last counts the linked rows of others, or is null."""
-    found = materialize(_link(members, threshold), "links")
-    joined = found.where(F.col("member") != F.col("root"))
-    roots = connected_components(joined, "member", "root").withColumnRenamed("node", "member")
-    return (
-        members.select("member", "rows")
-        .join(found.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
-        .join(roots, "member", "left")
-        .withColumn("root", F.coalesce("root", "member"))
-    )
+def _with_roots(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Add ``root``: the smallest member that the found links lead to."""
+    roots = connected_components(found.where(F.col("member") != F.col("root")), "member", "root")
+    rooted = members.join(roots.withColumnRenamed("node", "member"), "member", "left")
+    return rooted.withColumn("root", F.coalesce("root", "member"))
 
 
-def _link(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """``member, root, links`` for each tile in which a member has links."""
-    members = members.withColumn("group", F.xxhash64("size", "prefix"))
-    placed = lookup(members, _homes(members), ["group"], "member", "inner")
-    visits = placed.withColumn("host", F.explode("hosts")).withColumn(
-        "host_room", F.explode(F.sequence(F.lit(0), F.col("host.rooms") - 1))
-    )
-    own = F.array("home.shingle", F.pmod(F.xxhash64("member"), F.col("home.rooms")))
-    other = F.array("host.shingle", "host_room")
-    tiles = visits.select(
-        F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
-        (own <= other).alias("left"),
-        (own >= other).alias("right"),
-        *("member", "size", "prefix", "shared", "rows"),
+def _all_links(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Finds every link exactly once, so that they can be counted."""
+    members = _grouped(members, F.lit(None))
+    return _verify(_meetings(members, _homes(members)), threshold)
+
+
+def _enough_links(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Finds links that give the same components, at a cost linear in a densely linked crowd.
+
+    A member whose random meetings link it to no crowd still meets all rooms, so nothing is lost.
+    """
+    strangers = _grouped(members, F.lit(None))
+    homes = materialize(_homes(strangers), "hosts")
+    host = F.array_max("hosts")
+    crowded = homes.where(host["rooms"] > CROWDED_ROOMS).select("group", host["name"].alias("host"))
+    if crowded.isEmpty():
+        return _verify(_meetings(strangers, homes), threshold)
+    guests = lookup(strangers, crowded, ["group"], "member", "inner")
+    first = materialize(_verify(_random_meetings(guests), threshold), "links")
+    rooted = materialize(_with_roots(members.select("member", "size"), first), "roots")
+    large = rooted.groupBy("root").agg(_rooms()).where(F.col("rooms") > 1)
+    crowds = lookup(rooted, large, ["root"], "member", "inner").select("member", "root")
+    crowd = F.when(F.isnotnull("root"), F.xxhash64("root"))
+    known = _grouped(members.join(crowds, "member", "left"), crowd)
+    return first.union(_verify(_meetings(known, _homes(known)), threshold))
+
+
+def _grouped(members: DataFrame, crowd: Column) -> DataFrame:
+    """Add ``group`` and ``crowd``. Members of one crowd are known to be connected; null is none."""
+    marked = members.withColumn("crowd", crowd.cast("bigint"))
+    return marked.withColumn("group", F.xxhash64("size", "prefix", "crowd"))
+
+
+def _weight() -> Column:
+    return F.sum(F.greatest("size", F.lit(MEMBER_SHINGLES)))
+
+
+def _rooms() -> Column:
+    return F.ceil(_weight() / ROOM_SHINGLES).alias("rooms")
+
+
+def _meetings(members: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each member in a ``tile`` with every room of its hosts, but for those of its own crowd."""
+    visits = (
+        lookup(members, homes, ["group"], "member", "inner")
+        .withColumn("host", F.explode("hosts"))
+        .where(F.coalesce(F.col("host.crowd") != F.col("crowd"), F.lit(True)))
+        .withColumn("host_room", F.explode(F.sequence(F.lit(0), F.col("host.rooms") - 1)))
     )
+    own = F.array("home.name", F.pmod(F.xxhash64("member"), F.col("home.rooms")))
+    other = F.array("host.name", "host_room")
+    tile = F.concat(F.least(own, other), F.greatest(own, other))
+    return visits.withColumns({"tile": tile, "left": own <= other, "right": own >= other})
+
+
+def _random_meetings(guests: DataFrame) -> DataFrame:
+    """The guests of each ``host``, dealt twice into tiles of one room. The two deals interlock."""
+    sized = lookup(guests, guests.groupBy("host").agg(_rooms()), ["host"], "member")
+    tile = F.array("host", "deal", F.pmod(F.xxhash64("member", "deal"), F.col("rooms")))
+    dealt = sized.withColumn("deal", F.explode(F.lit([0, 1])))
+    return dealt.withColumns({"tile": tile, "left": F.lit(True), "right": F.lit(True)})
+
 
+def _verify(meetings: DataFrame, threshold: Fraction) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         return _summarise(tile, _verified(tile, threshold))
 
+    tiles = meetings.select("tile", "left", "right", "member", "size", "prefix", "shared", "rows")
     return tiles.groupBy("tile").applyInArrow(verify, "member binary, root binary, links bigint")
 
 
 def _homes(members: DataFrame) -> DataFrame:
     """``group, home, hosts`` for each group that shares a prefix shingle with any other member.
 
-    A home is a ``shingle`` and its number of ``rooms``. A group's hosts are the homes of all groups
-    that hold one of its prefix shingles. Those are at least as widely held, so a shingle leads to
-    no more homes than the square root of all prefixes' lengths.
+    A home has a number of ``rooms``, a ``name`` and a ``crowd``. A group's hosts are the homes of
+    all groups that hold one of its prefix shingles. Those are at least as widely held, so a shingle
+    leads to no more homes per crowd than the square root of all prefixes' lengths.
     """
-    groups = members.groupBy("size", "prefix", "group").agg(
-        F.count("*").alias("members"),
-        F.sum(F.greatest("size", F.lit(MEMBER_SHINGLES))).alias("weight"),
+    groups = members.groupBy("size", "prefix", "group", "crowd").agg(
+        F.count("*").alias("members"), _weight().alias("weight")
     )
-    held = groups.select("group", "members", "weight", F.explode("prefix").alias("shingle"))
+    held = groups.withColumn("shingle", F.explode("prefix")).drop("size", "prefix")
     held = materialize(held, "prefix-shingles")
     wanted = held.groupBy("shingle").agg(F.sum("members").alias("holders")).where("holders > 1")
     housed = (
         lookup(held, wanted, ["shingle"], "group", "inner")
-        .groupBy("group")
+        .groupBy("group", "crowd")
         .agg(
-            F.max(F.struct("holders", "shingle"))["shingle"].alias("shingle"),
+            F.xxhash64(F.max(F.struct("holders", "shingle")), "crowd").alias("name"),
             F.collect_list("shingle").alias("shingles"),
             F.max("weight").alias("weight"),
         )
     )
     housed = materialize(housed, "groups")
-    rooms = housed.groupBy("shingle").agg(F.ceil(F.sum("weight") / ROOM_SHINGLES).alias("rooms"))
-    addressed = lookup(housed, rooms, ["shingle"], "group").select(
-        "group", F.struct("shingle", "rooms").alias("home"), F.explode("shingles").alias("held")
+    rooms = housed.groupBy("name").agg(F.ceil(F.sum("weight") / ROOM_SHINGLES).alias("rooms"))
+    home = F.struct("rooms", "name", "crowd").alias("home")
+    addressed = lookup(housed, rooms, ["name"], "group").select(
+        "group", home, F.explode("shingles").alias("held")
     )
     addressed = materialize(addressed, "homes")
     homes = addressed.groupBy("held").agg(F.collect_set("home").alias("homes"))

@@ -75,6 +75,27 @@ def test_a_crowd_of_numbered_copies_is_compared_as_one_member(spark):
     assert tuples(found) == [(0, 49_999, 50_000)]
 
 
+def test_dropping_copies_spares_the_pairs_of_a_connected_crowd(spark, monkeypatch):
+    # Every edit occurs in many texts, so no two of these become one member.
+    base, edits = prose(220, 97).split(), combinations(range(5, 145, 4), 2)
+    crowd = [" ".join("edit" if n in two else word for n, word in enumerate(base)) for two in edits]
+    records = [*enumerate([text for _, text in crowded_corpus()] + crowd)]
+    verify, seats = jaccard._verify, []
+
+    def counting(meetings, threshold):
+        seats.append(meetings.where(F.col("size") == len(base) - 4).count())
+        return verify(meetings, threshold)
+
+    monkeypatch.setattr(jaccard, "ROOM_SHINGLES", 15 * jaccard.MEMBER_SHINGLES)
+    monkeypatch.setattr(jaccard, "CROWDED_ROOMS", 1)
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    kept = jaccard.drop_near_duplicates(table(spark, DOCUMENTS, records))
+    firsts = {(row["component_id"],) for row in all_pairs(records, 5, 0.8)}
+    assert tuples(kept, "doc_id") == sorted(firsts)
+    # Meeting all rooms of the crowd would seat each of its members 40 times.
+    assert 2 * len(crowd) <= sum(seats) < 4 * len(crowd)
+
+
 def test_one_row_of_each_component_stays(spark):
     text, other = prose(100, 0), prose(100, 1)
     records = [(5, text), (2, f"{text} more"), (2, f"{text} more"), (2, text.upper()), (None, text)]
