@@ -30,6 +30,30 @@ MARKS = (
     ("mpl", "SPDX-License-Identifier: MPL"),
 )
 
+# The parts of the BSD licences, which have two, three or four clauses.
+_BSD_OPENING = """Redistribution and use in source and binary forms, with or without modification,
+    are permitted provided that the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must
+    display the following acknowledgement:
+    This product includes software developed by the organization."""
+_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may
+    be used to endorse or promote products derived from this software without specific prior written
+    permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+    ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+    MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+    COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND
+    ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+    OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+
 # The notices that files carry, without the copyright lines that vary.
 NOTICES = (
     (
@@ -42,16 +66,7 @@ NOTICES = (
         either express or implied. See the License for the specific language governing permissions
         and limitations under the License.""",
     ),
-    (
-        "bsd",
-        """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met:
-        1. Redistributions of source code must retain the above copyright notice, this list of
-        conditions and the following disclaimer.
-        2. Redistributions in binary form must reproduce the above copyright notice, this list of
-        conditions and the following disclaimer in the documentation and/or other materials provided
-        with the distribution.""",
-    ),
+    ("bsd", f"{_BSD_OPENING}\n{_BSD_DISCLAIMER}"),
     (
         "gpl",
         """This program is free software: you can redistribute it and/or modify it under the terms
@@ -59,13 +74,21 @@ NOTICES = (
         version 3 of the License, or (at your option) any later version.
         This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
         without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
-        See the GNU General Public License for more details.""",
+        See the GNU General Public License for more details.
+        You should have received a copy of the GNU General Public License along with this program.
+        If not, see <https://www.gnu.org/licenses/>.""",
     ),
     (
         "isc",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
-        notice appear in all copies.""",
+        notice appear in all copies.
+        THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+        SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+        THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+        DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+        CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE
+        OR PERFORMANCE OF THIS SOFTWARE.""",
     ),
     (
         "lgpl",
@@ -74,7 +97,10 @@ NOTICES = (
         either version 2.1 of the License, or (at your option) any later version.
         This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
         without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
-        See the GNU Lesser General Public License for more details.""",
+        See the GNU Lesser General Public License for more details.
+        You should have received a copy of the GNU Lesser General Public License along with this
+        library; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth
+        Floor, Boston, MA 02110-1301 USA""",
     ),
     (
         "mit",
@@ -84,7 +110,13 @@ NOTICES = (
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
         to whom the Software is furnished to do so, subject to the following conditions:
         The above copyright notice and this permission notice shall be included in all copies or
-        substantial portions of the Software.""",
+        substantial portions of the Software.
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+        INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+        PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE
+        FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+        OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+        DEALINGS IN THE SOFTWARE.""",
     ),
     (
         "mpl",
@@ -97,8 +129,21 @@ NOTICES = (
         """This is free and unencumbered software released into the public domain.
         Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software,
         either in source code form or as a compiled binary, for any purpose, commercial or
-        non-commercial, and by any means.""",
+        non-commercial, and by any means.
+        In jurisdictions that recognize copyright laws, the author or authors of this software
+        dedicate any and all copyright interest in the software to the public domain. We make this
+        dedication for the benefit of the public at large and to the detriment of our heirs and
+        successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+        all present and future rights to this software under copyright law.
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+        INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+        PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES
+        OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+        OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+        For more information, please refer to <https://unlicense.org/>""",
     ),
+    ("bsd", f"{_BSD_OPENING}\n3. {_BSD_ENDORSEMENT}\n{_BSD_DISCLAIMER}"),
+    ("bsd", f"{_BSD_OPENING}\n3. {_BSD_ADVERTISING}\n4. {_BSD_ENDORSEMENT}\n{_BSD_DISCLAIMER}"),
 )
 
 TEMPLATES = NAMES + MARKS + NOTICES

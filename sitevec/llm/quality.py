@@ -9,7 +9,9 @@ score. Equal texts get equal scores, and documents that tie at the threshold sha
 """
 
 import math
+import re
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -18,8 +20,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from sitevec.llm.texts import stretches, utf8_values
+from sitevec.llm.texts import LINE_END, SPACE, STRETCH_BYTES, stretches, utf8_values
 from sitevec.operators.batches import to_lists, to_matrix, with_batch_column
 from sitevec.operators.keyed import draw_rows
 
@@ -53,20 +56,31 @@ KEEP_SCORE = 0.3
 
 
 def with_features(docs: DataFrame, text: str = "text", name: str = "features") -> DataFrame:
-    """Add the features of each whole text: its kinds of characters, length and repetition."""
+    """Add the features of each whole text: its kinds of characters, length and repetition.
+
+    Repeated words and lines count however far apart they lie. The compressor's window also spans
+    the whole text, up to the 2 GiB that a string can hold; far back it looks for long passages.
+    """
     return with_batch_column(docs, name, "array<double>", lambda t: to_lists(_features(t)), text)
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    compress = zstandard.ZstdCompressor(level=1).compress
+    # Level 1 alone soon forgets what it has seen. The window shrinks to fit each text.
+    far_back = zstandard.ZstdCompressionParameters(
+        compression_level=1, window_log=zstandard.WINDOWLOG_MAX, enable_ldm=True
+    )
+    compress_short = zstandard.ZstdCompressor(level=1).compress
+    compress_long = zstandard.ZstdCompressor(compression_params=far_back).compress
     by_byte, tallies = np.zeros((len(texts), 256)), np.zeros((len(texts), 5))
     for row, text in enumerate(utf8_values(texts)):
         for stretch in stretches(text):
-            words, lines = stretch.split(), stretch.splitlines()
             by_byte[row] += np.bincount(np.frombuffer(stretch, np.uint8), minlength=256)
-            tallies[row] += list(
-                map(len, (words, set(words), lines, set(lines), compress(stretch)))
-            )
+        compress = compress_short if len(text) <= STRETCH_BYTES else compress_long
+        tallies[row] = (
+            *_count_pieces(text, bytes.split, SPACE),
+            *_count_pieces(text, bytes.splitlines, LINE_END),
+            len(compress(text)),
+        )
     size, (n_words, distinct_words, n_lines, distinct_lines, packed) = by_byte.sum(1), tallies.T
     by_kind = [by_byte[:, list(kind)].sum(axis=1) for kind in BYTE_KINDS]
     return np.column_stack(
@@ -81,6 +95,23 @@ def _features(texts: pa.Array) -> np.ndarray:
     )
 
 
+def _count_pieces(
+    text: bytes, split: Callable[[bytes], list[bytes]], boundary: re.Pattern[bytes]
+) -> tuple[int, int]:
+    """How many pieces the whole text splits into, and how many of them are distinct.
+
+    A long text is split a stretch at a time, and only 64-bit hashes of its pieces are kept.
+    """
+    if len(text) <= STRETCH_BYTES:
+        return len(pieces := split(text)), len(set(pieces))
+    count, hashes = 0, []
+    for pieces in map(split, stretches(text, boundary)):
+        count += len(pieces)
+        hashes.append(np.fromiter(map(xxh3_64_intdigest, set(pieces)), np.uint64))
+    (seen := np.concatenate(hashes)).sort()
+    return count, 1 + np.count_nonzero(seen[1:] != seen[:-1]) if count else 0
+
+
 @dataclass(frozen=True)
 class Ranker:
     """The weights that turn features into a strength. Without any pair to learn from, all are 0."""

@@ -7,7 +7,8 @@ import pyarrow as pa
 
 STRETCH_BYTES = 1 << 16
 
-_SPACE = re.compile(rb"\s")
+SPACE = re.compile(rb"\s")
+LINE_END = re.compile(rb"\r\n?|\n")
 
 
 def utf8_values(texts: pa.Array) -> Iterator[bytes]:
@@ -15,11 +16,11 @@ def utf8_values(texts: pa.Array) -> Iterator[bytes]:
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
 
 
-def stretches(text: bytes) -> Iterator[bytes]:
-    """The whole text in stretches of about ``STRETCH_BYTES``, cut only after white space."""
+def stretches(text: bytes, boundary: re.Pattern[bytes] = SPACE) -> Iterator[bytes]:
+    """The whole text in stretches of about ``STRETCH_BYTES``, cut only after a ``boundary``."""
     start = 0
     while start < len(text):
-        space = _SPACE.search(text, start + STRETCH_BYTES)
-        end = space.end() if space else len(text)
+        cut = boundary.search(text, start + STRETCH_BYTES)
+        end = cut.end() if cut else len(text)
         yield text[start:end]
         start = end

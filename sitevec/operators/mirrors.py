@@ -4,10 +4,6 @@ Vectors are divided into cells. If two linked vectors lie in different cells, th
 these runs between them, so one of the two is within half the link distance of it. Each vector
 therefore meets its own cell and visits those whose border is within that *reach*, which finds every
 link. There is no limit on a vector's partners, and every reported score is exact.
-
-Most links run almost parallel to the borders that they cross, and need far less. So at every size
-the reach is measured: it is the most that any link of some trial vectors needs, found by exact
-search, plus a margin that shrinks as more trials have links. ``reach=EXACT_REACH`` misses nothing.
 """
 
 import math
@@ -16,23 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitevec.functions.vectors import DIMS
 from sitevec.models import cells
 from sitevec.operators import search, tiles
-from sitevec.operators.batches import (
-    accumulate,
-    chunk_rows,
-    to_index_lists,
-    to_matrix,
-    unit_rows,
-    with_batch_fields,
-)
+from sitevec.operators.batches import chunk_rows, to_index_lists, to_matrix, with_batch_fields
 from sitevec.operators.components import connected_components
-from sitevec.operators.keyed import draw_rows
 from sitevec.operators.packing import fingerprinted
 from sitevec.operators.skew import lookup
 from sitevec.schemas import STRING, record
@@ -41,17 +28,15 @@ from sitevec.session import cached, materialize, shuffle_partitions
 # Two sites that score this much are taken for one company.
 MIRROR_SCORE = 0.95
 
-# A reach is a share of the link distance. It is measured on so many vectors, in so many steps.
+# A reach is a share of the link distance. This one finds every link; a smaller one may not.
 EXACT_REACH = 1 / 2
-TRIAL_VECTORS = 2048
-REACH_STEPS = 64
 
 # The copies of one vector are paired up in this many pieces per shuffle partition.
 SALTS_PER_PARTITION = 8
 
 
 def mirror_pairs(
-    vectors: DataFrame, min_score: float = MIRROR_SCORE, reach: float | None = None
+    vectors: DataFrame, min_score: float = MIRROR_SCORE, reach: float = EXACT_REACH
 ) -> DataFrame:
     """The pairs of usable vectors that score at least ``min_score``, each once.
 
@@ -79,7 +64,7 @@ def mirror_pairs(
     )
 
 
-def _linked_groups(distinct: DataFrame, min_score: float, reach: float | None) -> DataFrame:
+def _linked_groups(distinct: DataFrame, min_score: float, reach: float) -> DataFrame:
     """``a, b, score``: the ``group`` of each end of every link, and each group with itself."""
     placed, shard_width = _place(distinct, min_score, reach)
     end = F.struct("id", "group", "cell", "cells")
@@ -105,7 +90,7 @@ def _members_for(links: DataFrame, side: str, copies: DataFrame) -> DataFrame:
 
 
 def mirror_groups(
-    vectors: DataFrame, min_score: float = MIRROR_SCORE, reach: float | None = None
+    vectors: DataFrame, min_score: float = MIRROR_SCORE, reach: float = EXACT_REACH
 ) -> DataFrame:
     """``id, group_id`` for every usable vector: the smallest id that a chain of links leads to.
 
@@ -171,7 +156,7 @@ def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(columns)
 
 
-def _place(vectors: DataFrame, min_score: float, reach: float | None) -> tuple[DataFrame, int]:
+def _place(vectors: DataFrame, min_score: float, reach: float) -> tuple[DataFrame, int]:
     """Packed vectors with their ``cell``, the ``cells`` to meet and ``core``; cells per shard."""
     spark = vectors.sparkSession
     distance = math.sqrt(2 - 2 * search.lowest_cosine(min_score))
@@ -182,7 +167,7 @@ def _place(vectors: DataFrame, min_score: float, reach: float | None) -> tuple[D
             # A dense cluster is kept in one cell, where its core needs no comparing.
             centres = cells.distinct_centres(learned, min_score)
         shared = spark.sparkContext.broadcast(centres)
-        limit = distance * (reach or _measure_reach(vectors, n_vectors, shared, distance))
+        limit = distance * reach
 
         def place(chunk: pa.Array) -> list[pa.Array]:
             home, closeness, borders = _borders(to_matrix(chunk), shared.value)
@@ -195,34 +180,6 @@ def _place(vectors: DataFrame, min_score: float, reach: float | None) -> tuple[D
         return materialize(placed, "placed"), width
 
 
-def _measure_reach(vectors: DataFrame, count: int, centres: Broadcast, distance: float) -> float:
-    """The reach that finds all links of the trial vectors, with a margin for the other vectors."""
-    vectors = vectors.select("vector")
-    drawn = draw_rows(vectors, TRIAL_VECTORS, F.xxhash64("vector"), count).toArrow()
-    if not drawn.num_rows:
-        return EXACT_REACH
-    trials = to_matrix(drawn["vector"])
-    trial_cells = cells.nearest_centre(trials, centres.value)
-
-    def count_links(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        matrix, step = to_matrix(batch["vector"]), chunk_rows(trials)
-        for chunk in np.split(matrix, range(step, len(matrix), step)):
-            linked = trials @ chunk.T >= 1 - distance**2 / 2
-            for trial in np.flatnonzero(linked.any(axis=1)):
-                partners = chunk[linked[trial]]
-                theirs = centres.value[cells.nearest_centre(partners, centres.value)]
-                across = unit_rows(theirs - centres.value[trial_cells[trial]])
-                needed = np.minimum((partners * across).sum(axis=1), -across @ trials[trial])
-                steps = np.ceil(needed / distance / EXACT_REACH * REACH_STEPS).clip(0, REACH_STEPS)
-                total[trial] += np.bincount(steps.astype(int), minlength=REACH_STEPS + 1)
-
-    links = accumulate(vectors, count_links, (len(trials), REACH_STEPS + 1))
-    widest = np.flatnonzero(links.any(axis=0)).max(initial=0) / REACH_STEPS
-    # Every trial links with itself.
-    witnesses = (links.sum(axis=1) > 1).sum()
-    return EXACT_REACH * min(1.0, widest + 2 / math.sqrt(1 + witnesses))
-
-
 def _borders(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each vector's cell, its cosine with that centre, and its distance to every cell's border."""
     scores = vectors @ centres.T

@@ -62,11 +62,13 @@ def all_company_neighbours(
     return out.save("neighbours", nearest_others(vectors, k))
 
 
-def mirror_site_pairs(spark: SparkSession, data_dir: str, reach: float | None = None) -> DataFrame:
+def mirror_site_pairs(
+    spark: SparkSession, data_dir: str, reach: float = mirrors.EXACT_REACH
+) -> DataFrame:
     """Pairs of stored websites so similar that they are probably one company under two domains.
 
     One row per pair that scores at least ``MIRROR_SCORE``, with the smaller id first. Here and
-    below, ``reach=mirrors.EXACT_REACH`` rules out missing a pair.
+    below, the default ``reach`` misses no pair, however large the store.
     """
     stored = read_spread(spark, data_dir, "stored_vectors")
     vectors = usable_vectors(stored.select("id", "metadata.company_name", "embedding"), "embedding")
@@ -80,7 +82,7 @@ def mirror_site_pairs(spark: SparkSession, data_dir: str, reach: float | None =
 
 
 def company_site_groups(
-    spark: SparkSession, data_dir: str, reach: float | None = None
+    spark: SparkSession, data_dir: str, reach: float = mirrors.EXACT_REACH
 ) -> DataFrame:
     """Every stored id's company: the group that chains of near-equal vectors join it to.
 
@@ -97,7 +99,7 @@ def company_site_groups(
 
 
 def search_distinct_companies(
-    spark: SparkSession, data_dir: str, reach: float | None = None
+    spark: SparkSession, data_dir: str, reach: float = mirrors.EXACT_REACH
 ) -> DataFrame:
     """Each request's nearest companies, showing a company with several domains only once.
 

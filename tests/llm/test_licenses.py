@@ -86,6 +86,37 @@ def test_matches_are_chained_across_edits(spark):
     assert gpl["labels"] == ["gpl"]
 
 
+@pytest.mark.parametrize(
+    "label, last_of_opening, ending",
+    [
+        ("bsd", "with the distribution.", "POSSIBILITY OF SUCH DAMAGE."),
+        ("gpl", "for more details.", "<https://www.gnu.org/licenses/>."),
+        ("isc", "in all copies.", "PERFORMANCE OF THIS SOFTWARE."),
+        ("lgpl", "for more details.", "02110-1301 USA"),
+        ("mit", "portions of the Software.", "DEALINGS IN THE SOFTWARE."),
+        ("unlicense", "by any means.", "<https://unlicense.org/>"),
+    ],
+)
+def test_only_a_whole_notice_has_full_coverage(spark, label, last_of_opening, ending):
+    notice = dict(NOTICES)[label]
+    texts = [notice, "".join(notice.partition(last_of_opening)[:2])]
+    whole, part = rows(scan_licenses(table(spark, DOCUMENTS, enumerate(texts))).orderBy("doc_id"))
+    assert 0 < part["spans"][0]["coverage"] < 0.8 and notice.endswith(ending)
+    assert whole["spans"][0]["coverage"] == 1 and whole["spans"][0]["end"] == whole["n_words"]
+
+
+def test_bsd_variants_are_told_apart_whoever_holds_the_copyright(spark):
+    # The holder's name is made up.
+    texts = [text.replace("the copyright holder", "Acme") for key, text in NOTICES if key == "bsd"]
+    clauses = [("to endorse" in text, "All advertising" in text) for text in texts]
+    assert clauses == [(False, False), (True, False), (True, True)]
+    found = rows(scan_licenses(table(spark, DOCUMENTS, enumerate(texts))))
+    for row in found:
+        [span] = row["spans"]
+        assert (span["start"], span["end"]) == (0, row["n_words"]) and span["coverage"] > 0.95
+    assert len({row["spans"][0]["template"] for row in found}) == 3
+
+
 @pytest.mark.parametrize("templates", [[], [("blank", "..."), ("own", "House Rules")]])
 def test_own_templates_and_no_documents(spark, templates):
     [row] = rows(scan_licenses(table(spark, DOCUMENTS, [(1, "See house rules.")]), templates))

@@ -61,6 +61,25 @@ def test_odd_rows_are_scored_and_held_out_labels_change_nothing(spark, tmp_path_
     assert by_id[80] == by_id[81] and by_id[None] == by_id[1] and by_id[82] > 0.3 > by_id[4]
 
 
+def repetition(spark, texts):
+    """Each text's shares of repeated words, of repeated lines and of bytes that compress away."""
+    featured = quality.with_features(table(spark, DOCUMENTS, enumerate(texts)))
+    return [row["features"][-3:] for row in rows(featured.drop("text").orderBy("doc_id"))]
+
+
+@pytest.mark.parametrize("n_lines", [1000, 40_000])
+def test_repeats_count_however_far_apart_they_lie(spark, n_lines):
+    # Made-up lines of random hex digits, so that nothing repeats within the block.
+    draw = np.random.default_rng(0)
+    block = "".join(draw.bytes(48).hex(" ", 8) + "\r\n" for _ in range(n_lines))
+    once, repeated, one_line, blank = repetition(
+        spark, [block, 4 * block, 4 * block.replace("\r\n", " "), " " * len(block)]
+    )
+    assert once[:2] == [0, 0] and repeated[:2] == [0.75, 0.75]
+    assert one_line[:2] == [0.75, 0] and blank[:2] == [0, 0]
+    assert 1 - repeated[2] == pytest.approx((1 - once[2]) / 4, rel=0.1)
+
+
 def test_the_fit_recovers_the_strengths_behind_noisy_preferences():
     draw = np.random.default_rng(0)
     truth, (one, other) = draw.normal(0, 0.5, N_FEATURES), draw.normal(size=(2, 20_000, N_FEATURES))

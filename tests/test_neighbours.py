@@ -207,7 +207,7 @@ def test_mirror_site_pairs(spark, data):
     assert_same(neighbours.mirror_site_pairs(spark, data.dir), expected)
 
 
-def test_mirror_pairs_among_many_more_vectors_than_the_reach_is_measured_on(spark):
+def test_every_mirror_pair_is_found_among_many_vectors(spark):
     originals = clustered(17_000, 1, 200)
     twins = originals[:3000] + 0.31 * clustered(3000, 2, noise=100)
     matrix = np.concatenate([originals, twins / np.linalg.norm(twins, axis=1, keepdims=True)])
@@ -219,7 +219,24 @@ def test_mirror_pairs_among_many_more_vectors_than_the_reach_is_measured_on(spar
     }
     pairs = mirrors.mirror_pairs(vector_frame(spark, matrix))
     found = set(tuples(pairs.selectExpr("int(a.id) a", "int(b.id) b")))
-    assert found <= expected and len(found) >= 0.995 * len(expected) > 2900
+    assert found == expected and len(expected) > 2915
+
+
+def test_a_link_straight_across_a_border_is_found_beside_a_crowd(spark, monkeypatch):
+    others = clustered(9000, 2, noise=100)
+    axes = np.eye(others.shape[1])
+    monkeypatch.setattr(cells, "learn_centres", lambda *_: axes[:2])
+    crowd = unit_rows(axes[0] + 0.05 * clustered(400, 1, noise=100))
+    # Both ends lie almost half the link distance from the border between the two cells.
+    middle, across = unit_rows(np.array([axes[0] + axes[1], axes[0] - axes[1]]))
+    ends = unit_rows(np.array([middle + 0.155 * across, middle - 0.155 * across]))
+    matrix = np.concatenate([ends, crowd, others])
+
+    vectors, expected = vector_frame(spark, matrix), linked_pairs(matrix)
+    pairs = tuples(mirrors.mirror_pairs(vectors).selectExpr("int(a.id) a", "int(b.id) b"))
+    assert len(pairs) == len(expected) and pairs[0] == (0, 1) and np.array_equal(pairs, expected)
+    groups = tuples(mirrors.mirror_groups(vectors), "id", "group_id")
+    assert [int(group) for _, group in groups] == true_groups(matrix).tolist()
 
 
 def test_the_pairs_of_many_copies_are_made_by_many_tasks(spark):
