@@ -23,6 +23,7 @@ from tests.support import (
     tuples,
     unit_vectors,
     vector_frame,
+    write_tables,
 )
 
 
@@ -222,16 +223,21 @@ def test_every_mirror_pair_is_found_among_many_vectors(spark):
     assert found == expected and len(expected) > 2915
 
 
-def test_a_link_straight_across_a_border_is_found_beside_a_crowd(spark, monkeypatch):
+@pytest.fixture
+def across_a_border(monkeypatch):
+    """Vectors of which the first two are linked across a border, beside a crowd of near copies."""
     others = clustered(9000, 2, noise=100)
     axes = np.eye(others.shape[1])
     monkeypatch.setattr(cells, "learn_centres", lambda *_: axes[:2])
     crowd = unit_rows(axes[0] + 0.05 * clustered(400, 1, noise=100))
     # Both ends lie almost half the link distance from the border between the two cells.
     middle, across = unit_rows(np.array([axes[0] + axes[1], axes[0] - axes[1]]))
-    ends = unit_rows(np.array([middle + 0.155 * across, middle - 0.155 * across]))
-    matrix = np.concatenate([ends, crowd, others])
+    ends = unit_rows(np.array([middle + 0.1554 * across, middle - 0.1554 * across]))
+    return np.concatenate([ends, crowd, others])
 
+
+def test_a_link_straight_across_a_border_is_found_beside_a_crowd(spark, across_a_border):
+    matrix = across_a_border
     vectors, expected = vector_frame(spark, matrix), linked_pairs(matrix)
     pairs = tuples(mirrors.mirror_pairs(vectors).selectExpr("int(a.id) a", "int(b.id) b"))
     assert len(pairs) == len(expected) and pairs[0] == (0, 1) and np.array_equal(pairs, expected)
@@ -239,6 +245,29 @@ def test_a_link_straight_across_a_border_is_found_beside_a_crowd(spark, monkeypa
     assert [int(group) for _, group in groups] == true_groups(matrix).tolist()
 
 
+@pytest.fixture
+def crowded_store(across_a_border, tmp_path):
+    vectors = [{"id": f"{n:06d}", "embedding": v} for n, v in enumerate(across_a_border.tolist())]
+    request = {"request_id": 1, "query_vector": vectors[0]["embedding"]}
+    return write_tables(tmp_path, stored_vectors=vectors, search_requests=[request]).dir
+
+
+def test_by_default_no_site_pair_is_lost_beside_a_crowd(spark, across_a_border, crowded_store):
+    pairs = neighbours.mirror_site_pairs(spark, crowded_store)
+    found = tuples(pairs.selectExpr("int(id_a) a", "int(id_b) b"))
+    assert np.array_equal(found, linked_pairs(across_a_border))
+
+
+def test_by_default_no_group_splits_beside_a_crowd(spark, across_a_border, crowded_store):
+    groups = tuples(neighbours.company_site_groups(spark, crowded_store), "id", "group_id")
+    assert np.array_equal([int(group) for _, group in groups], true_groups(across_a_border))
+
+
+def test_by_default_no_company_is_shown_twice_beside_a_crowd(spark, crowded_store):
+    hits = neighbours.search_distinct_companies(spark, crowded_store)
+    assert tuples(hits.where("id < '000002'"), "id", "n_sites") == [("000000", 2)]
+
+
 def test_the_pairs_of_many_copies_are_made_by_many_tasks(spark):
     pairs = mirrors.mirror_pairs(vector_frame(spark, np.tile(clustered(1), (1000, 1))))
     per_task = pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count()
