@@ -27,7 +27,7 @@ from sitevec.plans.uploads import accept_records
 from sitevec.schemas import COMPANY_FIELDS
 from sitevec.session import cached, concurrently
 from sitevec.sources import csv_records, messages, uploads
-from sitevec.sources.buckets import VERSION, Buckets, open_versions
+from sitevec.sources.buckets import VERSION, Buckets, UploadTable
 from sitevec.sources.huge_csv import parse_or_defer
 from sitevec.sources.inputs import read_distinct, read_spread, read_table
 from sitevec.sources.outputs import Outputs, Table, write_for_lookups
@@ -56,7 +56,7 @@ def read_stage(notices: DataFrame, objects: DataFrame, out: Outputs) -> DataFram
     return lines
 
 
-def open_stage(notices: DataFrame, buckets: Buckets, out: Outputs) -> DataFrame:
+def open_stage(notices: DataFrame, buckets: Buckets | UploadTable, out: Outputs) -> DataFrame:
     """Like ``read_stage`` for one micro-batch of notices, whose files lie in buckets."""
     own = out.child("read")
     with announced_files(notices, buckets, own) as parsed:
@@ -65,7 +65,9 @@ def open_stage(notices: DataFrame, buckets: Buckets, out: Outputs) -> DataFrame:
 
 
 @contextmanager
-def announced_files(notices: DataFrame, buckets: Buckets, own: Outputs) -> Iterator[DataFrame]:
+def announced_files(
+    notices: DataFrame, buckets: Buckets | UploadTable, own: Outputs
+) -> Iterator[DataFrame]:
     """The rows of ``parse_or_defer`` for the versions that a micro-batch is the first to announce.
 
     Only the named keys are looked up. The table ``opened`` remembers the versions of all batches.
@@ -80,7 +82,7 @@ def announced_files(notices: DataFrame, buckets: Buckets, own: Outputs) -> Itera
     opened = Table(own.spark, own.path("opened"), VERSION, writer=by_id)
     earlier = narrow(opened.read(), reached, "object_id")
     new = reached.join(earlier, ["object_id", "path", "n_bytes"], "left_anti")
-    with cached(open_versions(opened.append(new, own.label))) as files:
+    with cached(buckets.open(opened.append(new, own.label))) as files:
         yield parse_or_defer(files)
 
 

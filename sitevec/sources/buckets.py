@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 
 from sitevec.operators.batches import Batches, map_batches
+from sitevec.operators.keyed import narrow
 from sitevec.schemas import LONG, STRING, TIME, record
 from sitevec.session import cores, ship_package, work_folder
 from sitevec.sources import files, huge_csv
@@ -44,7 +45,6 @@ UPLOAD = record(
 PATH_BITS = 20
 
 _PATH = re.compile(r"(\w+):(?://([^/]*))?(/.*)", re.DOTALL)
-_VERSION_NAME = re.compile(r"upload_(-?\d+)_(-?\d+)_\.csv")
 
 
 @dataclass(frozen=True)
@@ -79,35 +79,47 @@ class Buckets:
             times = {"uploaded_at": file.mtime_ns // 1000, "held_since": 0}
             yield {"path": path, "object_id": object_id, "n_bytes": file.size, **times}
 
+    def open(self, versions: DataFrame) -> DataFrame:
+        """Some rows of ``versions`` as uploads; see ``open_versions``."""
+        return open_versions(versions)
 
-class VersionedBuckets(Buckets):
-    """Buckets that keep every version of a key, as the files of one folder."""
 
-    def put(self, objects: DataFrame) -> None:
-        """Store rows of ``csv_objects``, from the executors. Storing one again changes nothing."""
-        ship_package(objects.sparkSession)
-        root = files.absolute(objects.sparkSession, self.root)
+@dataclass(frozen=True)
+class UploadTable:
+    """In place of ``Buckets``, rows of ``csv_objects``, which hold every version of a key.
 
-        def write_files(uploads: Iterable[Row]) -> None:
-            for *key, object_id, uploaded_us, content in uploads:
-                name = f"upload_{object_id}_{uploaded_us}_.csv"
-                with new_file(f"{self._folder(root, *key)}/{name}") as file:
-                    file.write(content)
+    Versions are found by a join. Only one that is opened becomes a file in ``folder``, so that it
+    is read like any other upload: in splits, if it is huge.
+    """
 
-        version = "object_id", F.unix_micros("uploaded_at"), "file_bytes"
-        objects.select("bucket_name", "object_key", *version).foreachPartition(write_files)
+    objects: DataFrame
+    folder: str
 
-    def _folder(self, root: str, bucket_name: str, object_key: str) -> str:
-        identity = f"{len(bucket_name)}/{bucket_name}/{object_key}"
-        return f"{root}/{sha256(identity.encode()).hexdigest()}"
+    def versions(self, keys: DataFrame) -> DataFrame:
+        """All versions of some distinct rows of ``bucket_name, object_key``, unopened."""
+        root = files.absolute(keys.sparkSession, self.folder)
+        name = F.format_string("upload_%d_%d_.csv", "object_id", F.unix_micros("uploaded_at"))
+        described = {
+            "path": F.concat(F.lit(f"{root}/"), name),
+            "held_since": F.col("uploaded_at"),
+            "n_bytes": F.zeroifnull(F.length("file_bytes")).cast("long"),
+        }
+        objects = narrow(self.objects, keys, "object_key")
+        named = objects.join(keys, ["bucket_name", "object_key"], "left_semi")
+        return named.withColumns(described).select(VERSION.names)
+
+    def open(self, versions: DataFrame) -> DataFrame:
+        """Some rows of ``versions`` as uploads. Opening one again writes the same file."""
 
-    def _find(self, root: str, bucket_name: str, object_key: str) -> Iterator[dict]:
-        system, place = locate(folder := self._folder(root, bucket_name, object_key))
-        for file in system.get_file_info(fs.FileSelector(place, allow_not_found=True)):
-            if named := _VERSION_NAME.fullmatch(file.base_name):
-                times = dict.fromkeys(("uploaded_at", "held_since"), int(named[2]))
-                path = f"{folder}/{file.base_name}"
-                yield {"path": path, "object_id": int(named[1]), "n_bytes": file.size, **times}
+        def write_files(uploads: Iterable[Row]) -> None:
+            for path, content in uploads:
+                with new_file(path) as file:
+                    file.write(content or b"")
+
+        ship_package(versions.sparkSession)
+        wanted = narrow(self.objects, versions, "object_id").join(versions, "object_id")
+        wanted.select("path", "file_bytes").foreachPartition(write_files)
+        return open_versions(versions)
 
 
 def open_versions(versions: DataFrame) -> DataFrame:

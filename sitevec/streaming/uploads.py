@@ -13,8 +13,8 @@ from sitevec.plans.loads import load_files, stored_companies
 from sitevec.plans.uploads import accept_records
 from sitevec.schemas import COMPANY_FIELDS, INT, LONG, STRING, record
 from sitevec.sources import huge_csv
-from sitevec.sources.buckets import Buckets, VersionedBuckets
-from sitevec.sources.inputs import read_spread, read_table, stream_table
+from sitevec.sources.buckets import Buckets, UploadTable
+from sitevec.sources.inputs import read_table, stream_table
 from sitevec.sources.messages import queue_folder
 from sitevec.sources.outputs import Outputs, Table
 from sitevec.sources.stores import Stores
@@ -75,7 +75,11 @@ def start_loading_announced(
 
 
 def start_queueing(
-    notices_dir: str, buckets: Buckets, checkpoint: str, out: Outputs, interval: str | None = None
+    notices_dir: str,
+    buckets: Buckets | UploadTable,
+    checkpoint: str,
+    out: Outputs,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """The first stage alone: queue the cleaned companies of every announced file version, once.
 
@@ -129,12 +133,11 @@ def stream_upload_notices(
 ) -> DataFrame:
     """Follow the upload notifications across restarts, and return the company queue that results.
 
-    The uploads are stored as files in versioned buckets. A notification opens the version that its
-    key held when it was received, and a version is queued once however often it is announced.
+    An as-of join with the uploads finds the version that a notification's key held when it was
+    received. Only such versions are opened, and each is queued once however often it is announced.
     """
     out = Outputs.of("stream_upload_notices", spark, out_dir, queues_dir)
-    buckets = VersionedBuckets(out.path("buckets"))
-    buckets.put(read_spread(spark, data_dir, "csv_objects"))
+    buckets = UploadTable(read_table(spark, data_dir, "csv_objects"), out.path("buckets"))
     places = inbox(out, "upload_notices"), buckets, out.path("checkpoints/notices")
     for _ in arrivals(out, upload_notices=read_table(spark, data_dir, "upload_notices")):
         finish(start_queueing(*places, out))

@@ -14,7 +14,7 @@ from sitevec.plans.loads import stored_companies
 from sitevec.plans.loads_sql import LOADED_TEXTS
 from sitevec.plans.queues_sql import ELEMENTS, READ_MESSAGES
 from sitevec.schemas import COMPANY_FIELDS
-from sitevec.sources.buckets import Buckets, VersionedBuckets
+from sitevec.sources.buckets import Buckets, UploadTable
 from sitevec.sources.inputs import read_table, stream_table
 from sitevec.sources.messages import queue_folder
 from sitevec.sources.outputs import Table
@@ -177,12 +177,26 @@ def follow_notices(buckets, out):
 
 
 def test_each_announced_version_is_queued_once_across_a_crash(spark, awkward, out):
-    buckets = VersionedBuckets(out.path("buckets"))
-    buckets.put(read_table(spark, awkward.dir, "csv_objects"))
+    buckets = UploadTable(read_table(spark, awkward.dir, "csv_objects"), out.path("buckets"))
     feed_shuffled(spark, awkward, ["upload_notices"], out, lambda _: follow_notices(buckets, out))
     assert_same(follow_notices(buckets, out), awkward.sql(stages_sql.CSV_TO_COMPANY_MESSAGES))
 
 
+def test_only_the_version_that_a_notice_reaches_becomes_a_file(spark, out, tmp_path):
+    objects = [
+        {"object_id": n, "bucket_name": "lists", "object_key": key, "uploaded_at": at(10 * n)}
+        | {"file_bytes": f"{HEADER}\nVersion {n},x.test,1,Oslo".encode()}
+        for n, key in enumerate(["a.csv", "a.csv", "a.csv", "unannounced.csv"])
+    ]
+    event = {"s3": {"bucket": {"name": "lists"}, "object": {"key": "a.csv"}}}
+    notice = {"notice_id": 1, "received_at": at(15), "payload": json.dumps({"Records": [event]})}
+    data = write_tables(tmp_path, csv_objects=objects, upload_notices=[notice])
+    queued = uploads.stream_upload_notices(spark, data.dir, out.folder)
+    assert tuples(queued, "object_id", "company_name") == [(1, "Version 1")]
+    written = [path.read_bytes() for path in Path(out.folder).rglob("*.csv")]
+    assert written == [objects[1]["file_bytes"]]
+
+
 def test_overwritten_and_hidden_files_of_a_plain_folder_load(spark, out, tmp_path):
     (bucket := tmp_path / "buckets/lists").mkdir(parents=True)
 
