@@ -30,6 +30,9 @@ SPACE = "▁"
 SWEPT_WORD_BYTES = 1 << 19
 SWEPT_CHUNK_CHARS = 1 << 22
 
+# Texts are split into words this much at a time, since that takes many times their size.
+SPLIT_CHARS = 1 << 20
+
 _PIECE = ModelProto.SentencePiece
 
 # No character has this code, so no piece runs on from one text of a sweep into the next.
@@ -131,7 +134,12 @@ class Lattice:
         return text[entries[entry_state].end : exits[exit_state].end]
 
     def backtrace(self, texts: Sequence[str]) -> pa.ListArray:
-        """The ids of the best path through each normalised text. Equal words are traced once."""
+        """The ids of the best path through each normalised text."""
+        portions = _portions(list(map(len, texts)), SPLIT_CHARS)
+        return pa.concat_arrays([self._trace_words(texts[portion]) for portion in portions])
+
+    def _trace_words(self, texts: Sequence[str]) -> pa.ListArray:
+        """The same for one portion, in which equal words are traced once."""
         words, first_words = self._split_words(texts)
         encoded = words.dictionary_encode()
         sweeps = _portions(pc.binary_length(encoded.dictionary), SWEPT_WORD_BYTES)

@@ -1,10 +1,11 @@
 """The bridge to Python workers: Arrow batches in, Arrow batches out, NumPy in between."""
 
 from collections.abc import Callable, Iterator, Sized
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -15,13 +16,34 @@ Batches = Iterator[pa.RecordBatch]
 # A task holds at most this many scores at a time: 16 MB.
 MAX_SCORES = 1 << 21
 
+# A task holds several copies of a batch outside the JVM's heap, and Spark lets one reach 64 MB.
+MAX_BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: DataType | str
 ) -> DataFrame:
-    """``mapInArrow`` with this package made available to the workers."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    """``mapInArrow`` on small batches, with this package made available to the workers."""
+    return rows.mapInArrow(_for_workers(rows.sparkSession, function), schema)
+
+
+def _for_workers(spark: SparkSession, function: Callable[[Iterator], Iterator]) -> Callable:
+    """Prepare the session for a function of batches, and let that hand back its memory at the end.
+
+    Plans run after their operator has returned, so the bound on batches stays in the session. One
+    that has its own keeps it.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(MAX_BATCH_BYTES))
+
+    @wraps(function)
+    def releasing(columns: Iterator) -> Iterator:
+        yield from function(columns)
+        pa.default_memory_pool().release_unused()
+
+    return releasing
 
 
 def with_batch_column(
@@ -43,8 +65,8 @@ def with_batch_column(
             for start in range(0, len(column), chunk_rows):
                 yield function(column.slice(start, chunk_rows))
 
-    ship_package(rows.sparkSession)
-    return rows.withColumn(name, F.arrow_udf(in_chunks, kind).asNondeterministic()(source))
+    compute = F.arrow_udf(_for_workers(rows.sparkSession, in_chunks), kind)
+    return rows.withColumn(name, compute.asNondeterministic()(source))
 
 
 def with_batch_fields(
