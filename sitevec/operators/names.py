@@ -1,9 +1,12 @@
 """Matching company names by the share of words that they have in common.
 
 Words are ordered from rare to common. Two sets that are similar enough share one of their first
-few words, and two of their first few plus one (Wang, Li and Feng, SIGMOD 2012). Ordinary names meet
-only on such a pair of words, so that a legal form or a trade that a third of all companies have in
-their name pairs up nobody.
+few words, and two of their first few plus one (Wang, Li and Feng, SIGMOD 2012). Names meet only on
+such a pair of words. How few words will do depends on both sizes, so these are part of the key:
+on its trade and legal form, "Acme Systems Ltd" meets "Systems Ltd" but no name of three words.
+
+A long name has too many pairs. Its words are hashed into groups and paired only within them: of
+more common words than there are groups, two fall into the same (Wang et al., SIGMOD 2016).
 """
 
 from fractions import Fraction
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from sitevec.operators.skew import lookup
 from sitevec.session import materialize
 
-# A longer name would have too many pairs of words, and meets others on single words.
+# A longer name has a group for every so many words, rounded up to a power of two.
 MAX_PAIRED_WORDS = 24
 
 
@@ -35,31 +38,60 @@ def similar_names(asked: DataFrame, known: DataFrame, threshold: Fraction) -> Da
     sides = asked.select("words", F.lit(True)).union(known.select("words", F.lit(False))).distinct()
     numbered = sides.toDF("words", "asks").withColumn("name", F.monotonically_increasing_id())
     names = materialize(numbered, "names")
-    held = names.select("name", F.explode("words").alias("word"))
+    held = names.select("name", "asks", F.explode("words").alias("word"))
     counted = lookup(held, held.groupBy("word").count(), ["word"], "name")
-    rare_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    ordered = counted.groupBy("name").agg(rare_first.alias("ordered"))
-    signed = materialize(names.join(ordered, "name"), "names").select(
-        "asks", "words", F.explode(_signatures(F.col("ordered"), threshold)).alias("signature")
-    )
-    left = signed.where("asks").select(F.col("words").alias("asked"), "signature")
-    met = left.join(signed.where("NOT asks").withColumnRenamed("words", "known"), "signature")
+    rare_first = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("word").alias("hash"))))
+    ordered = counted.groupBy("name", "asks").agg(rare_first["hash"].alias("ordered"))
+    met = _meetings(materialize(ordered, "names"), threshold).distinct()
+    for side in ("asked", "known"):
+        words = names.select("name", "words").toDF(f"{side}_name", side)
+        met = met.join(words, f"{side}_name")
     common = F.size(F.array_intersect("asked", "known"))
     either = F.size("asked") + F.size("known") - common
     similar = met.where(common * threshold.denominator >= either * threshold.numerator)
-    return similar.select("asked", "known", (common / either).alias("score")).distinct()
+    return similar.select("asked", "known", (common / either).alias("score"))
 
 
-def _signatures(ordered: Column, threshold: Fraction) -> Column:
-    """Hashes of which any two similar names share at least one."""
-    size = F.size(ordered)
-    spare = size - F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
+def _meetings(names: DataFrame, threshold: Fraction) -> DataFrame:
+    """``asked_name, known_name`` for each shared signature. Any two similar names share one."""
+    prefix, group = F.col("prefix"), F.col("group")
+
+    def words_in(number: Column) -> Column:
+        first = F.slice("ordered", 1, prefix["length"])
+        return F.filter(first, lambda word: F.pmod(word, prefix["groups"]) == number)
 
     def paired(word: Column, place: Column) -> Column:
-        return F.transform(F.slice(ordered, 1, place), lambda rarer: F.xxhash64(rarer, word))
+        key = prefix["sizes"], prefix["groups"], word
+        return F.transform(F.slice(group, 1, place), lambda rarer: F.xxhash64(*key, rarer))
+
+    groups = F.transform(F.sequence(F.lit(0), prefix["groups"] - 1), words_in)
+    hashes = F.when(F.col("single"), group).otherwise(F.flatten(F.transform(group, paired)))
+    signed = (
+        names.withColumn("single", F.size("ordered") == 1)
+        .withColumn("prefix", F.explode(_prefixes(F.size("ordered"), F.col("asks"), threshold)))
+        .withColumn("group", F.explode(groups))
+        .select("asks", "name", F.explode(hashes).alias("signature"))
+    )
+    asked = signed.where("asks").select(F.col("name").alias("asked_name"), "signature")
+    known = signed.where("NOT asks").select(F.col("name").alias("known_name"), "signature")
+    return asked.join(known, "signature").drop("signature")
+
+
+def _prefixes(size: Column, asks: Column, threshold: Fraction) -> Column:
+    """``sizes, groups, length``: how a name's first words are paired, for each size of partner."""
+    top, bottom = threshold.as_integer_ratio()
+    fewest, most = F.ceil(size * top / bottom), F.floor(size * bottom / top)
+
+    def against(other: Column) -> Column:
+        excess = F.greatest(size, other) / MAX_PAIRED_WORDS
+        short = excess <= 1
+        sizes = F.when(asks, F.array(size, other)).otherwise(F.array(other, size))
+        groups = F.when(short, 1).otherwise(F.pow(F.lit(2), F.ceil(F.log2(excess)))).cast("int")
+        common = F.when(short, F.ceil((size + other) * top / (top + bottom))).otherwise(fewest)
+        return F.struct(
+            F.when(short, sizes).alias("sizes"),
+            groups.alias("groups"),
+            (size - common + groups + 1).cast("int").alias("length"),
+        )
 
-    pairs = F.flatten(F.transform(F.slice(ordered, 1, spare + 2), paired))
-    singles = F.transform(F.slice(ordered, 1, spare + 1), lambda word: F.xxhash64(word))
-    meets_long_names = size * threshold.denominator > MAX_PAIRED_WORDS * threshold.numerator
-    in_pairs, singly = size <= MAX_PAIRED_WORDS, (size == 1) | meets_long_names
-    return F.flatten(F.array_compact(F.array(F.when(in_pairs, pairs), F.when(singly, singles))))
+    return F.array_distinct(F.transform(F.sequence(fewest, most), against))

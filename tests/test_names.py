@@ -3,6 +3,8 @@
 import random
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
 from sitevec.operators.names import MAX_PAIRED_WORDS, name_words, similar_names
 from tests.support import evaluate, tuples
 
@@ -27,3 +29,27 @@ def test_short_and_long_names_lose_no_match(spark):
         spark.createDataFrame([(list(n),) for n in side], ["words"]) for side in (asked, known)
     )
     assert tuples(similar_names(*sides, Fraction(2, 3))) == sorted(expected)
+
+
+def test_a_common_trade_and_legal_form_pair_up_nobody(spark, monkeypatch):
+    compared, intersect = spark.sparkContext.accumulator(0), F.array_intersect
+    counted = F.udf(lambda words: compared.add(1) or words, "array<string>")
+    monkeypatch.setattr(F, "array_intersect", lambda *sides: counted(intersect(*sides)))
+
+    def names(numbers, *others):
+        words = [[f"acme{n}", "ltd", "systems"] for n in numbers]
+        return spark.createDataFrame([(each,) for each in [*words, *others]], ["words"])
+
+    asked, known = names(range(200)), names(range(199, 400), ["ltd", "systems"])
+    scores = tuples(similar_names(asked, known, Fraction(2, 3)), "score")
+    assert scores == [(2 / 3,)] * 200 + [(1.0,)]
+    assert 201 <= compared.value < 1000
+
+
+def test_long_names_match_on_just_their_most_common_words(spark):
+    sizes = [24, 25, 36, 37, 48, 49, 96, 97, 300]
+    longer = [sorted(f"{size}w{n}" for n in range(size)) for size in sizes]
+    shorter = [words[len(words) // 3 :] for words in longer]
+    both = spark.createDataFrame([(words,) for words in longer + shorter], ["words"])
+    found = similar_names(both, both, Fraction(2, 3)).where("score < 1")
+    assert tuples(found, "asked", "known") == sorted([*zip(longer, shorter), *zip(shorter, longer)])
