@@ -9,6 +9,7 @@ from sitevec.operators.embedding import Embedder, embed_text
 from sitevec.operators.fetch import RetryPolicy, Transport, fetch_pages
 from sitevec.operators.pages import MIN_CHARS, extract_text, long_enough
 from sitevec.operators.skew import lookup
+from sitevec.session import materialize
 
 FETCH_FAILED = "fetch_failed"
 TEXT_TOO_SHORT = "text_too_short"
@@ -35,14 +36,23 @@ def scrape_sites(
 
 
 def ingest(
-    rows: DataFrame, transport: Transport, embedder: Embedder = Embedder(), order: str = "seq"
+    rows: DataFrame,
+    transport: Transport,
+    embedder: Embedder = Embedder(),
+    order: str = "seq",
+    staged: bool = False,
 ) -> DataFrame:
     """Each site's last row in ``order``, cleaned, with either ``embeddings`` or a ``failure``.
 
     Rows are collapsed first, so a site is fetched and embedded once however often it is listed.
     The rows and the responses are each shuffled once, by site; the rest runs in place.
+
+    Extracting and embedding each take a Python worker per task. If ``staged``, the texts are
+    scraped and saved at once, so that one worker does both in turn.
     """
     scraped = scrape_sites(latest_companies(rows, order), transport)
+    if staged:
+        scraped = materialize(scraped, "texts")
     passed = F.when(F.col("failure").isNull(), F.col("scraped_text"))
     embedded = embed_text(scraped, embedder, passed).drop("scraped_text")
     unembedded = F.when(F.col("embeddings").isNull(), EMBED_FAILED)

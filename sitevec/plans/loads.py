@@ -36,7 +36,7 @@ def load_rows(
     Stores that another embedder filled are refused.
     """
     stores.bind_model(embedder)
-    sites = out.save("sites", ingest.ingest(rows, transport, embedder, "position"))
+    sites = out.save("sites", ingest.ingest(rows, transport, embedder, "position", staged=True))
 
     def keep_rejects() -> None:
         out.save("rejects", ingest.rejected_rows(ingest.label_outcomes(rows, sites, "position")))

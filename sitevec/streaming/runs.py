@@ -1,5 +1,6 @@
 """Starting streams, and feeding them stored tables."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import Any
@@ -44,13 +45,23 @@ def start_batches(
 
     The label stays the same when a batch is replayed and differs under a new checkpoint. Tables
     write each label once, which makes a handler with several outputs exactly-once.
+
+    Spark runs each start of a stream in a new session, which would get Python workers of its own
+    beside the idle ones of earlier starts. So batches are handed over in the caller's session.
     """
+    spark = stream.sparkSession
+    shared_views = spark.conf.get("spark.sql.globalTempDatabase")
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("a micro-batch must run on its stream's own thread")
-        handle(batch, f"{query_id}-{batch_id}")
+        view = f"batch_{uuid.uuid4().hex}"
+        batch.createGlobalTempView(view)
+        try:
+            handle(spark.table(f"{shared_views}.{view}"), f"{query_id}-{batch_id}")
+        finally:
+            spark.catalog.dropGlobalTempView(view)
 
     sink = writer(stream, checkpoint, interval).outputMode(output_mode)
     return sink.foreachBatch(handle_batch).start()
