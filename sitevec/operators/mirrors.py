@@ -4,6 +4,10 @@ Vectors are divided into cells. If two linked vectors lie in different cells, th
 these runs between them, so one of the two is within half the link distance of it. Each vector
 therefore meets its own cell and visits those whose border is within that *reach*, which finds every
 link. There is no limit on a vector's partners, and every reported score is exact.
+
+Most visits find nothing, and there are more of them the more cells there are. So they are made by
+small sketches, which rule out no true link. Only a vector that may have one travels whole, and only
+to the cells in which it may.
 """
 
 import math
@@ -12,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +25,11 @@ from sitevec.models import cells
 from sitevec.operators import search, tiles
 from sitevec.operators.batches import chunk_rows, to_index_lists, to_matrix, with_batch_fields
 from sitevec.operators.components import connected_components
-from sitevec.operators.packing import fingerprinted
+from sitevec.operators.keyed import narrow
+from sitevec.operators.packing import SKETCH_RATIO, cosine_ceilings, fingerprinted, to_sketches
 from sitevec.operators.skew import lookup
-from sitevec.schemas import STRING, record
-from sitevec.session import cached, materialize, shuffle_partitions
+from sitevec.schemas import INT, STRING, record
+from sitevec.session import cores, materialize, shuffle_partitions
 
 # Two sites that score this much are taken for one company.
 MIRROR_SCORE = 0.95
@@ -53,10 +59,12 @@ def mirror_pairs(
         F.min("id").alias("id"), F.count("*").alias("n"), F.collect_set("salt").alias("salts")
     )
     groups = firsts.select("id", F.struct("print", "n", "salts").alias("group"))
-    links = _linked_groups(copies.select("id", "vector").join(groups, "id"), min_score, reach)
+    placed = _place(copies, groups, min_score, reach)
+    links = _linked_groups(*_screen(placed, copies, min_score), min_score)
+    equal = placed.where(F.col("group.n") > 1).select("group", "group", F.lit(1.0))
 
-    marked = links.withColumn("same", F.col("a.print") == F.col("b.print"))
-    pairs = materialize(marked.where(~F.col("same") | (F.col("a.n") > 1)), "links")
+    marked = links.union(equal).withColumn("same", F.col("a.print") == F.col("b.print"))
+    pairs = materialize(marked, "links")
     for side in ("a", "b"):
         pairs = _members_for(pairs, side, copies)
     return pairs.where(~F.col("same") | (F.col("a.id") < F.col("b.id"))).select(
@@ -64,9 +72,8 @@ def mirror_pairs(
     )
 
 
-def _linked_groups(distinct: DataFrame, min_score: float, reach: float) -> DataFrame:
-    """``a, b, score``: the ``group`` of each end of every link, and each group with itself."""
-    placed, shard_width = _place(distinct, min_score, reach)
+def _linked_groups(placed: DataFrame, shard_width: int, min_score: float) -> DataFrame:
+    """``a, b, score``: the ``group`` of each end of every link between two distinct vectors."""
     end = F.struct("id", "group", "cell", "cells")
     queries = placed.select(F.col("id").alias("query_id"), end.alias("guest"), "vector", "cells")
     candidates = placed.select("id", end.alias("host"), "vector", "cell")
@@ -75,7 +82,7 @@ def _linked_groups(distinct: DataFrame, min_score: float, reach: float) -> DataF
     hits = tiles.compare_in_tiles(queries, candidates, kernel, schema, shard_width)
     # A link is found twice if each end meets the other's cell. The smaller id then reports it.
     mutual = F.array_contains("host.cells", F.col("guest.cell"))
-    return hits.where(~mutual | (F.col("guest.id") <= F.col("host.id"))).select(
+    return hits.where(~mutual | (F.col("guest.id") < F.col("host.id"))).select(
         F.col("guest.group").alias("a"), F.col("host.group").alias("b"), "score"
     )
 
@@ -100,17 +107,17 @@ def mirror_groups(
     """
     copies = fingerprinted(vectors.select("id", "vector"))
     first = copies.groupBy("print").agg(F.min("id").alias("node"))
-    distinct = copies.drop("print").join(first.select(F.col("node").alias("id")), "id", "left_semi")
-    placed, shard_width = _place(distinct, min_score, reach)
+    placed = _place(copies, first.select(F.col("node").alias("id")), min_score, reach)
 
     core = placed.where("core").select("id", "cell")
     leaders = core.groupBy("cell").agg(F.min("id").alias("query_id"))
     # One leader per cell, so at most ``cells.MAX_CELLS`` rows.
     core_links = core.join(F.broadcast(leaders), "cell").drop("cell")
     visits = F.when(F.col("core"), F.array_remove("cells", F.col("cell"))).otherwise(F.col("cells"))
+    suspects, shard_width = _screen(placed.withColumn("cells", visits), copies, min_score)
     found_links = tiles.compare_in_tiles(
-        placed.select(F.col("id").alias("query_id"), "vector", visits.alias("cells")),
-        placed.select("id", "vector", "cell"),
+        suspects.select(F.col("id").alias("query_id"), "vector", "cells"),
+        suspects.select("id", "vector", "cell"),
         SpanningLinks(min_score),
         record(query_id=STRING, id=STRING),
         shard_width,
@@ -156,28 +163,59 @@ def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(columns)
 
 
-def _place(vectors: DataFrame, min_score: float, reach: float) -> tuple[DataFrame, int]:
-    """Packed vectors with their ``cell``, the ``cells`` to meet and ``core``; cells per shard."""
-    spark = vectors.sparkSession
-    distance = math.sqrt(2 - 2 * search.lowest_cosine(min_score))
-    with cached(vectors):
-        n_vectors, centres = vectors.count(), np.eye(1, DIMS)
-        if n_vectors:
-            learned = cells.learn_centres(vectors, n_vectors, cells.cell_count(n_vectors))
-            # A dense cluster is kept in one cell, where its core needs no comparing.
-            centres = cells.distinct_centres(learned, min_score)
-        shared = spark.sparkContext.broadcast(centres)
-        limit = distance * reach
-
-        def place(chunk: pa.Array) -> list[pa.Array]:
-            home, closeness, borders = _borders(to_matrix(chunk), shared.value)
-            core = closeness >= math.cos(math.acos(min_score) / 2)
-            return [pa.array(home), to_index_lists(borders <= limit), pa.array(core)]
-
-        fields = {"cell": "int", "cells": "array<int>", "core": "boolean"}
-        placed = with_batch_fields(vectors, fields, place, "vector", chunk_rows(centres))
-        width = tiles.cells_per_shard(len(centres), n_vectors, shuffle_partitions(spark))
-        return materialize(placed, "placed"), width
+def _place(copies: DataFrame, distinct: DataFrame, min_score: float, reach: float) -> DataFrame:
+    """The distinct ids with their vector's ``sketch``, ``cell``, ``cells`` to meet and ``core``."""
+    limit = math.sqrt(2 - 2 * search.lowest_cosine(min_score)) * reach
+    vectors, n_vectors, centres = copies.select("id", "vector"), distinct.count(), np.eye(1, DIMS)
+    if n_vectors:
+        learned = cells.learn_centres(vectors, n_vectors, cells.cell_count(n_vectors))
+        # A dense cluster is kept in one cell, where its core needs no comparing.
+        centres = cells.distinct_centres(learned, min_score)
+    shared = copies.sparkSession.sparkContext.broadcast(centres)
+
+    def place(chunk: pa.Array) -> list[pa.Array]:
+        directions = to_matrix(chunk)
+        home, closeness, borders = _borders(directions, shared.value)
+        core = pa.array(closeness >= math.cos(math.acos(min_score) / 2))
+        return [to_sketches(directions), pa.array(home), to_index_lists(borders <= limit), core]
+
+    fields = {"sketch": "binary", "cell": "int", "cells": "array<int>", "core": "boolean"}
+    placed = with_batch_fields(vectors, fields, place, "vector", chunk_rows(centres))
+    return materialize(placed.drop("vector").join(distinct, "id"), "placed")
+
+
+def _screen(placed: DataFrame, copies: DataFrame, min_score: float) -> tuple[DataFrame, int]:
+    """The rows that may have a link, with ``vector`` and only such ``cells``; cells per shard."""
+
+    def possible_ends(queries: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
+        guests = queries["query_id"].combine_chunks()
+        for block in blocks:
+            block = block.append_column("row", pc.index_in(block["id"], guests).fill_null(-1))
+            asking, asked = np.zeros(len(guests), bool), []
+            for hosts, ceilings in search.score_blocks(cosine_ceilings, queries, [block]):
+                possible, own = ceilings >= search.lowest_cosine(min_score), hosts["row"].to_numpy()
+                possible[own[own >= 0], own >= 0] = False
+                asking |= possible.any(axis=1)
+                asked.append(possible.any(axis=0))
+            visitors, visited = guests.filter(asking), block["id"].filter(np.concatenate(asked))
+            yield pa.table({"id": visitors, "visit": pa.repeat(block["home"][0], len(visitors))})
+            yield pa.table({"id": visited, "visit": pa.nulls(len(visited), pa.int32())})
+
+    spark = placed.sparkSession
+    n_rows, n_cells = placed.agg(F.count("*"), F.zeroifnull(F.max("cell")) + 1).first()
+    ends = tiles.compare_in_tiles(
+        placed.select("id", "sketch", "cells").toDF("query_id", "vector", "cells"),
+        placed.select("id", F.col("sketch").alias("vector"), "cell", F.col("cell").alias("home")),
+        possible_ends,
+        record(id=placed.schema["id"].dataType, visit=INT),
+        tiles.cells_per_shard(n_cells, n_rows // SKETCH_RATIO, cores(spark)),
+        SKETCH_RATIO,
+    )
+    visits = ends.groupBy("id").agg(F.collect_set("visit").alias("cells"))
+    suspects = materialize(placed.drop("sketch", "cells").join(visits, "id"), "suspects")
+    whole = narrow(copies.select("id", "vector"), suspects, "id").join(suspects, "id")
+    width = tiles.cells_per_shard(n_cells, n_rows, shuffle_partitions(spark))
+    return materialize(whole, "suspects"), width
 
 
 def _borders(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

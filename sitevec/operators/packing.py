@@ -1,5 +1,9 @@
 """Vectors prepared for repeated use: at unit length, and packed into the bytes of their doubles."""
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -7,6 +11,12 @@ from pyspark.sql.types import BinaryType
 from sitevec.operators.batches import Batches, map_batches, to_matrix, to_packed, unit_rows
 from sitevec.session import materialize
 
+# A sketch takes one byte for a value of this many.
+SKETCH_RATIO = 8
+
+# More than single precision can lose in the product of two sketches.
+_ROUNDING = 1e-3
+
 
 def pack_vectors(rows: DataFrame) -> DataFrame:
     """Rows with their usable ``vector`` at unit length and packed."""
@@ -24,3 +34,27 @@ def fingerprinted(rows: DataFrame) -> DataFrame:
     """The packed rows, saved with a short ``print`` that finds copies without moving them."""
     digest = F.unhex(F.sha2("vector", 256))
     return materialize(pack_vectors(rows).withColumn("print", digest), "vectors")
+
+
+def to_sketches(directions: np.ndarray) -> pa.Array:
+    """Unit vectors at one byte per value, after the size of a step and the length of the error."""
+    steps = np.abs(directions).max(axis=1, keepdims=True) / 127
+    codes = np.rint(directions / steps).astype(np.int8)
+    errors = np.linalg.norm(directions - codes * steps, axis=1, keepdims=True)
+    padded = np.pad(codes, [(0, 0), (0, -codes.shape[1] % SKETCH_RATIO)])
+    return to_packed(np.hstack([np.hstack([steps, errors]).view(np.int8), padded]).view(np.float64))
+
+
+def cosine_ceilings(queries: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """Scores every pair of sketches by a little more than its cosine, and never by less.
+
+    Errors of lengths ``e`` and ``f`` move the product by at most ``(1 + e) * (1 + f) - 1``.
+    """
+
+    def widened(rows: pa.Table) -> np.ndarray:
+        packed = to_matrix(rows["vector"])
+        steps, errors = np.hsplit(packed[:, :2].astype(np.float32), 2)
+        return np.hstack([packed[:, 2:].view(np.int8) * steps, 1 + errors])
+
+    asking = widened(queries)
+    return lambda candidates: asking @ widened(candidates).T - (1 - _ROUNDING)

@@ -66,6 +66,7 @@ def compare_in_tiles(
     kernel: Kernel,
     schema: StructType,
     cells_per_shard: int = 1,
+    scale: int = 1,
 ) -> DataFrame:
     """The same for sides of any size, as a join on tile numbers. Both sides are read twice.
 
@@ -73,6 +74,7 @@ def compare_in_tiles(
     candidates are hashed into blocks of about ``TILE_ROWS``, and every block of one side meets
     every block of the other as one tile. So a hot cell becomes many tiles, never one large task.
     Hits leave a tile as they are found. Queries need a ``query_id`` and candidates an ``id``.
+    Blocks of small rows can be made ``scale`` times as long.
     """
 
     def shard_of(cell: Column) -> Column:
@@ -82,7 +84,7 @@ def compare_in_tiles(
     shards = F.array_distinct(F.transform("cells", shard_of)) if celled else F.lit([0])
     queries = queries.withColumn("_shard", F.explode(shards))
     candidates = candidates.withColumn("_shard", shard_of(F.col("cell")) if celled else F.lit(0))
-    with_grid = joiner(_tile_grid(queries, candidates), "_shard", MAX_SHARDS)
+    with_grid = joiner(_tile_grid(queries, candidates, scale * TILE_ROWS), "_shard", MAX_SHARDS)
 
     def tiled(side: DataFrame, own: str, key: str, other: str) -> DataFrame:
         return with_grid(side, key).select(
@@ -111,7 +113,7 @@ def compare_in_tiles(
     )
 
 
-def _tile_grid(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+def _tile_grid(queries: DataFrame, candidates: DataFrame, block_rows: int) -> DataFrame:
     """Into how many blocks each side falls, for every shard that has both."""
     asks = F.col("asks")
     return (
@@ -119,8 +121,8 @@ def _tile_grid(queries: DataFrame, candidates: DataFrame) -> DataFrame:
         .unionByName(candidates.select("_shard", F.lit(False).alias("asks")))
         .groupBy("_shard")
         .agg(
-            F.ceil(F.count_if(asks) / TILE_ROWS).alias("_query_blocks"),
-            F.ceil(F.count_if(~asks) / TILE_ROWS).alias("_candidate_blocks"),
+            F.ceil(F.count_if(asks) / block_rows).alias("_query_blocks"),
+            F.ceil(F.count_if(~asks) / block_rows).alias("_candidate_blocks"),
         )
         .where(F.least("_query_blocks", "_candidate_blocks") > 0)
     )
