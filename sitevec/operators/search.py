@@ -24,6 +24,9 @@ DEFAULT_TOP_K = 10
 # Where most pairs match, as among copies, they are handed back so many at a time.
 HITS_PER_BATCH = 1 << 15
 
+# Scoring copies the candidates' vectors several times, so it takes this much of them at a time.
+SCORED_BYTES = 2 << 20
+
 # On a large cluster a query's hits are first merged in one group per so many shuffle partitions.
 PARTITIONS_PER_MERGE = 64
 
@@ -188,8 +191,9 @@ def score_blocks(
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Slices of the candidates, each with its matrix of scores, one row per query."""
     score = scorer(queries)
-    width = chunk_rows(queries)
     for block in blocks:
+        fitting = SCORED_BYTES * block.num_rows // max(1, block["vector"].nbytes)
+        width = min(chunk_rows(queries), max(1, fitting))
         for start in range(0, block.num_rows, width):
             candidates = block.slice(start, width)
             yield candidates.drop("vector"), score(candidates)
