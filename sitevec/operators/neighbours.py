@@ -6,6 +6,9 @@ follow the data's density, so a crowded region gets many small balls rather than
 *overlap*, how many balls a vector joins, is measured from exact searches for a few trial vectors.
 Where the greatest overlap is not enough, further covers with other pivots follow until the trials'
 neighbours are found. Every reported score is exact.
+
+The balls of similar pivots form a *shard*. A vector travels once to each shard, however many of its
+balls lie there.
 """
 
 import math
@@ -18,16 +21,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitevec.functions.vectors import SCORE_DECIMALS
+from sitevec.models import cells
 from sitevec.operators import search, tiles
 from sitevec.operators.batches import chunk_rows, to_lists, to_matrix, with_batch_fields
 from sitevec.operators.keyed import MAX_BROADCAST_KEYS, first_by_key
 from sitevec.operators.packing import fingerprinted
 from sitevec.operators.skew import joiner, lookup
-from sitevec.session import materialize
+from sitevec.session import cores, materialize
 
 # With 16√n pivots, finding a vector's balls costs about as much as comparing it inside them.
 PIVOTS_PER_ROOT = 16
@@ -42,6 +46,12 @@ TRIAL_NEIGHBOURS = 2560
 # In one cover, a vector joins at most this many balls.
 MAX_OVERLAP = 128
 
+# A task holds about this many members at most: 128 MB of vectors of 256 values.
+SHARD_ROWS = 65_536
+
+# Above these bits, a ball's number holds that of its shard.
+_PIVOT_BITS = 32
+
 
 def nearest_others(vectors: DataFrame, k: int, recall: float = TARGET_RECALL) -> DataFrame:
     """``id, rank, neighbour_id, score``: each usable vector's ``k`` most similar other ids."""
@@ -74,9 +84,9 @@ def _surplus_copies(prints: DataFrame, k: int) -> DataFrame:
 
 
 class _Block(NamedTuple):
-    """Some pivots, whose balls are numbered from ``first``."""
+    """Some pivots, with the numbers of their balls."""
 
-    first: int
+    balls: np.ndarray
     ids: pa.ChunkedArray
     directions: np.ndarray
 
@@ -86,7 +96,7 @@ class _Pivots:
 
     def __init__(self, members: DataFrame, total: int, n: int, seed: int):
         self._lots = members.withColumn("lot", F.pmod(F.xxhash64("id", F.lit(seed)), total))
-        self._n = n
+        self.n, self.total = n, total
         self._draw_block = lru_cache(1)(self.draw)
 
     def draw(self, start: int, end: int) -> pa.Table:
@@ -96,9 +106,9 @@ class _Pivots:
 
     def __iter__(self) -> Iterator[_Block]:
         first = 0
-        for start in range(0, self._n, BLOCK_PIVOTS):
-            if len(drawn := self._draw_block(start, min(start + BLOCK_PIVOTS, self._n))):
-                yield _Block(first, drawn["id"], _singles(drawn["vector"]))
+        for start in range(0, self.n, BLOCK_PIVOTS):
+            if len(drawn := self._draw_block(start, min(start + BLOCK_PIVOTS, self.n))):
+                yield _Block(first + np.arange(len(drawn)), drawn["id"], _singles(drawn["vector"]))
                 first += len(drawn)
 
 
@@ -122,16 +132,25 @@ def _covers(members: DataFrame, k: int, recall: float) -> Iterator[DataFrame]:
 
 def _join_balls(members: DataFrame, pivots: _Pivots, overlap: int) -> DataFrame:
     """The members, saved with the numbers of their ``balls``; one pass for each block of pivots."""
-    fields = {"balls": "array<int>", "scores": "array<double>"}
+    fields = {"balls": "array<bigint>", "scores": "array<double>"}
     members = members.withColumns({name: F.array().cast(kind) for name, kind in fields.items()})
+    spark, ball_rows = members.sparkSession, pivots.total * overlap / pivots.n
     for block in pivots:
-        shared = members.sparkSession.sparkContext.broadcast(block)
+        # A shard's members lie in two or more of its balls on average; if not, it is split later.
+        n_shards = max(4 * cores(spark), math.ceil(len(block.ids) * ball_rows / (2 * SHARD_ROWS)))
+        shared = spark.sparkContext.broadcast(_in_shards(block, n_shards))
         choose, held = partial(_choose_balls, shared, overlap), F.struct("id", "vector", *fields)
         members = materialize(with_batch_fields(members, fields, choose, held, 8192), "balls")
         shared.destroy()
     return members.drop("scores")
 
 
+def _in_shards(block: _Block, n_shards: int) -> _Block:
+    centres = cells.fit_centres(block.directions, n_shards)
+    shards = block.balls[0] + cells.nearest_centre(block.directions, centres).astype(np.int64)
+    return block._replace(balls=shards << _PIVOT_BITS | block.balls)
+
+
 def _choose_balls(shared: Broadcast, overlap: int, members: pa.StructArray) -> list[pa.Array]:
     (ids, packed, *held), block = members.flatten(), shared.value
     own = pc.index_in(ids, block.ids).fill_null(-1).to_numpy()
@@ -190,7 +209,7 @@ def _nearer_balls(
         pivots = np.flatnonzero(own[some] >= 0)
         new[pivots, own[some][pivots]] = np.inf
         best = np.argpartition(new, -n_new)[:, -n_new:]
-        numbers = np.hstack([balls[some], block.first + best]).astype(np.int32)
+        numbers = np.hstack([balls[some], block.balls[best]])
         values = np.hstack([scores[some], np.take_along_axis(new, best, axis=1)])
         order = np.argsort(-values)[:, :n]
         found.append([np.take_along_axis(each, order, axis=1) for each in (numbers, values)])
@@ -198,24 +217,33 @@ def _nearer_balls(
 
 
 def _compare_in_balls(members: DataFrame, k: int) -> DataFrame:
-    """Each vector's ``k + 1`` best in each of its balls, and no pair twice.
+    """Each vector's ``k + 1`` best in the balls of each of its shards, and no pair twice.
 
-    A large ball is hashed into blocks, and each pair of its blocks is a task of its own.
+    A large shard is hashed into blocks, and each pair of its blocks is a task of its own.
     """
 
     def compare_tile(rows: pa.Table) -> pa.Table:
-        blocks = {rows["block"][0], rows["partner"][0]}
-        sides = [rows.filter(pc.equal(rows["block"], block)).sort_by("id") for block in blocks]
-        if not all(side.num_rows for side in sides):
+        blocks = {rows["block"][0].as_py(), rows["partner"][0].as_py()}
+        by_id, block = pc.sort_indices(rows["id"]).to_numpy().astype(int), rows["block"].to_numpy()
+        vectors, balls = to_matrix(rows["vector"]), to_matrix(rows["balls"])
+        found = []
+        for ball, inside in _ball_members(balls, by_id, rows["shard"][0].as_py()):
+            sides = [inside[block[inside] == number] for number in blocks]
+            if all(map(len, sides)):
+                for pair in zip(sides, reversed(sides)):
+                    found += _best_among(vectors, balls, ball, *pair, k + 1)
+        if not found:
             return pa.table({})
-        meetings = zip(sides, reversed(sides))
-        return pa.concat_tables(hits for pair in meetings for hits in _best_among(*pair, k + 1))
-
-    inside = members.withColumn("ball", F.explode("balls"))
-    sizes = inside.groupBy("ball").agg(F.ceil(F.count("*") / tiles.TILE_ROWS).alias("n_blocks"))
-    tile = ["ball", F.least("block", "partner"), F.greatest("block", "partner")]
+        askers, others, scores = map(np.concatenate, zip(*found))
+        order = np.lexsort((by_id.argsort()[others], -scores, askers))
+        best = order[np.arange(len(order)) - np.searchsorted(askers[order], askers[order]) <= k]
+        ends = (rows["id"].take(side[best]) for side in (askers, others))
+        return pa.table([*ends, scores[best]], ["id", "neighbour_id", "score"])
+
+    inside = members.withColumn("shard", F.explode(F.array_distinct(F.transform("balls", _shard))))
+    tile = ["shard", F.least("block", "partner"), F.greatest("block", "partner")]
     return (
-        joiner(sizes, "ball", MAX_BROADCAST_KEYS)(inside, "id")
+        joiner(_block_counts(members, inside), "shard", MAX_BROADCAST_KEYS)(inside, "id")
         .withColumn("block", F.pmod(F.hash("id"), F.col("n_blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .groupBy(tile)
@@ -223,20 +251,49 @@ def _compare_in_balls(members: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _best_among(askers: pa.Table, others: pa.Table, n: int) -> Iterator[pa.Table]:
+def _shard(ball: Column) -> Column:
+    return F.shiftright(ball, _PIVOT_BITS)
+
+
+def _block_counts(members: DataFrame, inside: DataFrame) -> DataFrame:
+    """``shard, n_blocks``: enough that any two fit a task, and that a crowded ball is dealt out."""
+    size = F.count("*")
+    for_memory = F.when(size > SHARD_ROWS, F.ceil(2 * size / SHARD_ROWS)).otherwise(1)
+    shards = inside.groupBy("shard").agg(for_memory.alias("n_blocks"))
+    balls = members.select(F.explode("balls").alias("ball")).groupBy("ball").count()
+    for_time = balls.select(_shard(F.col("ball")), F.ceil(F.col("count") / tiles.TILE_ROWS))
+    return shards.union(for_time).groupBy("shard").agg(F.max("n_blocks").alias("n_blocks"))
+
+
+def _ball_members(
+    balls: np.ndarray, rows: np.ndarray, shard: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each ball of a shard with those of the rows that lie in it, in their given order."""
+    places, slots = np.nonzero(balls[rows] >> _PIVOT_BITS == shard)
+    joined = balls[rows[places], slots]
+    order = joined.argsort(kind="stable")
+    numbers, starts = np.unique(joined[order], return_index=True)
+    return zip(numbers, np.split(rows[places[order]], starts[1:]))
+
+
+def _best_among(
+    vectors: np.ndarray,
+    balls: np.ndarray,
+    ball: int,
+    askers: np.ndarray,
+    others: np.ndarray,
+    n: int,
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Each asker's ``n`` best others, except those that it also meets in an earlier ball."""
-    vectors, their_balls = to_matrix(others["vector"]), to_matrix(others["balls"])
-    n, ball = min(n, len(vectors)), askers["ball"][0].as_py()
-    for some in askers.to_batches(chunk_rows(vectors)):
-        scores = to_matrix(some["vector"]) @ vectors.T
+    theirs, n, step = vectors[others], min(n, len(others)), chunk_rows(others)
+    for some in np.split(askers, range(step, len(askers), step)):
+        scores = vectors[some] @ theirs.T
         # Others are sorted by id, so a fraction of a rounding step settles ties.
-        order = np.rint(scores * 10**SCORE_DECIMALS) - np.linspace(0, 0.5, len(vectors))
+        order = np.rint(scores * 10**SCORE_DECIMALS) - np.linspace(0, 0.5, len(others))
         rows = np.repeat(np.arange(len(scores)), n)
         columns = np.argpartition(order, -n)[:, -n:].ravel()
 
-        own_balls = to_matrix(some["balls"])
-        earlier = np.where(own_balls < ball, own_balls, -1)
-        new = (earlier[rows, :, None] != their_balls[columns, None, :]).all(axis=(1, 2))
+        earlier = np.where(balls[some] < ball, balls[some], -1)
+        new = (earlier[rows, :, None] != balls[others[columns], None, :]).all(axis=(1, 2))
         rows, columns = rows[new], columns[new]
-        pair = {"id": some["id"].take(rows), "neighbour_id": others["id"].take(columns)}
-        yield pa.table(pair | {"score": search.rounded(scores[rows, columns])})
+        yield some[rows], others[columns], search.rounded(scores[rows, columns])
