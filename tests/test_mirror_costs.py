@@ -41,3 +41,10 @@ def test_pairs_are_found_without_sending_whole_vectors_around(spark, shapeless_s
     sent = watch_tiles(monkeypatch)
     assert tuples(neighbours.mirror_site_pairs(spark, shapeless_store), "id_a", "id_b") == TWINS
     assert 0 < sum(sent) < FEW_TRIPS
+
+
+def test_a_distinct_search_sends_no_whole_vectors_around(spark, shapeless_store, monkeypatch):
+    sent = watch_tiles(monkeypatch)
+    hits = neighbours.search_distinct_companies(spark, shapeless_store)
+    assert tuples(hits.where("score > 0.9"), "id", "n_sites") == [("000000", 2)]
+    assert 0 < sum(sent) < FEW_TRIPS
