@@ -48,3 +48,10 @@ def test_a_distinct_search_sends_no_whole_vectors_around(spark, shapeless_store,
     hits = neighbours.search_distinct_companies(spark, shapeless_store)
     assert tuples(hits.where("score > 0.9"), "id", "n_sites") == [("000000", 2)]
     assert 0 < sum(sent) < FEW_TRIPS
+
+
+def test_groups_are_found_without_sending_whole_vectors_around(spark, shapeless_store, monkeypatch):
+    sent = watch_tiles(monkeypatch)
+    groups = neighbours.company_site_groups(spark, shapeless_store)
+    assert tuples(groups.where("id != group_id"), "group_id", "id") == TWINS
+    assert 0 < sum(sent) < FEW_TRIPS
