@@ -6,30 +6,40 @@ therefore meets its own cell and visits those whose border is within that *reach
 link. There is no limit on a vector's partners, and every reported score is exact.
 
 Most visits find nothing, and there are more of them the more cells there are. So they are made by
-small sketches, which rule out no true link. Only a vector that may have one travels whole, and only
-to the cells in which it may.
+small sketches, which rule out no true link. These are saved once, and a task works out the visits
+between the blocks that it reads, so no visit is ever written. Only a vector that may have a link
+travels whole, and only to the cells in which it may.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitevec.functions.vectors import DIMS
 from sitevec.models import cells
 from sitevec.operators import search, tiles
-from sitevec.operators.batches import chunk_rows, to_index_lists, to_matrix, with_batch_fields
+from sitevec.operators.batches import chunk_rows, to_matrix, with_batch_fields
+from sitevec.operators.blocks import visit_all
 from sitevec.operators.components import connected_components
 from sitevec.operators.keyed import narrow
-from sitevec.operators.packing import SKETCH_RATIO, cosine_ceilings, fingerprinted, to_sketches
+from sitevec.operators.packing import (
+    ROUNDING,
+    cosine_ceilings,
+    fingerprinted,
+    from_sketches,
+    to_sketches,
+)
 from sitevec.operators.skew import lookup
 from sitevec.schemas import INT, STRING, record
-from sitevec.session import cores, materialize, shuffle_partitions
+from sitevec.session import materialize, shuffle_partitions
 
 # Two sites that score this much are taken for one company.
 MIRROR_SCORE = 0.95
@@ -59,8 +69,10 @@ def mirror_pairs(
         F.min("id").alias("id"), F.count("*").alias("n"), F.collect_set("salt").alias("salts")
     )
     groups = firsts.select("id", F.struct("print", "n", "salts").alias("group"))
-    placed = _place(copies, groups, min_score, reach)
-    links = _linked_groups(*_screen(placed, copies, min_score), min_score)
+    placed, centres = _place(copies, groups, min_score)
+    # Pairs need their scores, so a cell's core is compared like the rest.
+    everyone = placed.withColumn("core", F.lit(False))
+    links = _linked_groups(*_screen(everyone, copies, centres, min_score, reach), min_score)
     equal = placed.where(F.col("group.n") > 1).select("group", "group", F.lit(1.0))
 
     marked = links.union(equal).withColumn("same", F.col("a.print") == F.col("b.print"))
@@ -107,14 +119,13 @@ def mirror_groups(
     """
     copies = fingerprinted(vectors.select("id", "vector"))
     first = copies.groupBy("print").agg(F.min("id").alias("node"))
-    placed = _place(copies, first.select(F.col("node").alias("id")), min_score, reach)
+    placed, centres = _place(copies, first.select(F.col("node").alias("id")), min_score)
 
     core = placed.where("core").select("id", "cell")
     leaders = core.groupBy("cell").agg(F.min("id").alias("query_id"))
     # One leader per cell, so at most ``cells.MAX_CELLS`` rows.
     core_links = core.join(F.broadcast(leaders), "cell").drop("cell")
-    visits = F.when(F.col("core"), F.array_remove("cells", F.col("cell"))).otherwise(F.col("cells"))
-    suspects, shard_width = _screen(placed.withColumn("cells", visits), copies, min_score)
+    suspects, shard_width = _screen(placed, copies, centres, min_score, reach)
     found_links = tiles.compare_in_tiles(
         suspects.select(F.col("id").alias("query_id"), "vector", "cells"),
         suspects.select("id", "vector", "cell"),
@@ -163,9 +174,8 @@ def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(columns)
 
 
-def _place(copies: DataFrame, distinct: DataFrame, min_score: float, reach: float) -> DataFrame:
-    """The distinct ids with their vector's ``sketch``, ``cell``, ``cells`` to meet and ``core``."""
-    limit = math.sqrt(2 - 2 * search.lowest_cosine(min_score)) * reach
+def _place(copies: DataFrame, distinct: DataFrame, min_score: float) -> tuple[DataFrame, Broadcast]:
+    """The distinct ids with their vector's ``sketch``, ``cell`` and ``core``; the centres."""
     vectors, n_vectors, centres = copies.select("id", "vector"), distinct.count(), np.eye(1, DIMS)
     if n_vectors:
         learned = cells.learn_centres(vectors, n_vectors, cells.cell_count(n_vectors))
@@ -175,53 +185,69 @@ def _place(copies: DataFrame, distinct: DataFrame, min_score: float, reach: floa
 
     def place(chunk: pa.Array) -> list[pa.Array]:
         directions = to_matrix(chunk)
-        home, closeness, borders = _borders(directions, shared.value)
-        core = pa.array(closeness >= math.cos(math.acos(min_score) / 2))
-        return [to_sketches(directions), pa.array(home), to_index_lists(borders <= limit), core]
+        scores = directions @ shared.value.T
+        core = pa.array(scores.max(axis=1) >= math.cos(math.acos(min_score) / 2))
+        return [to_sketches(directions), pa.array(scores.argmax(axis=1), pa.int32()), core]
 
-    fields = {"sketch": "binary", "cell": "int", "cells": "array<int>", "core": "boolean"}
+    fields = {"sketch": "binary", "cell": "int", "core": "boolean"}
     placed = with_batch_fields(vectors, fields, place, "vector", chunk_rows(centres))
-    return materialize(placed.drop("vector").join(distinct, "id"), "placed")
-
-
-def _screen(placed: DataFrame, copies: DataFrame, min_score: float) -> tuple[DataFrame, int]:
-    """The rows that may have a link, with ``vector`` and only such ``cells``; cells per shard."""
-
-    def possible_ends(queries: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
-        guests = queries["query_id"].combine_chunks()
-        for block in blocks:
-            block = block.append_column("row", pc.index_in(block["id"], guests).fill_null(-1))
-            asking, asked = np.zeros(len(guests), bool), []
-            for hosts, ceilings in search.score_blocks(cosine_ceilings, queries, [block]):
-                possible, own = ceilings >= search.lowest_cosine(min_score), hosts["row"].to_numpy()
-                possible[own[own >= 0], own >= 0] = False
-                asking |= possible.any(axis=1)
-                asked.append(possible.any(axis=0))
-            visitors, visited = guests.filter(asking), block["id"].filter(np.concatenate(asked))
-            yield pa.table({"id": visitors, "visit": pa.repeat(block["home"][0], len(visitors))})
-            yield pa.table({"id": visited, "visit": pa.nulls(len(visited), pa.int32())})
-
-    spark = placed.sparkSession
-    n_rows, n_cells = placed.agg(F.count("*"), F.zeroifnull(F.max("cell")) + 1).first()
-    ends = tiles.compare_in_tiles(
-        placed.select("id", "sketch", "cells").toDF("query_id", "vector", "cells"),
-        placed.select("id", F.col("sketch").alias("vector"), "cell", F.col("cell").alias("home")),
-        possible_ends,
-        record(id=placed.schema["id"].dataType, visit=INT),
-        tiles.cells_per_shard(n_cells, n_rows // SKETCH_RATIO, cores(spark)),
-        SKETCH_RATIO,
-    )
+    return materialize(placed.drop("vector").join(distinct, "id"), "placed"), shared
+
+
+def _screen(
+    placed: DataFrame, copies: DataFrame, centres: Broadcast, min_score: float, reach: float
+) -> tuple[DataFrame, int]:
+    """The rows that may have a link, with ``vector`` and the ``cells`` of it; cells per shard."""
+    bar = search.lowest_cosine(min_score)
+    limit = math.sqrt(2 - 2 * bar) * reach
+
+    def visit(guests: pa.Table, hosts: pa.Table) -> Iterator[pa.Table]:
+        for cell, visitors, members in _visits(guests, hosts, centres.value, limit):
+            yield from _possible_ends(cell, visitors, members, bar)
+
+    sketches = placed.select("id", F.col("sketch").alias("vector"), "cell", "core")
+    ends = visit_all(sketches, visit, record(id=placed.schema["id"].dataType, visit=INT))
     visits = ends.groupBy("id").agg(F.collect_set("visit").alias("cells"))
-    suspects = materialize(placed.drop("sketch", "cells").join(visits, "id"), "suspects")
+    suspects = materialize(placed.drop("sketch").join(visits, "id"), "suspects")
     whole = narrow(copies.select("id", "vector"), suspects, "id").join(suspects, "id")
-    width = tiles.cells_per_shard(n_cells, n_rows, shuffle_partitions(spark))
+    n_rows, n_cells = placed.agg(F.count("*"), F.zeroifnull(F.max("cell")) + 1).first()
+    width = tiles.cells_per_shard(n_cells, n_rows, shuffle_partitions(placed.sparkSession))
     return materialize(whole, "suspects"), width
 
 
-def _borders(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each vector's cell, its cosine with that centre, and its distance to every cell's border."""
-    scores = vectors @ centres.T
-    home, closeness = scores.argmax(axis=1).astype(np.int32), scores.max(axis=1)
+def _visits(
+    guests: pa.Table, hosts: pa.Table, centres: np.ndarray, limit: float
+) -> Iterator[tuple[int, pa.Table, pa.Table]]:
+    """Each cell of the hosts, the guests that may lie within ``limit`` of its border, its members.
+
+    A sketch is as far from a border as its vector, give or take its error. The core of a cell does
+    not visit that cell.
+    """
+    rounded, errors = from_sketches(guests["vector"])
+    home, core = guests["cell"].to_numpy(), guests["core"].to_numpy()
     homes, inverse = np.unique(home, return_inverse=True)
-    apart = np.sqrt(np.maximum(2 - 2 * centres[homes] @ centres.T, 1e-12))
-    return home, closeness, (closeness[:, None] - scores) / apart[inverse]
+    closeness = np.vecdot(rounded, centres[homes].astype(np.float32)[inverse])
+    for runs in batched(tiles.cell_runs([hosts]), chunk_rows(guests)):
+        asked = centres[[cell for cell, _ in runs]]
+        apart = np.sqrt(np.maximum(2 - 2 * centres[homes] @ asked.T, 0)).astype(np.float32)
+        behind = closeness[:, None] - rounded @ asked.astype(np.float32).T
+        near = behind <= (limit + errors) * apart[inverse] + ROUNDING
+        for (cell, members), reaching in zip(runs, near.T):
+            if len(visitors := np.flatnonzero(reaching & ~(core & (home == cell)))):
+                yield cell, guests.select(["id", "vector"]).take(visitors), members
+
+
+def _possible_ends(cell: int, guests: pa.Table, hosts: pa.Table, bar: float) -> Iterator[pa.Table]:
+    """``id, visit`` of the rows that may reach ``bar`` with another; a host's ``visit`` is null."""
+    ids = guests["id"].combine_chunks()
+    hosts = hosts.append_column("row", pc.index_in(hosts["id"], ids).fill_null(-1))
+    asking, asked = np.zeros(len(ids), bool), []
+    for some, ceilings in search.score_blocks(cosine_ceilings, guests, [hosts]):
+        possible, own = ceilings >= bar, some["row"].to_numpy()
+        possible[own[own >= 0], own >= 0] = False
+        asking |= possible.any(axis=1)
+        asked.append(possible.any(axis=0))
+    if asking.any():
+        visitors, visited = ids.filter(asking), hosts["id"].filter(np.concatenate(asked))
+        yield pa.table({"id": visitors, "visit": np.full(len(visitors), cell, np.int32)})
+        yield pa.table({"id": visited, "visit": pa.nulls(len(visited), pa.int32())})

@@ -15,7 +15,7 @@ from sitevec.session import materialize
 SKETCH_RATIO = 8
 
 # More than single precision can lose in the product of two sketches.
-_ROUNDING = 1e-3
+ROUNDING = 1e-3
 
 
 def pack_vectors(rows: DataFrame) -> DataFrame:
@@ -45,6 +45,13 @@ def to_sketches(directions: np.ndarray) -> pa.Array:
     return to_packed(np.hstack([np.hstack([steps, errors]).view(np.int8), padded]).view(np.float64))
 
 
+def from_sketches(sketches: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The rounded vectors, and a column that says how far each lies from the true one."""
+    packed = to_matrix(sketches)
+    steps, errors = np.hsplit(packed[:, :2].astype(np.float32), 2)
+    return packed[:, 2:].view(np.int8) * steps, errors
+
+
 def cosine_ceilings(queries: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     """Scores every pair of sketches by a little more than its cosine, and never by less.
 
@@ -52,9 +59,8 @@ def cosine_ceilings(queries: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     """
 
     def widened(rows: pa.Table) -> np.ndarray:
-        packed = to_matrix(rows["vector"])
-        steps, errors = np.hsplit(packed[:, :2].astype(np.float32), 2)
-        return np.hstack([packed[:, 2:].view(np.int8) * steps, 1 + errors])
+        rounded, errors = from_sketches(rows["vector"])
+        return np.hstack([rounded, 1 + errors])
 
     asking = widened(queries)
-    return lambda candidates: asking @ widened(candidates).T - (1 - _ROUNDING)
+    return lambda candidates: asking @ widened(candidates).T - (1 - ROUNDING)

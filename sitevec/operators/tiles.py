@@ -66,7 +66,6 @@ def compare_in_tiles(
     kernel: Kernel,
     schema: StructType,
     cells_per_shard: int = 1,
-    scale: int = 1,
 ) -> DataFrame:
     """The same for sides of any size, as a join on tile numbers. Both sides are read twice.
 
@@ -74,7 +73,6 @@ def compare_in_tiles(
     candidates are hashed into blocks of about ``TILE_ROWS``, and every block of one side meets
     every block of the other as one tile. So a hot cell becomes many tiles, never one large task.
     Hits leave a tile as they are found. Queries need a ``query_id`` and candidates an ``id``.
-    Blocks of small rows can be made ``scale`` times as long.
     """
 
     def shard_of(cell: Column) -> Column:
@@ -84,7 +82,7 @@ def compare_in_tiles(
     shards = F.array_distinct(F.transform("cells", shard_of)) if celled else F.lit([0])
     queries = queries.withColumn("_shard", F.explode(shards))
     candidates = candidates.withColumn("_shard", shard_of(F.col("cell")) if celled else F.lit(0))
-    with_grid = joiner(_tile_grid(queries, candidates, scale * TILE_ROWS), "_shard", MAX_SHARDS)
+    with_grid = joiner(_tile_grid(queries, candidates, TILE_ROWS), "_shard", MAX_SHARDS)
 
     def tiled(side: DataFrame, own: str, key: str, other: str) -> DataFrame:
         return with_grid(side, key).select(
@@ -141,12 +139,13 @@ def _by_cell(kernel: Kernel, queries: pa.Table, blocks: Iterable[pa.Table]) -> I
     lists = queries["cells"].combine_chunks()
     wanted, asker = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
     queries = queries.drop("cells").combine_chunks()
-    for cell, runs in groupby(_cell_runs(blocks), itemgetter(0)):
+    for cell, runs in groupby(cell_runs(blocks), itemgetter(0)):
         if len(visitors := asker[wanted == cell]):
             yield from kernel(queries.take(visitors), map(itemgetter(1), runs))
 
 
-def _cell_runs(blocks: Iterable[pa.Table]) -> Iterator[tuple[int, pa.Table]]:
+def cell_runs(blocks: Iterable[pa.Table]) -> Iterator[tuple[int, pa.Table]]:
+    """Each block's cells in order, with their rows."""
     for block in blocks:
         ordered = block.sort_by("cell")
         cells, starts = np.unique(ordered["cell"].to_numpy(), return_index=True)

@@ -55,3 +55,10 @@ def test_groups_are_found_without_sending_whole_vectors_around(spark, shapeless_
     groups = neighbours.company_site_groups(spark, shapeless_store)
     assert tuples(groups.where("id != group_id"), "group_id", "id") == TWINS
     assert 0 < sum(sent) < FEW_TRIPS
+
+
+def test_a_vector_without_a_mirror_is_copied_to_no_tile(spark, shapeless_store, monkeypatch):
+    sent = watch_tiles(monkeypatch)
+    groups = neighbours.company_site_groups(spark, shapeless_store)
+    assert tuples(groups.where("id != group_id"), "group_id", "id") == TWINS
+    assert 0 < sum(sent) <= 2 * len(TWINS) * 2048
