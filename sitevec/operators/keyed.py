@@ -55,6 +55,19 @@ def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return table.join(few, F.xxhash64(key) == F.col("_hash"), "left_semi")
 
 
+def join_sparse(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join of wide rows of which few have a match. The others are not shuffled.
+
+    The rows are read twice. A table of more than ``MAX_BROADCAST_KEYS`` rows is joined plainly.
+    """
+    if table.count() > MAX_BROADCAST_KEYS:
+        return rows.join(table, key, "left")
+    hashes = F.broadcast(table.select(F.xxhash64(key).alias("_hash")))
+    known = F.xxhash64(key) == F.col("_hash")
+    joined = rows.join(hashes, known, "left_semi").join(table, key, "left")
+    return joined.unionByName(rows.join(hashes, known, "left_anti"), allowMissingColumns=True)
+
+
 def split_by_range(rows: DataFrame, column: str, n: int) -> list[DataFrame]:
     """All rows in ``n`` parts of about equal size, by rising value of a non-null column."""
     shares = [part / n for part in range(1, n)]

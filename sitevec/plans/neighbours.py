@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sitevec.operators import mirrors
 from sitevec.operators.index import VectorIndex
+from sitevec.operators.keyed import join_sparse
 from sitevec.operators.neighbours import nearest_others
 from sitevec.operators.search import DEFAULT_TOP_K, nearest, usable_vectors
 from sitevec.operators.skew import lookup
@@ -108,7 +109,7 @@ def search_distinct_companies(
     groups = company_site_groups(spark, data_dir, reach).where(F.col("n_sites") > 1)
     # Most sites stand alone, so only the others are joined to the vectors.
     grouped = materialize(groups, "groups")
-    stored = read_table(spark, data_dir, "stored_vectors").join(grouped, "id", "left")
+    stored = join_sparse(read_table(spark, data_dir, "stored_vectors"), grouped, "id")
     shown = stored.where(F.coalesce("group_id", "id") == F.col("id")).select(
         "id", "embedding", "metadata.company_name", F.coalesce("n_sites", F.lit(1)).alias("n_sites")
     )
